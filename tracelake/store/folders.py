@@ -1,0 +1,28 @@
+"""Read-only questions to whichever file system holds a path."""
+
+from pyspark.sql import SparkSession
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, as the catalog needs it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The names inside a folder; none if it is missing."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
