@@ -1,7 +1,10 @@
 """Compares results as unordered rows, with a tolerance for floating-point sums."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -42,7 +45,16 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_rows(result, rows_of(expected))
 
 
+def final_plan(result: DataFrame) -> str:
+    """The physical plan that a run of the result ended up with."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def _sort_key(row: tuple) -> tuple:
+    row = [f"{value.timestamp():f}" if isinstance(value, datetime) else value for value in row]
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]
 

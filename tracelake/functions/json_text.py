@@ -16,6 +16,7 @@ _STRICT = {
 # What follows the opening quote of a JSON string. The closing quote is optional, which keeps the
 # search linear on text that was cut off.
 _STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
+_SURROGATE_PAIR = r"\\uD[89AB]..\\uD[C-F].."
 
 
 def parse_json(text: Column, schema: str) -> Column:
@@ -30,21 +31,6 @@ def parse_json(text: Column, schema: str) -> Column:
     return let(text, lambda bound: _parse_sealed(bound, schema))
 
 
-def _parse_sealed(text: Column, schema: str) -> Column:
-    seal = F.xxhash64(text)
-    wrapped = F.concat(F.lit('{"list":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
-    wrapper = f"struct<list: array<{schema}>, seal: bigint, unread: string>"
-
-    def or_part_by_part(parsed: Column) -> Column:
-        part_by_part = F.try_variant_get(F.try_parse_json(wrapped), "$", wrapper)
-        return F.when(parsed["unread"].isNull(), parsed).otherwise(part_by_part)
-
-    def unwrap(parsed: Column) -> Column:
-        return F.when((parsed["seal"] == seal) & (F.size(parsed["list"]) == 1), parsed["list"][0])
-
-    return let(let(F.from_json(wrapped, wrapper, _STRICT), or_part_by_part), unwrap)
-
-
 def mark_strings(text: Column) -> Column:
     """Puts ``MARK`` at the start of every string in a JSON text, member names included.
 
@@ -60,7 +46,8 @@ def marked_string(value: Column) -> Column:
 
 def marked_text(value: Column) -> Column:
     """Of a value read from marked JSON: the string that it was, or else its compact JSON text."""
-    return F.coalesce(marked_string(value), F.regexp_replace(value, f'"{MARK}{_STRING_REST}', '"$1'))
+    unmarked = F.regexp_replace(value, f'"{MARK}{_STRING_REST}', '"$1')
+    return F.coalesce(marked_string(value), _unescape_pairs(unmarked))
 
 
 def decode_string(text: Column) -> Column:
@@ -71,3 +58,29 @@ def decode_string(text: Column) -> Column:
 def encode_string(text: Column) -> Column:
     """``text`` as a JSON string; null stays null."""
     return F.when(text.isNotNull(), F.btrim(F.to_json(F.array(text)), F.lit("[]")))
+
+
+def _parse_sealed(text: Column, schema: str) -> Column:
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"list":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+    wrapper = f"struct<list: array<{schema}>, seal: bigint, unread: string>"
+
+    def or_part_by_part(parsed: Column) -> Column:
+        part_by_part = F.try_variant_get(F.try_parse_json(wrapped), "$", wrapper)
+        return F.when(parsed["unread"].isNull(), parsed).otherwise(part_by_part)
+
+    def unwrap(parsed: Column) -> Column:
+        return F.when((parsed["seal"] == seal) & (F.size(parsed["list"]) == 1), parsed["list"][0])
+
+    return let(let(F.from_json(wrapped, wrapper, _STRICT), or_part_by_part), unwrap)
+
+
+def _unescape_pairs(json_text: Column) -> Column:
+    """Restores emoji and the like, the only printable characters that the reader hands on escaped."""
+
+    def restore(piece: Column) -> Column:
+        character = F.decode(F.unhex(F.replace(piece, F.lit("\\u"))), "UTF-16BE")
+        return F.when(piece.rlike(_SURROGATE_PAIR), character).otherwise(piece)
+
+    pieces = F.regexp_extract_all(json_text, F.lit(rf"{_SURROGATE_PAIR}|\\.|[^\\]+"), 0)
+    return F.array_join(F.transform(pieces, restore), "")

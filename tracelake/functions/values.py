@@ -24,6 +24,11 @@ def named(**columns: Column) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def concat_lists(lists: Column) -> Column:
+    """The elements of a list of lists. Unlike with ``flatten``, a null list counts as empty."""
+    return F.flatten(F.array_compact(lists))
+
+
 def is_finite(number: Column) -> Column:
     """False for the infinities and for NaN, which Spark sorts above them."""
     return F.abs(number) < float("inf")

@@ -89,12 +89,13 @@ def _answer_open_questions(
     if spans.exists():
         spans.recover()
         sizes = spans.read().groupBy("trace_id").count()
-        complete = sizes.where(F.col("count") >= agent.SPANS_PER_QUESTION)
+        complete = sizes.where(F.col("count") >= len(agent.SPAN_TYPES))
         traced = questions.withColumn("trace_id", agent.question_trace_id(settings.run_id))
         questions = checkpoint(traced.join(complete, "trace_id", "left_anti").drop("trace_id"))
     hits = settings.retriever(questions, passages)
     answers = agent.answer_questions(questions, hits, settings.model, settings.pacing)
-    spans.append_new(agent.agent_spans(answers, settings.run_id, settings.model.name), SPAN_KEY)
+    emitted = agent.agent_spans(answers, settings.run_id, settings.model.name)
+    spans.append(spans.unseen(emitted, SPAN_KEY), by_day=True)
 
 
 def _save_report(store: TraceStore, name: str, rows: DataFrame) -> None:

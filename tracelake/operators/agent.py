@@ -26,7 +26,8 @@ INSTRUCTION = (
     " question, say you do not know.\n\nContext:\n"
 )
 
-SPANS_PER_QUESTION = 3
+# The spans that each question gives.
+SPAN_TYPES = (c.AGENT, c.RETRIEVER, c.LLM)
 
 _CALL = pa.struct(
     {
@@ -97,7 +98,7 @@ def run_summary(answers: DataFrame) -> DataFrame:
 
 def question_trace_id(run_id: str) -> Column:
     """The id of a question's trace in a run. A restart of the run arrives at the same id."""
-    return _digest(32, F.lit(run_id), F.col("question_id"))
+    return F.substring(F.sha2(F.concat_ws("/", F.lit(run_id), "question_id"), 256), 1, 32)
 
 
 def agent_spans(answers: DataFrame, run_id: str, model_name: str) -> DataFrame:
@@ -106,8 +107,7 @@ def agent_spans(answers: DataFrame, run_id: str, model_name: str) -> DataFrame:
     The model call has its measured times. Retrieval is one join for all questions, so its span marks
     the moment when the passages were handed to the model and has no duration.
     """
-    trace_id = question_trace_id(run_id)
-    root_id = _digest(16, trace_id, F.lit("answer_question"))
+    trace_id = F.col("trace_id")
     started, ended = F.col("started_ns"), F.col("ended_ns")
     call_failed = F.col("error_type").isNotNull()
     exception = F.struct(
@@ -115,6 +115,9 @@ def agent_spans(answers: DataFrame, run_id: str, model_name: str) -> DataFrame:
         _map({c.EXCEPTION_TYPE: F.col("error_type"), c.EXCEPTION_MESSAGE: F.col("error_message")}),
     )
 
+    def span_id(span_type: str) -> Column:
+        return F.concat(F.substring(trace_id, 1, 15), F.lit(str(SPAN_TYPES.index(span_type) + 1)))
+
     def span(name: str, span_type: str, end: Column, failed: Column, attributes: dict) -> Column:
         status = F.struct(
             F.when(failed, c.STATUS_ERROR).otherwise(c.STATUS_OK).alias("code"),
@@ -124,8 +127,8 @@ def agent_spans(answers: DataFrame, run_id: str, model_name: str) -> DataFrame:
         return F.struct(
             *named(
                 trace_id=trace_id,
-                span_id=_digest(16, trace_id, F.lit(name)),
-                parent_span_id=F.lit(None) if span_type == c.AGENT else root_id,
+                span_id=span_id(span_type),
+                parent_span_id=F.lit(None) if span_type == c.AGENT else span_id(c.AGENT),
                 experiment_id=F.col("experiment_id"),
                 name=F.lit(name),
                 kind=F.lit(c.KIND_INTERNAL),
@@ -141,7 +144,7 @@ def agent_spans(answers: DataFrame, run_id: str, model_name: str) -> DataFrame:
     def inputs(**arguments: Column) -> Column:
         return F.to_json(F.struct(*named(**arguments)))
 
-    question, answer = F.col("question"), encode_string(F.col("answer"))
+    question, answer = F.col("question"), F.col("answer")
     of_agent = {c.INPUTS: inputs(question=question), c.OUTPUTS: answer}
     of_retriever = {c.INPUTS: inputs(query=question), c.OUTPUTS: F.to_json("passages")}
     of_model = {c.INPUTS: inputs(messages=F.col("messages")), c.OUTPUTS: answer, c.MODEL: model_name}
@@ -150,7 +153,8 @@ def agent_spans(answers: DataFrame, run_id: str, model_name: str) -> DataFrame:
         span("retrieve", c.RETRIEVER, started, F.lit(False), of_retriever),
         span("call_llm", c.LLM, ended, call_failed, of_model),
     )
-    return answers.select(F.inline(spans))
+    shared = {"trace_id": question_trace_id(run_id), "answer": encode_string(answer)}
+    return answers.withColumns(shared).select(spans.alias("spans")).select(F.inline_outer("spans"))
 
 
 def replay_model_calls(spans: DataFrame, model: ChatModel, pacing: Pacing = UNPACED) -> DataFrame:
@@ -177,9 +181,5 @@ def _timed_call(model: ChatModel, messages: list[dict] | None, throttle: Throttl
     return {**outcome, "started_ns": started, "ended_ns": started + time.monotonic_ns() - stopwatch}
 
 
-def _digest(digits: int, *parts: Column) -> Column:
-    return F.substring(F.sha2(F.concat_ws("/", *parts), 256), 1, digits)
-
-
 def _map(entries: dict[str, Column | str]) -> Column:
     return F.create_map(*[F.lit(part) for entry in entries.items() for part in entry]).alias("attributes")

@@ -11,7 +11,7 @@ from tracelake.conventions import ABSENT, INPUTS, OUTPUTS, RETRIEVER
 from tracelake.functions.payloads import request_query, response_text, retrieved_passages
 from tracelake.functions.spans import attribute, has_type, is_failed
 from tracelake.functions.text import bullet_list
-from tracelake.functions.values import named
+from tracelake.functions.values import concat_lists, named
 from tracelake.operators.keyed import join_skewed
 from tracelake.operators.quantiles import nearest_rank
 from tracelake.operators.spans import SPAN_KEY, distinct_spans, requests, trace_roots
@@ -63,7 +63,7 @@ def with_context(traces: DataFrame, spans: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("start_time_unix_nano", "span_id", texts)))
     contexts = (
         retrievals.groupBy("trace_id")
-        .agg(F.flatten(in_order["texts"]).alias("texts"))
+        .agg(concat_lists(in_order["texts"]).alias("texts"))
         .select("trace_id", *named(context=bullet_list(F.col("texts")), passages=F.size("texts")))
     )
     return traces.join(contexts, "trace_id", "left").fillna(0, "passages")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tracelake.conventions import EXCEPTION_EVENT, EXCEPTION_TYPE
 from tracelake.functions.spans import is_child, is_failed, is_root, is_timed, parent_id
 from tracelake.functions.values import named, share
+from tracelake.operators.by_trace import MAX_ROWS_IN_TASK, families, split_traces
 from tracelake.operators.keyed import join_skewed
 from tracelake.operators.spans import SPAN_KEY, distinct_spans
 
@@ -76,25 +77,23 @@ def failed_span_logs(spans: DataFrame, logs: DataFrame) -> DataFrame:
     return failures.join(written, list(SPAN_KEY), "left").fillna(0, ["log_count", "severe_count"])
 
 
-def trace_integrity_audit(spans: DataFrame) -> DataFrame:
+def trace_integrity_audit(spans: DataFrame, max_rows_in_task: int = MAX_ROWS_IN_TASK) -> DataFrame:
     """One row per trace and problem: repeats, bad times, broken links, and no or several roots."""
-    stored = spans.groupBy(*SPAN_KEY, *named(parent=parent_id(), timed=is_timed())).count()
-    known = spans.select("trace_id", *named(parent=F.col("span_id"), found=F.lit(True))).distinct()
-    parent = F.col("parent")
+    is_head, parent = F.col("is_head"), F.col("parent")
     roots = F.count_if(parent.isNull())
     problems = {
-        "repeated": F.sum("count") - F.count("*"),
-        "no_end": F.count_if(F.col("timed").isNull()),
-        "end_before_start": F.count_if(~F.col("timed")),
-        "self_parent": F.count_if(parent == F.col("span_id")),
-        "orphan": F.count_if(parent.isNotNull() & F.col("found").isNull()),
-        "no_root": F.when(roots == 0, F.count("*")),
+        "repeated": F.sum(F.when(is_head, F.col("copies") - 1)),
+        "no_end": F.count_if(is_head & F.col("timed").isNull()),
+        "end_before_start": F.count_if(is_head & ~F.col("timed")),
+        "self_parent": F.count_if(is_head & (parent == F.col("span_id"))),
+        "orphan": F.count_if(F.col("head").isNull()),
+        "no_root": F.when(roots == 0, F.count_if(is_head)),
         "several_roots": F.when(roots > 1, roots),
     }
     return (
-        join_skewed(stored, known, ["trace_id", "parent"], "left")
-        .groupBy("trace_id")
-        .agg(*named(**problems))
+        families(split_traces(spans, max_rows_in_task, parent=parent_id(), timed=is_timed()))
+        .then(lambda members: members.groupBy("trace_id").agg(*named(**problems)))
+        .rows()
         .unpivot("trace_id", list(problems), "problem", "affected")
         .where(F.col("affected") > 0)
     )

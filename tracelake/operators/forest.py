@@ -1,84 +1,45 @@
 """Walks along the parent links of traces, at any depth and safe against cycles.
 
-Both walks use pointer doubling: in each pass a span replaces its link to an ancestor with that
-ancestor's link, so depth d takes about log2(d) passes. Traces of ordinary size are shuffled once
-and take all passes inside their task. A giant trace never enters a single task; each of its passes
-is a join.
+The spans need a column ``parent`` that is null for roots. Both walks use pointer doubling: in each
+pass a span replaces its link to an ancestor with that ancestor's link, so depth d takes about
+log2(d) passes. Ordinary traces take all passes inside their task; for a giant one each is a join.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.functions.spans import parent_id
 from tracelake.functions.values import named
-from tracelake.operators.keyed import broadcast_if_small, join_skewed, union_all
+from tracelake.operators.by_trace import SplitTraces
+from tracelake.operators.keyed import join_skewed, union_all
 from tracelake.operators.spans import SPAN_KEY
 from tracelake.session import checkpoint
 
-MAX_SPANS_IN_TASK = 10_000
 PATH_SEPARATOR = " > "
 
 
-@dataclass(frozen=True)
-class Forest:
-    """Distinct spans with a ``parent`` column, which is null for roots, split by trace size."""
-
-    ordinary: DataFrame
-    giant: DataFrame | None
-
-    @classmethod
-    def of(cls, spans: DataFrame, max_spans_in_task: int, **columns: Column) -> "Forest":
-        """Finds the giant traces, which takes one pass over the trace ids."""
-        nodes = spans.select(*SPAN_KEY, *named(parent=parent_id(), **columns))
-        sizes = spans.groupBy("trace_id").count()
-        giant_ids = checkpoint(sizes.where(F.col("count") > max_spans_in_task).select("trace_id"))
-        giant = None
-        if giant_count := giant_ids.count():
-            giant_ids = broadcast_if_small(giant_ids, giant_count)
-            giant = checkpoint(join_skewed(nodes, giant_ids, ["trace_id"], "left_semi").distinct())
-            nodes = join_skewed(nodes, giant_ids, ["trace_id"], "left_anti")
-        return cls(nodes.repartition("trace_id").distinct(), giant)
-
-    def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Forest":
-        """The forest after a change that works trace by trace."""
-        return Forest(change(self.ordinary), None if self.giant is None else change(self.giant))
-
-    def with_ancestry(self, label: str | None = None) -> DataFrame:
-        """Adds ``root_span_id`` and ``depth``, both null for a span that reaches no root.
-
-        With the name of a ``label`` column, also adds ``parent_label`` and the ``path`` of labels
-        from the root down to the span.
-        """
-        added = "root_span_id string, depth int"
-        if label:
-            added += ", path string, parent_label string"
-        schema = f"{self.ordinary.schema.toDDL()}, {added}"
-        in_task = self._in_task(partial(_ancestry_in_task, label=label), schema)
-        if self.giant is None:
-            return in_task
-        return in_task.unionByName(_ancestry_by_joins(self.giant, label))
-
-    def with_subtree_sums(self, measures: Sequence[str]) -> DataFrame:
-        """The spans that reach a root, each bigint measure summed over the span's whole subtree."""
-        schema = self.ordinary.schema.toDDL()
-        in_task = self._in_task(partial(_subtree_sums_in_task, measures=measures), schema)
-        if self.giant is None:
-            return in_task
-        return in_task.unionByName(_subtree_sums_by_joins(self.giant, measures))
-
-    def _in_task(self, walk: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        def walk_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for traces in _whole_traces(batches):
-                yield from walk(traces).to_batches()
-
-        return self.ordinary.sortWithinPartitions("trace_id").mapInArrow(walk_partition, schema)
+def with_ancestry(traces: SplitTraces, label: str | None = None) -> DataFrame:
+    """Adds ``root_span_id`` and ``depth``, both null for a span that reaches no root.
+
+    With the name of a ``label`` column, also adds ``parent_label`` and the ``path`` of labels from
+    the root down to the span.
+    """
+    added = ["root_span_id string", "depth int"]
+    if label:
+        added += ["path string", "parent_label string"]
+    in_task = partial(_in_task, walk=partial(_ancestry_in_task, label=label), added=added)
+    return traces.then(in_task, partial(_ancestry_by_joins, label=label)).rows()
+
+
+def with_subtree_sums(traces: SplitTraces, measures: Sequence[str]) -> DataFrame:
+    """The spans that reach a root, each bigint measure summed over the span's whole subtree."""
+    in_task = partial(_in_task, walk=partial(_subtree_sums_in_task, measures=measures), added=[])
+    return traces.then(in_task, partial(_subtree_sums_by_joins, measures=measures)).rows()
 
 
 def _ancestry_by_joins(nodes: DataFrame, label: str | None) -> DataFrame:
@@ -140,6 +101,15 @@ def _subtree_sums_by_joins(nodes: DataFrame, measures: Sequence[str]) -> DataFra
     return nodes.drop(*measures).join(sums.drop("up"), list(SPAN_KEY))
 
 
+def _in_task(nodes: DataFrame, walk: Callable[[pa.Table], pa.Table], added: Sequence[str]) -> DataFrame:
+    def walk_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for traces in _whole_traces(batches):
+            yield from walk(traces).to_batches()
+
+    schema = ", ".join([nodes.schema.toNullable().toDDL(), *added])
+    return nodes.sortWithinPartitions("trace_id").mapInArrow(walk_partition, schema)
+
+
 def _whole_traces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroups batches that are sorted by trace so that no trace is cut in two."""
     held: list[pa.RecordBatch] = []

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +21,9 @@ from tracelake.session import checkpoint
 
 # Waiting times at which users tend to lose patience.
 SLOW_MS = (2_000, 4_000, 8_000)
-WORD_FEATURES = 1 << 12
+CONTENT_WORD = r"\p{L}{5,}"
+WORD_FEATURES = 256
+PENALTY = 0.005
 
 
 def question_clusters(
@@ -36,7 +38,8 @@ def question_clusters(
     direction = F.when(is_usable(embedding, size), unit_vector(embedding)).alias("direction")
     directions = checkpoint(questions.select("question_id", direction))
     points = directions.dropna().withColumn("features", array_to_vector("direction"))
-    if points.isEmpty():
+    if not points.agg(F.min("direction") != F.max("direction")).first()[0]:
+        # k-means cannot start from fewer than two different points.
         assigned = points.withColumn("cluster", F.lit(0))
     else:
         assigned = KMeans(k=k, seed=seed, predictionCol="cluster").fit(points).transform(points)
@@ -69,7 +72,7 @@ def predict_negative_feedback(
         "step_failed": F.col("step_failed"),
         "no_context": ~F.col("retrieval_hit"),
         "no_response": response.isNull(),
-        "admits": F.lower(response).contains(c.ADMISSION),
+        "admits": _admits(response),
         "response_size": F.log1p(F.length(response)),
         **{f"over_{limit}_ms": F.col("waited") > limit for limit in SLOW_MS},
     }
@@ -79,7 +82,7 @@ def predict_negative_feedback(
         .join(ratings, "trace_id", "left")
         .select("trace_id", "time", _label(~F.col("satisfied")), *_numbers(signals))
     )
-    return _classify(examples, list(signals), train_before, LogisticRegression(regParam=0.01))
+    return _classify(examples, list(signals), train_before)
 
 
 def predict_judge_verdict(
@@ -91,51 +94,54 @@ def predict_judge_verdict(
     the response's words, and how many it shares with the query.
     """
 
-    def words(text: Column, shortest: int) -> Column:
-        pattern = F.lit(rf"\p{{L}}{{{shortest},}}")
+    def words(text: Column) -> Column:
+        pattern = F.lit(CONTENT_WORD)
         return F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), pattern, 0))
 
     roots = trace_roots(spans, "time", request=attribute(c.INPUTS), response=attribute(c.OUTPUTS))
     verdicts = latest_verdicts(annotations, ["trace_id"], passed=by_scorer(scorer, c.JUDGE))
     texts = roots.join(verdicts, "trace_id", "left").withColumns(
         {
-            "key_words": words(request_query(F.coalesce("request", F.lit(""))), 5),
-            "words": words(response_text(F.col("response")), 1),
+            "key_words": words(request_query(F.coalesce("request", F.lit("")))),
+            "words": words(response_text(F.col("response"))),
         }
     )
     shared = F.size(F.array_intersect("key_words", "words"))
     signals = {
         "shares_a_word": shared > 0,
         "query_covered": F.try_divide(shared, F.size("key_words")),
-        "no_response": F.size("words") == 0,
+        "no_content": F.size("words") == 0,
+        "admits": _admits(F.col("response")),
         "response_size": F.log1p(F.size("words")),
     }
     hashed = HashingTF(inputCol="words", outputCol="wording", numFeatures=WORD_FEATURES)
     examples = hashed.transform(texts).select(
         "trace_id", "time", _label(F.col("passed")), "wording", *_numbers(signals)
     )
-    # Without standardisation the penalty shrinks rare words most.
-    learner = LogisticRegression(regParam=0.02, standardization=False)
-    return _classify(examples, ["wording", *signals], train_before, learner)
+    return _classify(examples, ["wording", *signals], train_before)
 
 
-def _classify(
-    examples: DataFrame, features: Sequence[str], train_before: datetime, learner: LogisticRegression
-) -> DataFrame:
+def _classify(examples: DataFrame, features: Sequence[str], train_before: datetime) -> DataFrame:
+    """Logistic regression by reweighted least squares, which needs only a handful of passes."""
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     examples = checkpoint(assembled.select("trace_id", "time", "label", "features"))
     is_past = F.col("time") < F.lit(train_before)
     training, new = examples.where(is_past & F.col("label").isNotNull()), examples.where(~is_past)
+    training = checkpoint(training.select("label", "features"))
     labelled, positive = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < positive < labelled:
-        new = learner.setMaxIter(30).setTol(1e-4).fit(training).transform(new)
-        probability = vector_to_array("probability")[1]
+        learner = GeneralizedLinearRegression(family="binomial", regParam=PENALTY, tol=1e-3)
+        new, probability = learner.fit(training).transform(new), F.col("prediction")
     else:
         # With fewer than two classes there is nothing to learn but a smoothed base rate.
         probability = F.lit((positive + 1) / (labelled + 2))
     return new.select("trace_id", "label", probability.alias("probability"))
 
 
+def _admits(response: Column) -> Column:
+    return response.rlike(f"(?i){c.ADMISSION}")
+
+
 def _label(condition: Column) -> Column:
     return condition.cast("int").alias("label")
 

@@ -61,16 +61,14 @@ def frequent_requests(
         F.expr(f"approx_top_k_accumulate(request, {slots})").alias("sketch"),
         F.count("*").alias("requests"),
     )
-    merged = partial.agg(
+    # A constant key, unlike a global aggregate, gives no row when there is nothing to merge.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {slots})").alias("sketch"),
         F.sum("requests").alias("total_requests"),
     )
     top = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(1 / (min_share - tolerance))})")
-    return (
-        merged.dropna(subset="total_requests")
-        .select(F.inline(top).alias("request", "estimated_count"), "total_requests")
-        .where(F.col("estimated_count") >= F.col("total_requests") * (min_share - tolerance / 2))
-    )
+    counted = merged.select(F.inline(top).alias("request", "estimated_count"), "total_requests")
+    return counted.where(F.col("estimated_count") >= F.col("total_requests") * (min_share - tolerance / 2))
 
 
 def daily_latency_sketches(spans: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ rare one.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions.text import split_words, windows
-from tracelake.operators.keyed import first_per_key, join_skewed
+from tracelake.operators.keyed import first_per_key, join_skewed, top_per_key
+from tracelake.session import checkpoint
 
 # Tokens up to this length are looked up directly among the substrings of words.
 GRAM_LENGTH = 12
@@ -27,8 +28,11 @@ def first_containing(tokens: DataFrame, passages: DataFrame, k: int) -> DataFram
     """
     uses = passages.select("kb_id", "pos", F.explode(F.array_distinct(split_words("text"))).alias("word"))
     words = _first_positions(uses, ["kb_id", "word"], k)
-    matches = _match_short(tokens, words).unionByName(_match_long(tokens, words))
-    candidates = matches.select("kb_id", "token", F.explode("positions").alias("pos"))
+    tokens = checkpoint(tokens)
+    matches = _match_short(tokens.where(~_is_long("token")), words)
+    if not tokens.where(_is_long("token")).isEmpty():
+        matches = matches.unionByName(_match_long(tokens, words))
+    candidates = matches.select("kb_id", "token", F.explode("positions").alias("pos")).distinct()
     return _first_positions(candidates, ["kb_id", "token"], k)
 
 
@@ -61,13 +65,15 @@ def _match_long(tokens: DataFrame, words: DataFrame) -> DataFrame:
 def _with_grams(rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
     """The rows with a long text, and its grams. A digest stands in for the text beside each gram."""
     text_id = f"{column}_id"
-    long = rows.where(F.length(column) > GRAM_LENGTH).withColumn(text_id, F.unhex(F.sha2(column, 224)))
+    long = rows.where(_is_long(column)).withColumn(text_id, F.unhex(F.sha2(column, 224)))
     grams = F.array_distinct(windows(column, GRAM_LENGTH, GRAM_LENGTH))
     return long, long.select("kb_id", text_id, F.explode(grams).alias("gram"))
 
 
 def _first_positions(rows: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """The ``k`` least distinct values of ``pos`` per key. Spark cuts to them before the shuffle."""
-    place = F.dense_rank().over(Window.partitionBy(*keys).orderBy("pos"))
-    first = rows.withColumn("place", place).where(F.col("place") <= k)
-    return first.groupBy(*keys).agg(F.collect_set("pos").alias("positions"))
+    first = top_per_key(rows, keys, ["pos"], k)
+    return first.groupBy(*keys).agg(F.collect_list("pos").alias("positions"))
+
+
+def _is_long(column: str) -> Column:
+    return F.length(column) > GRAM_LENGTH

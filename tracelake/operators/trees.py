@@ -1,6 +1,9 @@
-"""Reports on the shape of traces: who calls whom, and where time and tokens go."""
+"""Reports on the shape of traces: who calls whom, and where time and tokens go.
 
-from pyspark.sql import Column, DataFrame
+``max_rows_in_task`` decides only how a trace is processed, never what comes out.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelake.conventions import AGENT, CHAIN, INPUT_TOKENS, OUTPUT_TOKENS
@@ -15,22 +18,23 @@ from tracelake.functions.spans import (
 )
 from tracelake.functions.times import to_ms
 from tracelake.functions.values import named
-from tracelake.operators.forest import MAX_SPANS_IN_TASK, Forest
-from tracelake.operators.keyed import first_per_key, join_skewed
+from tracelake.operators.by_trace import MAX_ROWS_IN_TASK, families, split_traces
+from tracelake.operators.forest import with_ancestry, with_subtree_sums
+from tracelake.operators.keyed import first_per_key
 from tracelake.operators.running import with_running
-from tracelake.operators.spans import SPAN_KEY, distinct_spans
+from tracelake.operators.spans import SPAN_KEY
 
-# A parent's interval is scanned in this many independent slices.
-SLICES_PER_PARENT = 4_096
+# In a giant trace, a parent's interval is scanned in this many independent slices.
+SLICES_PER_PARENT = 65_536
 
 
-def span_tree(spans: DataFrame, max_spans_in_task: int = MAX_SPANS_IN_TASK) -> DataFrame:
+def span_tree(spans: DataFrame, max_rows_in_task: int = MAX_ROWS_IN_TASK) -> DataFrame:
     """Every span's parent, root, depth and path of names.
 
     A span in or below a cycle, or below a missing span, is an ``orphan`` and has no place.
     """
-    placed = Forest.of(spans, max_spans_in_task, name=F.col("name")).with_ancestry(label="name")
-    return placed.select(
+    traces = split_traces(spans, max_rows_in_task, "name", parent=parent_id())
+    return with_ancestry(traces, label="name").select(
         *SPAN_KEY,
         F.col("parent_label").alias("parent_name"),
         "root_span_id",
@@ -40,101 +44,120 @@ def span_tree(spans: DataFrame, max_spans_in_task: int = MAX_SPANS_IN_TASK) -> D
     )
 
 
-def critical_path(spans: DataFrame, max_spans_in_task: int = MAX_SPANS_IN_TASK) -> DataFrame:
+def critical_path(spans: DataFrame, max_rows_in_task: int = MAX_ROWS_IN_TASK) -> DataFrame:
     """What each request was waiting for: from the root down, always the child that ended last."""
-    is_root = F.col("parent").isNull()
+    is_root, end = F.col("parent").isNull(), "end_time_unix_nano"
 
     def last_child_of_each(nodes: DataFrame) -> DataFrame:
-        latest_first = F.when(is_root, 0).otherwise(F.bitwise_not("end"))
-        candidates = nodes.where(is_root | F.col("end").isNotNull())
+        latest_first = F.when(is_root, 0).otherwise(F.bitwise_not(end))
+        candidates = nodes.where(is_root | F.isnotnull(end))
         return first_per_key(candidates, ["trace_id", "parent"], [latest_first, "span_id"])
 
-    forest = Forest.of(
-        spans,
-        max_spans_in_task,
-        name=F.col("name"),
-        end=F.col("end_time_unix_nano"),
-        duration_ms=duration_ms(),
+    traces = split_traces(
+        spans, max_rows_in_task, "name", end, parent=parent_id(), duration_ms=duration_ms()
     )
-    on_path = forest.transform(last_child_of_each).with_ancestry().dropna(subset="depth")
-    return on_path.select("trace_id", F.col("depth").alias("step"), "span_id", "name", "duration_ms")
+    on_path = with_ancestry(traces.then(last_child_of_each)).dropna(subset="depth")
+    step = F.col("depth").alias("step")
+    return on_path.select("trace_id", step, "span_id", "name", "duration_ms")
 
 
-def subtree_tokens(spans: DataFrame, max_spans_in_task: int = MAX_SPANS_IN_TASK) -> DataFrame:
+def subtree_tokens(spans: DataFrame, max_rows_in_task: int = MAX_ROWS_IN_TASK) -> DataFrame:
     """The spans and tokens that each agent and planning step consumed, descendants included."""
     measures = {
         "subtree_spans": F.lit(1).cast("bigint"),
         "input_tokens": F.coalesce(token_count(INPUT_TOKENS), F.lit(0)),
         "output_tokens": F.coalesce(token_count(OUTPUT_TOKENS), F.lit(0)),
     }
-    reported_name = F.when(has_type(AGENT, CHAIN), F.col("name"))
-    forest = Forest.of(spans, max_spans_in_task, name=reported_name, **measures)
-    summed = forest.with_subtree_sums(list(measures))
+    if_reported = F.when(has_type(AGENT, CHAIN), F.col("name"))
+    traces = split_traces(spans, max_rows_in_task, parent=parent_id(), name=if_reported, **measures)
+    summed = with_subtree_sums(traces, list(measures))
     return summed.dropna(subset="name").select(*SPAN_KEY, "name", *measures)
 
 
-def span_call_graph(spans: DataFrame) -> DataFrame:
+def span_call_graph(spans: DataFrame, max_rows_in_task: int = MAX_ROWS_IN_TASK) -> DataFrame:
     """Which operation calls which in each experiment, with calls, failures and mean latency."""
-    nodes = distinct_spans(
-        spans, "experiment_id", "name", parent=parent_id(), failed=is_failed(), nanos=duration_ns()
-    )
-    parents = nodes.select("trace_id", *named(parent=F.col("span_id"), parent_name=F.col("name")))
-    return (
-        join_skewed(nodes.where(F.col("parent") != F.col("span_id")), parents, ["trace_id", "parent"])
-        .groupBy("experiment_id", "parent_name", F.col("name").alias("child_name"))
-        .agg(
-            F.count("*").alias("calls"),
-            F.count_distinct("trace_id").alias("traces"),
-            F.count_if("failed").alias("errors"),
-            to_ms(F.avg("nanos")).alias("avg_ms"),
+
+    def edges_per_trace(members: DataFrame) -> DataFrame:
+        names = named(parent_name=F.col("head.name"), child_name=F.col("name"))
+        return (
+            members.where(_is_child() & F.col("head").isNotNull())
+            .groupBy("trace_id", "experiment_id", *names)
+            .agg(
+                *named(calls=F.count("*"), errors=F.count_if("failed")),
+                *named(timed=F.count("nanos"), nanos=F.sum(F.col("nanos").cast("double"))),
+            )
         )
+
+    facts = {"parent": parent_id(), "failed": is_failed(), "nanos": duration_ns()}
+    traces = split_traces(spans, max_rows_in_task, "experiment_id", "name", **facts)
+    edges = families(traces, "name").then(edges_per_trace).rows()
+    return edges.groupBy("experiment_id", "parent_name", "child_name").agg(
+        F.sum("calls").alias("calls"),
+        F.count("*").alias("traces"),
+        F.sum("errors").alias("errors"),
+        to_ms(F.try_divide(F.sum("nanos"), F.sum("timed"))).alias("avg_ms"),
     )
 
 
-def span_self_time(spans: DataFrame) -> DataFrame:
+def span_self_time(spans: DataFrame, max_rows_in_task: int = MAX_ROWS_IN_TASK) -> DataFrame:
     """Each span's duration without the time that its children cover.
 
     Children are cut to their parent's interval and scanned in order of start. Each covers what lies
     beyond the furthest end seen before it, so overlapping children are subtracted once.
     """
-    timed = distinct_spans(
-        spans.where(is_timed()),
-        "name",
-        parent=parent_id(),
-        start=F.col("start_time_unix_nano"),
-        total_ns=duration_ns(),
-    )
-    children = timed.where(F.col("parent") != F.col("span_id")).select(
-        "trace_id",
-        F.col("parent").alias("span_id"),
-        *named(child_start=F.col("start"), child_end=F.col("start") + F.col("total_ns")),
-    )
+    family = ["trace_id", "family"]
 
-    def offset_in_parent(instant: str) -> Column:
-        return F.least(F.greatest(instant, "start") - F.col("start"), F.col("total_ns"))
+    def as_intervals(members: DataFrame) -> DataFrame:
+        """One interval per distinct start, counted from the head's. The head's own is empty."""
 
-    intervals = (
-        join_skewed(children, timed.select(*SPAN_KEY, "start", "total_ns"), SPAN_KEY)
-        .groupBy(*SPAN_KEY, "total_ns", offset_in_parent("child_start").alias("opens"))
-        .agg(*named(closes=F.max(offset_in_parent("child_end")), children=F.count("*")))
-    )
-    scanned = with_running(
-        intervals,
-        "reach",
-        F.max,
-        F.col("closes"),
-        keys=SPAN_KEY,
-        order="opens",
-        block=F.floor(F.col("opens") / F.greatest("total_ns", F.lit(1)) * SLICES_PER_PARENT),
-        inclusive=False,
-    )
-    newly_covered = F.greatest(F.col("closes") - F.greatest("opens", "reach"), F.lit(0))
-    covered = scanned.groupBy(*SPAN_KEY).agg(
-        *named(covered_ns=F.sum(newly_covered), children=F.sum("children"))
-    )
-    self_ns = (F.col("total_ns") - F.col("covered_ns")).alias("self_ns")
+        def offset(instant: str) -> Column:
+            inside = F.least(F.greatest(instant, "head.start"), "head.end")
+            return F.when(_is_child(), inside - F.col("head.start")).otherwise(0)
+
+        of_head = named(name=F.col("head.name"), total_ns=F.col("head.end") - F.col("head.start"))
+        return (
+            members.dropna(subset="head")
+            .groupBy(*family, *of_head, offset("start").alias("opens"))
+            .agg(*named(closes=F.max(offset("end")), children=F.count_if(_is_child())))
+        )
+
+    def scan_at_once(intervals: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*family).orderBy("opens")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return intervals.withColumn("reach", F.max("closes").over(earlier))
+
+    def scan_in_slices(intervals: DataFrame) -> DataFrame:
+        progress = F.col("opens") / F.greatest("total_ns", F.lit(1))
+        return with_running(
+            intervals,
+            "reach",
+            F.max,
+            F.col("closes"),
+            keys=family,
+            order="opens",
+            block=F.floor(progress * SLICES_PER_PARENT),
+            inclusive=False,
+        )
+
+    def subtract(scanned: DataFrame) -> DataFrame:
+        newly_covered = F.greatest(F.col("closes") - F.greatest("opens", "reach"), F.lit(0))
+        return scanned.groupBy(*family, "name", "total_ns").agg(
+            *named(self_ns=F.col("total_ns") - F.sum(newly_covered), children=F.sum("children"))
+        )
+
+    times = {"start": F.col("start_time_unix_nano"), "end": F.col("end_time_unix_nano")}
+    timed = spans.where(is_timed())
+    traces = split_traces(timed, max_rows_in_task, "name", parent=parent_id(), **times)
     return (
-        timed.join(covered, list(SPAN_KEY), "left")
-        .fillna(0, ["covered_ns", "children"])
-        .select(*SPAN_KEY, "name", "total_ns", self_ns, "children")
+        families(traces, "name", *times)
+        .then(as_intervals)
+        .then(scan_at_once, scan_in_slices)
+        .then(subtract)
+        .rows()
+        .withColumnRenamed("family", "span_id")
     )
+
+
+def _is_child() -> Column:
+    """Of a family's member: neither its head, nor the head again because it is its own parent."""
+    return F.col("span_id") != F.col("family")

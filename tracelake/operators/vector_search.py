@@ -45,7 +45,8 @@ def nearest(
             f"{other}_strip": F.explode(F.sequence(F.lit(0), F.col(f"{other}_strips") - 1)),
         }
         tiled = join_skewed(rows, grid, [key]).select(key, own, "vector", *named(**places))
-        return tiled.select(F.struct(key, "query_strip", "item_strip").alias("tile"), own, "vector")
+        tile = F.struct(key, "query_strip", "item_strip")
+        return tiled.select(*named(tile=tile, id=F.col(own), values=F.col("vector")))
 
     def compare(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
         return _best_in_tile(tile_queries, tile_items, k)
@@ -148,7 +149,7 @@ def _best_in_tile(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
     k = min(k, items.num_rows)
     best = np.zeros((queries.num_rows, k), np.int64)
     similarity = np.zeros(best.shape)
-    items = items.sort_by("item")
+    items = items.sort_by("id")
     if best.size:
         query_vectors, item_vectors = _unit_rows(queries), _unit_rows(items).T
         step = max(16, SCORES_AT_ONCE // items.num_rows)
@@ -162,8 +163,8 @@ def _best_in_tile(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
             similarity[part] = np.take_along_axis(cosines, best[part], axis=1)
     return pa.table(
         {
-            "query": np.repeat(queries["query"].to_numpy(), k),
-            "item": items["item"].to_numpy()[best.ravel()],
+            "query": np.repeat(queries["id"].to_numpy(), k),
+            "item": items["id"].to_numpy()[best.ravel()],
             "similarity": similarity.ravel(),
             "score": _scores(similarity).ravel(),
         }
@@ -176,6 +177,6 @@ def _scores(cosines: np.ndarray) -> np.ndarray:
 
 
 def _unit_rows(rows: pa.Table) -> np.ndarray:
-    values = rows["vector"].combine_chunks().flatten().to_numpy()
+    values = rows["values"].combine_chunks().flatten().to_numpy()
     vectors = values.reshape(rows.num_rows, -1).astype(np.float64)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

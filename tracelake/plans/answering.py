@@ -9,6 +9,7 @@ from tracelake.conventions import INPUTS, OUTPUTS, QUESTION_ID, SPAN_TYPE
 from tracelake.functions.spans import attribute
 from tracelake.functions.values import named
 from tracelake.models.chat import ChatModel
+from tracelake.models.hosted import hosted_model, hosted_pacing
 from tracelake.models.pacing import UNPACED, Pacing
 from tracelake.models.stand_ins import ECHO_MODEL
 from tracelake.operators import agent, learning, retrieval
@@ -82,6 +83,11 @@ def answer_questions(
     return answers.select("question_id", "answer", "error_type", preview)
 
 
+def answer_with_hosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers all questions with the hosted model that the session names, within its rate limit."""
+    return answer_questions(spark, data_dir, hosted_model(spark), hosted_pacing(spark))
+
+
 def agent_run_summary(
     spark: SparkSession, data_dir: str, model: ChatModel = ECHO_MODEL, pacing: Pacing = UNPACED
 ) -> DataFrame:
@@ -124,7 +130,7 @@ def _run_agent(
     questions = Inputs(spark, data_dir).questions
     answers = agent.answer_questions(questions, keyword_retrieve(spark, data_dir), model, pacing)
     spans = new_tables(spark).spans
-    spans.append(agent.agent_spans(answers, RUN_ID, model.name))
+    spans.append(agent.agent_spans(answers, RUN_ID, model.name), by_day=True)
     successes, attempts = answers.agg(F.count("answer"), F.count("*")).first()
     logger.info("Answered %d of %d questions; traces are in %s.", successes, attempts, spans.folder)
     return answers, spans.read()

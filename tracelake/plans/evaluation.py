@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tracelake.conventions import GROUNDEDNESS, RELEVANCE, SAFETY, USER_FEEDBACK
 from tracelake.loop import LoopSettings, run_loop
+from tracelake.models.hosted import hosted_model, hosted_pacing
 from tracelake.models.pacing import UNPACED, Pacing
-from tracelake.models.scorers import STANDARD_GUIDELINES, Judge, judged_by
+from tracelake.models.scorers import STANDARD_GUIDELINES, Judge, ModelJudge, judged_by
 from tracelake.models.stand_ins import CONCISE, ECHO_MODEL, VARIETY, WORD_JUDGE, WordJudge
 from tracelake.operators import assessments, datasets, learning
 from tracelake.operators.scoring import score
@@ -71,6 +72,11 @@ def evaluate_traces(
     return scores.select("trace_id", "scorer", "value", "rationale", "error")
 
 
+def judge_with_hosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Has the hosted model that the session names judge every trace, and give its reasons."""
+    return evaluate_traces(spark, data_dir, ModelJudge(hosted_model(spark)), hosted_pacing(spark))
+
+
 def score_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grades every response with two scorers written as plain functions."""
     exchanges = datasets.trace_exchanges(Inputs(spark, data_dir).spans)

@@ -12,4 +12,4 @@ SELECT * EXCLUDE (record),
        make_timestamptz(try_cast(record ->> 'timeUnixNano' AS BIGINT) // 1000) AS time,
        record ->> 'severityText' AS severity, record ->> '$.body.stringValue' AS body,
        list_unique(record ->> '$.attributes[*].key')::INT AS n_attributes
-FROM records WHERE regexp_full_match(record ->> 'timeUnixNano', '-?[0-9]+')
+FROM records WHERE regexp_full_match(record ->> 'timeUnixNano', '-?[0-9]+') AND time IS NOT NULL

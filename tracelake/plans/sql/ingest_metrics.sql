@@ -22,4 +22,4 @@ SELECT batch_id, point_index, experiment_id,
        (point ->> 'count')::BIGINT AS count, (point ->> 'sum')::DOUBLE AS sum,
        json_extract(point, '$.explicitBounds')::DOUBLE[] AS bounds,
        json_extract(point, '$.bucketCounts')::BIGINT[] AS bucket_counts
-FROM sent WHERE regexp_full_match(point ->> 'timeUnixNano', '-?[0-9]+')
+FROM sent WHERE regexp_full_match(point ->> 'timeUnixNano', '-?[0-9]+') AND time IS NOT NULL

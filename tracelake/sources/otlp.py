@@ -3,7 +3,8 @@
 Each decoder takes raw export batches and returns one row per record, with the columns of the
 signal's table and these:
 
-- ``batch_id``, ``workspace_id``, ``signal_type``, ``received_at`` and ``payload_digest`` of its batch;
+- ``batch_id``, ``workspace_id``, ``signal_type`` and ``received_at`` of its batch;
+- for logs and metric points, which have no ids of their own, the ``payload_digest``;
 - ``record_index``, its place in the payload, from 0;
 - ``content``, the record as JSON text;
 - ``reject_reason``, null if the record is sound.
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tracelake.conventions import INSTANCE_ID, SPAN_TYPE
 from tracelake.functions.json_text import parse_json
 from tracelake.functions.times import timestamp_nanos
-from tracelake.functions.values import computed_once, let, named
+from tracelake.functions.values import computed_once, concat_lists, let, named
 
 _BATCH_COLUMNS = ("batch_id", "workspace_id", "experiment_id", "signal_type", "received_at")
 
@@ -98,7 +99,7 @@ def decode_spans(batches: DataFrame) -> DataFrame:
         status=span["status"],
         attributes=_attributes(span["attributes"]),
         events=F.transform(F.coalesce(span["events"], F.array()), event),
-    )
+    ).drop("payload_digest")
 
 
 def decode_logs(batches: DataFrame) -> DataFrame:
@@ -131,17 +132,17 @@ def decode_metrics(batches: DataFrame) -> DataFrame:
 
     def of_metric(metric: Column, instance: Column) -> Column:
         members = (*_METRIC_TYPES, *_UNSUPPORTED_METRICS)
-        return _concat(F.array(*[points(metric, instance, member) for member in members]))
+        return concat_lists(F.array(*[points(metric, instance, member) for member in members]))
 
     def of_resource(resource: Column) -> Column:
         metrics = _descend(resource["scopeMetrics"], "metrics")
         return let(
             _attributes(resource["resource"]["attributes"])[INSTANCE_ID],
-            lambda instance: _concat(F.transform(metrics, lambda each: of_metric(each, instance))),
+            lambda instance: concat_lists(F.transform(metrics, lambda each: of_metric(each, instance))),
         )
 
     def records(export: Column) -> Column:
-        return _concat(F.transform(export["resourceMetrics"], of_resource))
+        return concat_lists(F.transform(export["resourceMetrics"], of_resource))
 
     point = F.col("record")
     time = _integer(point["timeUnixNano"])
@@ -205,14 +206,10 @@ def _finish(records: DataFrame, reason: Column, /, **columns: Column) -> DataFra
     return records.withColumns(columns | verdict).drop("bad", "text", "record")
 
 
-def _concat(lists: Column) -> Column:
-    return F.flatten(F.array_compact(lists))
-
-
 def _descend(objects: Column, *members: str) -> Column:
     """The elements of nested lists, in document order. Absent lists count as empty."""
     for member in members:
-        objects = _concat(objects[member])
+        objects = concat_lists(objects[member])
     return objects
 
 

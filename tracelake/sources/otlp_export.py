@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tracelake.conventions import EXPERIMENT_ID
 from tracelake.functions.values import named
+from tracelake.operators.by_trace import MAX_ROWS_IN_TASK, split_traces
 from tracelake.operators.keyed import join_skewed
-from tracelake.operators.spans import distinct_spans
 
 _WITHOUT_NULLS = {"ignoreNullFields": "true"}
 
@@ -18,13 +18,6 @@ def encode_spans(spans: DataFrame, spans_per_payload: int | None = None) -> Data
     Use it if the receiver limits the size of a request, or if a trace may not fit into one row.
     """
     keys = ["experiment_id", "trace_id"]
-    records = distinct_spans(spans, "experiment_id", record=F.to_json(_span(), _WITHOUT_NULLS))
-    parts = []
-    if spans_per_payload:
-        sizes = spans.groupBy(*keys).agg(F.ceil(F.count("*") / spans_per_payload).alias("parts"))
-        records = join_skewed(records, sizes, keys)
-        parts = [F.pmod(F.xxhash64("span_id"), "parts")]
-
     resource = _attributes(F.create_map(F.lit(EXPERIMENT_ID), "experiment_id"))
     payload = F.concat(
         F.lit('{"resourceSpans":[{"resource":{"attributes":'),
@@ -33,8 +26,18 @@ def encode_spans(spans: DataFrame, spans_per_payload: int | None = None) -> Data
         F.array_join(F.sort_array(F.collect_list("record")), ","),
         F.lit("]}]}]}"),
     )
-    payloads = records.groupBy(*keys, *parts).agg(*named(span_count=F.count("*"), payload=payload))
-    return payloads.select(*keys, "span_count", "payload")
+
+    def whole(records: DataFrame, *part: Column) -> DataFrame:
+        payloads = records.groupBy(*keys, *part).agg(*named(span_count=F.count("*"), payload=payload))
+        return payloads.select(*keys, "span_count", "payload")
+
+    def in_parts(records: DataFrame) -> DataFrame:
+        sizes = records.groupBy(*keys).agg(F.ceil(F.count("*") / spans_per_payload).alias("parts"))
+        return whole(join_skewed(records, sizes, keys), F.pmod(F.xxhash64("span_id"), "parts"))
+
+    record = F.to_json(_span(), _WITHOUT_NULLS)
+    traces = split_traces(spans, spans_per_payload or MAX_ROWS_IN_TASK, "experiment_id", record=record)
+    return traces.then(whole, in_parts if spans_per_payload else whole).rows()
 
 
 def write_payloads(payloads: DataFrame, folder: str) -> None:

@@ -123,7 +123,7 @@ class RoutedTable(Appendable):
         tables = self._written() or {self._unbound.name: self._unbound}
         return union_all(concurrently(self._store.spark, [partial(labelled, *e) for e in tables.items()]))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, by_day: bool = False) -> None:
         """Serves all locations in one pass: the store's folders are the partitions of one write."""
         rows = self.layout.conform(rows)
         self.recover()
@@ -131,8 +131,9 @@ class RoutedTable(Appendable):
         routed = join_skewed(rows, self._routes, ["experiment_id"], "left").select(
             *rows.columns, F.coalesce("schema", F.lit(SYSTEM_SCHEMA)).alias("schema"), table.alias("table")
         )
-        writer = into_files(routed, self.layout, "schema", "table").write.mode("append")
-        writer.partitionBy("schema", "table", DAY).parquet(self._store.root)
+        if not by_day:
+            routed = into_files(routed, self.layout, "schema", "table")
+        routed.write.mode("append").partitionBy("schema", "table", DAY).parquet(self._store.root)
         concurrently(self._store.spark, [table.register for table in self._written().values()])
 
     def recover(self) -> None:

@@ -62,7 +62,8 @@ def log_scores(
         scored = stored.groupBy(*SPAN_KEY).agg(F.collect_set("scorer").alias("scored"))
         dataset = dataset.join(scored, list(SPAN_KEY), "left")
     # Judge calls cost money. Once they are kept, losing an executor while writing repeats none.
-    annotations.append(checkpoint(as_annotations(score(dataset, scorers, pacing), run_id)))
+    scores = checkpoint(as_annotations(score(dataset, scorers, pacing), run_id))
+    annotations.append(scores, by_day=True)
 
 
 def evaluate(

@@ -11,8 +11,9 @@ from tracelake.operators.spans import SPAN_KEY
 from tracelake.operators.traces import span_facts, summarise_traces
 from tracelake.session import checkpoint, concurrently
 from tracelake.sources import otlp
+from tracelake.sources.relational import RelationalTraces
 from tracelake.store import layouts
-from tracelake.store.tables import Table
+from tracelake.store.tables import Appendable, Table
 from tracelake.store.trace_store import TraceTables
 
 Result = TypeVar("Result")
@@ -46,6 +47,11 @@ def ingest_metrics(batches: DataFrame, tables: TraceTables) -> None:
     _load(otlp.decode_metrics(batches), tables, lambda records: _append_once(records, tables.metrics))
 
 
+def migrate_traces(source: RelationalTraces, spans: Appendable) -> None:
+    """Moves the traces of a relational backend into a spans table. A rerun adds only what is missing."""
+    spans.append_new(source.as_spans(), SPAN_KEY, within_days=0)
+
+
 def quarantine(records: DataFrame, tables: TraceTables) -> None:
     """Keeps each rejected payload and record with its content and the reason."""
     columns = [name for name in layouts.QUARANTINE.columns if name in records.columns]

@@ -11,7 +11,7 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.operators.keyed import broadcast_if_small, join_skewed
+from tracelake.operators.keyed import MAX_BROADCAST_ROWS, broadcast_if_small, join_skewed
 from tracelake.session import checkpoint
 from tracelake.store import folders
 from tracelake.store.layouts import DAY, Layout
@@ -74,8 +74,12 @@ class Appendable(ABC):
         """All rows; none before the first write."""
 
     @abstractmethod
-    def append(self, rows: DataFrame) -> None:
-        """Adds the rows as they are, creating what is missing."""
+    def append(self, rows: DataFrame, by_day: bool = False) -> None:
+        """Adds the rows as they are, creating what is missing.
+
+        Args:
+            by_day: each task holds rows of few days already, so they are written without a shuffle.
+        """
 
     @abstractmethod
     def recover(self) -> None:
@@ -152,10 +156,10 @@ class Table(Appendable):
         self.spark.catalog.refreshTable(self.full_name)
         return self.spark.table(self.full_name)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, by_day: bool = False) -> None:
         rows = self.layout.conform(rows)
         self.recover()
-        self._insert(into_files(rows, self.layout))
+        self._insert(rows if by_day else into_files(rows, self.layout))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replaces all rows of an unpartitioned table with rows that can be computed again."""
@@ -173,7 +177,12 @@ class Table(Appendable):
         rows = checkpoint(self.layout.conform(rows))
         self._replace_keys(rows.select(*key), rows)
 
-    def rewrite(self, days: Collection[date] | None, change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(
+        self,
+        days: Collection[date] | None,
+        change: Callable[[DataFrame], DataFrame],
+        by_day: bool = False,
+    ) -> None:
         """Replaces the rows of some days, or of an unpartitioned table, by ``change`` of them.
 
         Overwriting Parquet files is not atomic. So the new rows are first written to a staging table,
@@ -185,7 +194,9 @@ class Table(Appendable):
             return
         staged, journal = self._work_tables()
         stored = self.read() if days is None else _on_days(self.read(), days)
-        changed = into_files(self.layout.conform(change(stored)), self.layout)
+        changed = self.layout.conform(change(stored))
+        if not by_day:
+            changed = into_files(changed, self.layout)
         staged.overwrite(changed.select(*self.layout.columns))
         emptied = set(days) - days_of(self.layout.conform(staged.read())) if days else set()
         entry = F.lit(sorted(emptied)).cast("array<date>").alias("emptied_days")
@@ -201,7 +212,9 @@ class Table(Appendable):
         if not self.exists():
             return
         self.recover()
-        on, keys = keys.columns, broadcast_if_small(keys.distinct())
+        keys = checkpoint(keys.distinct())
+        key_count = keys.count()
+        on, keys = keys.columns, broadcast_if_small(keys, key_count)
 
         def change(stored: DataFrame) -> DataFrame:
             kept = join_skewed(stored, keys, on, "left_anti")
@@ -211,7 +224,8 @@ class Table(Appendable):
         if self.layout.time_column:
             touched = join_skewed(self.read(), keys, on, "left_semi").select(DAY)
             days = days_of(touched if rows is None else touched.union(rows.select(DAY)))
-        self.rewrite(days, change)
+        # A broadcast join leaves the surviving rows where they were read.
+        self.rewrite(days, change, by_day=rows is None and key_count <= MAX_BROADCAST_ROWS)
 
     def _copy_in(self, staged: "Table", journal: "Table", emptied: Collection[date]) -> None:
         rows = staged.read()
