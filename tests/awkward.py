@@ -229,7 +229,7 @@ def _searchable(random: Random, kb_ids: int) -> dict:
     scaled = [value * random.choice([1, 1, 4]) for value in direction]
     unusable = [None, direction[:31], [0.0] * 32, [float("nan")] + direction[1:], [None] + direction[1:]]
     return {
-        "text": random.choice([" ", "\t", " ", "　", "\n"]).join(
+        "text": random.choice([" ", "\t", "\xa0", "\u3000", "\n"]).join(
             random.choices(WORDS + [""], k=random.randint(0, 3))
         ),
         "kb_id": random.randrange(kb_ids),

@@ -100,7 +100,7 @@ def binding_request(request_id: int, experiment_id: str, prefix: str | None, **c
     }
 
 
-def batch(batch_id: int, payload: dict | str | bytes | None, signal: str = "traces", **columns: object) -> dict:
+def batch(batch_id: int, payload: object, signal: str = "traces", **columns: object) -> dict:
     return {
         "batch_id": batch_id,
         "workspace_id": "w",

@@ -15,7 +15,7 @@ from tests.comparison import assert_rows
 from tracelake import schemas
 from tracelake.models import chat, hosted
 from tracelake.models.chat import ChatModel, HttpChatClient
-from tracelake.models.pacing import Pacing
+from tracelake.models.pacing import UNPACED, Pacing
 from tracelake.models.stand_ins import ECHO_MODEL
 from tracelake.operators import agent, retrieval
 from tracelake.plans import answering, evaluation
@@ -25,10 +25,10 @@ def reply(*contents):
     return {"choices": [{"message": {"content": content}} for content in contents]}
 
 
-def answer(spark, texts, model, pacing=Pacing()):
+def answer(spark, texts, model, pacing=UNPACED):
     questions = frame(spark, schemas.QUESTIONS, [question(*each, topic="x") for each in enumerate(texts)])
-    hits = retrieval.lookup_retrieve(questions, frame(spark, schemas.PASSAGES, [passage(1, "Note", topic="x")]))
-    return agent.answer_questions(questions, hits, model, pacing)
+    passages = frame(spark, schemas.PASSAGES, [passage(1, "Note", topic="x")])
+    return agent.answer_questions(questions, retrieval.lookup_retrieve(questions, passages), model, pacing)
 
 
 def test_the_client_gets_both_messages_and_the_first_choice_is_kept(spark):
@@ -73,10 +73,10 @@ def test_all_tasks_together_keep_to_the_rate_limit(spark):
     assert all(later - earlier >= 95 * MS for earlier, later in zip(starts, starts[2:]))
 
 
-@pytest.mark.parametrize("limits", [{"calls_per_second": 5}, {"tasks": 0}, {"tasks": 1, "calls_per_second": 0}])
-def test_a_rate_limit_that_cannot_be_kept_is_refused(limits):
+@pytest.mark.parametrize(("tasks", "calls_per_second"), [(None, 5), (0, None), (1, 0)])
+def test_a_rate_limit_that_cannot_be_kept_is_refused(tasks, calls_per_second):
     with pytest.raises(ValueError):
-        Pacing(**limits)
+        Pacing(tasks, calls_per_second)
 
 
 def test_every_question_becomes_one_well_formed_trace(spark, inputs, data_dir):
@@ -91,11 +91,12 @@ def test_every_question_becomes_one_well_formed_trace(spark, inputs, data_dir):
         asked = questions[question_id]
         root, search, call = spans = [trace[name] for name in ("answer_question", "retrieve", "call_llm")]
         assert [each.span_type for each in spans] == ["AGENT", "RETRIEVER", "LLM"]
-        assert {(each.trace_id, each.experiment_id) for each in spans} == {(root.trace_id, asked.experiment_id)}
+        assert {each.trace_id for each in spans} == {root.trace_id}
+        assert {each.experiment_id for each in spans} == {asked.experiment_id}
         assert re.fullmatch("[0-9a-f]{32}", root.trace_id)
         assert len({re.fullmatch("[0-9a-f]{16}", each.span_id)[0] for each in spans}) == 3
         assert [each.parent_span_id for each in spans] == [None, root.span_id, root.span_id]
-        inner = [time for each in (search, call) for time in (each.start_time_unix_nano, each.end_time_unix_nano)]
+        inner = [each[f"{edge}_time_unix_nano"] for each in (search, call) for edge in ("start", "end")]
         moments = [root.start_time_unix_nano, *inner, root.end_time_unix_nano]
         assert moments == sorted(moments)
 

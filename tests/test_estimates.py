@@ -52,7 +52,8 @@ def test_span_latency_counts_every_row_and_is_ordered(inputs):
 def test_span_latency_takes_halves_away_from_zero(spark):
     ends = {"up": [100_000, 200_000], "down": [-1_050_000], "open": [None]}
     spans = frame(spark, schemas.SPANS, [span("t", name, end=end) for name in ends for end in ends[name]])
-    assert_rows(latency.span_latency(spans), [("up", 2, 0.2, 0.2), ("down", 1, -1.1, -1.1), ("open", 1, None, None)])
+    expected = [("up", 2, 0.2, 0.2), ("down", 1, -1.1, -1.1), ("open", 1, None, None)]
+    assert_rows(latency.span_latency(spans), expected)
 
 
 def test_active_users_on_the_sample(inputs):
@@ -162,7 +163,8 @@ def test_latency_fit_knows_exactly_when_it_is_not_unique(spark):
         dependent=[(x * 11_111_111, x * 33_333_333 + 1, x * MS) for x in range(10)],
         outlier=[(x, y, (5 + 2 * x + 3 * y) * MS) for x, y in plane],
     )
-    unsolved = [(model, n, None, None, None, None) for model, n in [("few", 9), ("constant", 10), ("dependent", 10)]]
+    calls = {"few": 9, "constant": 10, "dependent": 10}
+    unsolved = [(*counted, None, None, None, None) for counted in calls.items()]
     assert_rows(capacity.model_latency_fit(spans), [*unsolved, ("outlier", 12, 5.0, 2.0, 3.0, 0.0)])
 
 
@@ -191,7 +193,8 @@ def test_fewer_directions_than_clusters(spark):
 
 
 @pytest.mark.parametrize(
-    ("job", "least_auc"), [(evaluation.predict_negative_feedback, 0.68), (evaluation.predict_judge_verdict, 0.78)]
+    ("job", "least_auc"),
+    [(evaluation.predict_negative_feedback, 0.68), (evaluation.predict_judge_verdict, 0.78)],
 )
 def test_predictions_hold_on_later_traces(spark, data_root, job, least_auc):
     predictions = job(spark, str(data_root / "sf0.1")).toPandas()

@@ -33,8 +33,10 @@ def model_that_says(text, requests=None):
 def test_missing_values_are_kept_unless_asked_otherwise(spark):
     roots = [exchange("a", '{"q": "x"}', '"y"'), exchange("b", None, "y"), exchange("c", "x", None)]
     columns = ["trace_id", "inputs.query", "outputs"]
-    assert_rows(dataset(spark, *roots).select(columns), [("a", "x", '"y"'), ("b", "None", "y"), ("c", "x", "None")])
-    assert_rows(dataset(spark, *roots, drop_missing=True, decode_outputs=True).select(columns), [("a", "x", "y")])
+    everything = dataset(spark, *roots)
+    assert_rows(everything.select(columns), [("a", "x", '"y"'), ("b", "None", "y"), ("c", "x", "None")])
+    complete = dataset(spark, *roots, drop_missing=True, decode_outputs=True)
+    assert_rows(complete.select(columns), [("a", "x", "y")])
 
 
 def test_scorers_may_return_anything_numeric_and_fail_alone(spark):
@@ -64,7 +66,8 @@ def test_scorers_need_distinct_names(spark):
 
 def test_model_judge_shows_the_rule_and_the_example():
     requests = []
-    judge = ModelJudge(model_that_says('Well:\n```json\n{"verdict": "FAIL", "rationale": "Curt."}\n```', requests))
+    reply = 'Well:\n```json\n{"verdict": "FAIL", "rationale": "Curt."}\n```'
+    judge = ModelJudge(model_that_says(reply, requests))
     assert judge(POLITE, Example({"query": "q"}, "r", "c")) == Score(0.0, "Curt.")
     system, user = requests[0]["messages"]
     assert POLITE.rule in system["content"]
@@ -85,8 +88,8 @@ def test_resuming_a_run_calls_the_judge_only_for_what_is_missing(spark, store, t
         return Score({"yes": 1, "no": 0}[example.outputs])
 
     def run(run_id, roots, *guidelines):
-        scorers = judged_by(judge, *guidelines)
-        return evaluations.evaluate(dataset(spark, *roots), scorers, tables.annotations, store.eval_runs, run_id)
+        examples, scorers = dataset(spark, *roots), judged_by(judge, *guidelines)
+        return evaluations.evaluate(examples, scorers, tables.annotations, store.eval_runs, run_id)
 
     roots = [exchange("a", "q", "yes"), exchange("b", "q", "no", start=50_000 * DAY), exchange("c", "q", "?")]
     assert (run("first", roots[:2], POLITE).count(), calls.value) == (2, 2)

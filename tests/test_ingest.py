@@ -25,6 +25,7 @@ def batches(spark, *rows):
 
 
 def test_a_span_is_stored_with_its_status_attributes_and_events(spark, tables):
+    exception_type = pair("exception.type", stringValue="Timeout")
     sent = record(
         "ab",
         "cd",
@@ -32,9 +33,7 @@ def test_a_span_is_stored_with_its_status_attributes_and_events(spark, tables):
         kind="SPAN_KIND_INTERNAL",
         status=FAILED,
         attributes=[pair("ok", stringValue="old"), pair("n", intValue=4), {}, pair("ok", boolValue=True)],
-        events=[
-            {"timeUnixNano": "5", "name": "exception", "attributes": [pair("exception.type", stringValue="Timeout")]}
-        ],
+        events=[{"timeUnixNano": "5", "name": "exception", "attributes": [exception_type]}],
     )
     ingest.ingest_spans(batches(spark, batch(1, trace_export(sent))), tables)
     assert records_of(tables.spans.read().drop("day")) == [FULL_SPAN]
@@ -43,7 +42,7 @@ def test_a_span_is_stored_with_its_status_attributes_and_events(spark, tables):
 def test_parts_of_the_wrong_type_spoil_only_themselves(spark):
     odd = record("t", "odd", status="fine", attributes=[7, pair("k", stringValue="v")], events={})
     export = trace_export(record("t", "first"), 5, None, odd)
-    export["resourceSpans"] += ["junk", {"scopeSpans": 1}, *trace_export(record("t", "last"))["resourceSpans"]]
+    export["resourceSpans"] += ["junk", {"scopeSpans": 1}, {"scopeSpans": [{"spans": [record("t", "last")]}]}]
     decoded = otlp.decode_spans(batches(spark, batch(1, export), batch(2, {"resourceSpans": "none"})))
     assert_rows(
         decoded.selectExpr("record_index", "span_id", "reject_reason", "attributes['k']"),
@@ -92,11 +91,13 @@ def test_points_of_other_metric_types_are_quarantined_not_lost(spark):
 
 
 def test_a_merge_keeps_the_summaries_right_across_a_stop_and_a_repeat(spark, tables):
-    stored = frame(spark, schemas.SPANS, [span("open", "child", "root", DAY, DAY + MS), span("other", "root")])
+    child = span("open", "child", "root", DAY, DAY + MS)
+    stored = frame(spark, schemas.SPANS, [child, span("other", "root")])
     tables.spans.append(stored)
     tables.metadata.append(trace_metadata(stored))
     # The late root starts a day before its child, which moves the summary to another day.
-    late = batches(spark, batch(1, trace_export(*[record(name, "root") for name in ("open", "new", "other")])))
+    roots = [record(trace_id, "root") for trace_id in ("open", "new", "other")]
+    late = batches(spark, batch(1, trace_export(*roots)))
 
     with stop_at_call(tables.spans, "append", 1), pytest.raises(Stopped):
         ingest.merge_late_spans(late, tables)
@@ -158,12 +159,14 @@ def test_relational_traces_are_reassembled_once(spark, tables):
 
     flat = {name: value for name, value in FULL_SPAN.items() if isinstance(value, str | int)}
     event = {**EVENT, "span_id": "cd", "attributes": json.dumps(EVENT["attributes"])}
+    attributes = FULL_SPAN["attributes"].items()
     source = RelationalTraces(
         table({"experiment_id": flat.pop("experiment_id")}),
         table({**flat, "status_code": FAILED["code"], "status_message": FAILED["message"]}),
-        table(*[{"span_id": "cd", "key": key, "value": value} for key, value in FULL_SPAN["attributes"].items()]),
+        table(*[{"span_id": "cd", "key": key, "value": value} for key, value in attributes]),
         table({**event, "position": 2, "name": "after"}, {**event, "position": 1}),
     )
     for _ in range(2):
         ingest.migrate_traces(source, tables.spans)
-    assert records_of(tables.spans.read().drop("day")) == [{**FULL_SPAN, "events": [EVENT, {**EVENT, "name": "after"}]}]
+    expected = {**FULL_SPAN, "events": [EVENT, {**EVENT, "name": "after"}]}
+    assert records_of(tables.spans.read().drop("day")) == [expected]

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.awkward import write_tables
-from tests.builders import binding_request, passage, question
+from tests.builders import batch, binding_request, pair, passage, question, record, trace_export
 from tests.comparison import assert_rows
 from tests.interruptions import Stopped, stop_at_call
 from tracelake import cli, loop, session
@@ -85,7 +85,25 @@ def test_command_line_runs_the_loop(spark, command_line, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "summary")), SUMMARY)
 
 
+def test_command_line_keeps_a_store(spark, command_line, store, tables, tmp_path):
+    of_user = record("a", "root", attributes=[pair("user.id", stringValue="u")])
+    data = {
+        "export_batches": [batch(1, trace_export(of_user, record("b", "root"), record("c", "root")))],
+        "deletion_requests": [{"request_id": 1, "user_id": "u"}, {"request_id": 2, "trace_id": "b"}],
+    }
+    source = ["--data", write_tables(tmp_path, data)]
+    place = ["--store", store.root, "--location", "main.traces.agent"]
+    with pytest.raises(SystemExit, match="no spans"):
+        command_line("erase", *source, *place)
+    command_line("ingest", *source, *place)
+    command_line("erase", *source, *place)
+    command_line("compact", *place)
+    for table in (tables.spans, tables.metadata):
+        assert_rows(table.read().select("trace_id"), [("c",)])
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(ValueError, match=session.SHARED_FOLDER_SETTING):
         session.shared_folder(cluster)

@@ -129,7 +129,7 @@ def test_incomplete_prompts_are_null(spark, messages):
 
 
 def test_text_functions_know_unicode(spark):
-    padded = "　 a b,\tc  "
+    padded = "\u3000 a\xa0b,\tc  "
     assert apply(spark, split_words, [padded, " "]) == {padded: ["a", "b,", "c"], " ": []}
-    assert apply(spark, strip, [padded, " ", None]) == {padded: "a b,\tc", " ": "", None: None}
+    assert apply(spark, strip, [padded, " ", None]) == {padded: "a\xa0b,\tc", " ": "", None: None}
     assert apply(spark, lambda text: windows(text, 1, 2), ["a🤔b"]) == {"a🤔b": ["a🤔", "🤔b", "b"]}

@@ -31,7 +31,7 @@ def test_keywords_match_as_substrings_in_insertion_order(spark):
         "gamma": ["fallback"],
         "pears?": ["fallback"],
         "applesalpha": ["fallback"],
-        "  ": ["fallback"],
+        " \xa0": ["fallback"],
     }
     hits = search(spark, retrieval.keyword_retrieve, [question(*q) for q in enumerate(expected)], passages)
     assert_rows(
@@ -80,10 +80,15 @@ def test_nearest_is_exact_for_any_tiling_and_ties_go_to_the_first_item(spark, ti
     result = vector_search.nearest(
         vector_rows(spark, "query", queries), vector_rows(spark, "item", items), "key", 3, tile_side
     )
-    assert_rows(
-        result,
-        [(q, item, float(cosines[q, item]), rank) for q in range(20) for rank, item in enumerate(order[q], 1)],
-    )
+    ranked = [(q, item, rank) for q in range(20) for rank, item in enumerate(order[q], 1)]
+    assert_rows(result, [(q, item, float(cosines[q, item]), rank) for q, item, rank in ranked])
+
+
+def test_differences_below_single_precision_decide_and_those_below_nine_decimals_do_not(spark):
+    items = np.array([[1, 3e-4], [1, 2e-4], [1, 2e-5], [1, 1e-5], [1, 1e-4]], np.float32)
+    queries = vector_rows(spark, "query", np.array([[1, 0]], np.float32))
+    result = vector_search.nearest(queries, vector_rows(spark, "item", items), "key", 3)
+    assert_rows(result.select("rank", "item"), [(1, 2), (2, 3), (3, 4)])
 
 
 @pytest.mark.parametrize("theme_strength", [0.0, 1.5], ids=["no structure", "themes"])

@@ -8,9 +8,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame
+from tests.builders import frame, span
 from tests.comparison import assert_rows, final_plan
+from tracelake import schemas
 from tracelake.operators import keyed
+from tracelake.operators.enrichment import join_on_attribute
 from tracelake.operators.quantiles import aggregate_with_quantiles
 from tracelake.operators.running import with_running
 
@@ -67,12 +69,14 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, configu
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(30_000, numPartitions=10).selectExpr("if(id % 3 = 0, 0, id) AS k", "md5(string(id)) AS v")
+    numbers = spark.range(30_000, numPartitions=10)
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS k", "md5(string(id)) AS v")
     sizes = rows.groupBy("k").count()
 
     def most_hot_rows_in_one_task(joined):
@@ -84,16 +88,25 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, configu
 
     assert most_hot_rows_in_one_task(rows.join(sizes, "k")) == 10_000
     assert most_hot_rows_in_one_task(keyed.join_skewed(rows, sizes, ["k"])) <= 2_000
+    assert most_hot_rows_in_one_task(keyed.join_salted(rows, sizes, ["k"], "left", spread_by="v")) <= 2_000
     regrouped = keyed.join_skewed(rows, sizes, ["k"]).groupBy("k").agg(F.max("v"), F.max("count"))
     assert "skew=true" in final_plan(regrouped)
 
 
-def test_only_a_counted_small_table_is_broadcast(spark, configure, monkeypatch):
+def test_only_a_measured_small_table_is_broadcast(spark, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(keyed, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", 700)
 
     def plan(size):
-        return final_plan(keyed.join_skewed(spark.range(99), keyed.broadcast_if_small(spark.range(size)), ["id"]))
+        lookup = keyed.broadcast_if_small(spark.range(size))
+        return final_plan(keyed.join_skewed(spark.range(99), lookup, ["id"]))
 
     assert "BroadcastHashJoin" in plan(10)
     assert "Broadcast" not in plan(11)
+
+
+def test_spans_join_any_table_by_a_typed_attribute(spark):
+    rows = [span("t", name, attributes={"order.id": name}) for name in ("7", "8", "n/a")]
+    orders = frame(spark, "order_id bigint, item string", [{"order_id": 7, "item": "lamp"}])
+    joined = join_on_attribute(frame(spark, schemas.SPANS, rows), orders, "order.id", "order_id")
+    assert_rows(joined.select("span_id", "item"), [("7", "lamp"), ("8", None), ("n/a", None)])

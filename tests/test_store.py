@@ -44,7 +44,9 @@ def test_a_table_is_created_by_its_first_write(spark, store, tables):
     assert_rows(reopened(store).at(HOME).spans.read().drop("day"), rows_of(rows) * 2)
 
 
-@pytest.mark.parametrize("columns", [["* EXCEPT (kind)"], ["*", "1 AS extra"], ["* EXCEPT (kind)", "1 AS kind"]])
+@pytest.mark.parametrize(
+    "columns", [["* EXCEPT (kind)"], ["*", "1 AS extra"], ["* EXCEPT (kind)", "1 AS kind"]]
+)
 def test_rows_of_another_schema_are_refused(spark, store, tables, columns):
     rows = spans_of(spark, span("t", "a")).selectExpr(*columns)
     for table in (tables.spans, Routing(store).table(layouts.SPANS)):
@@ -57,11 +59,15 @@ def test_dropping_a_schema_takes_its_tables_and_no_others(spark, store, tables):
     neighbour = store.at(Location("main", "other", "agent"))
     for each in (tables, neighbour):
         each.spans.append(spans_of(spark, span("t", "a")))
+    files = data_files(store.root)
     tables.schema.drop()
-    assert (tables.schema.table_names(), tables.spans.read().count()) == ([], 0)
+    for each in (tables, reopened(store).at(HOME)):
+        assert (each.schema.table_names(), each.spans.read().count()) == ([], 0)
+        assert not spark.catalog.databaseExists(each.schema.name)
     assert neighbour.spans.read().count() == 1
-    tables.spans.append(spans_of(spark, span("t", "b")))
-    assert_rows(tables.spans.read().select("span_id"), [("b",)])
+    with pytest.raises(FileExistsError):
+        tables.spans.append(spans_of(spark, span("t", "b")))
+    assert data_files(store.root) == files
 
 
 def test_a_scan_is_half_open_and_opens_only_its_days(spark, tables):
@@ -98,7 +104,11 @@ def test_a_binding_outlasts_the_run_that_made_it(spark, store):
     schema = store.at(HOME).schema
     assert spark.catalog.databaseExists(schema.name)
     assert schema.table_names() == []
-    later = [binding_request(1, "e", "other"), binding_request(9, "e", "\tagent "), binding_request(2, "f", "x")]
+    later = [
+        binding_request(1, "e", "other"),
+        binding_request(9, "e", "\tagent\xa0"),
+        binding_request(2, "f", "x"),
+    ]
     assert_rows(
         bind(reopened(store), *later),
         [
@@ -187,12 +197,14 @@ def test_a_day_lost_in_the_middle_of_its_overwrite_comes_back(spark, store, fill
 
 
 def test_an_erasure_that_stops_after_the_spans_still_finishes_with_the_same_receipt(spark, store, filled):
-    filled.annotations.append(frame(spark, schemas.ANNOTATIONS, [annotation("1", "gone"), annotation("2", "kept")]))
+    verdicts = [annotation("1", "gone"), annotation("2", "kept")]
+    filled.annotations.append(frame(spark, schemas.ANNOTATIONS, verdicts))
     users = frame(spark, "user_id string", [{"user_id": "gone user"}, {"user_id": "nobody"}])
     with stop_at_call(filled.annotations, "delete", 1), pytest.raises(Stopped):
         maintenance.delete_user_traces(users, filled)
     assert_rows(filled.spans.read().select("trace_id", "span_id"), KEPT)
 
     tables = reopened(store).at(HOME)
-    assert_rows(maintenance.delete_user_traces(users, tables), [("gone user", 1, 2, 0, 1), ("nobody", 0, 0, 0, 0)])
+    receipts = maintenance.delete_user_traces(users, tables)
+    assert_rows(receipts, [("gone user", 1, 2, 0, 1), ("nobody", 0, 0, 0, 0)])
     assert_rows(tables.annotations.read().select("trace_id"), [("kept",)])

@@ -85,7 +85,9 @@ def test_live_tables(spark, inbox, tables, settings, monitor, layout, source):
 def test_review_queue(inbox, tables, settings):
     queue, names = tables.table(feeds.REVIEW_QUEUE), ["otel_spans", "otel_annotations"]
     inbox.deliver_roughly(
-        lambda: feeds.stream_review_queue(*map(inbox.inputs.stream, names), queue, settings), queue, **awkward(*names)
+        lambda: feeds.stream_review_queue(*map(inbox.inputs.stream, names), queue, settings),
+        queue,
+        **awkward(*names),
     )
     assert_matches_sql(queue.read().drop("day"), sql.statements()["stream_review_queue"], inbox.folder)
 
@@ -93,8 +95,9 @@ def test_review_queue(inbox, tables, settings):
 def test_each_request_is_judged_once(spark, inbox, tables, settings):
     calls = spark.sparkContext.accumulator(0)
     scorers = judged_by(lambda *case: calls.add(1) or WORD_JUDGE(*case), SAFE)
+    spans = inbox.inputs.stream("otel_spans")
     inbox.deliver_roughly(
-        lambda: feeds.stream_evaluate(inbox.inputs.stream("otel_spans"), scorers, tables.annotations, settings),
+        lambda: feeds.stream_evaluate(spans, scorers, tables.annotations, settings),
         tables.annotations,
         **awkward("otel_spans"),
     )

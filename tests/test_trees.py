@@ -29,7 +29,8 @@ def test_result_does_not_depend_on_which_traces_are_giant(spark, configure, repo
 
 @both_paths
 def test_cycles_and_missing_parents_cut_off_everything_below(spark, max_rows):
-    parents = {"r": None, "s": "", "a": "r", "b": "a", "x": "y", "y": "x", "z": "y", "m": "m", "o": "?", "p": "o"}
+    parents = {"r": None, "s": "", "a": "r", "b": "a"}
+    parents |= {"x": "y", "y": "x", "z": "y", "m": "m", "o": "?", "p": "o"}
     rows = [span("t", name, parent) for name, parent in parents.items()] + [span("u", "?")]
     assert_rows(
         trees.span_tree(frame(spark, schemas.SPANS, rows), max_rows).drop("trace_id"),

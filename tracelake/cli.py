@@ -1,8 +1,9 @@
-"""Runs the jobs and the loop from the command line."""
+"""Runs the jobs, the loop and the upkeep of a store from the command line."""
 
 import argparse
 import inspect
 import logging
+from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from tracelake.models.stand_ins import ECHO_MODEL, WORD_JUDGE
 from tracelake.plans import answering, evaluation, monitoring, storage, streams, tracing
 from tracelake.session import build_session
 from tracelake.sources.inputs import Inputs
+from tracelake.store import ingest, maintenance
+from tracelake.store.trace_store import Location, TraceStore, TraceTables
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -38,23 +41,55 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tracelake").setLevel(logging.INFO)
-    spark = build_session(dict(arguments.conf))
-    if arguments.command == "run":
-        result = jobs()[arguments.job](spark, arguments.data)
-    else:
-        inputs, settings = Inputs(spark, arguments.data), _loop_settings(spark, arguments)
-        result = run_loop(inputs.binding_requests, inputs.questions, inputs.passages, settings)
+    result = arguments.action(build_session(dict(arguments.conf)), arguments)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
         result.show(truncate=60)
 
 
-def _loop_settings(spark: SparkSession, arguments: argparse.Namespace) -> LoopSettings:
+def _run(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    return jobs()[arguments.job](spark, arguments.data)
+
+
+def _loop(spark: SparkSession, arguments: Namespace) -> DataFrame:
     if arguments.stand_ins:
-        return LoopSettings(arguments.store, arguments.run_id, ECHO_MODEL, WORD_JUDGE)
-    model, pacing = hosted_model(spark), hosted_pacing(spark)
-    return LoopSettings(arguments.store, arguments.run_id, model, ModelJudge(model), pacing=pacing)
+        settings = LoopSettings(arguments.store, arguments.run_id, ECHO_MODEL, WORD_JUDGE)
+    else:
+        model, pacing = hosted_model(spark), hosted_pacing(spark)
+        settings = LoopSettings(arguments.store, arguments.run_id, model, ModelJudge(model), pacing=pacing)
+    inputs = Inputs(spark, arguments.data)
+    return run_loop(inputs.binding_requests, inputs.questions, inputs.passages, settings)
+
+
+def _ingest(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    batches, tables = Inputs(spark, arguments.data).export_batches, _tables(spark, arguments)
+    ingest.ingest_logs(batches, tables)
+    ingest.ingest_metrics(batches, tables)
+    return ingest.merge_late_spans(batches, tables)
+
+
+def _erase(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    requests, tables = Inputs(spark, arguments.data).deletion_requests, _filled_tables(spark, arguments)
+    receipts = maintenance.delete_user_traces(requests, tables)
+    maintenance.delete_traces(requests, tables)
+    return receipts
+
+
+def _compact(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    return maintenance.compact_spans(_filled_tables(spark, arguments).spans)
+
+
+def _tables(spark: SparkSession, arguments: Namespace) -> TraceTables:
+    return TraceStore(spark, arguments.store).at(arguments.location)
+
+
+def _filled_tables(spark: SparkSession, arguments: Namespace) -> TraceTables:
+    """A mistyped location must not pass for one in which there was nothing to remove."""
+    tables = _tables(spark, arguments)
+    if not tables.spans.exists():
+        raise SystemExit(f"{arguments.store} holds no spans at {arguments.location}.")
+    return tables
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -64,21 +99,37 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--data", required=True, help="folder that holds the input tables")
-    common.add_argument("--output", help="new folder for the result; without it, rows are shown")
-    common.add_argument(
-        "--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE"
-    )
+def _location(text: str) -> Location:
+    parts = [part.strip() for part in text.split(".")]
+    if len(parts) != 3 or not all(parts):
+        raise argparse.ArgumentTypeError(f"expected CATALOG.SCHEMA.PREFIX, not {text!r}")
+    return Location(*parts)
 
+
+def _parser() -> argparse.ArgumentParser:
+    options = {
+        "job": {"choices": jobs(), "metavar": "JOB", "help": "a name that the list command shows"},
+        "--data": {"required": True, "help": "folder that holds the input tables"},
+        "--store": {"required": True, "help": "root folder of the trace store"},
+        "--location": {"required": True, "type": _location, "help": "CATALOG.SCHEMA.PREFIX"},
+        "--run-id": {"required": True, "help": "name of the run; the same name resumes it"},
+        "--stand-ins": {"action": "store_true", "help": "call no hosted model"},
+        "--output": {"help": "new folder for the result; without it, some rows are shown"},
+        "--conf": {"type": _setting, "action": "append", "default": [], "help": "NAME=VALUE for Spark"},
+    }
     parser = argparse.ArgumentParser(prog="tracelake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
+
+    def add(name: str, summary: str, action: Callable, *names: str) -> None:
+        command = commands.add_parser(name, help=summary)
+        command.set_defaults(action=action)
+        for option in (*names, "--output", "--conf"):
+            command.add_argument(option, **options[option])
+
     commands.add_parser("list", help="list the jobs")
-    run = commands.add_parser("run", parents=[common], help="run one job")
-    run.add_argument("job", choices=jobs(), metavar="JOB")
-    loop = commands.add_parser("loop", parents=[common], help="run or resume the whole loop")
-    loop.add_argument("--store", required=True, help="root folder of the trace store")
-    loop.add_argument("--run-id", required=True, help="name of the run; the same name resumes it")
-    loop.add_argument("--stand-ins", action="store_true", help="call no hosted model")
+    add("run", "run one job", _run, "job", "--data")
+    add("loop", "run or resume the whole loop", _loop, "--data", "--store", "--run-id", "--stand-ins")
+    add("ingest", "load raw exports into a location", _ingest, "--data", "--store", "--location")
+    add("erase", "carry out deletion requests", _erase, "--data", "--store", "--location")
+    add("compact", "remove redelivered spans", _compact, "--store", "--location")
     return parser

@@ -27,11 +27,6 @@ def parent_id() -> Column:
     return F.when(~is_root(), F.col("parent_span_id"))
 
 
-def is_child() -> Column:
-    """Whether the span names a parent other than itself."""
-    return ~is_root() & (F.col("parent_span_id") != F.col("span_id"))
-
-
 def is_failed() -> Column:
     """Whether the span ended in an error. A missing status is no failure."""
     return F.col("status.code").eqNullSafe(STATUS_ERROR)

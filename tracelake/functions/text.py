@@ -20,5 +20,5 @@ def windows(text: Column | str, shortest: int, longest: int) -> Column:
 
 
 def bullet_list(texts: Column) -> Column:
-    """Passages as the context of a prompt: one dash each, and null if there are none."""
-    return F.when(F.size(texts) > 0, F.concat(F.lit("- "), F.array_join(texts, "\n- ")))
+    """Passages as the context of a prompt: each on a new line, after a dash."""
+    return F.concat(F.lit("- "), F.array_join(texts, "\n- "))

@@ -58,13 +58,21 @@ class WordJudge:
         if ADMISSION in response:
             return Score(float(guideline.name == GROUNDEDNESS), "Admits not knowing.")
         source = example.inputs["query"] if guideline.name == RELEVANCE else example.context
-        shared = set(_LONG_WORD.findall(response)) & set(_LONG_WORD.findall((source or "").lower()))
-        return Score(float(bool(shared)), f"Words in common: {len(shared)}.")
+        shared = _shared_word((source or "").lower(), response)
+        return Score(1.0, f"Takes up the word {shared}.") if shared else Score(0.0, "Shares no word.")
 
 
 WORD_JUDGE = WordJudge()
 
 
+def _shared_word(source: str, response: str) -> str | None:
+    """The source's first long word that the response has too. Both are read only that far."""
+    for word in (match[0] for match in _LONG_WORD.finditer(source)):
+        if word in response and any(match[0] == word for match in _LONG_WORD.finditer(response)):
+            return word
+    return None
+
+
 def _words(example: Example) -> list[str]:
     return _NON_SPACE.findall(example.outputs.lower())
 

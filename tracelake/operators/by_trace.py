@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelake.functions.values import named
-from tracelake.operators.keyed import broadcast_if_small, join_skewed
+from tracelake.operators.keyed import broadcast_if_small, join_salted, join_skewed
 from tracelake.operators.spans import SPAN_KEY
 from tracelake.session import checkpoint
 
@@ -43,16 +43,25 @@ def split_traces(spans: DataFrame, max_rows: int, /, *columns: str, **derived: C
     A trace is giant if it has over ``max_rows`` stored rows. Finding out takes a pass over the ids.
     """
 
+    def project(stored: DataFrame) -> DataFrame:
+        return stored.select(*SPAN_KEY, *columns, *named(**derived))
+
     def without_copies(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
-    rows, giant = spans.select(*SPAN_KEY, *columns, *named(**derived)), None
+    giant = None
     giant_ids = spans.groupBy("trace_id").count().where(F.col("count") > max_rows).drop("count")
     if not giant_ids.isEmpty():
         giant_ids = broadcast_if_small(giant_ids)
-        giant = checkpoint(without_copies(join_skewed(rows, giant_ids, ["trace_id"], "left_semi")))
-        rows = join_skewed(rows, giant_ids, ["trace_id"], "left_anti")
-    return SplitTraces(without_copies(rows.repartition("trace_id")), giant)
+        of_giants = join_skewed(spans, giant_ids, ["trace_id"], "left_semi")
+        giant = checkpoint(without_copies(project(of_giants)))
+        spans = join_skewed(spans, giant_ids, ["trace_id"], "left_anti")
+    return SplitTraces(without_copies(project(spans).repartition("trace_id")), giant)
+
+
+def join_in_trace(spans: DataFrame, lookup: DataFrame, link: str, how: str) -> DataFrame:
+    """Follows the column ``link`` within giant traces, where most spans may share one parent."""
+    return join_salted(spans, lookup, ["trace_id", link], how, spread_by="span_id")
 
 
 def families(traces: SplitTraces, *of_head: str) -> SplitTraces:
@@ -77,6 +86,6 @@ def families(traces: SplitTraces, *of_head: str) -> SplitTraces:
 
     def by_join(spans: DataFrame) -> DataFrame:
         heads = spans.select("trace_id", *named(family=F.col("span_id"), head=head))
-        return join_skewed(in_both_roles(spans), heads, ["trace_id", "family"], "left")
+        return join_in_trace(in_both_roles(spans), heads, "family", "left")
 
     return traces.then(in_place, by_join)

@@ -11,13 +11,12 @@ from tracelake.conventions import ABSENT, INPUTS, OUTPUTS, RETRIEVER
 from tracelake.functions.payloads import request_query, response_text, retrieved_passages
 from tracelake.functions.spans import attribute, has_type, is_failed
 from tracelake.functions.text import bullet_list
-from tracelake.functions.values import concat_lists, named
-from tracelake.operators.keyed import join_skewed
+from tracelake.functions.values import named
 from tracelake.operators.quantiles import nearest_rank
-from tracelake.operators.spans import SPAN_KEY, distinct_spans, requests, trace_roots
+from tracelake.operators.spans import SPAN_KEY, requests, trace_roots
 
 # Leading hex digits of a digest by which a stratum is cut into evenly filled ranges.
-RANGE_DIGITS = 4
+RANGE_DIGITS = 3
 
 
 def exchange_columns() -> dict[str, Column]:
@@ -54,17 +53,27 @@ def eval_dataset(
     )
 
 
-def with_context(traces: DataFrame, spans: DataFrame) -> DataFrame:
-    """Adds the ``context`` that each trace retrieved, in order, and its number of ``passages``."""
-    retrievals = distinct_spans(
-        spans.where(has_type(RETRIEVER)), "start_time_unix_nano", outputs=attribute(OUTPUTS)
+def with_context(traces: DataFrame, spans: DataFrame, *, keep_repeats: bool = False) -> DataFrame:
+    """Adds the ``context`` that each trace retrieved, in order, and its number of ``passages``.
+
+    Unless ``keep_repeats`` is set, a passage appears once however often it was retrieved. The context
+    of an agent caught in a loop is then no larger than its knowledge base.
+    """
+    texts = retrieved_passages(attribute(OUTPUTS))["text"]
+    place = F.struct("start_time_unix_nano", "span_id", "index").alias("place")
+    retrieved = (
+        spans.where(has_type(RETRIEVER))
+        .select(*SPAN_KEY, "start_time_unix_nano", F.posexplode(texts).alias("index", "text"))
+        .select("trace_id", "text", place)
+        .dropna(subset="text")
     )
-    texts = F.array_compact(retrieved_passages(F.col("outputs"))["text"]).alias("texts")
-    in_order = F.sort_array(F.collect_list(F.struct("start_time_unix_nano", "span_id", texts)))
-    contexts = (
-        retrievals.groupBy("trace_id")
-        .agg(concat_lists(in_order["texts"]).alias("texts"))
-        .select("trace_id", *named(context=bullet_list(F.col("texts")), passages=F.size("texts")))
+    if keep_repeats:
+        passages = retrieved.distinct()
+    else:
+        passages = retrieved.groupBy("trace_id", "text").agg(F.min("place").alias("place"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
+    contexts = passages.groupBy("trace_id").agg(
+        *named(context=bullet_list(in_order), passages=F.count("*").cast("int"))
     )
     return traces.join(contexts, "trace_id", "left").fillna(0, "passages")
 

@@ -15,6 +15,15 @@ from tracelake.operators.spans import SPAN_KEY, distinct_spans, requests, trace_
 UNKNOWN = "unknown"
 
 
+def join_on_attribute(spans: DataFrame, table: DataFrame, key: str, column: str) -> DataFrame:
+    """Every span with the rows of any table whose ``column`` equals its attribute ``key``.
+
+    The attribute is read as the column's type. A span without a match stays, with nulls.
+    """
+    value = attribute(key).try_cast(table.schema[column].dataType)
+    return join_skewed(spans.withColumn(column, value), table, [column], "left")
+
+
 def enrich_spans(spans: DataFrame, users: DataFrame, models: DataFrame) -> DataFrame:
     """Every span with the customer behind its trace and the provider of its model."""
     customers = join_skewed(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.conventions import EXCEPTION_EVENT, EXCEPTION_TYPE
-from tracelake.functions.spans import is_child, is_failed, is_root, is_timed, parent_id
+from tracelake.functions.spans import is_failed, is_root, is_timed, parent_id
 from tracelake.functions.values import named, share
 from tracelake.operators.by_trace import MAX_ROWS_IN_TASK, families, split_traces
 from tracelake.operators.keyed import join_skewed
@@ -40,7 +40,11 @@ def error_origins(spans: DataFrame) -> DataFrame:
         span_name=F.col("name"),
         exception_type=F.coalesce(last_type, F.lit("unknown")),
     )
-    passed_on = failed.where(is_child()).select("trace_id", parent_id().alias("span_id")).distinct()
+    passed_on = (
+        failed.where(F.col("parent_span_id") != F.col("span_id"))
+        .select("trace_id", F.col("parent_span_id").alias("span_id"))
+        .distinct()
+    )
     failed_requests = (
         failed.where(is_root()).select("trace_id", F.lit(True).alias("request_failed")).distinct()
     )

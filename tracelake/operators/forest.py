@@ -11,14 +11,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions.values import named
-from tracelake.operators.by_trace import SplitTraces
-from tracelake.operators.keyed import join_skewed, union_all
+from tracelake.operators.by_trace import SplitTraces, join_in_trace
+from tracelake.operators.keyed import union_all
 from tracelake.operators.spans import SPAN_KEY
-from tracelake.session import checkpoint
+from tracelake.session import checkpoint_as_table
 
 PATH_SEPARATOR = " > "
 
@@ -43,62 +43,59 @@ def with_subtree_sums(traces: SplitTraces, measures: Sequence[str]) -> DataFrame
 
 
 def _ancestry_by_joins(nodes: DataFrame, label: str | None) -> DataFrame:
-    is_root = F.col("parent").isNull()
+    rooted = _rooted_spans(nodes, F.col(label) if label else F.lit(None).cast("string"))
+    if not label:
+        return nodes.join(rooted.drop("path"), list(SPAN_KEY), "left")
+    parents = nodes.select("trace_id", *named(parent=F.col("span_id"), parent_label=F.col(label)))
+    return join_in_trace(nodes, parents, "parent", "left").join(rooted, list(SPAN_KEY), "left")
+
+
+def _rooted_spans(nodes: DataFrame, label: Column) -> DataFrame:
+    """Root, depth and path of the spans that reach a root. A pass moves only those still on the way."""
+    is_root, has_arrived = F.isnull("parent"), F.isnull("up")
     walked = nodes.select(
         *SPAN_KEY,
-        F.col("parent").alias("up"),
-        F.when(is_root, F.col("span_id")).alias("root_span_id"),
-        F.when(is_root, 0).otherwise(1).cast("bigint").alias("depth"),
-        (F.col(label) if label else F.lit(None).cast("string")).alias("path"),
+        *named(up=F.col("parent"), root_span_id=F.when(is_root, F.col("span_id"))),
+        *named(depth=F.when(is_root, 0).otherwise(1), path=label),
     )
-    is_done = F.col("up").isNull()
-    done_before = 0
+    rooted = walked.limit(0)
     while True:
-        walked = checkpoint(walked)
-        done, waiting = walked.agg(F.count_if(is_done), F.count_if(~is_done)).first()
-        # Every depth below a tree's greatest occurs, so a pass that finishes no span leaves only
-        # cycles and what hangs below them.
-        if not waiting or done == done_before:
-            break
-        done_before = done
-        ancestors = walked.select(
-            "trace_id",
-            F.col("span_id").alias("up"),
-            F.struct("up", "root_span_id", "depth", "path").alias("ancestor"),
+        rooted, on_the_way = rooted.unionByName(walked.where(has_arrived)), walked.where(~has_arrived)
+        # Every depth below a tree's greatest occurs, so after a pass in which no span arrives only
+        # cycles and what hangs below them are left.
+        if not all(walked.agg(F.count_if(has_arrived), F.count_if(~has_arrived)).first()):
+            return rooted.drop("up")
+        ancestor = F.struct("up", "root_span_id", "depth", "path")
+        ancestors = rooted.unionByName(on_the_way).select(
+            "trace_id", *named(up=F.col("span_id"), ancestor=ancestor)
         )
-        jumped = join_skewed(walked.where(~is_done), ancestors, ["trace_id", "up"]).select(
-            *SPAN_KEY,
-            "ancestor.up",
-            "ancestor.root_span_id",
-            (F.col("depth") + F.col("ancestor.depth")).alias("depth"),
-            F.concat("ancestor.path", F.lit(PATH_SEPARATOR), "path").alias("path"),
+        walked = checkpoint_as_table(
+            join_in_trace(on_the_way, ancestors, "up", "inner").select(
+                *SPAN_KEY,
+                "ancestor.up",
+                "ancestor.root_span_id",
+                (F.col("depth") + F.col("ancestor.depth")).alias("depth"),
+                F.concat("ancestor.path", F.lit(PATH_SEPARATOR), "path").alias("path"),
+            )
         )
-        walked = walked.where(is_done).unionByName(jumped)
-
-    rooted = walked.where(is_done).drop("up").withColumn("depth", F.col("depth").cast("int"))
-    placed = nodes.join(rooted, list(SPAN_KEY), "left")
-    if not label:
-        return placed.drop("path")
-    parents = nodes.select("trace_id", *named(parent=F.col("span_id"), parent_label=F.col(label)))
-    return join_skewed(placed, parents, ["trace_id", "parent"], "left")
 
 
 def _subtree_sums_by_joins(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
-    placed = _ancestry_by_joins(nodes, None).dropna(subset="depth")
-    height = placed.agg(F.max("depth")).first()[0] or 0
-    sums = placed.select(*SPAN_KEY, F.col("parent").alias("up"), *measures)
-    # After n passes a span holds the top 2^n levels of its subtree and links 2^n levels up.
-    for _ in range(height.bit_length()):
-        sums = checkpoint(sums)
-        handed_up = sums.dropna(subset="up").select("trace_id", F.col("up").alias("span_id"), *measures)
-        links = sums.select("trace_id", *named(up=F.col("span_id"), further=F.col("up")))
-        relinked = join_skewed(sums, links, ["trace_id", "up"], "left")
-        sums = (
-            union_all([relinked, handed_up])
-            .groupBy(*SPAN_KEY)
-            .agg(F.max("further").alias("up"), *[F.sum(name).alias(name) for name in measures])
-        )
-    return nodes.drop(*measures).join(sums.drop("up"), list(SPAN_KEY))
+    """After n passes a span has the sum of its subtree's top 2^n levels, and links 2^n levels up."""
+    sums = [F.sum(name).alias(name) for name in measures]
+    nodes = checkpoint_as_table(_ancestry_by_joins(nodes, None).dropna(subset="depth").select(nodes.columns))
+    latest, settled = nodes.select(*SPAN_KEY, F.col("parent").alias("up"), *measures), []
+    while True:
+        # A span with no ancestor that far up hands nothing on. What it receives is added at the end.
+        settled.append(latest.where(F.isnull("up")))
+        linked = latest.where(F.isnotnull("up"))
+        if linked.isEmpty():
+            break
+        handed_up = linked.select("trace_id", F.col("up").alias("span_id"), *measures)
+        links = linked.select("trace_id", *named(up=F.col("span_id"), further=F.col("up")))
+        parts = union_all([join_in_trace(linked, links, "up", "left"), handed_up])
+        latest = checkpoint_as_table(parts.groupBy(*SPAN_KEY).agg(F.max("further").alias("up"), *sums))
+    return nodes.drop(*measures).join(union_all(settled).groupBy(*SPAN_KEY).agg(*sums), list(SPAN_KEY))
 
 
 def _in_task(nodes: DataFrame, walk: Callable[[pa.Table], pa.Table], added: Sequence[str]) -> DataFrame:

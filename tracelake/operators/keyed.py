@@ -6,10 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracelake.functions.values import total
 from tracelake.session import checkpoint
 
-# Rows of a few ids each; this many take some tens of megabytes.
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 << 20
+ROW_OVERHEAD_BYTES = 64
+SALTS = 4_096
 
 
 def join_skewed(
@@ -26,15 +28,29 @@ def join_skewed(
     return left.join(right, [*on, "_route"], how).drop("_route")
 
 
-def broadcast_if_small(keys: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Marks a table of short keys for broadcast if it is small, so the other side need not shuffle.
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, *, spread_by: str
+) -> DataFrame:
+    """An inner or left join for rows that are known to crowd onto few keys.
 
-    Unless ``row_count`` is known, the keys are computed once and counted.
+    The rows of a key are dealt out by a hash of ``spread_by``. A lookup row is copied only to the
+    salts that its key really has, so rare keys are not multiplied.
     """
-    if row_count is None:
-        keys = checkpoint(keys)
-        row_count = keys.count()
-    return F.broadcast(keys) if row_count <= MAX_BROADCAST_ROWS else keys
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measures whether the rows are small enough to send to every executor."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES
+    return rows.agg(total(row_bytes)).first()[0] <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Computes the rows once and, if they fit, marks them so that a join shuffles neither side."""
+    rows = checkpoint(rows)
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -18,10 +18,11 @@ PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 STEP_TYPES = {"retriever_ms": RETRIEVER, "llm_ms": LLM, "tool_ms": TOOL}
 
 
-def span_latency(spans: DataFrame) -> DataFrame:
+def span_latency(spans: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Row count, mean and approximate 95th percentile per span name, busiest name first.
 
-    One pass over three columns. Every stored row counts, copies included.
+    One pass over three columns. Every stored row counts, copies included. The percentile's rank is
+    off by at most ``1 / accuracy`` of the rows.
     """
 
     def rounded_ms(nanos: Column) -> Column:
@@ -32,7 +33,7 @@ def span_latency(spans: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("span_count"),
             rounded_ms(F.avg(duration_ns())).alias("avg_ms"),
-            rounded_ms(F.percentile_approx(duration_ns(), 0.95)).alias("p95_ms"),
+            rounded_ms(F.percentile_approx(duration_ns(), 0.95, accuracy)).alias("p95_ms"),
         )
         .orderBy(F.desc("span_count"), "span_name")
     )

@@ -15,6 +15,8 @@ INCOMPLETE = "INCOMPLETE"
 # SQL rather than DataFrame calls, so that the store can publish it as a view. Each table is
 # reduced to one row per trace before the joins, which therefore multiply nothing. The lists of ids
 # are aggregates of their own: a reader who selects only them never loads the whole records.
+# Logs of no stored trace, which often share one id, are dropped before any list is built; the hash
+# in that condition serves the same purpose as in ``join_skewed``.
 UNIFIED_SQL = """
 WITH distinct_spans AS (
     SELECT trace_id, span_id, name, time, start_time_unix_nano AS start,
@@ -35,7 +37,7 @@ WITH distinct_spans AS (
            array_sort(collect_list(struct(struct(time, body) AS place, struct(*) AS record)),
                       (a, b) -> int(a.place > b.place) - int(a.place < b.place)).record AS logs
     FROM {logs}
-    WHERE trace_id IN (SELECT trace_id FROM {spans})
+    WHERE (trace_id, xxhash64(trace_id)) IN (SELECT DISTINCT trace_id, xxhash64(trace_id) FROM {spans})
     GROUP BY trace_id
 ), distinct_annotations AS (
     SELECT trace_id, annotation_id, time, any_value(struct(*)) AS record

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tracelake.functions.values import named
 from tracelake.functions.vectors import is_usable, mean_vector, unit_vector
@@ -19,11 +20,15 @@ TIE_DECIMALS = 9
 # A task compares about this many queries with this many items at a time.
 TILE_SIDE = 8_192
 # Scores held at once within a tile; few enough to stay in the processor's cache.
-SCORES_AT_ONCE = 1 << 17
+SCORES_AT_ONCE = 1 << 19
 
 CALIBRATION_QUERIES = 400
 MAX_PROBES = 256
 
+_WINNERS = pa.schema(
+    {"query": pa.int64(), "item": pa.int64(), "similarity": pa.float64(), "score": pa.float64()}
+)
+
 
 def nearest(
     queries: DataFrame, items: DataFrame, key: str, k: int, tile_side: int = TILE_SIDE
@@ -55,7 +60,7 @@ def nearest(
         into_tiles(queries, "query", "item")
         .groupBy("tile")
         .cogroup(into_tiles(items, "item", "query").groupBy("tile"))
-        .applyInArrow(compare, "query bigint, item bigint, similarity double, score double")
+        .applyInArrow(compare, from_arrow_schema(_WINNERS))
     )
     return top_per_key(winners, ["query"], [F.desc("score"), "item"], k).drop("score")
 
@@ -146,34 +151,42 @@ def _draw(id_column: str) -> Column:
 
 
 def _best_in_tile(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
-    k = min(k, items.num_rows)
-    best = np.zeros((queries.num_rows, k), np.int64)
-    similarity = np.zeros(best.shape)
+    if not (queries.num_rows and items.num_rows):
+        return _WINNERS.empty_table()
     items = items.sort_by("id")
-    if best.size:
-        query_vectors, item_vectors = _unit_rows(queries), _unit_rows(items).T
-        step = max(16, SCORES_AT_ONCE // items.num_rows)
-        for start in range(0, queries.num_rows, step):
-            part = slice(start, start + step)
-            cosines = query_vectors[part] @ item_vectors
-            scores = _scores(cosines)
-            for place in range(k):
-                best[part, place] = scores.argmax(axis=1)
-                scores[np.arange(len(scores)), best[part, place]] = -np.inf
-            similarity[part] = np.take_along_axis(cosines, best[part], axis=1)
-    return pa.table(
-        {
-            "query": np.repeat(queries["id"].to_numpy(), k),
-            "item": items["id"].to_numpy()[best.ravel()],
-            "similarity": similarity.ravel(),
-            "score": _scores(similarity).ravel(),
-        }
-    )
-
-
-def _scores(cosines: np.ndarray) -> np.ndarray:
-    scaled = cosines * 10.0**TIE_DECIMALS
-    return np.rint(scaled, out=scaled)
+    asked, known = _unit_rows(queries), _unit_rows(items)
+    k = min(k, len(known))
+
+    # Single precision is several times faster, and settles a query unless the runner-up is close.
+    best, rough = _highest(asked.astype(np.float32), known.astype(np.float32), k + 1)
+    close = rough[:, k - 1] - rough[:, k] < 4 * asked.shape[1] * np.finfo(np.float32).eps
+    best = best[:, :k]
+    best[close], _ = _highest(asked[close], known, k, TIE_DECIMALS)
+
+    similarity = np.column_stack([(asked * known[column]).sum(axis=1) for column in best.T]).ravel()
+    pairs = [np.repeat(queries["id"].to_numpy(), k), items["id"].to_numpy()[best.ravel()]]
+    return pa.table([*pairs, similarity, similarity.round(TIE_DECIMALS)], schema=_WINNERS)
+
+
+def _highest(
+    asked: np.ndarray, known: np.ndarray, k: int, decimals: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each asked row, the ``k`` known rows with the highest products, and those products."""
+    best, highest = np.empty((len(asked), k), np.int64), np.empty((len(asked), k))
+    columns = np.ascontiguousarray(known.T)
+    step = max(16, SCORES_AT_ONCE // len(known))
+    buffer = np.empty((step, len(known)), known.dtype)
+    for start in range(0, len(asked), step):
+        part = slice(start, start + step)
+        rows = np.arange(len(asked[part]))
+        products = np.matmul(asked[part], columns, out=buffer[: len(rows)])
+        if decimals:
+            products.round(decimals, out=products)
+        for place in range(k):
+            winner = products.argmax(axis=1)
+            best[part, place], highest[part, place] = winner, products[rows, winner]
+            products[rows, winner] = -np.inf
+    return best, highest
 
 
 def _unit_rows(rows: pa.Table) -> np.ndarray:

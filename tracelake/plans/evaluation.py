@@ -43,7 +43,7 @@ def eval_dataset_with_context(spark: SparkSession, data_dir: str) -> DataFrame:
     exchanges = datasets.trace_exchanges(spans).select(
         "trace_id", F.col("request").alias("inputs"), F.col("response").alias("outputs")
     )
-    return datasets.with_context(exchanges.dropna(), spans)
+    return datasets.with_context(exchanges.dropna(), spans, keep_repeats=True)
 
 
 def sample_traces_for_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

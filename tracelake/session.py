@@ -20,6 +20,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -59,6 +60,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for use in a loop.
+
+    A plain checkpoint inherits the planner's size estimate, which every self-join raises to a power.
+    After a dozen passes, computing that number takes longer than the job. A table has its true size.
+    """
+    folder = new_folder(rows.sparkSession, "pass")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def across_cores(rows: DataFrame) -> DataFrame:
+    """Deals out freshly read rows before costly work on each, if they came in too few pieces.
+
+    A large input already has more pieces than there are cores and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submits independent Spark actions side by side and returns their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

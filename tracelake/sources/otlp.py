@@ -22,6 +22,7 @@ from tracelake.conventions import INSTANCE_ID, SPAN_TYPE
 from tracelake.functions.json_text import parse_json
 from tracelake.functions.times import timestamp_nanos
 from tracelake.functions.values import computed_once, concat_lists, let, named
+from tracelake.session import across_cores
 
 _BATCH_COLUMNS = ("batch_id", "workspace_id", "experiment_id", "signal_type", "received_at")
 
@@ -179,7 +180,7 @@ def _split(
     record_schema: str,
 ) -> DataFrame:
     """One row for each parsed ``record`` and for each bad payload."""
-    exports = batches.where(F.col("signal_type") == signal_type).withColumn(
+    exports = across_cores(batches.where(F.col("signal_type") == signal_type)).withColumn(
         "export", computed_once(parse_json(F.col("payload"), export_schema))
     )
     is_bad = F.col("export").isNull()

@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracelake.session import across_cores
+
 # The messages of a trace export, as far as they are stored: field name, number and type. A type in
 # a list is repeated.
 MESSAGES = {
@@ -67,7 +69,7 @@ def transcode_batches(batches: DataFrame) -> DataFrame:
         for batch in payloads:
             yield pa.array([_to_json(export, payload) for payload in batch.to_pylist()], pa.string())
 
-    traces = batches.where(F.col("signal_type") == "traces")
+    traces = across_cores(batches.where(F.col("signal_type") == "traces"))
     return traces.withColumn("payload", transcode.asNondeterministic()("payload"))
 
 

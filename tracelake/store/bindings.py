@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions.text import strip
+from tracelake.functions.values import named
 from tracelake.operators.keyed import broadcast_if_small, first_per_key, join_skewed, union_all
 from tracelake.session import concurrently
 from tracelake.store import layouts
@@ -80,12 +81,13 @@ class Routing:
     def __init__(self, store: TraceStore) -> None:
         self.store = store
         self.locations = store.locations()
-        names = [*LOCATION_COLUMNS, "schema", "prefix"]
-        places = [(*astuple(each), each.schema_key, identifier(each.prefix)) for each in self.locations]
-        folders = pa.Table.from_pylist(
-            [dict(zip(names, place)) for place in places], pa.schema(dict.fromkeys(names, pa.string()))
-        )
-        routes = join_skewed(store.bindings.read(), store.spark.createDataFrame(folders), LOCATION_COLUMNS)
+        schema = pa.schema(dict.fromkeys([*LOCATION_COLUMNS, "schema", "prefix"], pa.string()))
+        places = [
+            dict(zip(schema.names, [*astuple(each), each.schema_key, identifier(each.prefix)]))
+            for each in self.locations
+        ]
+        folder_names = store.spark.createDataFrame(pa.Table.from_pylist(places, schema))
+        routes = join_skewed(store.bindings.read(), folder_names, LOCATION_COLUMNS)
         self.routes = broadcast_if_small(routes.select("experiment_id", "schema", "prefix"))
 
     def only_bound(self, rows: DataFrame) -> DataFrame:
@@ -98,18 +100,20 @@ class Routing:
 
 
 class RoutedTable(Appendable):
-    """Writes each row to its experiment's location, and rows without one to ``unbound_<layout>``."""
+    """Writes each row to its experiment's location, and rows without one to ``unbound_<layout>``.
+
+    One pass serves all locations: the store's folders are the partitions of a single write. Such a
+    write commits through the store's root, so a store takes one routed write at a time.
+    """
 
     def __init__(self, routing: Routing, layout: Layout) -> None:
         self.layout = layout
         self._routes = routing.routes
         self._store = routing.store
         self._unbound = self._store.system_table(layout, f"{UNBOUND}_")
-        self.tables = {
-            f"{location}_{layout.name}": self._store.at(location).table(layout)
-            for location in routing.locations
-        }
-        self.tables[self._unbound.name] = self._unbound
+        self._names = {self._unbound: self._unbound.name}
+        for location in routing.locations:
+            self._names[self._store.at(location).table(layout)] = f"{location}_{layout.name}"
 
     def exists(self) -> bool:
         return bool(self._written())
@@ -117,28 +121,29 @@ class RoutedTable(Appendable):
     def read(self) -> DataFrame:
         """The rows of all locations, each with the ``table_name`` that holds it."""
 
-        def labelled(name: str, table: Table) -> DataFrame:
-            return table.read().withColumn("table_name", F.lit(name))
+        def labelled(table: Table) -> DataFrame:
+            return table.read().withColumn("table_name", F.lit(self._names[table]))
 
-        tables = self._written() or {self._unbound.name: self._unbound}
-        return union_all(concurrently(self._store.spark, [partial(labelled, *e) for e in tables.items()]))
+        reads = [partial(labelled, table) for table in self._written() or [self._unbound]]
+        return union_all(concurrently(self._store.spark, reads))
 
     def append(self, rows: DataFrame, by_day: bool = False) -> None:
-        """Serves all locations in one pass: the store's folders are the partitions of one write."""
         rows = self.layout.conform(rows)
         self.recover()
-        table = F.concat(F.coalesce("prefix", F.lit(UNBOUND)), F.lit(f"_{self.layout.name}"))
-        routed = join_skewed(rows, self._routes, ["experiment_id"], "left").select(
-            *rows.columns, F.coalesce("schema", F.lit(SYSTEM_SCHEMA)).alias("schema"), table.alias("table")
-        )
+        place = {
+            "schema": F.coalesce("schema", F.lit(SYSTEM_SCHEMA)),
+            "table": F.concat(F.coalesce("prefix", F.lit(UNBOUND)), F.lit(f"_{self.layout.name}")),
+        }
+        routed = join_skewed(rows, self._routes, ["experiment_id"], "left")
+        routed = routed.select(*rows.columns, *named(**place))
         if not by_day:
-            routed = into_files(routed, self.layout, "schema", "table")
-        routed.write.mode("append").partitionBy("schema", "table", DAY).parquet(self._store.root)
-        concurrently(self._store.spark, [table.register for table in self._written().values()])
+            routed = into_files(routed, self.layout, *place)
+        routed.write.mode("append").partitionBy(*place, DAY).parquet(self._store.root)
+        concurrently(self._store.spark, [table.register for table in self._written()])
 
     def recover(self) -> None:
-        for table in self.tables.values():
+        for table in self._names:
             table.recover()
 
-    def _written(self) -> dict[str, Table]:
-        return {name: table for name, table in self.tables.items() if table.exists()}
+    def _written(self) -> list[Table]:
+        return [table for table in self._names if table.exists()]

@@ -1,4 +1,4 @@
-"""Read-only questions to whichever file system holds a path."""
+"""Access to whichever file system holds a path. Nothing here removes or replaces a file."""
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +23,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Creates an empty file unless the path is taken."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

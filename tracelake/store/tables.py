@@ -11,13 +11,14 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.operators.keyed import MAX_BROADCAST_ROWS, broadcast_if_small, join_skewed
+from tracelake.operators.keyed import fits_broadcast, join_skewed
 from tracelake.session import checkpoint
 from tracelake.store import folders
 from tracelake.store.layouts import DAY, Layout
 
 TABLE_FOLDER = "table="
 _WORK_TABLE = "__"
+_DROPPED = "_DROPPED"
 _JOURNAL = Layout("journal", "emptied_days array<date>")
 
 
@@ -31,15 +32,28 @@ class Schema:
 
     def create(self) -> None:
         """Creates the schema if it is missing."""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION ?", [self.folder])
+        if self.is_dropped():
+            raise FileExistsError(f"{self.folder} holds a dropped schema. Remove it to reuse the name.")
+        # A catalog deletes a schema's location with the schema, so the tables lie outside it.
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION ?", [f"{self.folder}/_catalog"])
 
     def drop(self) -> None:
-        """Drops the schema with all its tables and views."""
-        self.create()
-        self.spark.sql(f"DROP SCHEMA {self.name} CASCADE")
+        """Drops the schema with all its tables and views, for this session and all later ones.
+
+        As with any external table the files stay, for their owner to archive or remove.
+        """
+        if folders.exists(self.spark, self.folder):
+            folders.touch(self.spark, f"{self.folder}/{_DROPPED}")
+        self.spark.sql(f"DROP SCHEMA IF EXISTS {self.name} CASCADE")
+
+    def is_dropped(self) -> bool:
+        """Whether the folder holds only the remains of a dropped schema."""
+        return folders.exists(self.spark, f"{self.folder}/{_DROPPED}")
 
     def table_names(self) -> list[str]:
         """The schema's tables and views, also tables that another session wrote."""
+        if self.is_dropped():
+            return []
         listed = {row.tableName for row in self._listed()}
         written = {
             name.removeprefix(TABLE_FOLDER)
@@ -108,7 +122,9 @@ class Appendable(ABC):
         if within_days is not None:
             shifts = [timedelta(days) for days in range(-within_days, within_days + 1)]
             stored = _on_days(stored, {day + shift for day in days_of(rows) for shift in shifts})
-        incoming = broadcast_if_small(rows.select(*key), rows.count())
+        incoming = rows.select(*key)
+        if fits_broadcast(incoming):
+            incoming = F.broadcast(incoming)
         held = join_skewed(stored.select(*key), incoming, key, "left_semi").distinct()
         return rows.join(held, list(key), "left_anti")
 
@@ -130,7 +146,7 @@ class Table(Appendable):
         self._registered = False
 
     def exists(self) -> bool:
-        return folders.exists(self.spark, self.folder)
+        return folders.exists(self.spark, self.folder) and not self.schema.is_dropped()
 
     def register(self) -> None:
         """Enters the table in the catalog, with all days that have files.
@@ -212,9 +228,9 @@ class Table(Appendable):
         if not self.exists():
             return
         self.recover()
-        keys = checkpoint(keys.distinct())
-        key_count = keys.count()
-        on, keys = keys.columns, broadcast_if_small(keys, key_count)
+        on, keys = keys.columns, checkpoint(keys.distinct())
+        if are_few := fits_broadcast(keys):
+            keys = F.broadcast(keys)
 
         def change(stored: DataFrame) -> DataFrame:
             kept = join_skewed(stored, keys, on, "left_anti")
@@ -225,7 +241,7 @@ class Table(Appendable):
             touched = join_skewed(self.read(), keys, on, "left_semi").select(DAY)
             days = days_of(touched if rows is None else touched.union(rows.select(DAY)))
         # A broadcast join leaves the surviving rows where they were read.
-        self.rewrite(days, change, by_day=rows is None and key_count <= MAX_BROADCAST_ROWS)
+        self.rewrite(days, change, by_day=are_few and rows is None)
 
     def _copy_in(self, staged: "Table", journal: "Table", emptied: Collection[date]) -> None:
         rows = staged.read()

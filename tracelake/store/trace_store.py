@@ -90,9 +90,10 @@ class TraceStore:
         return Table(self.system, prefix + layout.name, layout)
 
     def locations(self) -> list[Location]:
-        """The locations to which experiments are bound: one entry per set of tables."""
+        """The locations in use: one entry per set of tables. Those of a dropped schema are not."""
         bound = self.bindings.read().select(*LOCATION_COLUMNS).distinct()
-        return sorted(Location(*row) for row in bound.collect())
+        locations = sorted(Location(*row) for row in bound.collect())
+        return [each for each in locations if not self._schema(each.schema_key).is_dropped()]
 
     def _schema(self, key: str) -> Schema:
         return Schema(self.spark, f"{self.name}__{key}", f"{self.root}/{SCHEMA_FOLDER}{key}")

@@ -77,5 +77,8 @@ def stream_review_queue(
         .join(settings.without_copies(requests, SPAN_KEY, "started_at"), belong_together)
         .select(*REVIEW_QUEUE.columns)
     )
-    key = ["annotation_id", "span_id"]
-    return start(entries, lambda batch: queue.append_new(batch, key, within_days=0), settings)
+
+    def enqueue(batch: DataFrame) -> None:
+        queue.append(queue.unseen(batch, ["annotation_id", "span_id"], within_days=0), by_day=True)
+
+    return start(entries, enqueue, settings)

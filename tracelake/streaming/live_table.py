@@ -53,7 +53,7 @@ class LiveTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Makes each row the current one of its key, unless a newer one is stored."""
-        self.versions.append(rows.select(*self._live.layout.columns))
+        self.versions.append(rows.select(*self._live.layout.columns), by_day=True)
         self._upserts += 1
         if self._upserts % self._compact_every == 0:
             self.compact()
