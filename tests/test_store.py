@@ -1,5 +1,6 @@
 """Tables, bindings, and rewrites that survive a stop at any point."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -70,6 +71,13 @@ def test_dropping_a_schema_takes_its_tables_and_no_others(spark, store, tables):
     assert data_files(store.root) == files
 
 
+def test_two_stores_cannot_share_a_name(spark, store, tables, tmp_path):
+    tables.schema.create()
+    namesake = TraceStore(spark, str(tmp_path / "elsewhere"), store.name)
+    with pytest.raises(ValueError, match="another folder"):
+        namesake.at(HOME).spans.append(spans_of(spark, span("t", "a")))
+
+
 def test_a_scan_is_half_open_and_opens_only_its_days(spark, tables):
     starts = {"early": DAY + HOUR - 1_000, "first": DAY + HOUR, "end": 2 * DAY + HOUR, "far": 9 * DAY}
     tables.spans.append(spans_of(spark, *[span("t", name, start=start) for name, start in starts.items()]))
@@ -141,6 +149,20 @@ def test_routed_rows_land_in_their_location_and_can_be_deleted_there(spark, stor
     )
 
 
+@pytest.mark.parametrize("routed", [False, True])
+def test_files_that_a_killed_write_left_behind_are_never_committed(spark, store, routed):
+    spans = bind_experiment(store, "e", HOME, "w").spans
+    target, base = (Routing(store).table(layouts.SPANS), store.root) if routed else (spans, spans.folder)
+    target.append(spans_of(spark, span("t", "a")))
+    (file,), base = data_files(spans.folder), Path(base.removeprefix("file:"))
+    leftover = base / "_temporary" / "0" / "task_1_0001_m_000000" / file.relative_to(base)
+    leftover.parent.mkdir(parents=True)
+    shutil.copy(file, leftover.with_name("part-leftover.parquet"))
+
+    target.append(spans_of(spark, span("t", "b")))
+    assert_rows(spans.read().select("span_id"), [("a",), ("b",)])
+
+
 @pytest.fixture
 def filled(spark, tables):
     """Day 1 mixes two users, day 2 holds only the user who leaves, and day 3 only the other."""
@@ -163,6 +185,8 @@ def test_deleting_leaves_no_copy_anywhere_and_other_days_untouched(spark, store,
     logs = [{"experiment_id": "e", "trace_id": each, "time": at(0)} for each in ("gone", "", None)]
     filled.logs.append(frame(spark, schemas.LOGS, logs))
     filled.metadata.append(trace_metadata(filled.spans.read()))
+    complaint = frame(spark, layouts.REVIEW_QUEUE.ddl, [{"trace_id": "gone", "feedback_at": at(0)}])
+    filled.table(layouts.REVIEW_QUEUE).append(complaint)
     untouched = data_files(f"{filled.spans.folder}/day={date(2026, 6, 3)}")
 
     maintenance.delete_traces(trace_ids(spark, "gone", "", None, "unknown"), filled)

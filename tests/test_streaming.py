@@ -16,6 +16,7 @@ from tracelake.models.scorers import SAFE, judged_by
 from tracelake.models.stand_ins import WORD_JUDGE
 from tracelake.plans import sql
 from tracelake.sources.inputs import TABLE_SCHEMAS, Inputs
+from tracelake.store import layouts
 from tracelake.streaming import feeds, monitors
 from tracelake.streaming.live_table import LiveTable
 from tracelake.streaming.runner import StreamSettings
@@ -66,10 +67,10 @@ def awkward(*names):
 @pytest.mark.parametrize(
     ("monitor", "layout", "source"),
     [
-        (monitors.stream_traffic, monitors.TRAFFIC, "otel_spans"),
-        (monitors.stream_error_alerts, monitors.ERROR_ALERTS, "otel_spans"),
-        (monitors.stream_trace_metadata, monitors.TRACES, "otel_spans"),
-        (monitors.stream_latest_assessments, monitors.ASSESSMENTS, "otel_annotations"),
+        (monitors.stream_traffic, layouts.LIVE_TRAFFIC, "otel_spans"),
+        (monitors.stream_error_alerts, layouts.LIVE_ERROR_ALERTS, "otel_spans"),
+        (monitors.stream_trace_metadata, layouts.LIVE_TRACES, "otel_spans"),
+        (monitors.stream_latest_assessments, layouts.LIVE_ASSESSMENTS, "otel_annotations"),
     ],
 )
 def test_live_tables(spark, inbox, tables, settings, monitor, layout, source):
@@ -83,7 +84,7 @@ def test_live_tables(spark, inbox, tables, settings, monitor, layout, source):
 
 
 def test_review_queue(inbox, tables, settings):
-    queue, names = tables.table(feeds.REVIEW_QUEUE), ["otel_spans", "otel_annotations"]
+    queue, names = tables.table(layouts.REVIEW_QUEUE), ["otel_spans", "otel_annotations"]
     inbox.deliver_roughly(
         lambda: feeds.stream_review_queue(*map(inbox.inputs.stream, names), queue, settings),
         queue,
@@ -123,7 +124,7 @@ def test_each_span_is_ingested_once(inbox, tables, settings):
 
 
 def test_the_table_is_current_while_the_stream_runs(spark, inbox, tables, tmp_path):
-    table, before = LiveTable(tables, monitors.TRAFFIC, compact_every=2), spark.conf.getAll
+    table, before = LiveTable(tables, layouts.LIVE_TRAFFIC, compact_every=2), spark.conf.getAll
     settings = StreamSettings(str(tmp_path / "checkpoint"), interval="100 milliseconds")
     inbox.deliver(otel_spans=[span("first", "root")])
     query = monitors.stream_traffic(inbox.inputs.stream("otel_spans"), table, settings)
@@ -139,7 +140,7 @@ def test_the_table_is_current_while_the_stream_runs(spark, inbox, tables, tmp_pa
 
 
 def test_compaction_keeps_exactly_the_newest_versions(spark, tables):
-    table = LiveTable(tables, monitors.ASSESSMENTS)
+    table = LiveTable(tables, layouts.LIVE_ASSESSMENTS)
     rows = [annotation("new", "t", time=at(DAY)), annotation("old", "t"), annotation("only", "u")]
     table.upsert(frame(spark, TABLE_SCHEMAS["otel_annotations"], rows))
     table.compact()
@@ -147,7 +148,7 @@ def test_compaction_keeps_exactly_the_newest_versions(spark, tables):
 
 
 def test_a_delay_bound_releases_old_state(inbox, tables, tmp_path):
-    table = LiveTable(tables, monitors.TRAFFIC)
+    table = LiveTable(tables, layouts.LIVE_TRAFFIC)
     settings = StreamSettings(str(tmp_path / "checkpoint"), max_delay="1 day")
     inbox.deliver(otel_spans=[span(str(day), "root", start=day * DAY) for day in (0, 1, 2, 9)])
     query = monitors.stream_traffic(inbox.inputs.stream("otel_spans"), table, settings)
@@ -157,7 +158,7 @@ def test_a_delay_bound_releases_old_state(inbox, tables, tmp_path):
 
 
 def test_a_delay_bound_limits_how_far_apart_a_complaint_may_be(inbox, tables, tmp_path):
-    queue = tables.table(feeds.REVIEW_QUEUE)
+    queue = tables.table(layouts.REVIEW_QUEUE)
     settings = StreamSettings(str(tmp_path / "checkpoint"), max_delay="1 day")
     complaints = [
         annotation(name, "t", 0.0, scorer="user_feedback", time=at(time))

@@ -22,8 +22,8 @@ from tracelake.session import checkpoint
 
 # The system message, up to where the retrieved passages follow.
 INSTRUCTION = (
-    "Answer the user's question using only the context provided. If the context does not cover the"
-    " question, say you do not know.\n\nContext:\n"
+    "Answer the user's question using only the context provided. "
+    "If the context does not cover the question, say you do not know.\n\nContext:\n"
 )
 
 # The spans that each question gives.

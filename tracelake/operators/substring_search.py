@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tracelake.functions.text import split_words, windows
 from tracelake.operators.keyed import first_per_key, join_skewed, top_per_key
-from tracelake.session import checkpoint
+from tracelake.session import across_cores, checkpoint
 
 # Tokens up to this length are looked up directly among the substrings of words.
 GRAM_LENGTH = 12
@@ -26,8 +26,8 @@ def first_containing(tokens: DataFrame, passages: DataFrame, k: int) -> DataFram
         tokens: distinct ``kb_id`` and ``token``.
         passages: ``kb_id``, ``pos`` and the ``text`` to search.
     """
-    uses = passages.select("kb_id", "pos", F.explode(F.array_distinct(split_words("text"))).alias("word"))
-    words = _first_positions(uses, ["kb_id", "word"], k)
+    each_word = F.explode(F.array_distinct(split_words("text"))).alias("word")
+    words = _first_positions(across_cores(passages).select("kb_id", "pos", each_word), ["kb_id", "word"], k)
     tokens = checkpoint(tokens)
     matches = _match_short(tokens.where(~_is_long("token")), words)
     if not tokens.where(_is_long("token")).isEmpty():
@@ -37,13 +37,18 @@ def first_containing(tokens: DataFrame, passages: DataFrame, k: int) -> DataFram
 
 
 def _match_short(tokens: DataFrame, words: DataFrame) -> DataFrame:
-    """Every substring up to the gram length is a prefix of one of a word's windows."""
+    """Every substring up to the gram length is a prefix of one of a word's windows.
+
+    Substrings are sifted by hash alone. A collision only lets through one that nobody asks for.
+    """
+    each_window = F.explode(windows("word", 1, GRAM_LENGTH)).alias("window")
     substrings = (
-        words.select("kb_id", "positions", F.explode(windows("word", 1, GRAM_LENGTH)).alias("window"))
+        words.select("kb_id", "positions", each_window)
         .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("window"))))
         .select("kb_id", F.left("window", "length").alias("token"), "positions")
     )
-    return join_skewed(substrings, tokens, ["kb_id", "token"], "left_semi")
+    hashed = F.xxhash64("kb_id", "token").alias("hash")
+    return substrings.select("*", hashed).join(tokens.select(hashed), "hash", "left_semi").drop("hash")
 
 
 def _match_long(tokens: DataFrame, words: DataFrame) -> DataFrame:

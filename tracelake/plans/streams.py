@@ -12,8 +12,9 @@ from tracelake.operators.spans import SPAN_KEY, span_outline
 from tracelake.plans.scratch import new_tables
 from tracelake.session import new_folder
 from tracelake.sources.inputs import Inputs
+from tracelake.store import layouts
 from tracelake.streaming import feeds, monitors
-from tracelake.streaming.live_table import LiveLayout, LiveTable
+from tracelake.streaming.live_table import LiveTable
 from tracelake.streaming.runner import StreamSettings
 
 Monitor = Callable[[DataFrame, LiveTable, StreamSettings], StreamingQuery]
@@ -36,35 +37,35 @@ def stream_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queues each complaint of a user together with the request it is about, for follow-up."""
-    inputs, queue = Inputs(spark, data_dir), new_tables(spark).table(feeds.REVIEW_QUEUE)
+    inputs, queue = Inputs(spark, data_dir), new_tables(spark).table(layouts.REVIEW_QUEUE)
     spans, annotations = inputs.stream("otel_spans"), inputs.stream("otel_annotations")
     feeds.stream_review_queue(spans, annotations, queue, _settings(spark)).awaitTermination()
-    return queue.read().select(*feeds.REVIEW_QUEUE.columns)
+    return queue.read().select(*layouts.REVIEW_QUEUE.columns)
 
 
 def stream_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live table of requests, errors and latency per experiment and five minutes."""
-    return _catch_up(spark, data_dir, "otel_spans", monitors.stream_traffic, monitors.TRAFFIC)
+    return _catch_up(spark, data_dir, "otel_spans", monitors.stream_traffic, layouts.LIVE_TRAFFIC)
 
 
 def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live table of each model's error rate over a sliding hour, with bad stretches flagged."""
-    return _catch_up(spark, data_dir, "otel_spans", monitors.stream_error_alerts, monitors.ERROR_ALERTS)
+    return _catch_up(spark, data_dir, "otel_spans", monitors.stream_error_alerts, layouts.LIVE_ERROR_ALERTS)
 
 
 def stream_trace_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live table of trace summaries, assembled from spans that arrive in any order."""
-    return _catch_up(spark, data_dir, "otel_spans", monitors.stream_trace_metadata, monitors.TRACES)
+    return _catch_up(spark, data_dir, "otel_spans", monitors.stream_trace_metadata, layouts.LIVE_TRACES)
 
 
 def stream_latest_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live table of the current verdict per trace, scorer and source."""
     monitor = monitors.stream_latest_assessments
-    return _catch_up(spark, data_dir, "otel_annotations", monitor, monitors.ASSESSMENTS)
+    return _catch_up(spark, data_dir, "otel_annotations", monitor, layouts.LIVE_ASSESSMENTS)
 
 
 def _catch_up(
-    spark: SparkSession, data_dir: str, source: str, monitor: Monitor, layout: LiveLayout
+    spark: SparkSession, data_dir: str, source: str, monitor: Monitor, layout: layouts.LiveLayout
 ) -> DataFrame:
     table = LiveTable(new_tables(spark), layout)
     monitor(Inputs(spark, data_dir).stream(source), table, _settings(spark)).awaitTermination()

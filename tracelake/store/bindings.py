@@ -13,7 +13,7 @@ from tracelake.operators.keyed import broadcast_if_small, first_per_key, join_sk
 from tracelake.session import concurrently
 from tracelake.store import layouts
 from tracelake.store.layouts import DAY, Layout
-from tracelake.store.tables import Appendable, Table, into_files
+from tracelake.store.tables import ATTEMPT_OPTION, Appendable, Table, into_files, new_attempt
 from tracelake.store.trace_store import (
     LOCATION_COLUMNS,
     SYSTEM_SCHEMA,
@@ -138,7 +138,8 @@ class RoutedTable(Appendable):
         routed = routed.select(*rows.columns, *named(**place))
         if not by_day:
             routed = into_files(routed, self.layout, *place)
-        routed.write.mode("append").partitionBy(*place, DAY).parquet(self._store.root)
+        writer = routed.write.mode("append").option(ATTEMPT_OPTION, new_attempt())
+        writer.partitionBy(*place, DAY).parquet(self._store.root)
         concurrently(self._store.spark, [table.register for table in self._written()])
 
     def recover(self) -> None:

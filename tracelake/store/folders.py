@@ -23,6 +23,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def create(spark: SparkSession, path: str) -> None:
+    """Creates a folder and its parents if they are missing."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Creates an empty file unless the path is taken."""
     file_system, location = _locate(spark, path)

@@ -1,6 +1,6 @@
 """The kinds of table that a store holds."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +57,20 @@ class Layout:
         return rows.select(*columns, *day)
 
 
+@dataclass(frozen=True)
+class LiveLayout:
+    """A layout with one current row per ``key``: the one that is greatest in ``version``."""
+
+    layout: Layout
+    key: tuple[str, ...]
+    version: tuple[str, ...]
+
+    @property
+    def versions(self) -> Layout:
+        """The table that holds the current rows and those not yet cleared away."""
+        return replace(self.layout, name=f"{self.layout.name}_versions")
+
+
 def _types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 
@@ -108,3 +122,68 @@ EVAL_RUNS = Layout(
     """experiment_id string, run_id string, scorer string, n_scored bigint, n_errors bigint,
        pass_rate double, finished_at timestamp""",
 )
+
+REVIEW_QUEUE = Layout(
+    "review_queue",
+    """annotation_id string, span_id string, trace_id string, experiment_id string,
+       started_at timestamp, feedback_at timestamp, request string, response string,
+       rationale string""",
+    "feedback_at",
+)
+
+LIVE_TRAFFIC = LiveLayout(
+    Layout(
+        "live_traffic",
+        """experiment_id string, window_start timestamp, requests bigint, errors bigint,
+           avg_ms double, max_ms double""",
+        "window_start",
+    ),
+    key=("experiment_id", "window_start"),
+    version=("requests",),
+)
+
+LIVE_ERROR_ALERTS = LiveLayout(
+    Layout(
+        "live_error_alerts",
+        """model string, window_start timestamp, calls bigint, errors bigint,
+           error_rate double, alert boolean""",
+        "window_start",
+    ),
+    key=("model", "window_start"),
+    version=("calls",),
+)
+
+LIVE_TRACES = LiveLayout(
+    Layout(
+        "live_traces",
+        """trace_id string, root_name string, started_at timestamp, duration_ms double,
+           state string, span_count bigint, error_count bigint""",
+        "started_at",
+    ),
+    key=("trace_id",),
+    version=("span_count",),
+)
+
+LIVE_ASSESSMENTS = LiveLayout(
+    Layout(
+        "live_assessments",
+        """trace_id string, scorer string, source string, annotation_id string, run_id string,
+           value double, time timestamp""",
+        "time",
+    ),
+    key=("trace_id", "scorer", "source"),
+    version=("time", "annotation_id"),
+)
+
+# Every table of a location from which a deleted trace must disappear.
+HOLDING_TRACES = (
+    SPANS,
+    LOGS,
+    ANNOTATIONS,
+    TRACE_METADATA,
+    QUARANTINE,
+    HELD_ANNOTATIONS,
+    REVIEW_QUEUE,
+    LIVE_TRACES.versions,
+    LIVE_ASSESSMENTS.versions,
+)

@@ -10,13 +10,13 @@ from tracelake.functions.spans import attribute
 from tracelake.operators.keyed import broadcast_if_small, join_skewed, union_all
 from tracelake.operators.spans import SPAN_KEY
 from tracelake.session import checkpoint, concurrently
-from tracelake.store.layouts import DAY
+from tracelake.store.layouts import DAY, HOLDING_TRACES
 from tracelake.store.tables import Table, days_of
 from tracelake.store.trace_store import TraceTables
 
 
 def delete_traces(trace_ids: DataFrame, tables: TraceTables) -> None:
-    """Removes the spans, logs and annotations of the traces in the column ``trace_id``.
+    """Removes the traces in the column ``trace_id``: spans, logs, annotations and what derives from them.
 
     An empty id is no target: it is what logs outside any trace carry.
     """
@@ -30,7 +30,7 @@ def delete_user_traces(user_ids: DataFrame, tables: TraceTables) -> DataFrame:
     What is to be erased is entered in the location's erasures table first. A restart therefore still
     knows the traces whose spans are gone, and gives the same receipt.
     """
-    counted = _trace_tables(tables)
+    counted = {"span_rows": tables.spans, "log_rows": tables.logs, "annotation_rows": tables.annotations}
     for table in counted.values():
         table.recover()
     users = broadcast_if_small(user_ids.select("user_id").dropna().distinct())
@@ -73,11 +73,6 @@ def compact_spans(spans: Table) -> DataFrame:
     return found
 
 
-def _trace_tables(tables: TraceTables) -> dict[str, Table]:
-    return {"span_rows": tables.spans, "log_rows": tables.logs, "annotation_rows": tables.annotations}
-
-
 def _delete_everywhere(targets: DataFrame, tables: TraceTables) -> None:
-    """Also purges the tables derived from a trace, which hold its text too."""
-    holders = [*_trace_tables(tables).values(), tables.metadata, tables.held_annotations, tables.quarantine]
-    concurrently(targets.sparkSession, [partial(table.delete, targets) for table in holders])
+    deletes = [partial(tables.table(layout).delete, targets) for layout in HOLDING_TRACES]
+    concurrently(targets.sparkSession, deletes)

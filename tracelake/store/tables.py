@@ -3,6 +3,7 @@
 Every change goes through Spark's own table commands. A table expects one writer at a time.
 """
 
+import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ from tracelake.store import folders
 from tracelake.store.layouts import DAY, Layout
 
 TABLE_FOLDER = "table="
+ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 _WORK_TABLE = "__"
 _DROPPED = "_DROPPED"
 _JOURNAL = Layout("journal", "emptied_days array<date>")
@@ -35,7 +37,10 @@ class Schema:
         if self.is_dropped():
             raise FileExistsError(f"{self.folder} holds a dropped schema. Remove it to reuse the name.")
         # A catalog deletes a schema's location with the schema, so the tables lie outside it.
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION ?", [f"{self.folder}/_catalog"])
+        location = f"{self.folder}/_catalog"
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION ?", [location])
+        if self.spark.catalog.getDatabase(self.name).locationUri != location:
+            raise ValueError(f"The schema {self.name} belongs to another folder than {self.folder}.")
 
     def drop(self) -> None:
         """Drops the schema with all its tables and views, for this session and all later ones.
@@ -81,7 +86,7 @@ class Appendable(ABC):
 
     @abstractmethod
     def exists(self) -> bool:
-        """Whether anything was ever written."""
+        """Whether it has been created."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -115,9 +120,9 @@ class Appendable(ABC):
             within_days: how far apart the days of two rows with the same key can be; 0 if they are
                 always exact copies. Only those days are searched. ``None`` searches all.
         """
+        self.recover()
         if not self.exists():
             return rows
-        self.recover()
         rows, stored = checkpoint(self.layout.conform(rows)), self.read()
         if within_days is not None:
             shifts = [timedelta(days) for days in range(-within_days, within_days + 1)]
@@ -155,13 +160,15 @@ class Table(Appendable):
         last write, catches up here.
         """
         self.schema.create()
+        existed = self.exists()
+        folders.create(self.spark, self.folder)
         partitioning = f"PARTITIONED BY ({DAY} date)" if self.layout.time_column else ""
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.full_name} ({self.layout.ddl}) USING parquet
-                OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} LOCATION ?""",
-            [self.folder],
-        )
-        if partitioning and self.exists():
+        definition = f"{self.full_name} ({self.layout.ddl}) USING parquet {partitioning}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} LOCATION ?", [self.folder])
+        write_options = f"'partitionOverwriteMode' = 'dynamic', '{ATTEMPT_OPTION}' = '{new_attempt()}'"
+        self.spark.sql(f"ALTER TABLE {self.full_name} SET SERDEPROPERTIES ({write_options})")
+        self.spark.catalog.refreshTable(self.full_name)
+        if partitioning and existed:
             self.spark.catalog.recoverPartitions(self.full_name)
         self._registered = True
 
@@ -183,10 +190,13 @@ class Table(Appendable):
 
     def delete(self, keys: DataFrame) -> None:
         """Removes the rows that equal some row of ``keys`` in all of its columns."""
-        self._replace_keys(keys, None)
+        self.recover()
+        if self.exists():
+            self._replace_keys(keys, None)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Replaces all stored rows of each key in ``rows`` and leaves the other keys alone."""
+        self.recover()
         if not self.exists():
             self.append(rows)
             return
@@ -203,7 +213,7 @@ class Table(Appendable):
 
         Overwriting Parquet files is not atomic. So the new rows are first written to a staging table,
         and a journal entry then declares them complete. A stop before that entry leaves the table as
-        it was; after it, ``recover`` copies them in.
+        it was; after it, ``recover`` copies them in. The new rows must lie on the given days.
         """
         self.recover()
         if days is not None and not days:
@@ -225,9 +235,6 @@ class Table(Appendable):
             self._copy_in(staged, journal, entry.emptied_days)
 
     def _replace_keys(self, keys: DataFrame, rows: DataFrame | None) -> None:
-        if not self.exists():
-            return
-        self.recover()
         on, keys = keys.columns, checkpoint(keys.distinct())
         if are_few := fits_broadcast(keys):
             keys = F.broadcast(keys)
@@ -272,6 +279,15 @@ class Table(Appendable):
             self.register()
 
 
+def new_attempt() -> int:
+    """A value for ``ATTEMPT_OPTION``, which names the folder where a write's files await their commit.
+
+    By default all writes share one such folder. The next append would then also commit the finished
+    tasks of a write whose process was killed, and so store their rows twice.
+    """
+    return secrets.randbits(31)
+
+
 def into_files(rows: DataFrame, layout: Layout, *outer_partitions: str) -> DataFrame:
     """Arranges rows so that each day is written as few, evenly sized files in order of time.
 

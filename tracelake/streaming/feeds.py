@@ -15,19 +15,11 @@ from tracelake.operators.datasets import eval_dataset, exchange_columns, request
 from tracelake.operators.spans import SPAN_KEY
 from tracelake.store.evaluations import log_scores
 from tracelake.store.ingest import ingest_spans
-from tracelake.store.layouts import Layout
+from tracelake.store.layouts import REVIEW_QUEUE
 from tracelake.store.tables import Appendable
 from tracelake.store.trace_store import TraceTables
 from tracelake.streaming.runner import StreamSettings, start
 
-REVIEW_QUEUE = Layout(
-    "review_queue",
-    """annotation_id string, span_id string, trace_id string, experiment_id string,
-       started_at timestamp, feedback_at timestamp, request string, response string,
-       rationale string""",
-    "feedback_at",
-)
-
 
 def stream_ingest(
     batches: DataFrame, tables: TraceTables, settings: StreamSettings, within_days: int | None = None

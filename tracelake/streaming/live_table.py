@@ -1,26 +1,15 @@
 """A table that a stream upserts into at the cost of an append."""
 
-from dataclasses import dataclass, replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.operators.keyed import join_skewed, last_per_key
-from tracelake.store.layouts import Layout
+from tracelake.store.layouts import LiveLayout
 from tracelake.store.trace_store import TraceTables
 
 UPSERTS_BETWEEN_COMPACTIONS = 100
 
 
-@dataclass(frozen=True)
-class LiveLayout:
-    """A layout with one current row per ``key``: the one that is greatest in ``version``."""
-
-    layout: Layout
-    key: tuple[str, ...]
-    version: tuple[str, ...]
-
-
 class LiveTable:
     """Keeps one current row per key without rewriting stored files for each micro-batch.
 
@@ -32,7 +21,7 @@ class LiveTable:
     def __init__(
         self, tables: TraceTables, live: LiveLayout, compact_every: int = UPSERTS_BETWEEN_COMPACTIONS
     ) -> None:
-        self.versions = tables.table(replace(live.layout, name=f"{live.layout.name}_versions"))
+        self.versions = tables.table(live.versions)
         self._live = live
         self._compact_every = compact_every
         self._upserts = 0

@@ -11,59 +11,15 @@ from tracelake.functions.values import named
 from tracelake.operators.keyed import last_per_key
 from tracelake.operators.spans import SPAN_KEY
 from tracelake.operators.traces import span_facts, summarise_traces
-from tracelake.store.layouts import Layout
-from tracelake.streaming.live_table import LiveLayout, LiveTable
+from tracelake.store.layouts import LIVE_ASSESSMENTS
+from tracelake.streaming.live_table import LiveTable
 from tracelake.streaming.runner import StreamSettings, start
 
-TRAFFIC = LiveLayout(
-    Layout(
-        "live_traffic",
-        """experiment_id string, window_start timestamp, requests bigint, errors bigint,
-           avg_ms double, max_ms double""",
-        "window_start",
-    ),
-    key=("experiment_id", "window_start"),
-    version=("requests",),
-)
-
-ERROR_ALERTS = LiveLayout(
-    Layout(
-        "live_error_alerts",
-        """model string, window_start timestamp, calls bigint, errors bigint,
-           error_rate double, alert boolean""",
-        "window_start",
-    ),
-    key=("model", "window_start"),
-    version=("calls",),
-)
-
-TRACES = LiveLayout(
-    Layout(
-        "live_traces",
-        """trace_id string, root_name string, started_at timestamp, duration_ms double,
-           state string, span_count bigint, error_count bigint""",
-        "started_at",
-    ),
-    key=("trace_id",),
-    version=("span_count",),
-)
-
-ASSESSMENTS = LiveLayout(
-    Layout(
-        "live_assessments",
-        """trace_id string, scorer string, source string, annotation_id string, run_id string,
-           value double, time timestamp""",
-        "time",
-    ),
-    key=("trace_id", "scorer", "source"),
-    version=("time", "annotation_id"),
-)
-
 
 def stream_traffic(
     spans: DataFrame, table: LiveTable, settings: StreamSettings, window: str = "5 minutes"
 ) -> StreamingQuery:
-    """Keeps request volume, errors and latency per experiment and window in a ``TRAFFIC`` table."""
+    """Keeps request volume, errors and latency per experiment and window in a ``LIVE_TRAFFIC`` table."""
     roots = spans.where(is_root()).select(
         *SPAN_KEY, "experiment_id", "time", *named(failed=is_failed(), nanos=duration_ns())
     )
@@ -89,7 +45,7 @@ def stream_error_alerts(
     min_calls: int = 5,
     max_error_rate: float = 0.25,
 ) -> StreamingQuery:
-    """Keeps each model's error rate per sliding window in an ``ERROR_ALERTS`` table.
+    """Keeps each model's error rate per sliding window in a ``LIVE_ERROR_ALERTS`` table.
 
     A window raises an alert if it has enough calls and too many of them failed.
     """
@@ -110,7 +66,7 @@ def stream_error_alerts(
 def stream_trace_metadata(
     spans: DataFrame, table: LiveTable, settings: StreamSettings
 ) -> StreamingQuery:
-    """Keeps one summary per trace in a ``TRACES`` table, in whatever order its spans arrive.
+    """Keeps one summary per trace in a ``LIVE_TRACES`` table, in whatever order its spans arrive.
 
     The state of a trace is one small row however many spans it has, and holds none of its text.
     """
@@ -122,12 +78,12 @@ def stream_trace_metadata(
 def stream_latest_assessments(
     annotations: DataFrame, table: LiveTable, settings: StreamSettings
 ) -> StreamingQuery:
-    """Keeps the latest annotation per trace, scorer and source in an ``ASSESSMENTS`` table.
+    """Keeps the latest annotation per trace, scorer and source in a ``LIVE_ASSESSMENTS`` table.
 
     It needs no state: the table itself never lets an older annotation replace a newer one.
     """
 
     def upsert_latest(batch: DataFrame) -> None:
-        table.upsert(last_per_key(batch, ASSESSMENTS.key, ASSESSMENTS.version))
+        table.upsert(last_per_key(batch, LIVE_ASSESSMENTS.key, LIVE_ASSESSMENTS.version))
 
-    return start(annotations.select(*ASSESSMENTS.layout.columns), upsert_latest, settings)
+    return start(annotations.select(*LIVE_ASSESSMENTS.layout.columns), upsert_latest, settings)
