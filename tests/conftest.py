@@ -21,8 +21,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Thousands of tiny queries gain nothing from the slower optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.ui.showConsoleProgress": "false",
@@ -53,7 +51,7 @@ def inputs(spark: SparkSession, data_dir: str) -> Inputs:
 
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> TraceStore:
-    return TraceStore(spark, str(tmp_path / "the team's store"))
+    return TraceStore(spark, str(tmp_path / "the team's 100% store"))
 
 
 @pytest.fixture

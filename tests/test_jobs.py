@@ -1,6 +1,7 @@
 """Every ready-made job, against independent SQL or a plain-Python statement of its result."""
 
 import json
+import re
 from collections import defaultdict
 
 import pytest
@@ -9,6 +10,7 @@ from tests import by_hand
 from tests.awkward import awkward_tables, write_tables
 from tests.comparison import assert_matches_sql, assert_rows, records_of
 from tracelake.cli import jobs
+from tracelake.conventions import FALLBACK_TEXT
 from tracelake.plans import sql
 from tracelake.sources.inputs import Inputs
 
@@ -68,6 +70,28 @@ def test_stream_evaluate(spark, folder):
     assert_rows(JOBS["stream_evaluate"](spark, folder), expected)
 
 
+def test_replay_model_calls(spark, folder):
+    def outcome(inputs):
+        match by_hand.strict_json(inputs):
+            case {"messages": [*_, {"content": last}]} if len(last) > 500:
+                return "failed", None
+            case {"messages": [{"content": first}, *_]}:
+                line = re.search("Context:\n- ([^\n]*)", first)
+                return "answered", line[1] if line and line[1] != FALLBACK_TEXT else "I do not know."
+        return "bad_request", None
+
+    expected = [
+        (span["trace_id"], span["span_id"], *outcome(span["attributes"].get("span.inputs")))
+        for span in by_hand.distinct_spans(Inputs(spark, folder))
+        if span["attributes"].get("span.type") == "LLM"
+    ]
+    assert_rows(JOBS["replay_model_calls"](spark, folder), expected)
+
+
+def test_approximate_retrieval_is_exact_on_small_knowledge_bases(spark, folder):
+    assert_matches_sql(JOBS["vector_retrieve_approx"](spark, folder), STATEMENTS["vector_retrieve"], folder)
+
+
 def test_export_spans_loses_nothing(spark, folder):
     def present(**members):
         return {name: value for name, value in members.items() if value is not None}

@@ -6,14 +6,18 @@ from types import SimpleNamespace
 import pytest
 
 from tests.awkward import write_tables
-from tests.builders import batch, binding_request, pair, passage, question, record, trace_export
+from tests.builders import batch, binding_request, frame, pair, passage, question, record, trace_export
 from tests.comparison import assert_rows
 from tests.interruptions import Stopped, stop_at_call
-from tracelake import cli, loop, session
+from tracelake import cli, loop, schemas, session
 from tracelake.loop import LoopSettings, run_loop
 from tracelake.models.chat import ChatModel
+from tracelake.models.scorers import STANDARD_GUIDELINES, judged_by
 from tracelake.models.stand_ins import ECHO_MODEL, WORD_JUDGE
+from tracelake.operators import agent, datasets, latency, retrieval, spans
 from tracelake.sources.inputs import Inputs
+from tracelake.store.bindings import bind_experiment
+from tracelake.store.evaluations import evaluate
 from tracelake.store.trace_store import Location
 
 ASKED = ["Which invoices are due?", "zzz", "invoices " * 60]
@@ -63,6 +67,24 @@ def test_a_restart_completes_the_run_and_repeats_nothing(spark, store, tmp_path)
     assert reports == {"recent_root_spans": 7, "span_latency": 3, "recent_errors": 4}
 
 
+def test_the_steps_compose_by_hand(spark, store):
+    tables = bind_experiment(store, "e", Location("main", "traces", "agent"), "w")
+    questions = frame(spark, schemas.QUESTIONS, [question(*each) for each in enumerate(ASKED[:2] * 10)])
+    hits = retrieval.keyword_retrieve(questions, frame(spark, schemas.PASSAGES, TABLES["kb_passages"]))
+    tables.spans.append(agent.agent_spans(agent.answer_questions(questions, hits, ECHO_MODEL), "run", "m"))
+
+    stored = tables.spans.read()
+    assert_rows(spans.recent_root_spans(stored).select("name"), [("answer_question",)] * 10)
+    assert_rows(latency.span_latency(stored).select("span_count"), [(20,)] * 3)
+    assert spans.recent_errors(stored).isEmpty()
+
+    found = spans.search_traces(stored, ["e"])
+    newest = datasets.with_context(datasets.eval_dataset(found, decode_outputs=True), stored)
+    scorers = judged_by(WORD_JUDGE, *STANDARD_GUIDELINES)
+    assert evaluate(newest, scorers, tables.annotations, store.eval_runs, "run").count() == 30
+    assert store.eval_runs.read().where("scorer = 'grounded_in_context'").first().pass_rate == 1
+
+
 @pytest.fixture
 def command_line(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda settings: spark)

@@ -61,20 +61,19 @@ def cost_by_attribute(spans: DataFrame, models: DataFrame, key: str) -> DataFram
         tokens_out=token_count(OUTPUT_TOKENS),
     )
     cost = F.col("tokens_in") * F.col("input_micros") + F.col("tokens_out") * F.col("output_micros")
-    costs = join_skewed(calls, models, ["model"], "left").select(
-        "trace_id", "tokens_in", "tokens_out", cost.alias("cost")
-    )
-    priced = F.col("cost").isNotNull()
+    priced = cost.isNotNull()
+    figures = {
+        "calls": F.count("*"),
+        "unpriced_calls": F.count_if(~priced),
+        "input_tokens": total(F.when(priced, F.col("tokens_in"))),
+        "output_tokens": total(F.when(priced, F.col("tokens_out"))),
+        "cost_micros": total(cost),
+    }
+    per_trace = join_skewed(calls, models, ["model"], "left").groupBy("trace_id").agg(*named(**figures))
     return (
-        join_skewed(costs, trace_roots(spans, label=attribute(key)), ["trace_id"], "left")
+        per_trace.join(trace_roots(spans, label=attribute(key)), "trace_id", "left")
         .groupBy(F.coalesce("label", F.lit(UNKNOWN)).alias(dimension))
-        .agg(
-            F.count("*").alias("calls"),
-            F.count_if(~priced).alias("unpriced_calls"),
-            total(F.when(priced, F.col("tokens_in"))).alias("input_tokens"),
-            total(F.when(priced, F.col("tokens_out"))).alias("output_tokens"),
-            total("cost").alias("cost_micros"),
-        )
+        .agg(*[F.sum(name).alias(name) for name in figures])
     )
 
 

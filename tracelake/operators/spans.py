@@ -86,7 +86,10 @@ def span_outline(spans: DataFrame) -> DataFrame:
 def search_traces(
     spans: DataFrame, experiment_ids: Sequence[str], limit: int | None = 10
 ) -> DataFrame:
-    """The newest traces of some experiments with request and response; ``limit=None`` gives all."""
+    """The newest traces of some experiments with request and response; ``limit=None`` gives all.
+
+    The result can go straight into ``datasets.eval_dataset``.
+    """
     wanted = F.col("experiment_id").isin(*experiment_ids)
     # Roots of other experiments still compete to speak for a trace, but travel without their text.
     traces = trace_roots(
@@ -97,7 +100,7 @@ def search_traces(
         request=F.when(wanted, attribute(INPUTS)),
         response=F.when(wanted, attribute(OUTPUTS)),
     )
-    found = traces.where(wanted).drop("span_id")
+    found = traces.where(wanted)
     return found if limit is None else found.orderBy(F.desc("started_at"), "trace_id").limit(limit)
 
 

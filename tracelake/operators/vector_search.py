@@ -49,7 +49,7 @@ def nearest(
             f"{own}_strip": F.pmod(F.xxhash64(own), f"{own}_strips"),
             f"{other}_strip": F.explode(F.sequence(F.lit(0), F.col(f"{other}_strips") - 1)),
         }
-        tiled = join_skewed(rows, grid, [key]).select(key, own, "vector", *named(**places))
+        tiled = join_skewed(rows, grid, [key], "left").select(key, own, "vector", *named(**places))
         tile = F.struct(key, "query_strip", "item_strip")
         return tiled.select(*named(tile=tile, id=F.col(own), values=F.col("vector")))
 

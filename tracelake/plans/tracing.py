@@ -12,7 +12,7 @@ SEARCHED_EXPERIMENTS = ("1001", "1002")
 
 def search_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest traces of two experiments, with request and response."""
-    return spans.search_traces(Inputs(spark, data_dir).spans, SEARCHED_EXPERIMENTS)
+    return spans.search_traces(Inputs(spark, data_dir).spans, SEARCHED_EXPERIMENTS).drop("span_id")
 
 
 def trace_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

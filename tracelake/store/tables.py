@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ class Schema:
         # A catalog deletes a schema's location with the schema, so the tables lie outside it.
         location = f"{self.folder}/_catalog"
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION ?", [location])
-        if self.spark.catalog.getDatabase(self.name).locationUri != location:
+        if unquote(self.spark.catalog.getDatabase(self.name).locationUri) != location:
             raise ValueError(f"The schema {self.name} belongs to another folder than {self.folder}.")
 
     def drop(self) -> None:

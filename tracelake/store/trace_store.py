@@ -40,6 +40,7 @@ class TraceTables:
     def __init__(self, schema: Schema, prefix: str) -> None:
         self.schema = schema
         self.prefix = prefix
+        self._tables: dict[Layout, Table] = {}
         self.spans = self.table(layouts.SPANS)
         self.logs = self.table(layouts.LOGS)
         self.metrics = self.table(layouts.METRICS)
@@ -51,7 +52,7 @@ class TraceTables:
 
     def table(self, layout: Layout) -> Table:
         """The location's table of any layout, called ``<prefix>_<layout name>``."""
-        return Table(self.schema, f"{self.prefix}_{layout.name}", layout)
+        return self._tables.setdefault(layout, Table(self.schema, f"{self.prefix}_{layout.name}", layout))
 
     def publish_view(self, name: str, query: str) -> DataFrame:
         """Creates or replaces the view ``<prefix>_<name>`` and returns its rows."""

@@ -29,7 +29,7 @@ def stream_ingest(
     The spans table is the only state, so the stream also skips spans that a batch job has loaded.
     """
     exports = batches.where(F.col("signal_type") == "traces")
-    return start(exports, lambda batch: ingest_spans(batch, tables, within_days), settings)
+    return start(exports, lambda batch, _: ingest_spans(batch, tables, within_days), settings)
 
 
 def stream_evaluate(
@@ -42,7 +42,7 @@ def stream_evaluate(
 ) -> StreamingQuery:
     """Scores each request once, when its root span arrives, and appends the scores."""
 
-    def score_new(batch: DataFrame) -> None:
+    def score_new(batch: DataFrame, _: int) -> None:
         log_scores(eval_dataset(request_exchanges(batch)), scorers, annotations, run_id, pacing)
 
     return start(spans.where(is_root()).drop("events"), score_new, settings)
@@ -70,7 +70,7 @@ def stream_review_queue(
         .select(*REVIEW_QUEUE.columns)
     )
 
-    def enqueue(batch: DataFrame) -> None:
+    def enqueue(batch: DataFrame, _: int) -> None:
         queue.append(queue.unseen(batch, ["annotation_id", "span_id"], within_days=0), by_day=True)
 
     return start(entries, enqueue, settings)

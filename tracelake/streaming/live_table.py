@@ -7,7 +7,7 @@ from tracelake.operators.keyed import join_skewed, last_per_key
 from tracelake.store.layouts import LiveLayout
 from tracelake.store.trace_store import TraceTables
 
-UPSERTS_BETWEEN_COMPACTIONS = 100
+BATCHES_BETWEEN_COMPACTIONS = 100
 
 
 class LiveTable:
@@ -19,12 +19,11 @@ class LiveTable:
     """
 
     def __init__(
-        self, tables: TraceTables, live: LiveLayout, compact_every: int = UPSERTS_BETWEEN_COMPACTIONS
+        self, tables: TraceTables, live: LiveLayout, compact_every: int = BATCHES_BETWEEN_COMPACTIONS
     ) -> None:
         self.versions = tables.table(live.versions)
         self._live = live
         self._compact_every = compact_every
-        self._upserts = 0
         self.versions.register()
         tables.publish_view(
             live.layout.name,
@@ -40,11 +39,10 @@ class LiveTable:
         rows = self.versions.read().select(*self._live.layout.columns)
         return last_per_key(rows, self._live.key, self._live.version)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, batch_id: int = 0) -> None:
         """Makes each row the current one of its key, unless a newer one is stored."""
         self.versions.append(rows.select(*self._live.layout.columns), by_day=True)
-        self._upserts += 1
-        if self._upserts % self._compact_every == 0:
+        if (batch_id + 1) % self._compact_every == 0:
             self.compact()
 
     def compact(self) -> None:

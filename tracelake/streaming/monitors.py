@@ -83,7 +83,7 @@ def stream_latest_assessments(
     It needs no state: the table itself never lets an older annotation replace a newer one.
     """
 
-    def upsert_latest(batch: DataFrame) -> None:
-        table.upsert(last_per_key(batch, LIVE_ASSESSMENTS.key, LIVE_ASSESSMENTS.version))
+    def upsert_latest(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(last_per_key(batch, LIVE_ASSESSMENTS.key, LIVE_ASSESSMENTS.version), batch_id)
 
     return start(annotations.select(*LIVE_ASSESSMENTS.layout.columns), upsert_latest, settings)

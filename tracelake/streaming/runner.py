@@ -7,6 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tracelake.session import is_local
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # State lives on disk rather than on the heap, and a micro-batch uploads only its changes.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,13 +44,13 @@ class StreamSettings:
 
 
 def start(
-    rows: DataFrame, sink: Callable[[DataFrame], None], settings: StreamSettings, mode: str = "append"
+    rows: DataFrame, sink: Callable[[DataFrame, int], None], settings: StreamSettings, mode: str = "append"
 ) -> StreamingQuery:
-    """Hands every micro-batch to ``sink``, which must be safe to repeat after a stop."""
+    """Hands every micro-batch and its number to ``sink``, which must be safe to repeat after a stop."""
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = (
         rows.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, _: sink(batch))
+        .foreachBatch(sink)
         .option("checkpointLocation", settings.checkpoint_folder)
         .trigger(**trigger)
     )
@@ -58,10 +62,12 @@ def start(
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fills in settings that the session leaves open, just long enough for a stream to copy them.
 
-    Partitions of state are never merged at run time, so there is one per core rather than 200.
+    The number of state partitions is fixed at the first start. One machine gets one per core; a cluster
+    may still grow, so it gets no fewer than Spark's default.
     """
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    defaults = _STATE_DEFAULTS | partitions
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, int(spark.conf.get(_PARTITIONS)))
+    defaults = {**_STATE_DEFAULTS, _PARTITIONS: str(partitions)}
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])
