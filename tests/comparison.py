@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tracelake.sources.inputs import TABLE_SCHEMAS
 
@@ -34,14 +35,14 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """Fails unless DuckDB computes the same columns and rows from the tables in the folder."""
+    """Fails unless DuckDB computes the same columns, types and rows from the tables in the folder."""
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
         for name in TABLE_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         expected = pa.table(database.sql(statement))
-    assert result.columns == expected.column_names
+    assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_rows(result, rows_of(expected))
 
 

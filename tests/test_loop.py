@@ -49,8 +49,9 @@ def test_a_restart_completes_the_run_and_repeats_nothing(spark, store, tmp_path)
         lambda *case: verdicts.add(1) or WORD_JUDGE(*case),
     )
 
-    def run():
-        return run_loop(inputs.binding_requests, inputs.questions, inputs.passages, settings)
+    def run(run_id="run"):
+        tables = inputs.binding_requests, inputs.questions, inputs.passages
+        return run_loop(*tables, replace(settings, run_id=run_id))
 
     with stop_at_call(loop, "evaluate", 1), pytest.raises(Stopped):
         run()
@@ -66,6 +67,9 @@ def test_a_restart_completes_the_run_and_repeats_nothing(spark, store, tmp_path)
     reports = {name: spark.table(f"{store.system.name}.report_{name}").count() for name in loop.REPORTS}
     assert reports == {"recent_root_spans": 7, "span_latency": 3, "recent_errors": 4}
 
+    assert_rows(run("another"), SUMMARY)
+    assert (other.spans.read().count(), store.eval_runs.read().count()) == (6, 12)
+
 
 def test_the_steps_compose_by_hand(spark, store):
     tables = bind_experiment(store, "e", Location("main", "traces", "agent"), "w")

@@ -10,7 +10,7 @@ from tests.builders import DAY, HOUR, annotation, at, binding_request, frame, sp
 from tests.comparison import assert_rows, final_plan, rows_of
 from tests.interruptions import Stopped, stop_at_call
 from tracelake import schemas
-from tracelake.operators.traces import trace_metadata
+from tracelake.operators.traces import trace_metadata, trace_unified
 from tracelake.store import layouts, maintenance
 from tracelake.store.bindings import BindingError, Routing, bind_experiment, bind_experiments
 from tracelake.store.layouts import SchemaMismatch
@@ -94,6 +94,7 @@ def test_the_unified_view_holds_whole_records_and_follows_the_tables(spark, tabl
     (trace,) = spark.table(f"{tables.schema.name}.agent_trace_unified").collect()
     assert [(each.span_id, each.attributes) for each in trace.spans] == [("b", {}), ("a", {"k": "v"})]
     assert ([each.value for each in trace.annotations], trace.logs) == ([0.0], [])
+    assert trace_unified(tables.spans.read(), tables.logs.read(), tables.annotations.read()).first() == trace
 
 
 def test_any_name_becomes_a_distinct_safe_identifier():

@@ -14,6 +14,7 @@ from tracelake.models.chat import ChatModel
 from tracelake.models.pacing import UNPACED, Pacing
 from tracelake.models.scorers import STANDARD_GUIDELINES, Guideline, Judge, judged_by
 from tracelake.operators import agent, datasets
+from tracelake.operators.keyed import join_skewed
 from tracelake.operators.latency import span_latency
 from tracelake.operators.retrieval import Retriever, keyword_retrieve
 from tracelake.operators.spans import SPAN_KEY, recent_errors, recent_root_spans
@@ -64,9 +65,12 @@ def run_loop(
     routing = Routing(store)
 
     span_tables = routing.table(layouts.SPANS)
-    _answer_open_questions(routing.only_bound(questions), passages, span_tables, settings)
-    stored = span_tables.read()
-    spans = stored.where(attribute(RUN_ID) == settings.run_id)
+    has_history = span_tables.exists()
+    questions = routing.only_bound(questions).withColumn("trace_id", agent.question_trace_id(settings.run_id))
+    _answer_open_questions(questions, passages, span_tables, settings)
+    spans = stored = span_tables.read()
+    if has_history:
+        spans = span_tables.near(questions.select("trace_id")).where(attribute(RUN_ID) == settings.run_id)
 
     dataset = datasets.eval_dataset(datasets.trace_exchanges(spans), decode_outputs=True)
     judge_traces = partial(
@@ -88,10 +92,9 @@ def _answer_open_questions(
 ) -> None:
     if spans.exists():
         spans.recover()
-        sizes = spans.read().groupBy("trace_id").count()
-        complete = sizes.where(F.col("count") >= len(agent.SPAN_TYPES))
-        traced = questions.withColumn("trace_id", agent.question_trace_id(settings.run_id))
-        questions = checkpoint(traced.join(complete, "trace_id", "left_anti").drop("trace_id"))
+        of_run = join_skewed(spans.read(), questions.select("trace_id"), ["trace_id"], "left_semi")
+        complete = of_run.groupBy("trace_id").count().where(F.col("count") >= len(agent.SPAN_TYPES))
+        questions = checkpoint(questions.join(complete, "trace_id", "left_anti"))
     hits = settings.retriever(questions, passages)
     answers = agent.answer_questions(questions, hits, settings.model, settings.pacing)
     emitted = agent.agent_spans(answers, settings.run_id, settings.model.name)

@@ -4,8 +4,10 @@ import math
 from fractions import Fraction
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tracelake.conventions import INPUT_TOKENS, LLM, MODEL, OUTPUT_TOKENS
 from tracelake.functions.spans import (
@@ -25,7 +27,8 @@ from tracelake.operators.spans import SPAN_KEY, distinct_spans
 
 NANOS_PER_MINUTE = MINUTE * 10**9
 
-_FIT = "base_ms double, ms_per_input_token double, ms_per_output_token double, rmse_ms double"
+_FIT_COLUMNS = ("base_ms", "ms_per_input_token", "ms_per_output_token", "rmse_ms")
+_FIT = pa.struct(dict.fromkeys(_FIT_COLUMNS, pa.float64()))
 
 
 def model_call_concurrency(spans: DataFrame) -> DataFrame:
@@ -88,7 +91,12 @@ def model_latency_fit(spans: DataFrame, min_calls: int = 10) -> DataFrame:
         name: F.coalesce(F.try_sum(term).cast("string"), F.sum(term.cast("double")).cast("string"))
         for name, term in terms.items()
     }
-    solve = F.udf(lambda row: _solve(row) if row.n >= min_calls else None, _FIT, useArrow=False)
+
+    @F.arrow_udf(from_arrow_type(_FIT))
+    def solve(models: pa.Array) -> pa.Array:
+        fits = [_solve(row) if row["n"] >= min_calls else None for row in models.to_pylist()]
+        return pa.array(fits, _FIT)
+
     return (
         calls.groupBy("model")
         .agg(F.struct(*named(n=F.count("*"), **sums)).alias("sums"))
@@ -97,19 +105,19 @@ def model_latency_fit(spans: DataFrame, min_calls: int = 10) -> DataFrame:
     )
 
 
-def _solve(row: Row) -> tuple[float, float, float, float] | None:
+def _solve(row: dict) -> tuple[float, float, float, float] | None:
     """Solves the normal equations of t = base + a x + b y; None if the solution is not unique."""
-    sums = {name: Fraction(value) for name, value in row.asDict().items()}
+    sums = {name: Fraction(value) for name, value in row.items()}
     xx, xy, xt, yy, yt, tt = (
-        sums[a + b] - sums[a] * sums[b] / row.n for a, b in combinations_with_replacement("xyt", 2)
+        sums[a + b] - sums[a] * sums[b] / row["n"] for a, b in combinations_with_replacement("xyt", 2)
     )
     determinant = xx * yy - xy * xy
     if determinant == 0:
         return None
     per_input = (xt * yy - yt * xy) / determinant
     per_output = (yt * xx - xt * xy) / determinant
-    base = (sums["t"] - per_input * sums["x"] - per_output * sums["y"]) / row.n
-    rmse = math.sqrt(max(tt - per_input * xt - per_output * yt, 0) / row.n)
+    base = (sums["t"] - per_input * sums["x"] - per_output * sums["y"]) / row["n"]
+    rmse = math.sqrt(max(tt - per_input * xt - per_output * yt, 0) / row["n"])
     return base / 1e6, per_input / 1e6, per_output / 1e6, rmse / 1e6
 
 

@@ -41,7 +41,7 @@ span_records AS (
                 WHEN end_ns < start_ns THEN 'end_before_start'
                 WHEN parent_span_id = span_id THEN 'self_parent' END AS reject_reason
     FROM (SELECT * EXCLUDE (payload, records), unnest(records) AS record,
-                 generate_subscripts(records, 1) - 1 AS record_index
+                 generate_subscripts(records, 1)::INT - 1 AS record_index
           FROM (SELECT *, json_extract(try_cast(payload AS JSON),
                                        '$.resourceSpans[*].scopeSpans[*].spans[*]') AS records
                 FROM export_batches WHERE signal_type = 'traces'))
@@ -66,7 +66,7 @@ keyword_hits AS (
     SELECT question_id, experiment_id, question, pos,
            coalesce(passage_id, 'fallback') AS passage_id,
            coalesce(text, '(no relevant context found)') AS text,
-           row_number() OVER (PARTITION BY question_id ORDER BY pos) AS rank
+           row_number() OVER (PARTITION BY question_id ORDER BY pos)::INT AS rank
     FROM questions LEFT JOIN (
         SELECT question_id, pos, passage_id, text
         FROM questions JOIN kb_passages USING (kb_id)
@@ -84,7 +84,7 @@ stand_in_answers AS (
 vector_hits AS (
     SELECT question_id, pos, passage_id,
            list_cosine_similarity(q.embedding::DOUBLE[], p.embedding::DOUBLE[]) AS similarity,
-           row_number() OVER (PARTITION BY question_id ORDER BY round(similarity, 9) DESC, pos) AS rank
+           row_number() OVER (PARTITION BY question_id ORDER BY round(similarity, 9) DESC, pos)::INT AS rank
     FROM (FROM questions WHERE len(embedding) = 32
                            AND len(list_filter(embedding, lambda x: isfinite(x))) = 32
                            AND len(list_filter(embedding, lambda x: x <> 0)) > 0) q

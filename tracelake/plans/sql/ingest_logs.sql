@@ -4,7 +4,8 @@ WITH exports AS (
     FROM export_batches WHERE signal_type = 'logs' GROUP BY experiment_id, payload
 ),
 records AS (
-    SELECT batch_id, generate_subscripts(sent, 1) - 1 AS record_index, experiment_id, unnest(sent) AS record
+    SELECT batch_id, generate_subscripts(sent, 1)::INT - 1 AS record_index, experiment_id,
+           unnest(sent) AS record
     FROM exports
 )
 SELECT * EXCLUDE (record),

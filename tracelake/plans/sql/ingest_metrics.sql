@@ -4,7 +4,7 @@ WITH exports AS (
     FROM export_batches WHERE signal_type = 'metrics' GROUP BY experiment_id, payload
 ),
 sent AS (
-    SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY i, j, k) - 1 AS point_index
+    SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY i, j, k)::INT - 1 AS point_index
     FROM exports,
          unnest(resources) WITH ORDINALITY r(resource, i),
          unnest(json_extract(resource, '$.scopeMetrics[*].metrics[*]')) WITH ORDINALITY m(metric, j),

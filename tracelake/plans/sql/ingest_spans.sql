@@ -4,5 +4,5 @@ SELECT trace_id, span_id, parent_span_id, experiment_id, record ->> 'name' AS na
        list_filter(json_extract(record, '$.attributes[*]'), lambda a: (a ->> 'key') = 'span.type')[-1]
            ->> '$.value.stringValue' AS span_type,
        list_unique(record ->> '$.attributes[*].key')::INT AS n_attributes,
-       len(json_extract(record, '$.events[*]')) AS n_events
+       len(json_extract(record, '$.events[*]'))::INT AS n_events
 FROM first_records

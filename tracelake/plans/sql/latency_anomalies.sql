@@ -8,6 +8,6 @@ spreads AS (
     FROM timed JOIN medians USING (name) GROUP BY name, middle
 )
 SELECT trace_id, span_id, name, ms AS duration_ms, middle / 1e6 AS median_ms,
-       spread / 1e6 AS mad_ms, (ms - median_ms) / mad_ms AS score
+       spread / 1e6 AS mad_ms, (ns - middle) / spread AS score
 FROM timed JOIN spreads USING (name)
 WHERE spread > 0 AND ns - middle > 10 * spread

@@ -69,8 +69,8 @@ def merge_late_spans(batches: DataFrame, tables: TraceTables) -> DataFrame:
 def _merge(records: DataFrame, tables: TraceTables) -> DataFrame:
     new = checkpoint(tables.spans.unseen(_first_deliveries(records), SPAN_KEY))
     gains = broadcast_if_small(new.groupBy("trace_id").agg(F.count("*").alias("spans_added")))
-    stored = join_skewed(span_facts(tables.spans.read()), gains, ["trace_id"], "left_semi")
-    stored = checkpoint(stored.distinct())
+    nearby = span_facts(tables.spans.near(gains.select("trace_id")))
+    stored = checkpoint(join_skewed(nearby, gains, ["trace_id"], "left_semi").distinct())
     after = checkpoint(summarise_traces(stored.unionByName(span_facts(new))))
     # Summaries first: until its spans are stored too, a restart finds the trace again.
     tables.metadata.upsert(after, ["trace_id"])

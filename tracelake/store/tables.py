@@ -114,6 +114,11 @@ class Appendable(ABC):
             rows = rows.where((time < end) & (F.col(DAY) <= end.astimezone(UTC).date()))
         return rows
 
+    def near(self, keys: DataFrame) -> DataFrame:
+        """All rows of the days on which some of the keys occur. Other days have only their keys read."""
+        rows = self.read()
+        return _on_days(rows, days_of(join_skewed(rows, keys, keys.columns, "left_semi")))
+
     def unseen(self, rows: DataFrame, key: Sequence[str], within_days: int | None = None) -> DataFrame:
         """The rows whose key is not stored yet. ``rows`` must hold each key once.
 
