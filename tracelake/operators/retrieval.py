@@ -69,13 +69,13 @@ def vector_retrieve_approx(
     size: int = EMBEDDING_SIZE,
     *,
     recall: float = 0.96,
-    max_exact_passages: int = 50_000,
+    max_exact_passages: int = 100_000,
     cell_size: int = 1_000,
 ) -> DataFrame:
     """Like ``vector_retrieve``, but finds only about a share ``recall`` of the best passages.
 
     Knowledge bases with more than ``max_exact_passages`` are indexed. Below that, comparing in full
-    is faster than any index.
+    is about as fast as building an index.
     """
     neighbours = nearest_indexed(
         *_embedded(questions, passages, size),

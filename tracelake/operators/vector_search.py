@@ -157,7 +157,7 @@ def _best_in_tile(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
     asked, known = _unit_rows(queries), _unit_rows(items)
     k = min(k, len(known))
 
-    # Single precision is several times faster, and settles a query unless the runner-up is close.
+    # Single precision is faster, and settles a query unless the runner-up is close.
     best, rough = _highest(asked.astype(np.float32), known.astype(np.float32), k + 1)
     close = rough[:, k - 1] - rough[:, k] < 4 * asked.shape[1] * np.finfo(np.float32).eps
     best = best[:, :k]
