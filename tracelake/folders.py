@@ -1,4 +1,8 @@
-"""Access to whichever file system holds a path. Nothing here removes or replaces a file."""
+"""Access to whichever file system holds a path. Only a folder that was made here is ever removed."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +27,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The length of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def create(spark: SparkSession, path: str) -> None:
     """Creates a folder and its parents if they are missing."""
     file_system, location = _locate(spark, path)
@@ -35,6 +45,27 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+@contextmanager
+def temporary(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Makes a new folder inside ``parent`` and removes it when the block ends."""
+    path = f"{parent}/work-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
+def until_exit(spark: SparkSession, parent: str) -> str:
+    """Makes a new folder inside ``parent`` that is removed when the application ends."""
+    path = f"{parent}/result-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

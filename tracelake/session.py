@@ -3,16 +3,21 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tracelake import folders
+
 Result = TypeVar("Result")
+Keep = Callable[[DataFrame], DataFrame]
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_CONCURRENT_JOBS = 8
 
 SESSION_DEFAULTS = {
@@ -69,14 +74,32 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_as_table(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, for use in a loop.
+    """Like ``checkpoint``, but as a compressed table, which is removed when the application ends.
 
-    A plain checkpoint inherits the planner's size estimate, which every self-join raises to a power.
-    After a dozen passes, computing that number takes longer than the job. A table has its true size.
+    Its columns can be read singly, and the planner knows its true size. A plain checkpoint inherits
+    an estimate, which every self-join raises to a power.
     """
-    folder = new_folder(rows.sparkSession, "pass")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    return _written(rows, folders.until_exit(spark, shared_folder(spark)))
+
+
+@contextmanager
+def work_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Gives a job of many passes a ``checkpoint_as_table`` whose tables last until the block ends."""
+    with folders.temporary(spark, shared_folder(spark)) as folder:
+        yield lambda rows: _written(rows, folder)
+
+
+@contextmanager
+def configured(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Changes a setting of the session until the block ends."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(name, before)
 
 
 def across_cores(rows: DataFrame) -> DataFrame:
@@ -93,3 +116,11 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
+
+
+def _written(rows: DataFrame, parent: str) -> DataFrame:
+    spark, folder = rows.sparkSession, f"{parent}/{uuid.uuid4().hex}"
+    # Once the table is safe, the shuffles that led to it only take up the executors' disks.
+    with configured(spark, RELEASE_SHUFFLES_SETTING, "true"):
+        rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -13,9 +13,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracelake import folders
 from tracelake.operators.keyed import fits_broadcast, join_skewed
 from tracelake.session import checkpoint
-from tracelake.store import folders
 from tracelake.store.layouts import DAY, Layout
 
 TABLE_FOLDER = "table="

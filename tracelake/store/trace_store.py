@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracelake import folders
 from tracelake.operators.traces import UNIFIED_SQL
-from tracelake.store import folders, layouts
+from tracelake.store import layouts
 from tracelake.store.layouts import Layout
 from tracelake.store.tables import Schema, Table
 
