@@ -30,7 +30,7 @@ TOKENIZER, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 0, 2_048
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of those that pass strict checks."""
     docs = Corpus(spark, data_dir).documents
-    certain = F.filter("pii_spans", lambda span: span["is_certain"])
+    certain = F.filter("pii_spans", lambda span: span["certain"])
 
     def count_of(kind: str) -> Column:
         return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
