@@ -22,7 +22,7 @@ from tracelake.llm.training import SampleBound, SparseRows, gathered
 from tracelake.session import work_tables
 
 HASH_BITS = 22
-SHORTEST, LONGEST = 3, 5
+SHORTEST, LONGEST = 3, 6
 BLOCK_CHARACTERS = 1 << 19
 _MIXER = np.uint32(0x9E3779B1)
 _BOUNDARY = ord(" ")
@@ -65,12 +65,12 @@ class ToxicityTrainer:
     """
 
     sample: SampleBound = SampleBound(examples=20_000, text_bytes=128 << 20)
-    vocabulary_size: int = 2_048
-    min_evidence: float = 12.0
+    vocabulary_size: int = 1_024
+    min_evidence: float = 10.0
     dimensions: int = 16
     steps: int = 300
     learning_rate: float = 0.05
-    sparsity: float = 0.05
+    sparsity: float = 0.2
     embedding_scale: float = 300.0
 
     def fit(self, docs: DataFrame, labels: DataFrame) -> ToxicityModel:
