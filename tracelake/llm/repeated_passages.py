@@ -84,15 +84,18 @@ class RepeatedPassages:
         """The spans covered by suffixes that begin like one of an earlier document.
 
         A crowded bucket is sorted in slices. The earliest suffixes of each slice go on to the next
-        heat, in which they are bucketed by all their bytes, until no bucket is crowded.
+        heat, in which they are bucketed by all their bytes, until a crowded bucket has only one
+        document left.
         """
         spans = []
         while count := segments.count():
             slices = F.ceil(F.count("*") / self.segments_per_sort).alias("slices")
-            crowded = keep(segments.groupBy("anchor").agg(slices).where("slices > 1"))
+            is_decided = (F.min("doc_id") == F.max("doc_id")).alias("is_decided")
+            crowded = keep(segments.groupBy("anchor").agg(slices, is_decided).where("slices > 1"))
             crowded = F.broadcast(crowded) if fits_broadcast(crowded) else crowded
-            own_slice = F.pmod(F.xxhash64("doc_id", "text_hash", "start"), F.col("slices"))
-            dealt = join_skewed(segments, crowded, ["anchor"], "left").select(
+            own_slice = F.pmod(F.xxhash64("doc_id", "text_hash", "start", F.lit(len(spans))), F.col("slices"))
+            undecided = join_skewed(segments, crowded, ["anchor"], "left").where("is_decided IS NOT TRUE")
+            dealt = undecided.select(
                 F.pmod(F.xxhash64("anchor", own_slice), count // self.segments_per_sort + 1).alias("sort"),
                 F.hash("anchor").alias("bucket"),
                 F.col("slices").isNotNull().alias("is_sliced"),
