@@ -147,6 +147,9 @@ OTHER_NAMES = (
 )
 LOOKALIKES = (
     "She studied copyright law at MIT",
+    "The talk was recorded at MIT with permission",
+    "A professor from MIT spoke about civil rights",
+    "Reprinted by permission of the MIT Press",
     "The Apache helicopter was built under licence abroad",
     "His driving license was suspended by the general court",
     "The general public has no permission to enter the commons",

@@ -47,8 +47,11 @@ class SpanClassifier:
             features[at, combination.features] = 1
         counts = np.array([combination["count"] for combination in combinations], float)
         fired = features[:, : len(kind.labelers)] > 0
-        label_model = LabelModel.fit(np.array([each.in_favour for each in kind.labelers]), fired, counts)
-        return cls(label_model, fit_logistic(features, label_model.posterior(fired), counts).tolist())
+        in_favour = np.array([labeler.in_favour for labeler in kind.labelers])
+        label_model = LabelModel.fit(in_favour, fired, counts)
+        # However common a kind is, a candidate for which no labeler speaks is no example of it.
+        targets = label_model.posterior(fired) * (fired & in_favour).any(axis=1)
+        return cls(label_model, fit_logistic(features, targets, counts).tolist())
 
 
 @dataclass(frozen=True)

@@ -170,7 +170,7 @@ SECRET = Kind(
     "secret",
     [Finder(r"(?<![\w-])[\w-]{20,}+", plausible=_has("[0-9]") + " AND " + _has("[A-Za-z]"))],
     [
-        Labeler("scrambled", "regexp_count(m.text, '[0-9][A-Za-z]') >= 3"),
+        Labeler("scrambled_but_no_digest", "regexp_count(m.text, '[0-9][G-Zg-z]') >= 2"),
         gazetteer("key_prefix", r"\A(?:AKIA|[a-z]{2,5}[_-])", "akia ghp_ gho_ glpat- sk- sk_ xoxb- xoxp- hf_"),
         context("credential_cue", "token key secret password bearer"),
         context("digest_cue", "commit sha checksum digest hash uuid", False),

@@ -11,8 +11,8 @@ import numpy as np
 ITERATIONS = 100
 # What is believed of a labeler before any data, and how many candidates that belief weighs.
 PRIOR_HIT_RATE, PRIOR_MISFIRE_RATE, PRIOR_WEIGHT = 0.5, 0.02, 10
-# Without this bound the two classes could drift to any other division of the candidates.
-MAX_MISFIRE_RATE = 0.1
+# Without these bounds the two classes could drift to any other division of the candidates.
+MIN_HIT_RATE = MAX_MISFIRE_RATE = 0.1
 NEWTON_STEPS = 25
 RIDGE = 0.05
 
@@ -45,18 +45,18 @@ class LabelModel:
         for _ in range(ITERATIONS):
             true = counts * model.posterior(fired)
             agreeing = np.where(in_favour, true[:, None], (counts - true)[:, None])
-            misfires = np.minimum(firing_rates(counts[:, None] - agreeing, PRIOR_MISFIRE_RATE), MAX_MISFIRE_RATE)
-            hits = np.maximum(firing_rates(agreeing, PRIOR_HIT_RATE), misfires)
+            hits = firing_rates(agreeing, PRIOR_HIT_RATE).clip(min=MIN_HIT_RATE)
+            misfires = firing_rates(counts[:, None] - agreeing, PRIOR_MISFIRE_RATE).clip(max=MAX_MISFIRE_RATE)
             model = cls(in_favour, hits, misfires, (true.sum() + 1) / (counts.sum() + 2))
         return model
 
     def posterior(self, fired: np.ndarray) -> np.ndarray:
-        """The probability that each candidate is true. It is 0 if no labeler speaks for it."""
+        """The probability that each candidate is true."""
         ratios = np.where(
             fired, self.hit_rates / self.misfire_rates, (1 - self.hit_rates) / (1 - self.misfire_rates)
         )
         odds = np.prod(np.where(self.in_favour, ratios, 1 / ratios), axis=1) / (1 / self.prevalence - 1)
-        return (fired & self.in_favour).any(axis=1) * odds / (1 + odds)
+        return odds / (1 + odds)
 
 
 def fit_logistic(features: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
