@@ -70,6 +70,8 @@ def boxed(rows: DataFrame, **working: Column) -> DataFrame:
 
 def unboxed(rows: DataFrame, *results: str, **computed: Column) -> DataFrame:
     """The columns that were ``boxed``, followed by the results, which replace any of the same name."""
-    taken = {*results, *computed}
-    given = [name for name in rows.schema["row"].dataType.names if name.lower() not in taken]
-    return rows.select(*[F.col("row")[name].alias(name) for name in given], *results, *named(**computed))
+    added = [*results, *computed]
+    given = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
+    # In a single projection, a result could take a caller's column for one of the same name that it reads.
+    rows = rows.select("row", *results, *named(**computed))
+    return rows.select(*[F.col("row")[name].alias(name) for name in given], *added)
