@@ -80,6 +80,11 @@ def test_very_long_requests_are_read_whole(spark):
     assert apply(spark, request_query, [whole, whole[:-9]]) == {whole: text, whole[:-9]: whole[:-9]}
 
 
+def test_a_huge_string_or_number_does_not_hide_the_query(spark):
+    requests = [json.dumps({"question": "hi", "doc": "x" * 21_000_000}), f'{{"n":{"7" * 2_000},"q":"hi"}}']
+    assert list(apply(spark, request_query, requests).values()) == ["hi", "hi"]
+
+
 names = st.sampled_from(["question", "q", "query", "_q", "other", ""])
 texts = st.text('ab_0"\\{}[],: \n🤔', max_size=5)
 values = st.recursive(
@@ -114,6 +119,7 @@ def test_passages_keep_their_place_and_only_string_members(spark):
     expected = {
         '[{"id":"a","text":"x","id":"b"}]': [{"id": "b", "text": "x"}],
         '[7,"{\\"id\\":\\"a\\"}",{"id":1,"text":""}]': [nothing, nothing, {"id": None, "text": ""}],
+        '[{"id":"a","text":"x","m":1,"m":2},5]': [{"id": "a", "text": "x"}, nothing],
         '{"id":"a"}': None,
         '[{"id":"a"}': None,
     }

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from tracelake.functions.values import let
 
@@ -11,6 +12,7 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unread",
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
 }
 
 # What follows the opening quote of a JSON string. The closing quote is optional, which keeps the
@@ -63,16 +65,41 @@ def encode_string(text: Column) -> Column:
 def _parse_sealed(text: Column, schema: str) -> Column:
     seal = F.xxhash64(text)
     wrapped = F.concat(F.lit('{"list":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
-    wrapper = f"struct<list: array<{schema}>, seal: bigint, unread: string>"
 
-    def or_part_by_part(parsed: Column) -> Column:
-        part_by_part = F.try_variant_get(F.try_parse_json(wrapped), "$", wrapper)
-        return F.when(parsed["unread"].isNull(), parsed).otherwise(part_by_part)
+    def read_as(element: str) -> Column:
+        return F.from_json(wrapped, f"struct<list: array<{element}>, seal: bigint, unread: string>", _STRICT)
 
     def unwrap(parsed: Column) -> Column:
         return F.when((parsed["seal"] == seal) & (F.size(parsed["list"]) == 1), parsed["list"][0])
 
-    return let(let(F.from_json(wrapped, wrapper, _STRICT), or_part_by_part), unwrap)
+    def or_level_by_level(parsed: Column) -> Column:
+        as_text, kind = let(read_as("string"), unwrap), DataType.fromDDL(schema)
+        slowly = let(as_text, lambda value: _read_level(value, kind))
+        return F.when(parsed["unread"].isNull(), unwrap(parsed)).when(text.rlike(r"\A\s*[\[{]"), slowly)
+
+    return let(read_as(schema), or_level_by_level)
+
+
+def _read_level(text: Column, kind: DataType) -> Column:
+    """Reads well-formed JSON with its parts as text, then each part alone, so that none fails another."""
+    if isinstance(kind, StringType):
+        return text
+    if isinstance(kind, ArrayType):
+        elements = F.from_json(text, "array<string>", _STRICT)
+        typed_elements = F.transform(elements, lambda each: _read_level(each, kind.elementType))
+        return F.when(text.startswith("["), typed_elements)
+    if not isinstance(kind, StructType):
+        return F.when(text.startswith("{"), F.from_json(text, kind, _STRICT))
+
+    def typed(members: Column) -> Column:
+        result = members
+        for field in kind:
+            if field.dataType != StringType():
+                result = result.withField(field.name, _read_level(members[field.name], field.dataType))
+        return result
+
+    as_texts = StructType([StructField(name, StringType()) for name in kind.names])
+    return F.when(text.startswith("{"), let(F.from_json(text, as_texts, _STRICT), typed))
 
 
 def _unescape_pairs(json_text: Column) -> Column:
