@@ -66,3 +66,14 @@ def test_self_time_subtracts_overlapping_children_once(spark, max_rows):
     rows += [span("t", f"c{n}", "root", start, end) for n, (start, end) in enumerate(children)]
     result = trees.span_self_time(frame(spark, schemas.SPANS, rows), max_rows)
     assert_rows(result.where("span_id = 'root'"), [("t", "root", "root", 100, 35, 7)])
+
+
+@both_paths
+def test_a_span_without_a_name_keeps_its_place(spark, max_rows):
+    nameless = span("t", "b", "a", name=None, attributes={"span.type": "CHAIN"})
+    spans = frame(spark, schemas.SPANS, [span("t", "a"), nameless, span("t", "c", "b")])
+    assert_rows(
+        trees.span_tree(spans, max_rows).select("span_id", "parent_name", "path"),
+        [("a", None, "a"), ("b", "a", "a > "), ("c", None, "a >  > c")],
+    )
+    assert_rows(trees.subtree_tokens(spans, max_rows), [("t", "b", None, 2, 0, 0)])

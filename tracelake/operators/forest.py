@@ -27,7 +27,7 @@ def with_ancestry(traces: SplitTraces, label: str | None = None) -> DataFrame:
     """Adds ``root_span_id`` and ``depth``, both null for a span that reaches no root.
 
     With the name of a ``label`` column, also adds ``parent_label`` and the ``path`` of labels from
-    the root down to the span.
+    the root down to the span. In a path, a null label reads as an empty one.
     """
     added = ["root_span_id string", "depth int"]
     if label:
@@ -43,7 +43,7 @@ def with_subtree_sums(traces: SplitTraces, measures: Sequence[str]) -> DataFrame
 
 
 def _ancestry_by_joins(nodes: DataFrame, label: str | None) -> DataFrame:
-    rooted = _rooted_spans(nodes, F.col(label) if label else F.lit(None).cast("string"))
+    rooted = _rooted_spans(nodes, F.coalesce(label, F.lit("")) if label else F.lit(None).cast("string"))
     if not label:
         return nodes.join(rooted.drop("path"), list(SPAN_KEY), "left")
     parents = nodes.select("trace_id", *named(parent=F.col("span_id"), parent_label=F.col(label)))
@@ -144,17 +144,22 @@ def _ancestry_in_task(traces: pa.Table, label: str | None) -> pa.Table:
         "depth": pa.array(depth, mask=root < 0),
     }
     if label:
-        labels, parents = traces[label].to_pylist(), parent.tolist()
-        paths: list[str | None] = [None] * len(labels)
-        top_down = np.argsort(depth)
-        for row in top_down[root[top_down] >= 0].tolist():
-            above = "" if parents[row] < 0 else paths[parents[row]] + PATH_SEPARATOR
-            paths[row] = above + labels[row]
-        added["path"] = pa.array(paths, traces[label].type)
+        paths = _paths(traces[label], np.where(root < 0, -1, parent))
+        added["path"] = pc.if_else(root < 0, None, paths).cast(traces[label].type)
         added["parent_label"] = traces[label].take(pa.array(parent, mask=parent < 0))
     return pa.table({**dict(zip(traces.column_names, traces.columns)), **added})
 
 
+def _paths(labels: pa.ChunkedArray, up: np.ndarray) -> pa.ChunkedArray:
+    """Each pass puts the path that ends at a row's link in front of the row's own, and doubles the link."""
+    paths, separator = labels.fill_null(""), pa.scalar(PATH_SEPARATOR, labels.type)
+    while (linked := up >= 0).any():
+        above = paths.take(pa.array(up, mask=~linked))
+        paths = pc.coalesce(pc.binary_join_element_wise(above, paths, separator), paths)
+        up = np.where(linked, up[up], -1)
+    return paths
+
+
 def _subtree_sums_in_task(traces: pa.Table, measures: Sequence[str]) -> pa.Table:
     parent, root, _ = _climb(traces)
     sums = np.column_stack([traces[name].to_numpy() for name in measures])

@@ -68,10 +68,9 @@ def subtree_tokens(spans: DataFrame, max_rows_in_task: int = MAX_ROWS_IN_TASK) -
         "input_tokens": F.coalesce(token_count(INPUT_TOKENS), F.lit(0)),
         "output_tokens": F.coalesce(token_count(OUTPUT_TOKENS), F.lit(0)),
     }
-    if_reported = F.when(has_type(AGENT, CHAIN), F.col("name"))
-    traces = split_traces(spans, max_rows_in_task, parent=parent_id(), name=if_reported, **measures)
-    summed = with_subtree_sums(traces, list(measures))
-    return summed.dropna(subset="name").select(*SPAN_KEY, "name", *measures)
+    facts = {"parent": parent_id(), "is_step": has_type(AGENT, CHAIN), **measures}
+    summed = with_subtree_sums(split_traces(spans, max_rows_in_task, "name", **facts), list(measures))
+    return summed.where("is_step").select(*SPAN_KEY, "name", *measures)
 
 
 def span_call_graph(spans: DataFrame, max_rows_in_task: int = MAX_ROWS_IN_TASK) -> DataFrame:
