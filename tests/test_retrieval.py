@@ -4,11 +4,15 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame, passage, question
 from tests.comparison import assert_rows, rows_of
 from tracelake import schemas
+from tracelake.functions.vectors import EMBEDDING_SIZE, is_usable
 from tracelake.operators import retrieval, vector_search
+from tracelake.operators.substring_search import first_containing
+from tracelake.sources.inputs import Inputs
 
 
 def search(spark, retriever, questions, passages, **options):
@@ -60,6 +64,16 @@ def test_keywords_of_any_length_are_found_inside_words_of_any_length(spark, k):
     assert_rows(search(spark, retrieval.keyword_retrieve, questions, passages, k=k).drop("text"), expected)
 
 
+def test_a_knowledge_base_that_spreads_over_many_tiles_gives_the_same_matches(spark):
+    random = Random(0)
+    texts = [" ".join("".join(random.choices("abc", k=6)) for _ in range(3)) for _ in range(100)]
+    asked = {"".join(random.choices("abc", k=random.randint(1, 6))) for _ in range(100)}
+    tokens = frame(spark, "kb_id bigint, token string", [{"kb_id": 1, "token": token} for token in asked])
+    passages = frame(spark, schemas.PASSAGES, [passage(*each) for each in enumerate(texts)])
+    expected = [(1, token, [pos for pos, text in enumerate(texts) if token in text][:2]) for token in asked]
+    assert_rows(first_containing(tokens, passages, 2, tile_side=20), [row for row in expected if row[2]])
+
+
 def unit(vectors):
     vectors = vectors.astype(np.float64)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -104,8 +118,7 @@ def test_the_index_reaches_its_recall_with_or_without_structure(spark, theme_str
     questions += [question(-1, kb_id=2, embedding=asked[0]), question(-2, embedding=[0.0] * 32)]
     passages += [passage(-1, kb_id=2, embedding=-asked[0])]
 
-    options = {"max_exact_passages": 100, "cell_size": 50}
-    hits = search(spark, retrieval.vector_retrieve_approx, questions, passages, **options)
+    hits = search(spark, retrieval.vector_retrieve_approx, questions, passages)
     small, unusable, *indexed = rows_of(hits.drop("text"))
 
     assert small == (-1, 1, "P-1", pytest.approx(-1))
@@ -116,3 +129,26 @@ def test_the_index_reaches_its_recall_with_or_without_structure(spark, theme_str
     assert all(found == pytest.approx(cosines[q, int(name[1:])]) for q, _, name, found in indexed)
     recall = np.mean([found >= second_best[q] - 1e-9 for q, _, _, found in indexed])
     assert 0.92 <= recall < 1
+
+
+def test_the_index_compares_fewer_pairs_than_the_exact_search(spark, data_root):
+    def embedded(rows, name, source):
+        usable = rows.where(is_usable(F.col("embedding"), EMBEDDING_SIZE))
+        return usable.select("kb_id", F.col(source).alias(name), F.col("embedding").alias("vector"))
+
+    def pairs(left, right, key="kb_id"):
+        return left.select(key).join(right.select(key), key).count()
+
+    inputs = Inputs(spark, str(data_root / "sf0.1"))
+    queries = embedded(inputs.questions, "query", "question_id")
+    items = embedded(inputs.passages, "item", "pos")
+    index = vector_search.CellIndex.build(items, "kb_id", EMBEDDING_SIZE)
+    visits = index.visits(queries, k=2, recall=0.96)
+    calibrating = pairs(index.calibration_sample(queries), items)
+    searching = pairs(queries, index.centres) + pairs(visits, index.members, "cell")
+    assert calibrating + searching < pairs(queries, items)
+
+    found = vector_search.nearest(visits, index.members, "cell", 2).collect()
+    exact = vector_search.nearest(queries, items, "kb_id", 2).orderBy("rank")
+    second_best = {row.query: row.similarity for row in exact.collect()}
+    assert np.mean([row.similarity >= second_best[row.query] - 1e-6 for row in found]) >= 0.9

@@ -47,10 +47,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.agg(total(row_bytes)).first()[0] <= MAX_BROADCAST_BYTES
 
 
+def broadcast_if_fits(stored: DataFrame) -> DataFrame:
+    """Measures stored rows and, if they fit, marks them so that a join shuffles neither side."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Computes the rows once and, if they fit, marks them so that a join shuffles neither side."""
-    rows = checkpoint(rows)
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    """Like ``broadcast_if_fits``, for rows that must not be computed twice."""
+    return broadcast_if_fits(checkpoint(rows))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -19,7 +19,7 @@ from tracelake.functions.vectors import EMBEDDING_SIZE, is_usable
 from tracelake.operators.keyed import join_skewed, top_per_key
 from tracelake.operators.spans import SPAN_KEY
 from tracelake.operators.substring_search import first_containing
-from tracelake.operators.vector_search import nearest, nearest_indexed
+from tracelake.operators.vector_search import CellIndex, nearest
 
 Retriever = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -67,25 +67,11 @@ def vector_retrieve_approx(
     passages: DataFrame,
     k: int = PASSAGES_PER_QUESTION,
     size: int = EMBEDDING_SIZE,
-    *,
     recall: float = 0.96,
-    max_exact_passages: int = 100_000,
-    cell_size: int = 1_000,
 ) -> DataFrame:
-    """Like ``vector_retrieve``, but finds only about a share ``recall`` of the best passages.
-
-    Knowledge bases with more than ``max_exact_passages`` are indexed. Below that, comparing in full
-    is about as fast as building an index.
-    """
-    neighbours = nearest_indexed(
-        *_embedded(questions, passages, size),
-        "kb_id",
-        k,
-        size=size,
-        recall=recall,
-        max_exact_items=max_exact_passages,
-        cell_size=cell_size,
-    )
+    """Like ``vector_retrieve``, but through an index that finds about a share ``recall`` of the best."""
+    queries, items = _embedded(questions, passages, size)
+    neighbours = CellIndex.build(items, "kb_id", size).nearest(queries, k, recall)
     return _neighbours_as_hits(neighbours, questions, passages)
 
 

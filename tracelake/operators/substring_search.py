@@ -1,84 +1,54 @@
-"""Finds the passages that contain a token, by equi-joins instead of testing every pair.
+"""Finds the passages that contain a token, without testing every pair.
 
 A token holds no white space, so it occurs in a passage exactly if it occurs in one of its words.
 The search therefore runs between the distinct tokens and the distinct words of each knowledge base,
 and each word remembers only the first few passages that use it. A stop word costs no more than a
-rare one.
+rare one. An Aho-Corasick automaton of a tile's tokens reads each of its words once.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import ahocorasick
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.functions.text import split_words, windows
-from tracelake.operators.keyed import first_per_key, join_skewed, top_per_key
-from tracelake.session import across_cores, checkpoint
+from tracelake.functions.text import split_words
+from tracelake.operators.keyed import top_per_key
+from tracelake.operators.tiles import search_in_tiles
 
-# Tokens up to this length are looked up directly among the substrings of words.
-GRAM_LENGTH = 12
+# A task matches about this many tokens with this many words.
+TILE_SIDE = 100_000
 
+_MATCHES = pa.schema({"kb_id": pa.int64(), "token": pa.string(), "positions": pa.list_(pa.int64())})
 
-def first_containing(tokens: DataFrame, passages: DataFrame, k: int) -> DataFrame:
+
+def first_containing(tokens: DataFrame, passages: DataFrame, k: int, tile_side: int = TILE_SIDE) -> DataFrame:
     """For each token that occurs in its knowledge base, the first ``k`` ``positions`` where it does.
 
     Args:
         tokens: distinct ``kb_id`` and ``token``.
         passages: ``kb_id``, ``pos`` and the ``text`` to search.
     """
-    each_word = F.explode(F.array_distinct(split_words("text"))).alias("word")
-    words = _first_positions(across_cores(passages).select("kb_id", "pos", each_word), ["kb_id", "word"], k)
-    tokens = checkpoint(tokens)
-    matches = _match_short(tokens.where(~_is_long("token")), words)
-    if not tokens.where(_is_long("token")).isEmpty():
-        matches = matches.unionByName(_match_long(tokens, words))
-    candidates = matches.select("kb_id", "token", F.explode("positions").alias("pos")).distinct()
-    return _first_positions(candidates, ["kb_id", "token"], k)
-
-
-def _match_short(tokens: DataFrame, words: DataFrame) -> DataFrame:
-    """Every substring up to the gram length is a prefix of one of a word's windows.
-
-    Substrings are sifted by hash alone. A collision only lets through one that nobody asks for.
-    """
-    each_window = F.explode(windows("word", 1, GRAM_LENGTH)).alias("window")
-    substrings = (
-        words.select("kb_id", "positions", each_window)
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("window"))))
-        .select("kb_id", F.left("window", "length").alias("token"), "positions")
-    )
-    hashed = F.xxhash64("kb_id", "token").alias("hash")
-    return substrings.select("*", hashed).join(tokens.select(hashed), "hash", "left_semi").drop("hash")
-
-
-def _match_long(tokens: DataFrame, words: DataFrame) -> DataFrame:
-    """A longer token is tested only against the words that contain its rarest gram."""
-    long_tokens, token_grams = _with_grams(tokens, "token")
-    long_words, word_grams = _with_grams(words, "word")
-    frequencies = word_grams.groupBy("kb_id", "gram").count()
-    counted = join_skewed(token_grams, frequencies, ["kb_id", "gram"], "left").fillna(0, "count")
-    rarest = first_per_key(counted, ["kb_id", "token_id"], ["count", "gram"])
-    candidates = join_skewed(word_grams, rarest, ["kb_id", "gram"])
-    with_words = join_skewed(candidates, long_words, ["kb_id", "word_id"])
-    return (
-        join_skewed(with_words, long_tokens, ["kb_id", "token_id"])
-        .where(F.contains("word", "token"))
-        .select("kb_id", "token", "positions")
-    )
-
-
-def _with_grams(rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-    """The rows with a long text, and its grams. A digest stands in for the text beside each gram."""
-    text_id = f"{column}_id"
-    long = rows.where(_is_long(column)).withColumn(text_id, F.unhex(F.sha2(column, 224)))
-    grams = F.array_distinct(windows(column, GRAM_LENGTH, GRAM_LENGTH))
-    return long, long.select("kb_id", text_id, F.explode(grams).alias("gram"))
-
-
-def _first_positions(rows: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    first = top_per_key(rows, keys, ["pos"], k)
-    return first.groupBy(*keys).agg(F.collect_list("pos").alias("positions"))
-
-
-def _is_long(column: str) -> Column:
-    return F.length(column) > GRAM_LENGTH
+    each_word = F.explode(F.array_distinct(split_words("text"))).alias("item")
+    uses = passages.select("kb_id", "pos", each_word)
+    words = top_per_key(uses, ["kb_id", "item"], ["pos"], k).drop("rank")
+    queries = tokens.select("kb_id", F.col("token").alias("query")).dropna()
+    matches = search_in_tiles(queries, words, "kb_id", tile_side, partial(_match, k=k), _MATCHES)
+    positions = F.sort_array(F.array_distinct(F.flatten(F.collect_list("positions"))))
+    return matches.groupBy("kb_id", "token").agg(F.slice(positions, 1, k).alias("positions"))
+
+
+def _match(tokens: pa.Table, words: pa.Table, k: int) -> pa.Table:
+    automaton = ahocorasick.Automaton()
+    for token in tokens["query"].to_pylist():
+        automaton.add_word(token, token)
+    automaton.make_automaton()
+    words, firsts = words.sort_by("pos"), defaultdict(list)
+    for word, pos in zip(words["item"].to_pylist(), words["pos"].to_pylist()):
+        for _, token in automaton.iter(word):
+            if len(positions := firsts[token]) < k and pos not in positions:
+                positions.append(pos)
+    columns = [[tokens["kb_id"][0].as_py()] * len(firsts), list(firsts), list(firsts.values())]
+    return pa.table(columns, schema=_MATCHES)

@@ -4,15 +4,18 @@ Queries have the columns ``query`` and ``vector``, items have ``item`` and ``vec
 unique bigints, and a query is only compared with the items that share its key.
 """
 
+from dataclasses import dataclass
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tracelake.functions.values import named
 from tracelake.functions.vectors import is_usable, mean_vector, unit_vector
 from tracelake.operators.keyed import join_skewed, top_per_key
+from tracelake.operators.tiles import search_in_tiles
 from tracelake.session import checkpoint
 
 # Similarities that agree to this many decimals tie, and the smaller item id wins.
@@ -22,8 +25,13 @@ TILE_SIDE = 8_192
 # Scores held at once within a tile; few enough to stay in the processor's cache.
 SCORES_AT_ONCE = 1 << 19
 
-CALIBRATION_QUERIES = 400
-MAX_PROBES = 256
+# Up to this many winners are picked one by one; for more, sorting is faster.
+MAX_PICKS = 32
+
+# The recall of the index is measured on this share of each key's queries, but on no more than so many.
+CALIBRATION_SHARE, CALIBRATION_QUERIES = 0.1, 400
+# A query visits enough cells for about this many items, since a small sample may measure too few.
+MIN_CANDIDATES = 48
 
 _WINNERS = pa.schema(
     {"query": pa.int64(), "item": pa.int64(), "similarity": pa.float64(), "score": pa.float64()}
@@ -38,111 +46,89 @@ def nearest(
     The comparisons of a key are cut into tiles of bounded size. A tile is one matrix product, and
     only its winners become rows.
     """
-
-    def strips(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(key).agg(F.ceil(F.count("*") / tile_side).alias(name))
-
-    grid = strips(queries, "query_strips").join(strips(items, "item_strips"), key)
-
-    def into_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        places = {
-            f"{own}_strip": F.pmod(F.xxhash64(own), f"{own}_strips"),
-            f"{other}_strip": F.explode(F.sequence(F.lit(0), F.col(f"{other}_strips") - 1)),
-        }
-        tiled = join_skewed(rows, grid, [key], "left").select(key, own, "vector", *named(**places))
-        tile = F.struct(key, "query_strip", "item_strip")
-        return tiled.select(*named(tile=tile, id=F.col(own), values=F.col("vector")))
-
-    def compare(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
-        return _best_in_tile(tile_queries, tile_items, k)
-
-    winners = (
-        into_tiles(queries, "query", "item")
-        .groupBy("tile")
-        .cogroup(into_tiles(items, "item", "query").groupBy("tile"))
-        .applyInArrow(compare, from_arrow_schema(_WINNERS))
-    )
+    asked, known = queries.select(key, "query", "vector"), items.select(key, "item", "vector")
+    winners = search_in_tiles(asked, known, key, tile_side, partial(_best_in_tile, k=k), _WINNERS)
     return top_per_key(winners, ["query"], [F.desc("score"), "item"], k).drop("score")
 
 
-def nearest_indexed(
-    queries: DataFrame,
-    items: DataFrame,
-    key: str,
-    k: int,
-    *,
-    size: int,
-    recall: float,
-    max_exact_items: int,
-    cell_size: int,
-) -> DataFrame:
-    """Like ``nearest``, but for keys with many items a query visits only its closest cells.
+@dataclass(frozen=True)
+class CellIndex:
+    """The n items of each key in about sqrt(n) cells, whatever n is. A query visits only its closest cells.
 
-    How many cells it takes to find a share ``recall`` of the true neighbours is measured per key, on
-    a sample of its queries. Keys with few items, or on which the index does not reach that recall,
-    are searched exactly.
-    """
-    large = checkpoint(items.groupBy(key).count().where(F.col("count") > max_exact_items))
-    if large.isEmpty():
-        return nearest(queries, items, key, k)
-
-    centres, members = _build_cells(join_skewed(items, large, [key]), key, size, cell_size)
-    of_large_keys = join_skewed(queries, large, [key], "left_semi")
-    budgets = checkpoint(_probes_needed(of_large_keys, centres, members, key, k, recall))
-    most_probes = budgets.agg(F.max("probes")).first()[0]
-    if most_probes is None:
-        return nearest(queries, items, key, k)
-
-    indexed = join_skewed(queries, budgets, [key])
-    visits = (
-        nearest(indexed, centres, key, most_probes)
-        .join(indexed, "query")
-        .where(F.col("rank") <= F.col("probes"))
-        .select(F.col("item").alias("cell"), "query", "vector")
-    )
-    others = join_skewed(queries, budgets, [key], "left_anti")
-    return nearest(checkpoint(visits), members, "cell", k).unionByName(nearest(others, items, key, k))
-
-
-def _build_cells(items: DataFrame, key: str, size: int, cell_size: int) -> tuple[DataFrame, DataFrame]:
-    """Cell centres, as items, and the items with their ``cell``. No cell is empty.
-
-    Items drawn by hash seed the cells, and one k-means step moves the centres among their members.
+    Attributes:
+        centres: the cells, as items. None is empty.
+        members: all items, each with its ``cell``.
     """
 
-    def assign(centres: DataFrame) -> DataFrame:
-        closest = nearest(items.withColumnRenamed("item", "query"), centres, key, 1)
-        return items.join(closest.select(*named(item=F.col("query"), cell=F.col("item"))), "item")
-
-    items_per_cell = F.ceil(F.greatest(F.lit(cell_size), F.sqrt("count")))
-    seeds = items.where(F.pmod(_draw("item"), items_per_cell) == 0)
-    means = (
-        assign(seeds)
-        .withColumn("vector", unit_vector(F.col("vector")))
-        .groupBy(key, F.col("cell").alias("item"))
-        .agg(mean_vector("vector", size).alias("vector"))
-    )
-    centres = checkpoint(means).where(is_usable(F.col("vector"), size))
-    members = checkpoint(assign(centres).select(key, "cell", "item", "vector"))
-    occupied = members.select(F.col("cell").alias("item")).distinct()
-    return checkpoint(centres.join(occupied, "item", "left_semi")), members
-
-
-def _probes_needed(
-    queries: DataFrame, centres: DataFrame, members: DataFrame, key: str, k: int, recall: float
-) -> DataFrame:
-    """Per key, how far down a query's list of cells a share ``recall`` of its neighbours lie."""
-    drawn = top_per_key(queries, [key], [_draw("query"), "query"], CALIBRATION_QUERIES)
-    sample = checkpoint(drawn.drop("rank"))
-    homes = nearest(sample, members, key, k).join(members, "item").select(key, "query", "cell")
-    visiting_order = nearest(sample, centres, key, MAX_PROBES).withColumnRenamed("item", "cell")
-    place = F.coalesce("rank", F.lit(MAX_PROBES + 1))
-    return (
-        homes.join(visiting_order, ["query", "cell"], "left")
-        .groupBy(key)
-        .agg(F.greatest(F.percentile_approx(place, recall), F.lit(k)).alias("probes"))
-        .where(F.col("probes") <= MAX_PROBES)
-    )
+    key: str
+    centres: DataFrame
+    members: DataFrame
+
+    @classmethod
+    def build(cls, items: DataFrame, key: str, size: int) -> "CellIndex":
+        """Items drawn by hash seed the cells, and one k-means step moves the centres among their members."""
+
+        def assign(centres: DataFrame) -> DataFrame:
+            closest = nearest(items.withColumnRenamed("item", "query"), centres, key, 1)
+            return items.join(closest.select(*named(item=F.col("query"), cell=F.col("item"))), "item")
+
+        counts = items.groupBy(key).agg(*named(count=F.count("*"), first=F.min("item")))
+        is_drawn = (F.pmod(_draw("item"), F.ceil(F.sqrt("count"))) == 0) | (F.col("item") == F.col("first"))
+        seeds = join_skewed(items, counts, [key]).where(is_drawn)
+        means = (
+            assign(seeds)
+            .withColumn("vector", unit_vector(F.col("vector")))
+            .groupBy(key, "cell")
+            .agg(*named(mean=mean_vector("vector", size), example=F.min_by("vector", "item")))
+        )
+        # Members that cancel out have no mean direction.
+        centre = F.when(is_usable(F.col("mean"), size), F.col("mean")).otherwise(F.col("example"))
+        centres = checkpoint(means).select(key, *named(item=F.col("cell"), vector=centre))
+        members = checkpoint(assign(centres).select(key, "cell", "item", "vector"))
+        occupied = members.select(F.col("cell").alias("item")).distinct()
+        return cls(key, checkpoint(centres.join(occupied, "item", "left_semi")), members)
+
+    def nearest(self, queries: DataFrame, k: int, recall: float) -> DataFrame:
+        """Like the function ``nearest``, but finds only about a share ``recall`` of the true neighbours."""
+        return nearest(self.visits(queries, k, recall), self.members, "cell", k)
+
+    def visits(self, queries: DataFrame, k: int, recall: float) -> DataFrame:
+        """Each query once for every ``cell`` that it has to search."""
+        budgets = checkpoint(self._probes(queries, k, recall))
+        most_probes = budgets.agg(F.max("probes")).first()[0] or 1
+        return checkpoint(
+            nearest(queries, self.centres, self.key, most_probes)
+            .join(join_skewed(queries, budgets, [self.key]), "query")
+            .where(F.col("rank") <= F.col("probes"))
+            .select(F.col("item").alias("cell"), "query", "vector")
+        )
+
+    def calibration_sample(self, queries: DataFrame) -> DataFrame:
+        """The queries whose true neighbours are looked up, at least one of each key."""
+        quotas = queries.groupBy(self.key).agg(F.ceil(F.count("*") * CALIBRATION_SHARE).alias("quota"))
+        drawn = top_per_key(queries, [self.key], [_draw("query"), "query"], CALIBRATION_QUERIES)
+        return drawn.join(quotas, self.key).where(F.col("rank") <= F.col("quota")).select(queries.columns)
+
+    def _probes(self, queries: DataFrame, k: int, recall: float) -> DataFrame:
+        """Per key, how far down a query's list of cells a share ``recall`` of its neighbours lie.
+
+        Keys with about as many cells pool their measurements, unless one has a full sample of its own.
+        """
+        key, sample = self.key, checkpoint(self.calibration_sample(queries))
+        sizes = self.members.groupBy(key).agg(*named(items=F.count("*"), cells=F.count_distinct("cell")))
+        pool = F.struct(F.floor(F.log2("cells")), F.when(F.col("count") == CALIBRATION_QUERIES, F.col(key)))
+        sizes = checkpoint(sizes.join(sample.groupBy(key).count(), key).withColumn("pool", pool))
+        most_cells = sizes.agg(F.max("cells")).first()[0] or 1
+        homes = nearest(sample, self.members, key, k).join(self.members, "item").select(key, "query", "cell")
+        visiting_order = nearest(sample, self.centres, key, most_cells).withColumnRenamed("item", "cell")
+        measured = (
+            homes.join(visiting_order, ["query", "cell"])
+            .join(sizes, key)
+            .groupBy("pool")
+            .agg(F.percentile_approx("rank", recall).alias("measured"))
+        )
+        probes = F.greatest("measured", F.lit(k), F.ceil(MIN_CANDIDATES * F.col("cells") / F.col("items")))
+        return join_skewed(sizes, measured, ["pool"]).select(key, F.least(probes, "cells").alias("probes"))
 
 
 def _draw(id_column: str) -> Column:
@@ -151,9 +137,7 @@ def _draw(id_column: str) -> Column:
 
 
 def _best_in_tile(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
-    if not (queries.num_rows and items.num_rows):
-        return _WINNERS.empty_table()
-    items = items.sort_by("id")
+    items = items.sort_by("item")
     asked, known = _unit_rows(queries), _unit_rows(items)
     k = min(k, len(known))
 
@@ -164,7 +148,7 @@ def _best_in_tile(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
     best[close], _ = _highest(asked[close], known, k, TIE_DECIMALS)
 
     similarity = np.column_stack([(asked * known[column]).sum(axis=1) for column in best.T]).ravel()
-    pairs = [np.repeat(queries["id"].to_numpy(), k), items["id"].to_numpy()[best.ravel()]]
+    pairs = [np.repeat(queries["query"].to_numpy(), k), items["item"].to_numpy()[best.ravel()]]
     return pa.table([*pairs, similarity, similarity.round(TIE_DECIMALS)], schema=_WINNERS)
 
 
@@ -182,6 +166,11 @@ def _highest(
         products = np.matmul(asked[part], columns, out=buffer[: len(rows)])
         if decimals:
             products.round(decimals, out=products)
+        if k > MAX_PICKS:
+            padded = np.pad(products, [(0, 0), (0, 1)], constant_values=-np.inf)
+            best[part] = np.argsort(-padded, axis=1, kind="stable")[:, :k]
+            highest[part] = np.take_along_axis(padded, best[part], axis=1)
+            continue
         for place in range(k):
             winner = products.argmax(axis=1)
             best[part, place], highest[part, place] = winner, products[rows, winner]
@@ -190,6 +179,6 @@ def _highest(
 
 
 def _unit_rows(rows: pa.Table) -> np.ndarray:
-    values = rows["values"].combine_chunks().flatten().to_numpy()
+    values = rows["vector"].combine_chunks().flatten().to_numpy()
     vectors = values.reshape(rows.num_rows, -1).astype(np.float64)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
