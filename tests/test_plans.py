@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparison import final_plan
 from tracelake.plans import answering, evaluation, monitoring, tracing
+from tracelake.sources import otlp_export
 
 
 @pytest.fixture(autouse=True)
@@ -46,13 +47,32 @@ def test_first_passages_are_cut_before_the_shuffle(spark, data_dir):
 
 
 def test_exports_are_parsed_once_per_level(spark, data_dir):
-    assert final_plan(monitoring.ingest_lag(spark, data_dir)).count("from_json(") == 2
+    plan = final_plan(monitoring.ingest_lag(spark, data_dir))
+    assert plan.count("from_json(StructField(list,ArrayType(StructType") == 2
+
+
+def test_keyword_search_shuffles_words_and_no_substrings_or_pairs(spark, data_dir):
+    plan = final_plan(answering.keyword_retrieve(spark, data_dir))
+    generators = re.findall(r"Generate explode\((\w+)", plan)
+    assert set(generators) == {"array_distinct", "sequence"}
+    assert all("_strips" in line for line in re.findall(r"Generate explode\(sequence.*", plan))
+    assert not re.search("BatchEvalPython|Cartesian|NestedLoop|SinglePartition", plan)
+
+
+def test_a_search_reads_text_only_of_its_experiments(spark, data_dir):
+    scans = re.findall("FileScan.*", final_plan(tracing.search_traces(spark, data_dir)))
+    (with_text,) = [scan for scan in scans if "attributes" in scan]
+    assert "In(experiment_id" in with_text
+
+
+def test_an_export_scans_and_shuffles_once(inputs):
+    plan = final_plan(otlp_export.encode_spans(inputs.spans))
+    assert (plan.count("FileScan"), shuffles(plan)) == (1, 1)
 
 
 @pytest.mark.parametrize(
     "job",
     [
-        answering.keyword_retrieve,
         answering.passage_usage,
         evaluation.eval_dataset,
         evaluation.sample_traces_for_scoring,

@@ -38,12 +38,13 @@ def aggregate_with_quantiles(
     margin = 2 / accuracy
     edges = [edge for p in levels for edge in (max(p - margin, 0.0), min(p + margin, 1.0))]
     sketched = grouped.groupBy("_group").agg(
-        F.percentile_approx(value, edges, accuracy).alias("_edges")
+        F.percentile_approx(value, edges, accuracy).alias("_edges"), F.struct(*aggregates).alias("_plain")
     )
+    plain = sketched.schema["_plain"].dataType.names
     counts = (
         join_skewed(grouped.select("_group", value), sketched, ["_group"], "left")
         .groupBy("_group", _onto_brackets(F.col(value), len(levels)).alias("_value"))
-        .agg(F.count(value).alias("_count"))
+        .agg(F.count(value).alias("_count"), *[F.first(f"_plain.{name}").alias(name) for name in plain])
     )
 
     group = Window.partitionBy("_group")
@@ -57,9 +58,8 @@ def aggregate_with_quantiles(
     def quantile(p: float) -> Column:
         return F.min(F.when(F.col("_rank") >= nearest_rank(F.col("_size"), p), F.col("_value")))
 
-    result = ranked.groupBy("_group").agg(*[quantile(p).alias(n) for n, p in quantiles.items()])
-    if aggregates:
-        result = grouped.groupBy("_group").agg(*aggregates).join(result, "_group")
+    exact = [quantile(p).alias(name) for name, p in quantiles.items()]
+    result = ranked.groupBy("_group").agg(*[F.first(name).alias(name) for name in plain], *exact)
     return result.select("_group.*", *result.columns[1:])
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tracelake.conventions import INPUTS, OUTPUTS, SPAN_TYPE
 from tracelake.functions.spans import attribute, duration_ms, has_type, is_failed, is_root
 from tracelake.functions.values import named
-from tracelake.operators.keyed import first_per_key
+from tracelake.operators.keyed import first_per_key, join_skewed
 
 SPAN_KEY = ("trace_id", "span_id")
+MAX_BROADCAST_TRACES = 100_000
 
 
 def distinct_spans(spans: DataFrame, /, *columns: str, **derived: Column) -> DataFrame:
@@ -90,18 +91,26 @@ def search_traces(
 
     The result can go straight into ``datasets.eval_dataset``.
     """
-    wanted = F.col("experiment_id").isin(*experiment_ids)
-    # Roots of other experiments still compete to speak for a trace, but travel without their text.
-    traces = trace_roots(
-        spans,
+    wanted = spans.where(is_root() & F.col("experiment_id").isin(*experiment_ids))
+    newest_first = [F.desc("started_at"), "trace_id"]
+    # Roots of other experiments still compete to speak for a trace, but only their ids are read.
+    speakers = spans.where(is_root()).groupBy("trace_id").agg(F.min("span_id").alias("span_id"))
+    if limit is not None:
+        candidates = wanted.groupBy("trace_id").agg(
+            *named(candidate=F.min("span_id"), started_at=F.min_by("time", "span_id"))
+        )
+        found = candidates.join(speakers, "trace_id").where(F.col("candidate") <= F.col("span_id"))
+        speakers = found.orderBy(*newest_first).limit(limit)
+        speakers = F.broadcast(speakers) if limit <= MAX_BROADCAST_TRACES else speakers
+    traces = distinct_spans(
+        join_skewed(wanted, speakers, SPAN_KEY, "left_semi"),
         "experiment_id",
         started_at=F.col("time"),
         status=F.col("status.code"),
-        request=F.when(wanted, attribute(INPUTS)),
-        response=F.when(wanted, attribute(OUTPUTS)),
+        request=attribute(INPUTS),
+        response=attribute(OUTPUTS),
     )
-    found = traces.where(wanted)
-    return found if limit is None else found.orderBy(F.desc("started_at"), "trace_id").limit(limit)
+    return traces if limit is None else traces.orderBy(*newest_first).limit(limit)
 
 
 def _newest(spans: DataFrame, limit: int) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tracelake.conventions import EXPERIMENT_ID
 from tracelake.functions.values import named
-from tracelake.operators.by_trace import MAX_ROWS_IN_TASK, split_traces
 from tracelake.operators.keyed import join_skewed
 
 _WITHOUT_NULLS = {"ignoreNullFields": "true"}
@@ -23,21 +22,16 @@ def encode_spans(spans: DataFrame, spans_per_payload: int | None = None) -> Data
         F.lit('{"resourceSpans":[{"resource":{"attributes":'),
         F.to_json(resource),
         F.lit('},"scopeSpans":[{"spans":['),
-        F.array_join(F.sort_array(F.collect_list("record")), ","),
+        F.array_join("records", ","),
         F.lit("]}]}]}"),
     )
-
-    def whole(records: DataFrame, *part: Column) -> DataFrame:
-        payloads = records.groupBy(*keys, *part).agg(*named(span_count=F.count("*"), payload=payload))
-        return payloads.select(*keys, "span_count", "payload")
-
-    def in_parts(records: DataFrame) -> DataFrame:
-        sizes = records.groupBy(*keys).agg(F.ceil(F.count("*") / spans_per_payload).alias("parts"))
-        return whole(join_skewed(records, sizes, keys), F.pmod(F.xxhash64("span_id"), "parts"))
-
-    record = F.to_json(_span(), _WITHOUT_NULLS)
-    traces = split_traces(spans, spans_per_payload or MAX_ROWS_IN_TASK, "experiment_id", record=record)
-    return traces.then(whole, in_parts if spans_per_payload else whole).rows()
+    records, part = spans.select(*keys, "span_id", F.to_json(_span(), _WITHOUT_NULLS).alias("record")), []
+    if spans_per_payload:
+        parts = F.ceil(F.count_distinct("span_id") / spans_per_payload).alias("parts")
+        large = spans.groupBy(*keys).agg(parts).where(F.col("parts") > 1)
+        records, part = join_skewed(records, large, keys, "left"), [F.pmod(F.xxhash64("span_id"), "parts")]
+    traces = records.groupBy(*keys, *part).agg(F.sort_array(F.collect_set("record")).alias("records"))
+    return traces.select(*keys, *named(span_count=F.size("records").cast("bigint"), payload=payload))
 
 
 def write_payloads(payloads: DataFrame, folder: str) -> None:
