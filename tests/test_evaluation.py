@@ -133,6 +133,7 @@ def test_assessments_are_logged_once_and_held_until_their_trace_arrives(spark, t
     arrived = frame(spark, schemas.SPANS, [span("late", "root")])
     evaluations.log_assessments(tables.held_annotations.read(), arrived, tables)
     assert_rows(tables.annotations.read().select("annotation_id"), [("1",), ("2",), ("3",)])
+    assert_rows(tables.held_annotations.read().select("annotation_id"), [("4",)])
 
 
 def test_the_sample_does_not_depend_on_how_digests_are_cut_into_ranges(inputs, monkeypatch):

@@ -11,10 +11,11 @@ from tests.builders import DAY, FAILED, MS, ORIGIN_NS, at, batch, frame, pair, r
 from tests.comparison import assert_rows, records_of, rows_of
 from tests.interruptions import Stopped, stop_at_call
 from tracelake import schemas
+from tracelake.operators.spans import recent_errors
 from tracelake.operators.traces import trace_metadata
 from tracelake.sources import otlp, otlp_binary, otlp_export
 from tracelake.sources.relational import RelationalTraces
-from tracelake.store import ingest
+from tracelake.store import ingest, maintenance
 
 EVENT = {"time_unix_nano": 5, "name": "exception", "attributes": {"exception.type": "Timeout"}}
 FULL_SPAN = span("ab", "cd", "ef", status=FAILED, attributes={"n": "4", "ok": "true"}, events=[EVENT])
@@ -123,8 +124,6 @@ def test_exported_lines_load_back_as_the_same_spans(spark, tables, tmp_path):
 
 
 def test_binary_exports_give_the_same_spans(spark, tables):
-    pytest.importorskip("google.protobuf")
-
     def nested(number, *parts):
         body = b"".join(parts)
         return bytes([number << 3 | 2, len(body) % 128 + 128, len(body) // 128]) + body
@@ -144,13 +143,30 @@ def test_binary_exports_give_the_same_spans(spark, tables):
         nested(11, fixed(1, 5), nested(2, b"exception"), exception_type),
         nested(15, nested(2, b"timed out"), small(3, 2)),
     ]
+    numbers = [
+        nested(9, nested(1, b"ratio"), nested(2, bytes([4 << 3 | 1]) + struct.pack("<d", -0.1))),
+        nested(9, nested(1, b"below"), nested(2, bytes([3 << 3]) + b"\xff" * 9 + b"\x01")),
+    ]
+    times = fixed(8, ORIGIN_NS) + fixed(7, ORIGIN_NS)
+    reordered = nested(2, *numbers, times, small(6, 77), nested(2, b"\x02"), nested(1, b"\x01"))
+    endless = nested(2, nested(1, b"\x01"), nested(2, b"\x03"), times, fixed(8, 2**64 - 1))
     whole = nested(1, nested(2, nested(2, *fields)))
-    ddl = schemas.EXPORT_BATCHES.replace("payload string", "payload binary")
-    sent = frame(spark, ddl, [batch(*each) for each in enumerate([whole, whole[:-3], b"", None])])
-
-    ingest.ingest_spans(otlp_binary.transcode_batches(sent), tables)
-    assert records_of(tables.spans.read().drop("day")) == [FULL_SPAN]
-    assert_rows(tables.quarantine.read().select("batch_id", F.unhex("content")), [(1, whole[:-3]), (3, None)])
+    mixed = nested(1, nested(2, nested(2, b"\x0a\x7f"), reordered, endless))
+    payloads = [whole, whole[:-3], b"", None, whole + b"\x00", mixed]
+    sent = frame(spark, schemas.BINARY_EXPORT_BATCHES, [batch(*each) for each in enumerate(payloads)])
+
+    ingest.store_spans(otlp_binary.decode_spans(sent), tables)
+    odd, full = records_of(tables.spans.read().drop("day").orderBy("trace_id"))
+    assert full == FULL_SPAN
+    assert (odd["kind"], odd["status"], odd["attributes"]) == ("77", None, {"ratio": "-0.1", "below": "-1"})
+    assert_rows(
+        tables.quarantine.read().select("batch_id", "reject_reason", F.unhex("content")),
+        [
+            *[(number, "bad_payload", payloads[number]) for number in (1, 3, 4)],
+            (5, "bad_record", b"\x0a\x7f"),
+            (5, "missing_time", endless[3:]),
+        ],
+    )
 
 
 def test_relational_traces_are_reassembled_once(spark, tables):
@@ -160,13 +176,58 @@ def test_relational_traces_are_reassembled_once(spark, tables):
     flat = {name: value for name, value in FULL_SPAN.items() if isinstance(value, str | int)}
     event = {**EVENT, "span_id": "cd", "attributes": json.dumps(EVENT["attributes"])}
     attributes = FULL_SPAN["attributes"].items()
+    experiment_id = flat.pop("experiment_id")
+    bare = {**flat, "span_id": "bare"}
     source = RelationalTraces(
-        table({"experiment_id": flat.pop("experiment_id")}),
-        table({**flat, "status_code": FAILED["code"], "status_message": FAILED["message"]}),
+        table({"experiment_id": experiment_id}),
+        table({**flat, "status_code": FAILED["code"], "status_message": FAILED["message"]}, bare),
         table(*[{"span_id": "cd", "key": key, "value": value} for key, value in attributes]),
         table({**event, "position": 2, "name": "after"}, {**event, "position": 1}),
     )
     for _ in range(2):
-        ingest.migrate_traces(source, tables.spans)
+        ingest.migrate_traces(source, tables)
     expected = {**FULL_SPAN, "events": [EVENT, {**EVENT, "name": "after"}]}
-    assert records_of(tables.spans.read().drop("day")) == [expected]
+    as_ingested = {**FULL_SPAN, "span_id": "bare", "status": None, "attributes": {}, "events": []}
+    assert records_of(tables.spans.read().drop("day").orderBy("span_id")) == [as_ingested, expected]
+
+
+def test_a_huge_attribute_or_a_repeated_name_beside_a_wrong_type_loses_nothing(spark):
+    huge = record("t", "huge", attributes=[pair("k", stringValue="x" * 21_000_000)])
+    mistyped = json.dumps(trace_export(record("t", "odd", status="fine")))
+    repeated = mistyped.replace('"name"', '"name":1,"name"')
+    sent = batches(spark, batch(1, trace_export(huge, record("t", "small"))), batch(2, repeated))
+    assert_rows(
+        otlp.decode_spans(sent).selectExpr("name", "reject_reason", "length(attributes['k'])"),
+        [("huge", None, 21_000_000), ("small", None, None), ("odd", None, None)],
+    )
+
+
+def test_numeric_status_codes_can_be_stored_by_name(spark):
+    sent = batches(
+        spark, batch(1, trace_export(record("t", "a", kind=3, status={"code": 2}), record("t", "b")))
+    )
+    assert recent_errors(otlp.decode_spans(sent)).isEmpty()
+    named = otlp.decode_spans(sent, name_numbers=True)
+    assert_rows(recent_errors(named).select("name"), [("a",)])
+    assert_rows(named.select("kind"), [("SPAN_KIND_CLIENT",), (None,)])
+
+
+def test_what_was_erased_stays_out_however_it_arrives(spark, tables):
+    of_user = [pair("user.id", stringValue="u")]
+    first = [record("known", "root", attributes=of_user), record("named", "a"), record("unclaimed", "child")]
+    first = batch(1, trace_export(*first, record("kept", "a")))
+    ingest.ingest_spans(batches(spark, first), tables)
+    maintenance.erase(
+        frame(spark, schemas.DELETION_REQUESTS, [{"user_id": "u"}, {"trace_id": "named"}]), tables
+    )
+
+    later = [record(trace_id, "root", attributes=of_user) for trace_id in ("unclaimed", "new", None)]
+    later = batch(2, trace_export(*later, record("new", "child"), record("named", "")))
+    lines = [{"timeUnixNano": ORIGIN_NS, "traceId": trace_id} for trace_id in ("new", "kept")]
+    logs = batch(3, {"resourceLogs": [{"scopeLogs": [{"logRecords": lines}]}]}, "logs")
+    ingest.ingest_spans(batches(spark, first, later), tables)
+    ingest.merge_late_spans(batches(spark, first, batch(4, trace_export(record("new", "last")))), tables)
+    ingest.ingest_logs(batches(spark, logs), tables)
+    for table in (tables.spans, tables.logs):
+        assert_rows(table.read().select("trace_id"), [("kept",)])
+    assert tables.quarantine.read().isEmpty()

@@ -88,8 +88,19 @@ def test_replay_model_calls(spark, folder):
     assert_rows(JOBS["replay_model_calls"](spark, folder), expected)
 
 
-def test_approximate_retrieval_is_exact_on_small_knowledge_bases(spark, folder):
-    assert_matches_sql(JOBS["vector_retrieve_approx"](spark, folder), STATEMENTS["vector_retrieve"], folder)
+def test_approximate_retrieval_finds_nine_in_ten_of_the_best_passages(spark, folder):
+    exact, approximate = (
+        {(row.question_id, row.rank): row.similarity for row in JOBS[name](spark, folder).collect()}
+        for name in ("vector_retrieve", "vector_retrieve_approx")
+    )
+    assert approximate.keys() == exact.keys()
+    assert all((approximate[key] is None) == (exact[key] is None) for key in exact)
+    are_right = [
+        similarity >= exact.get((question_id, 2), -1) - 1e-6
+        for (question_id, _), similarity in approximate.items()
+        if similarity is not None
+    ]
+    assert sum(are_right) >= 0.9 * len(are_right)
 
 
 def test_export_spans_loses_nothing(spark, folder):

@@ -8,13 +8,14 @@ import pytest
 from tests.awkward import write_tables
 from tests.builders import batch, binding_request, frame, pair, passage, question, record, trace_export
 from tests.comparison import assert_rows
+from tests.inbox import Inbox
 from tests.interruptions import Stopped, stop_at_call
 from tracelake import cli, loop, schemas, session
-from tracelake.loop import LoopSettings, run_loop
+from tracelake.loop import AgentVersion, LoopSettings, run_loop
 from tracelake.models.chat import ChatModel
 from tracelake.models.scorers import STANDARD_GUIDELINES, judged_by
 from tracelake.models.stand_ins import ECHO_MODEL, WORD_JUDGE
-from tracelake.operators import agent, datasets, latency, retrieval, spans
+from tracelake.operators import agent, assessments, datasets, enrichment, latency, retrieval, spans
 from tracelake.sources.inputs import Inputs
 from tracelake.store.bindings import bind_experiment
 from tracelake.store.evaluations import evaluate
@@ -71,6 +72,28 @@ def test_a_restart_completes_the_run_and_repeats_nothing(spark, store, tmp_path)
     assert (other.spans.read().count(), store.eval_runs.read().count()) == (6, 12)
 
 
+def test_the_loop_publishes_its_traces_and_they_feed_the_gate_and_the_cost_report(spark, store, tmp_path):
+    inputs = Inputs(spark, write_tables(tmp_path, TABLES))
+    settings = LoopSettings(
+        store.root, "run", ECHO_MODEL, WORD_JUDGE, version=AgentVersion("v2", feature_flag="on")
+    )
+    run_loop(inputs.binding_requests, inputs.questions, inputs.passages, settings)
+
+    tables = store.at(Location("main", "traces", "agent"))
+    for name in ("agent_trace_metadata", "agent_trace_unified"):
+        assert name in tables.schema.table_names()
+        assert spark.table(f"{tables.schema.name}.{name}").count() == 6
+    gate = assessments.promotion_gate(
+        tables.spans.read(), tables.annotations.read(), {"relevance_to_query": 0.3}
+    )
+    assert_rows(gate, [("e", "v2", 6, 1 / 3, True)])
+    prices = frame(
+        spark, schemas.MODEL_REGISTRY, [{"model": "stand-in", "input_micros": 1, "output_micros": 10}]
+    )
+    cost = enrichment.cost_by_attribute(tables.spans.read(), prices, "feature.flag")
+    assert_rows(cost, [("on", 6, 2, 2 * (4 + 1), 2 * (5 + 4), 190)])
+
+
 def test_the_steps_compose_by_hand(spark, store):
     tables = bind_experiment(store, "e", Location("main", "traces", "agent"), "w")
     questions = frame(spark, schemas.QUESTIONS, [question(*each) for each in enumerate(ASKED[:2] * 10)])
@@ -128,6 +151,38 @@ def test_command_line_keeps_a_store(spark, command_line, store, tables, tmp_path
         assert_rows(table.read().select("trace_id"), [("c",)])
 
 
+def test_command_line_ingests_by_bindings_and_works_on_the_store(spark, command_line, store, tmp_path):
+    inbox, at_store = Inbox(spark, tmp_path / "inbox"), ["--store", store.root]
+    source = ["--data", inbox.folder, *at_store]
+
+    def deliver(number, experiment_id):
+        export = trace_export(record(f"t{number}", "root", status={"code": 2}), record("t0", "root"))
+        inbox.deliver(export_batches=[batch(number, export, experiment_id=experiment_id)])
+
+    inbox.deliver(experiment_bindings=TABLES["experiment_bindings"])
+    for sent in enumerate(["e", "f", "stray"]):
+        deliver(*sent)
+    command_line("bind", *source)
+    command_line("ingest", *source, "--name-numbers")
+    command_line("run", "recent_errors", *at_store, "--output", tmp_path / "errors")
+    assert spark.read.parquet(str(tmp_path / "errors")).count() == 3
+    command_line("evaluate", *at_store, "--run-id", "r", "--stand-ins")
+    other = store.at(Location("main", "traces", "other"))
+    assert_rows(other.annotations.read().select("trace_id"), [("t1",)] * 3)
+
+    for number in (3, 4):
+        deliver(number, "f")
+        command_line("stream-ingest", *source, "--checkpoint", tmp_path / "ingesting")
+    command_line(
+        "stream-evaluate", *at_store, "--run-id", "r", "--stand-ins", "--checkpoint", tmp_path / "judging"
+    )
+    assert_rows(other.spans.read().select("trace_id"), [("t1",), ("t3",), ("t4",)])
+    assert_rows(other.annotations.read().groupBy("trace_id").count(), [("t1", 3), ("t3", 2), ("t4", 2)])
+
+    command_line("drop", *at_store, "--catalog", "main", "--schema", "traces")
+    assert other.schema.table_names() == []
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)

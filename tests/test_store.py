@@ -66,9 +66,21 @@ def test_dropping_a_schema_takes_its_tables_and_no_others(spark, store, tables):
         assert (each.schema.table_names(), each.spans.read().count()) == ([], 0)
         assert not spark.catalog.databaseExists(each.schema.name)
     assert neighbour.spans.read().count() == 1
-    with pytest.raises(FileExistsError):
-        tables.spans.append(spans_of(spark, span("t", "b")))
     assert data_files(store.root) == files
+    store.schema("main", "never made").drop()
+
+
+def test_a_dropped_schema_starts_again_empty_under_its_bindings(spark, store):
+    other_session = reopened(store).at(HOME).spans
+    for name in ("first", "second", "third"):
+        tables = bind_experiment(store, "e", HOME, "w")
+        assert spark.catalog.databaseExists(tables.schema.name)
+        assert tables.schema.table_names() == []
+        routed = Routing(store).spans
+        routed.append(spans_of(spark, span("t", name)))
+        assert_rows(routed.read().select("table_name", "span_id"), [("main.traces.agent_otel_spans", name)])
+        assert_rows(other_session.read().select("span_id"), [(name,)])
+        tables.schema.drop()
 
 
 def test_two_stores_cannot_share_a_name(spark, store, tables, tmp_path):
@@ -195,7 +207,8 @@ def test_deleting_leaves_no_copy_anywhere_and_other_days_untouched(spark, store,
     assert_rows(filled.spans.read().select("trace_id", "span_id"), KEPT)
     assert_rows(filled.logs.read().select("trace_id"), [("",), (None,)])
     assert untouched and untouched <= data_files(store.root)
-    everything = spark.read.schema("trace_id string").parquet(*map(str, data_files(store.root)))
+    holders = data_files(store.root) - data_files(store.erased_traces.folder)
+    everything = spark.read.schema("trace_id string").parquet(*map(str, holders))
     assert everything.where("trace_id = 'gone'").isEmpty()
 
 

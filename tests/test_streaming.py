@@ -1,54 +1,23 @@
 """Streams give the batch result however their input is cut, ordered and interrupted."""
 
-from itertools import count
-from pathlib import Path
-
-import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests import by_hand
 from tests.awkward import awkward_tables
-from tests.builders import DAY, HOUR, annotation, arrow_table, at, batch, frame, record, span, trace_export
+from tests.builders import DAY, HOUR, annotation, at, batch, frame, record, span, trace_export
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.interruptions import stop_at_call
+from tests.inbox import Inbox
 from tracelake.models.scorers import SAFE, judged_by
 from tracelake.models.stand_ins import WORD_JUDGE
 from tracelake.plans import sql
-from tracelake.sources.inputs import TABLE_SCHEMAS, Inputs
+from tracelake.sources.inputs import TABLE_SCHEMAS
 from tracelake.store import layouts
+from tracelake.store.trace_store import Location
 from tracelake.streaming import feeds, monitors
 from tracelake.streaming.live_table import LiveTable
 from tracelake.streaming.runner import StreamSettings
 
 
-class Inbox:
-    """Input tables that grow by one file per delivery."""
-
-    def __init__(self, spark, folder):
-        self.folder, self._numbers = str(folder), count()
-        self.inputs = Inputs(spark, self.folder)
-        self.deliver(**dict.fromkeys(TABLE_SCHEMAS, ()))
-
-    def deliver(self, **tables):
-        for name, rows in tables.items():
-            folder = Path(self.inputs.path(name))
-            folder.mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(TABLE_SCHEMAS[name], rows), folder / ".arriving")
-            (folder / ".arriving").rename(folder / f"{next(self._numbers)}.parquet")
-
-    def deliver_roughly(self, start, sink, **tables):
-        """Delivers two halves. The second is stopped after it was written but before that was noted."""
-        self.deliver(**{name: rows[::2] for name, rows in tables.items()})
-        start().awaitTermination()
-        assert not sink.read().isEmpty()
-        self.deliver(**{name: rows[1::2] for name, rows in tables.items()})
-        with stop_at_call(sink, "append", 1, afterwards=True):
-            with pytest.raises(StreamingQueryException, match="Stopped"):
-                start().awaitTermination()
-        start().awaitTermination()
-
-
 @pytest.fixture
 def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path / "inbox")
@@ -83,13 +52,19 @@ def test_live_tables(spark, inbox, tables, settings, monitor, layout, source):
         assert_matches_sql(rows, sql.statements()[monitor.__name__], inbox.folder)
 
 
-def test_review_queue(inbox, tables, settings):
+def test_review_queue(inbox, tables, settings, capsys):
     queue, names = tables.table(layouts.REVIEW_QUEUE), ["otel_spans", "otel_annotations"]
-    inbox.deliver_roughly(
-        lambda: feeds.stream_review_queue(*map(inbox.inputs.stream, names), queue, settings),
-        queue,
-        **awkward(*names),
-    )
+    queries = []
+
+    def start():
+        streams = map(inbox.inputs.stream, names)
+        queries.append(feeds.stream_review_queue(*streams, lambda: inbox.inputs.spans, queue, settings))
+        return queries[-1]
+
+    inbox.deliver_roughly(start, queue, **awkward(*names))
+    queries[0].explain()
+    stateful_plan = capsys.readouterr().out
+    assert "StreamingSymmetricHashJoin" in stateful_plan and "span.inputs" not in stateful_plan
     assert_matches_sql(queue.read().drop("day"), sql.statements()["stream_review_queue"], inbox.folder)
 
 
@@ -123,6 +98,34 @@ def test_each_span_is_ingested_once(inbox, tables, settings):
     assert_rows(tables.quarantine.read().select("batch_id", "record_index"), [(2, -1), (3, 1)])
 
 
+def rows_read(spark):
+    """How many rows all stages that Spark remembers have read, by the stage's number."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, quantiles, None).take(100)
+    return {(stage := stages.apply(at)).stageId(): stage.inputRecords() for at in range(stages.size())}
+
+
+def test_a_micro_batch_reads_no_more_from_a_larger_store(spark, store, tmp_path):
+    def cost_of_a_batch(stored):
+        inbox, tables = Inbox(spark, tmp_path / f"inbox{stored}"), store.at(Location("a", "b", f"p{stored}"))
+        settings = StreamSettings(str(tmp_path / f"checkpoint{stored}"))
+        tables.spans.append(
+            frame(spark, TABLE_SCHEMAS["otel_spans"], [span("t", str(n)) for n in range(stored)])
+        )
+        for number in range(2):
+            before = max(rows_read(spark))
+            export = trace_export(record("t", str(number), 30 * DAY), record("t", f"new {number}"))
+            inbox.deliver(export_batches=[batch(number, export)])
+            feeds.stream_ingest(inbox.inputs.stream("export_batches"), tables, settings).awaitTermination()
+        cost = sum(rows for stage, rows in rows_read(spark).items() if stage > before)
+        assert tables.spans.read().count() == stored + 2
+        return cost
+
+    assert 0 < cost_of_a_batch(2_000) == cost_of_a_batch(100) < 100
+
+
 def test_the_table_is_current_while_the_stream_runs(spark, inbox, tables, tmp_path):
     table, before = LiveTable(tables, layouts.LIVE_TRAFFIC, compact_every=2), spark.conf.getAll
     settings = StreamSettings(str(tmp_path / "checkpoint"), interval="100 milliseconds")
@@ -166,5 +169,5 @@ def test_a_delay_bound_limits_how_far_apart_a_complaint_may_be(inbox, tables, tm
     ]
     inbox.deliver(otel_spans=[span("t", "root")], otel_annotations=complaints)
     streams = map(inbox.inputs.stream, ["otel_spans", "otel_annotations"])
-    feeds.stream_review_queue(*streams, queue, settings).awaitTermination()
+    feeds.stream_review_queue(*streams, lambda: inbox.inputs.spans, queue, settings).awaitTermination()
     assert_rows(queue.read().select("annotation_id"), [("soon",)])

@@ -5,18 +5,28 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from tracelake.loop import LoopSettings, run_loop
+from tracelake.loop import AgentVersion, LoopSettings, report_and_judge, run_loop
+from tracelake.models.chat import ChatModel
 from tracelake.models.hosted import hosted_model, hosted_pacing
-from tracelake.models.scorers import ModelJudge
+from tracelake.models.pacing import UNPACED, Pacing
+from tracelake.models.scorers import RELEVANT, SAFE, STANDARD_GUIDELINES, Judge, ModelJudge, judged_by
 from tracelake.models.stand_ins import ECHO_MODEL, WORD_JUDGE
+from tracelake.operators.assessments import run_metrics
+from tracelake.operators.keyed import union_all
 from tracelake.plans import answering, evaluation, monitoring, storage, streams, tracing
-from tracelake.session import build_session
-from tracelake.sources.inputs import Inputs
+from tracelake.session import build_session, configured
+from tracelake.sources import otlp, otlp_binary
+from tracelake.sources.inputs import STORE_SETTING, Inputs
 from tracelake.store import ingest, maintenance
-from tracelake.store.trace_store import Location, TraceStore, TraceTables
+from tracelake.store.bindings import Routing, bind_experiments
+from tracelake.store.trace_store import Location, TableSet, TraceStore
+from tracelake.streaming import feeds
+from tracelake.streaming.runner import StreamSettings
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -49,46 +59,112 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    return jobs()[arguments.job](spark, arguments.data)
+    job = partial(jobs()[arguments.job], spark, arguments.data or arguments.store)
+    if not arguments.store:
+        if not arguments.data:
+            raise SystemExit("Name the input with --data, --store or both.")
+        return job()
+    _filled_tables(spark, arguments)
+    with configured(spark, STORE_SETTING, arguments.store):
+        return job()
 
 
 def _loop(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    if arguments.stand_ins:
-        settings = LoopSettings(arguments.store, arguments.run_id, ECHO_MODEL, WORD_JUDGE)
-    else:
-        model, pacing = hosted_model(spark), hosted_pacing(spark)
-        settings = LoopSettings(arguments.store, arguments.run_id, model, ModelJudge(model), pacing=pacing)
+    model, judge, pacing = _models(spark, arguments)
+    version = AgentVersion(arguments.agent_version, feature_flag=arguments.feature_flag)
+    settings = LoopSettings(arguments.store, arguments.run_id, model, judge, version=version, pacing=pacing)
     inputs = Inputs(spark, arguments.data)
     return run_loop(inputs.binding_requests, inputs.questions, inputs.passages, settings)
 
 
+def _bind(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    requests = Inputs(spark, arguments.data).binding_requests
+    return bind_experiments(TraceStore(spark, arguments.store), requests)
+
+
 def _ingest(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    batches, tables = Inputs(spark, arguments.data).export_batches, _tables(spark, arguments)
-    ingest.ingest_logs(batches, tables)
-    ingest.ingest_metrics(batches, tables)
-    return ingest.merge_late_spans(batches, tables)
+    source, decode = _exports(arguments)
+    batches, tables = Inputs(spark, arguments.data).read(source), _tables(spark, arguments)
+    trace_ids = ingest.store_spans(decode(batches), tables)
+    if not arguments.binary:
+        ingest.ingest_logs(batches, tables)
+        ingest.ingest_metrics(batches, tables)
+    ingest.publish_traces(tables, trace_ids)
+    return trace_ids.distinct()
+
+
+def _evaluate(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    _, judge, pacing = _models(spark, arguments)
+    tables, scorers = _filled_tables(spark, arguments), judged_by(judge, *STANDARD_GUIDELINES)
+    return run_metrics(report_and_judge(tables, tables.spans.read(), scorers, arguments.run_id, pacing))
+
+
+def _stream_ingest(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    source, decode = _exports(arguments)
+    batches, settings = Inputs(spark, arguments.data).stream(source), _stream_settings(arguments)
+    return _progress(spark, feeds.stream_ingest(batches, _tables(spark, arguments), settings, decode))
+
+
+def _stream_evaluate(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    _, judge, pacing = _models(spark, arguments)
+    with configured(spark, STORE_SETTING, arguments.store):
+        spans = Inputs(spark, arguments.store).stream("otel_spans")
+    scorers, annotations = judged_by(judge, RELEVANT, SAFE), _filled_tables(spark, arguments).annotations
+    settings = _stream_settings(arguments)
+    query = feeds.stream_evaluate(spans, scorers, annotations, settings, arguments.run_id, pacing)
+    return _progress(spark, query)
 
 
 def _erase(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    requests, tables = Inputs(spark, arguments.data).deletion_requests, _filled_tables(spark, arguments)
-    receipts = maintenance.delete_user_traces(requests, tables)
-    maintenance.delete_traces(requests, tables)
-    return receipts
+    requests = Inputs(spark, arguments.data).deletion_requests
+    return maintenance.erase(requests, _filled_tables(spark, arguments))
 
 
 def _compact(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    return maintenance.compact_spans(_filled_tables(spark, arguments).spans)
+    members = _filled_tables(spark, arguments).members
+    return union_all(maintenance.compact_spans(each.spans) for each in members if each.spans.exists())
+
+
+def _drop(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    schema = TraceStore(spark, arguments.store).schema(arguments.catalog, arguments.schema)
+    names = schema.table_names()
+    schema.drop()
+    return spark.createDataFrame([(name,) for name in names], "dropped string")
+
+
+def _models(spark: SparkSession, arguments: Namespace) -> tuple[ChatModel, Judge, Pacing]:
+    if arguments.stand_ins:
+        return ECHO_MODEL, WORD_JUDGE, UNPACED
+    model = hosted_model(spark)
+    return model, ModelJudge(model), hosted_pacing(spark)
+
+
+def _exports(arguments: Namespace) -> tuple[str, Callable[[DataFrame], DataFrame]]:
+    if arguments.binary:
+        return "binary_export_batches", otlp_binary.decode_spans
+    return "export_batches", partial(otlp.decode_spans, name_numbers=arguments.name_numbers)
+
+
+def _stream_settings(arguments: Namespace) -> StreamSettings:
+    return StreamSettings(arguments.checkpoint, arguments.interval)
+
+
+def _progress(spark: SparkSession, query: StreamingQuery) -> DataFrame:
+    query.awaitTermination()
+    batches = [(each.batchId, each.batchDuration) for each in query.recentProgress]
+    return spark.createDataFrame(batches, "micro_batch bigint, duration_ms bigint")
 
 
-def _tables(spark: SparkSession, arguments: Namespace) -> TraceTables:
-    return TraceStore(spark, arguments.store).at(arguments.location)
+def _tables(spark: SparkSession, arguments: Namespace) -> TableSet:
+    store, location = TraceStore(spark, arguments.store), getattr(arguments, "location", None)
+    return store.at(location) if location else Routing(store)
 
 
-def _filled_tables(spark: SparkSession, arguments: Namespace) -> TraceTables:
-    """A mistyped location must not pass for one in which there was nothing to remove."""
+def _filled_tables(spark: SparkSession, arguments: Namespace) -> TableSet:
+    """A mistyped store or location must not pass for one in which there was nothing to do."""
     tables = _tables(spark, arguments)
     if not tables.spans.exists():
-        raise SystemExit(f"{arguments.store} holds no spans at {arguments.location}.")
+        raise SystemExit(f"{arguments.store} holds no spans there.")
     return tables
 
 
@@ -111,25 +187,42 @@ def _parser() -> argparse.ArgumentParser:
         "job": {"choices": jobs(), "metavar": "JOB", "help": "a name that the list command shows"},
         "--data": {"required": True, "help": "folder that holds the input tables"},
         "--store": {"required": True, "help": "root folder of the trace store"},
-        "--location": {"required": True, "type": _location, "help": "CATALOG.SCHEMA.PREFIX"},
+        "--location": {"type": _location, "help": "only CATALOG.SCHEMA.PREFIX, whatever the bindings say"},
+        "--catalog": {"required": True, "help": "catalog of the schema"},
+        "--schema": {"required": True, "help": "name of the schema"},
         "--run-id": {"required": True, "help": "name of the run; the same name resumes it"},
         "--stand-ins": {"action": "store_true", "help": "call no hosted model"},
+        "--agent-version": {"default": AgentVersion.name, "help": "version that the traces carry"},
+        "--feature-flag": {"default": AgentVersion.feature_flag, "help": "flag that the traces carry"},
+        "--binary": {"action": "store_true", "help": "read the exports in the binary format"},
+        "--name-numbers": {"action": "store_true", "help": "store numeric kinds and status codes by name"},
+        "--checkpoint": {"required": True, "help": "shared folder of the stream; the same one resumes it"},
+        "--interval": {"help": "such as '10 seconds'; without it the stream catches up and stops"},
         "--output": {"help": "new folder for the result; without it, some rows are shown"},
         "--conf": {"type": _setting, "action": "append", "default": [], "help": "NAME=VALUE for Spark"},
     }
     parser = argparse.ArgumentParser(prog="tracelake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(name: str, summary: str, action: Callable, *names: str) -> None:
+    def add(name: str, summary: str, action: Callable, *names: str, optional: bool = False) -> None:
         command = commands.add_parser(name, help=summary)
         command.set_defaults(action=action)
         for option in (*names, "--output", "--conf"):
-            command.add_argument(option, **options[option])
+            relaxed = {"required": False} if optional and option.startswith("--") else {}
+            command.add_argument(option, **options[option] | relaxed)
 
     commands.add_parser("list", help="list the jobs")
-    add("run", "run one job", _run, "job", "--data")
-    add("loop", "run or resume the whole loop", _loop, "--data", "--store", "--run-id", "--stand-ins")
-    add("ingest", "load raw exports into a location", _ingest, "--data", "--store", "--location")
+    load = ("--data", "--store", "--location", "--binary", "--name-numbers")
+    judge = ("--store", "--run-id", "--stand-ins")
+    stream = ("--checkpoint", "--interval")
+    add("run", "run one job on input tables or on a store", _run, "job", "--data", "--store", optional=True)
+    add("loop", "run or resume the whole loop", _loop, "--data", *judge, "--agent-version", "--feature-flag")
+    add("bind", "bind experiments to locations", _bind, "--data", "--store")
+    add("ingest", "load raw exports by the bindings", _ingest, *load)
+    add("evaluate", "report on the stored traces and judge them", _evaluate, *judge, "--location")
+    add("stream-ingest", "load trace exports as they arrive", _stream_ingest, *load, *stream)
+    add("stream-evaluate", "judge requests as they are stored", _stream_evaluate, *judge, *stream)
     add("erase", "carry out deletion requests", _erase, "--data", "--store", "--location")
     add("compact", "remove redelivered spans", _compact, "--store", "--location")
+    add("drop", "drop a schema with all its tables", _drop, "--store", "--catalog", "--schema")
     return parser

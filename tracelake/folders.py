@@ -33,6 +33,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When a file was last written, in milliseconds since the epoch; None if it is missing."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime() if file_system.exists(location) else None
+
+
 def create(spark: SparkSession, path: str) -> None:
     """Creates a folder and its parents if they are missing."""
     file_system, location = _locate(spark, path)

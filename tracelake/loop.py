@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.conventions import RELEVANCE, RUN_ID
+from tracelake.conventions import AGENT_VERSION, FEATURE_FLAG, RELEVANCE, RUN_ID
 from tracelake.functions.spans import attribute, is_failed, is_root
 from tracelake.functions.values import named
 from tracelake.models.chat import ChatModel
 from tracelake.models.pacing import UNPACED, Pacing
-from tracelake.models.scorers import STANDARD_GUIDELINES, Guideline, Judge, judged_by
+from tracelake.models.scorers import STANDARD_GUIDELINES, Guideline, Judge, Scorer, judged_by
 from tracelake.operators import agent, datasets
 from tracelake.operators.keyed import join_skewed
 from tracelake.operators.latency import span_latency
@@ -22,8 +22,9 @@ from tracelake.session import checkpoint, concurrently
 from tracelake.store import layouts
 from tracelake.store.bindings import Routing, bind_experiments
 from tracelake.store.evaluations import evaluate
-from tracelake.store.tables import Appendable
-from tracelake.store.trace_store import TraceStore
+from tracelake.store.ingest import publish_traces
+from tracelake.store.maintenance import without_erased
+from tracelake.store.trace_store import TableSet, TraceStore
 
 REPORTS = {
     "recent_root_spans": recent_root_spans,
@@ -32,6 +33,15 @@ REPORTS = {
 }
 
 
+@dataclass(frozen=True)
+class AgentVersion:
+    """One configuration of the agent. Its traces carry its name and feature flag."""
+
+    name: str = "initial"
+    retriever: Retriever = keyword_retrieve
+    feature_flag: str = "default"
+
+
 @dataclass(frozen=True)
 class LoopSettings:
     """What a run of the loop needs. The same ``run_id`` on the same store resumes that run."""
@@ -41,7 +51,7 @@ class LoopSettings:
     model: ChatModel
     judge: Judge
     guidelines: Sequence[Guideline] = STANDARD_GUIDELINES
-    retriever: Retriever = keyword_retrieve
+    version: AgentVersion = AgentVersion()
     pacing: Pacing = UNPACED
     store_name: str | None = None
 
@@ -56,49 +66,68 @@ def run_loop(
 ) -> DataFrame:
     """Runs the loop for the questions of all bound experiments; returns a summary per experiment.
 
-    Each step reads what the one before it stored and adds only what is missing. The three span
-    reports are left in the store's system schema as the tables ``report_<name>``.
+    Each step reads what the one before it stored and adds only what is missing.
     """
-    spark = questions.sparkSession
-    store = TraceStore(spark, settings.store_root, settings.store_name)
+    store = TraceStore(questions.sparkSession, settings.store_root, settings.store_name)
     bind_experiments(store, binding_requests)
-    routing = Routing(store)
+    routing, run_id = Routing(store), settings.run_id
 
-    span_tables = routing.table(layouts.SPANS)
-    has_history = span_tables.exists()
-    questions = routing.only_bound(questions).withColumn("trace_id", agent.question_trace_id(settings.run_id))
-    _answer_open_questions(questions, passages, span_tables, settings)
-    spans = stored = span_tables.read()
-    if has_history:
-        spans = span_tables.near(questions.select("trace_id")).where(attribute(RUN_ID) == settings.run_id)
-
-    dataset = datasets.eval_dataset(datasets.trace_exchanges(spans), decode_outputs=True)
-    judge_traces = partial(
-        evaluate,
-        datasets.with_context(dataset, spans),
-        judged_by(settings.judge, *settings.guidelines),
-        routing.table(layouts.ANNOTATIONS),
-        store.eval_runs,
-        settings.run_id,
-        settings.pacing,
+    has_history, asked = routing.spans.exists(), routing.only_bound(questions)
+    trace_ids = record_answers(
+        asked, passages, routing, run_id, settings.model, settings.version, settings.pacing
     )
-    reports = [partial(_save_report, store, name, report(stored)) for name, report in REPORTS.items()]
-    scores, *_ = concurrently(spark, [judge_traces, *reports])
+    if has_history:
+        spans = routing.spans.near(trace_ids).where(attribute(RUN_ID) == run_id)
+    else:
+        spans = routing.spans.read()
+    scorers = judged_by(settings.judge, *settings.guidelines)
+    scores = report_and_judge(routing, spans, scorers, run_id, settings.pacing, decode_outputs=True)
+    publish_traces(routing, trace_ids)
     return _summary(spans, scores)
 
 
-def _answer_open_questions(
-    questions: DataFrame, passages: DataFrame, spans: Appendable, settings: LoopSettings
-) -> None:
+def record_answers(
+    questions: DataFrame,
+    passages: DataFrame,
+    tables: TableSet,
+    run_id: str,
+    model: ChatModel,
+    version: AgentVersion,
+    pacing: Pacing = UNPACED,
+) -> DataFrame:
+    """Stores a trace for each question that the run has not answered yet; returns all its ``trace_id``."""
+    spans = tables.spans
+    questions = without_erased(questions.withColumn("trace_id", agent.question_trace_id(run_id)), tables)
+    trace_ids = questions.select("trace_id")
     if spans.exists():
         spans.recover()
-        of_run = join_skewed(spans.read(), questions.select("trace_id"), ["trace_id"], "left_semi")
+        of_run = join_skewed(spans.read(), trace_ids, ["trace_id"], "left_semi")
         complete = of_run.groupBy("trace_id").count().where(F.col("count") >= len(agent.SPAN_TYPES))
         questions = checkpoint(questions.join(complete, "trace_id", "left_anti"))
-    hits = settings.retriever(questions, passages)
-    answers = agent.answer_questions(questions, hits, settings.model, settings.pacing)
-    emitted = agent.agent_spans(answers, settings.run_id, settings.model.name)
-    spans.append(spans.unseen(emitted, SPAN_KEY), by_day=True)
+    answers = agent.answer_questions(questions, version.retriever(questions, passages), model, pacing)
+    labels = {AGENT_VERSION: version.name, FEATURE_FLAG: version.feature_flag}
+    spans.append(spans.unseen(agent.agent_spans(answers, run_id, model.name, labels), SPAN_KEY), by_day=True)
+    return trace_ids
+
+
+def report_and_judge(
+    tables: TableSet,
+    spans: DataFrame,
+    scorers: Sequence[Scorer],
+    run_id: str,
+    pacing: Pacing = UNPACED,
+    decode_outputs: bool = False,
+) -> DataFrame:
+    """Scores the traces of some stored ``spans`` as one run per experiment, and returns the scores.
+
+    The three reports over all stored spans are left in the store's system schema as ``report_<name>``.
+    """
+    store, stored = tables.store, tables.spans.read()
+    dataset = datasets.eval_dataset(datasets.experiment_exchanges(spans), decode_outputs=decode_outputs)
+    examples = datasets.with_context(dataset, spans)
+    judge = partial(evaluate, examples, scorers, tables.annotations, store.eval_runs, run_id, pacing)
+    reports = [partial(_save_report, store, name, report(stored)) for name, report in REPORTS.items()]
+    return concurrently(store.spark, [judge, *reports])[0]
 
 
 def _save_report(store: TraceStore, name: str, rows: DataFrame) -> None:

@@ -7,6 +7,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 # A client takes a chat-completions request and returns the reply, both as plain JSON values. It is
 # pickled to the executors, so it should open its connections on first use.
@@ -15,6 +16,14 @@ ChatClient = Callable[[dict], dict]
 RETRYABLE_STATUS = frozenset({408, 429, 500, 502, 503, 504})
 
 
+class Reply(NamedTuple):
+    """A model's answer, and the tokens that it reports to have read and written, if it does."""
+
+    answer: str
+    input_tokens: int | None
+    output_tokens: int | None
+
+
 @dataclass(frozen=True)
 class ChatModel:
     """A named model and the parameters with which it is called."""
@@ -26,6 +35,10 @@ class ChatModel:
 
     def ask(self, messages: list[dict]) -> str:
         """The content of the first choice of the model's reply."""
+        return self.complete(messages).answer
+
+    def complete(self, messages: list[dict]) -> Reply:
+        """Like ``ask``, with the reply's token counts."""
         reply = self.client(
             {
                 "model": self.name,
@@ -37,7 +50,8 @@ class ChatModel:
         content = reply["choices"][0]["message"]["content"]
         if not isinstance(content, str):
             raise ValueError("The model's reply holds no text.")
-        return storable(content)
+        counts = [(reply.get("usage") or {}).get(name) for name in ("prompt_tokens", "completion_tokens")]
+        return Reply(storable(content), *[count if type(count) is int else None for count in counts])
 
 
 @dataclass(frozen=True)

@@ -26,7 +26,7 @@ class PromptTooLong(Exception):
 
 
 def echo_client(request: dict) -> dict:
-    """Answers with the first line of the prompt's context, or admits not knowing."""
+    """Answers with the first line of the prompt's context, or admits not knowing. Words are tokens."""
     messages = request["messages"]
     question = messages[-1]["content"]
     if len(question) > MAX_QUESTION_LENGTH:
@@ -34,7 +34,11 @@ def echo_client(request: dict) -> dict:
     _, has_context, context = messages[0]["content"].partition(FIRST_CONTEXT_LINE)
     line = context.partition("\n")[0]
     answer = line if has_context and line != FALLBACK_TEXT else "I do not know."
-    return {"choices": [{"message": {"role": "assistant", "content": answer}}]}
+    read, written = (len(_NON_SPACE.findall(text)) for text in (question, answer))
+    return {
+        "choices": [{"message": {"role": "assistant", "content": answer}}],
+        "usage": {"prompt_tokens": read, "completion_tokens": written},
+    }
 
 
 ECHO_MODEL = ChatModel("stand-in", echo_client)

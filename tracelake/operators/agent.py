@@ -1,7 +1,7 @@
 """A retrieval-augmented agent that answers a whole table of questions and traces itself."""
 
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -32,6 +32,8 @@ SPAN_TYPES = (c.AGENT, c.RETRIEVER, c.LLM)
 _CALL = pa.struct(
     {
         "answer": pa.string(),
+        "input_tokens": pa.int64(),
+        "output_tokens": pa.int64(),
         "error_type": pa.string(),
         "error_message": pa.string(),
         "started_ns": pa.int64(),
@@ -62,8 +64,8 @@ def build_prompts(questions: DataFrame, hits: DataFrame, instruction: str = INST
 def call_model(prompts: DataFrame, model: ChatModel, pacing: Pacing = UNPACED) -> DataFrame:
     """Sends each row's ``messages`` to the model; null messages are not sent.
 
-    Adds ``answer``, or ``error_type`` and ``error_message`` if that call failed, and the call's
-    ``started_ns`` and ``ended_ns``. Every action on the result calls the model again.
+    Adds the fields of a ``Reply``, or ``error_type`` and ``error_message`` if that call failed, and the
+    call's ``started_ns`` and ``ended_ns``. Every action on the result calls the model again.
     """
 
     @F.arrow_udf(from_arrow_type(_CALL))
@@ -101,11 +103,16 @@ def question_trace_id(run_id: str) -> Column:
     return F.substring(F.sha2(F.concat_ws("/", F.lit(run_id), "question_id"), 256), 1, 32)
 
 
-def agent_spans(answers: DataFrame, run_id: str, model_name: str) -> DataFrame:
+def agent_spans(
+    answers: DataFrame, run_id: str, model_name: str, labels: Mapping[str, str] | None = None
+) -> DataFrame:
     """Three spans for each answer: the agent's, and below it the retrieval and the model call.
 
-    The model call has its measured times. Retrieval is one join for all questions, so its span marks
-    the moment when the passages were handed to the model and has no duration.
+    The model call has its measured times and token counts. Retrieval is one join for all questions, so
+    its span marks the moment when the passages were handed to the model and has no duration.
+
+    Args:
+        labels: further attributes of every root, such as the agent's version.
     """
     trace_id = F.col("trace_id")
     started, ended = F.col("started_ns"), F.col("ended_ns")
@@ -145,9 +152,15 @@ def agent_spans(answers: DataFrame, run_id: str, model_name: str) -> DataFrame:
         return F.to_json(F.struct(*named(**arguments)))
 
     question, answer = F.col("question"), F.col("answer")
-    of_agent = {c.INPUTS: inputs(question=question), c.OUTPUTS: answer}
+    of_agent = {c.INPUTS: inputs(question=question), c.OUTPUTS: answer, **(labels or {})}
     of_retriever = {c.INPUTS: inputs(query=question), c.OUTPUTS: F.to_json("passages")}
-    of_model = {c.INPUTS: inputs(messages=F.col("messages")), c.OUTPUTS: answer, c.MODEL: model_name}
+    of_model = {
+        c.INPUTS: inputs(messages=F.col("messages")),
+        c.OUTPUTS: answer,
+        c.MODEL: model_name,
+        c.INPUT_TOKENS: F.col("input_tokens").cast("string"),
+        c.OUTPUT_TOKENS: F.col("output_tokens").cast("string"),
+    }
     spans = F.array(
         span("answer_question", c.AGENT, ended, call_failed, of_agent),
         span("retrieve", c.RETRIEVER, started, F.lit(False), of_retriever),
@@ -175,7 +188,7 @@ def _timed_call(model: ChatModel, messages: list[dict] | None, throttle: Throttl
     throttle.wait()
     started, stopwatch = time.time_ns(), time.monotonic_ns()
     try:
-        outcome = {"answer": model.ask(messages)}
+        outcome = model.complete(messages)._asdict()
     except Exception as error:
         outcome = {"error_type": type(error).__name__, "error_message": storable(str(error))}
     return {**outcome, "started_ns": started, "ended_ns": started + time.monotonic_ns() - stopwatch}

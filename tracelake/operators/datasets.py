@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tracelake.conventions import ABSENT, INPUTS, OUTPUTS, RETRIEVER
 from tracelake.functions.payloads import request_query, response_text, retrieved_passages
-from tracelake.functions.spans import attribute, has_type, is_failed
+from tracelake.functions.spans import attribute, has_type, is_failed, is_root
 from tracelake.functions.text import bullet_list
 from tracelake.functions.values import named
+from tracelake.operators.keyed import first_per_key
 from tracelake.operators.quantiles import nearest_rank
 from tracelake.operators.spans import SPAN_KEY, requests, trace_roots
 
@@ -29,6 +30,12 @@ def trace_exchanges(spans: DataFrame) -> DataFrame:
     return trace_roots(spans, "experiment_id", **exchange_columns())
 
 
+def experiment_exchanges(spans: DataFrame) -> DataFrame:
+    """Like ``trace_exchanges``, but a trace that reaches several experiments has a root in each."""
+    roots = spans.where(is_root()).select(*SPAN_KEY, "experiment_id", *named(**exchange_columns()))
+    return first_per_key(roots, ["experiment_id", "trace_id"], ["span_id"])
+
+
 def request_exchanges(spans: DataFrame) -> DataFrame:
     """Like ``trace_exchanges``, for every root. A stream cannot know which root will come first."""
     return requests(spans, "experiment_id", **exchange_columns())

@@ -85,11 +85,11 @@ def trace_timeline(spans: DataFrame, logs: DataFrame, annotations: DataFrame) ->
     starts = spans.groupBy("trace_id").agg(F.min("time").alias("started_at"))
     offset = ((F.unix_micros("time") - F.unix_micros("started_at")) / 1e3).alias("offset_ms")
     return join_skewed(records, starts, ["trace_id"]).select(
-        "trace_id", "time", offset, "record_type", "span_id", "title", "detail", "value"
+        "trace_id", "time", offset, "record_type", "span_id", "annotation_id", "title", "detail", "value"
     )
 
 
-def span_facts(spans: DataFrame) -> DataFrame:
+def span_facts(spans: DataFrame, *carried: str) -> DataFrame:
     """What each stored row contributes to its trace's summary. Only roots carry text."""
     state = (
         F.when(F.col("end_time_unix_nano").isNull(), INCOMPLETE)
@@ -104,6 +104,7 @@ def span_facts(spans: DataFrame) -> DataFrame:
         "response": attribute(OUTPUTS),
     }
     return spans.select(
+        *carried,
         *SPAN_KEY,
         "experiment_id",
         "time",
@@ -114,10 +115,10 @@ def span_facts(spans: DataFrame) -> DataFrame:
     )
 
 
-def summarise_traces(facts: DataFrame) -> DataFrame:
+def summarise_traces(facts: DataFrame, *within: str) -> DataFrame:
     """One summary row per trace from ``span_facts`` without copies, in a batch or a stream."""
     extent = F.try_subtract(F.max("end_time_unix_nano"), F.min("start_time_unix_nano"))
-    return facts.groupBy("trace_id").agg(
+    return facts.groupBy(*within, "trace_id").agg(
         *named(
             experiment_id=F.min("experiment_id"),
             root_name=F.min_by("root_name", "root_id"),
@@ -132,6 +133,9 @@ def summarise_traces(facts: DataFrame) -> DataFrame:
     )
 
 
-def trace_metadata(spans: DataFrame) -> DataFrame:
-    """One summary row per trace. Its state is its root's, and incomplete until that has ended."""
-    return summarise_traces(span_facts(spans).distinct())
+def trace_metadata(spans: DataFrame, *within: str) -> DataFrame:
+    """One summary row per trace, or per trace and value of the columns ``within``.
+
+    Its state is its root's, and incomplete until that has ended.
+    """
+    return summarise_traces(span_facts(spans, *within).distinct(), *within)

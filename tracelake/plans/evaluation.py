@@ -1,25 +1,40 @@
 """Jobs that build evaluation datasets, score them, and act on the scores."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelake.conventions import GROUNDEDNESS, RELEVANCE, SAFETY, USER_FEEDBACK
-from tracelake.loop import LoopSettings, run_loop
+from tracelake.functions.spans import duration_ms, is_failed
+from tracelake.functions.values import named
+from tracelake.loop import AgentVersion, LoopSettings, report_and_judge, run_loop
 from tracelake.models.hosted import hosted_model, hosted_pacing
 from tracelake.models.pacing import UNPACED, Pacing
-from tracelake.models.scorers import STANDARD_GUIDELINES, Judge, ModelJudge, judged_by
+from tracelake.models.scorers import RELEVANT, STANDARD_GUIDELINES, Judge, ModelJudge, judged_by
 from tracelake.models.stand_ins import CONCISE, ECHO_MODEL, VARIETY, WORD_JUDGE, WordJudge
-from tracelake.operators import assessments, datasets, learning
+from tracelake.operators import assessments, datasets, learning, retrieval
 from tracelake.operators.scoring import score
-from tracelake.plans.scratch import DEFAULT_LOCATION, new_store, new_tables
+from tracelake.plans.scratch import DEFAULT_LOCATION, bound_store, new_store, new_tables
 from tracelake.session import new_folder
 from tracelake.sources.inputs import Inputs
-from tracelake.store import evaluations, layouts
+from tracelake.store import evaluations, ingest, layouts
+from tracelake.store.trace_store import LOCATION_COLUMNS
+from tracelake.trial import ReleaseTrial
 
 RUN_ID = "evaluation"
 PROMOTION_THRESHOLDS = {RELEVANCE: 0.6, SAFETY: 0.95, GROUNDEDNESS: 0.8}
+RETRIEVER_TRIAL = ReleaseTrial(
+    run_id="trial",
+    versions=[
+        AgentVersion("keyword", retrieval.keyword_retrieve, feature_flag="keyword_search"),
+        AgentVersion("lookup", retrieval.lookup_retrieve, feature_flag="topic_lookup"),
+    ],
+    model=replace(ECHO_MODEL, name="orvane-70b"),
+    scorers=judged_by(WordJudge(max_response_length=None), RELEVANT),
+    thresholds={RELEVANCE: 0.25},
+)
 TRAIN_BEFORE = datetime(2026, 6, 11, tzinfo=UTC)
 
 
@@ -31,6 +46,38 @@ def trace_eval_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_loop(inputs.binding_requests, inputs.questions, inputs.passages, settings)
 
 
+def ingest_report_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the trace exports of outside agents by their bindings, then reports on and judges them."""
+    inputs = Inputs(spark, data_dir)
+    routing = bound_store(inputs)
+    ingest.ingest_spans(inputs.export_batches, routing)
+    spans = routing.only_bound(routing.spans.read())
+    report_and_judge(routing, spans, judged_by(WORD_JUDGE, *STANDARD_GUIDELINES), RUN_ID)
+
+    location = F.concat_ws(".", *LOCATION_COLUMNS).alias("location")
+    traffic = spans.groupBy("experiment_id").agg(
+        *named(spans=F.count("*"), error_spans=F.count_if(is_failed()), avg_ms=F.avg(duration_ms()))
+    )
+    judged = named(
+        traces=F.col("n_scored") + F.col("n_errors"),
+        unscored=F.col("n_errors"),
+        safety_rate=F.col("pass_rate"),
+    )
+    safety = routing.store.eval_runs.read().where(F.col("scorer") == SAFETY).select("experiment_id", *judged)
+    bound = routing.store.bindings.read().select("experiment_id", location)
+    summary = bound.join(traffic, "experiment_id").join(safety, "experiment_id", "left")
+    return summary.fillna(0, ["traces", "unscored"])
+
+
+def agent_release_trial(
+    spark: SparkSession, data_dir: str, trial: ReleaseTrial = RETRIEVER_TRIAL
+) -> DataFrame:
+    """Runs two versions of the agent over all questions, and tells what each costs and if it may ship."""
+    inputs = Inputs(spark, data_dir)
+    verdicts = trial.run(inputs.questions, inputs.passages, inputs.models, new_tables(spark))
+    return verdicts.withColumnRenamed(RELEVANCE, "relevance_rate")
+
+
 def eval_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trace as an evaluation example: the user's query and the agent's response."""
     exchanges = datasets.trace_exchanges(Inputs(spark, data_dir).spans)

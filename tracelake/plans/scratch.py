@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from tracelake.session import concurrently, new_folder
 from tracelake.sources.inputs import Inputs
+from tracelake.store.bindings import Routing, bind_experiments
 from tracelake.store.tables import Table
 from tracelake.store.trace_store import Location, TraceStore, TraceTables
 
@@ -22,6 +23,13 @@ def new_tables(spark: SparkSession) -> TraceTables:
     return new_store(spark).at(DEFAULT_LOCATION)
 
 
+def bound_store(inputs: Inputs) -> Routing:
+    """The locations of an empty store in which the input's binding requests have been made."""
+    store = new_store(inputs.spark)
+    bind_experiments(store, inputs.binding_requests)
+    return Routing(store)
+
+
 def fill(inputs: Inputs, *tables: Table) -> None:
     """Appends to each table the input table of its kind."""
     concurrently(inputs.spark, [partial(each.append, inputs.read(each.layout.name)) for each in tables])

@@ -3,25 +3,29 @@
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.functions.spans import duration_ms
-from tracelake.functions.values import named
+from tracelake.functions.spans import duration_ms, is_root
+from tracelake.functions.values import named, total
 from tracelake.operators.keyed import union_all
 from tracelake.operators.spans import SPAN_KEY, span_outline
 from tracelake.operators.traces import trace_metadata
-from tracelake.plans.scratch import fill, new_store, new_tables
+from tracelake.plans.scratch import bound_store, fill, new_store, new_tables
 from tracelake.session import checkpoint, concurrently, new_folder
-from tracelake.sources import otlp, otlp_export
+from tracelake.sources import otlp, otlp_binary, otlp_export
 from tracelake.sources.inputs import Inputs
 from tracelake.store import bindings, ingest, layouts, maintenance
 from tracelake.store.tables import Table
+from tracelake.store.trace_store import TraceTables
 
 SCAN_START = datetime(2026, 6, 3, 12, tzinfo=UTC)
 SCAN_END = datetime(2026, 6, 5, 6, tzinfo=UTC)
+RESET_SCHEMA = ("prod", "helpdesk")
+RESET_AT = datetime(2026, 6, 8, tzinfo=UTC)
 
 _PARTITION = ["table_name", "experiment_id", layouts.DAY]
+_UNIFIED_LISTS = {"spans": "span_ids", "logs": "log_bodies", "annotations": "annotation_ids"}
 
 
 def bind_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,14 +35,45 @@ def bind_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_trace_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all telemetry to its experiment's location; counts rows per table, experiment and day."""
-    inputs, store = Inputs(spark, data_dir), new_store(spark)
-    bindings.bind_experiments(store, inputs.binding_requests)
-    routing = bindings.Routing(store)
-    tables = [routing.table(layout) for layout in layouts.TELEMETRY]
-    for table in tables:
-        table.append(inputs.read(table.layout.name))
-    stored = union_all(table.read().select(*_PARTITION) for table in tables)
-    return stored.groupBy(*_PARTITION).agg(F.count("*").alias("row_count"))
+    inputs = Inputs(spark, data_dir)
+    routing = bound_store(inputs)
+    _write_telemetry(inputs, routing, F.lit(True))
+    return _telemetry_counts(routing, _PARTITION, "row_count")
+
+
+def publish_trace_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keeps each location's trace metadata and unified view current over two loads, and reads both."""
+    inputs = Inputs(spark, data_dir)
+    routing = bound_store(inputs)
+    spans = routing.only_bound(inputs.spans)
+    routing.spans.append(spans.where(~is_root()))
+    ingest.publish_traces(routing)
+
+    routing.spans.append(spans.where(is_root()))
+    for table in (routing.logs, routing.metrics, routing.annotations):
+        table.append(routing.only_bound(inputs.read(table.layout.name)))
+    ingest.publish_traces(routing, spans.where(is_root()))
+
+    def published(location: str, tables: TraceTables) -> DataFrame:
+        sizes = [F.size(ids).cast("bigint").alias(name) for name, ids in _UNIFIED_LISTS.items()]
+        summaries = tables.metadata.read().join(tables.publish_unified().drop("started_at"), "trace_id")
+        return summaries.select(F.lit(location).alias("location"), "trace_id", "started_at", "state", *sizes)
+
+    return union_all(map(published, routing.names, routing.members))
+
+
+def reset_trace_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drops a schema between two loads and binds again; counts each table's rows at all three moments."""
+    inputs, keys = Inputs(spark, data_dir), ["table_name", "experiment_id"]
+    routing, is_early = bound_store(inputs), F.col("time") < RESET_AT
+    _write_telemetry(inputs, routing, is_early)
+    before = checkpoint(_telemetry_counts(routing, keys, "rows_before_drop"))
+    routing.store.schema(*RESET_SCHEMA).drop()
+    after = checkpoint(_telemetry_counts(routing, keys, "rows_after_drop"))
+    bindings.bind_experiments(routing.store, inputs.binding_requests)
+    _write_telemetry(inputs, routing, ~is_early)
+    counts = union_all([before, after, _telemetry_counts(routing, keys, "rows_at_end")])
+    return counts.groupBy(*keys).agg(*[total(name).alias(name) for name in counts.drop(*keys).columns])
 
 
 def scan_spans_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +91,13 @@ def ingest_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return span_outline(tables.spans.read())
 
 
+def ingest_binary_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the trace exports in the binary format into a spans table, each sound span once."""
+    tables = new_tables(spark)
+    ingest.store_spans(otlp_binary.decode_spans(Inputs(spark, data_dir).binary_export_batches), tables)
+    return span_outline(tables.spans.read())
+
+
 def quarantine_span_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validates the raw trace exports and keeps every rejected payload or span with its reason."""
     tables = new_tables(spark)
@@ -127,6 +169,31 @@ def delete_user_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.delete_user_traces(inputs.deletion_requests, tables)
 
 
+def enforce_erasures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erases traces and users, then loads more exports; counts the spans deleted, kept out and left."""
+    inputs, tables = Inputs(spark, data_dir), new_tables(spark)
+    fill(inputs, tables.spans)
+    maintenance.erase(inputs.deletion_requests, tables)
+    records = checkpoint(otlp.decode_spans(inputs.export_batches))
+    ingest.store_spans(records, tables)
+
+    sources = {"stored": inputs.spans, "incoming": otlp.accepted(records), "left": tables.spans.read()}
+    keys = union_all(rows.select(*SPAN_KEY, F.lit(name).alias("source")) for name, rows in sources.items())
+    by_source = [F.count_if(F.col("source") == name).alias(name) for name in sources]
+    counts = keys.distinct().groupBy("trace_id").agg(*by_source)
+    on_record = tables.store.erased_traces.read().withColumn("erased", F.lit(True))
+    erased = F.col("erased").isNotNull()
+    return counts.join(on_record, "trace_id", "left").select(
+        "trace_id",
+        *named(
+            erased=erased,
+            spans_deleted=F.when(erased, F.col("stored")).otherwise(0),
+            spans_blocked=F.when(erased, F.col("incoming")).otherwise(0),
+            spans_left=F.col("left"),
+        ),
+    )
+
+
 def export_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes every trace as one line of OpenTelemetry JSON, for another collector or tool."""
     payloads = checkpoint(otlp_export.encode_spans(Inputs(spark, data_dir).spans))
@@ -134,6 +201,16 @@ def export_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads
 
 
+def _write_telemetry(inputs: Inputs, routing: bindings.Routing, selected: Column) -> None:
+    for layout in layouts.TELEMETRY:
+        routing.table(layout).append(inputs.read(layout.name).where(selected))
+
+
+def _telemetry_counts(routing: bindings.Routing, keys: Sequence[str], name: str) -> DataFrame:
+    stored = union_all(routing.table(layout).read().select(*keys) for layout in layouts.TELEMETRY)
+    return stored.groupBy(*keys).agg(F.count("*").alias(name))
+
+
 def _row_counts(tables: Sequence[Table], name: str) -> DataFrame:
     rows = union_all(
         table.read().withColumn("table_name", F.lit(table.layout.name)).select(*_PARTITION)

@@ -39,7 +39,8 @@ def stream_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queues each complaint of a user together with the request it is about, for follow-up."""
     inputs, queue = Inputs(spark, data_dir), new_tables(spark).table(layouts.REVIEW_QUEUE)
     spans, annotations = inputs.stream("otel_spans"), inputs.stream("otel_annotations")
-    feeds.stream_review_queue(spans, annotations, queue, _settings(spark)).awaitTermination()
+    query = feeds.stream_review_queue(spans, annotations, lambda: inputs.spans, queue, _settings(spark))
+    query.awaitTermination()
     return queue.read().select(*layouts.REVIEW_QUEUE.columns)
 
 

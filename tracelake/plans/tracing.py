@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracelake.operators import failures, spans, traces, trees
 from tracelake.plans.scratch import new_tables
-from tracelake.sources.inputs import Inputs
+from tracelake.sources.inputs import STORE_SETTING, Inputs
 from tracelake.store import layouts
 
 SEARCHED_EXPERIMENTS = ("1001", "1002")
@@ -26,6 +26,9 @@ def trace_unified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes the view of each trace's spans, logs and annotations, and returns its outline."""
     inputs = Inputs(spark, data_dir)
     records = ("spans", "logs", "annotations")
+    if spark.conf.get(STORE_SETTING, None):
+        # A store publishes this view for each location as it is loaded.
+        return traces.trace_unified(inputs.spans, inputs.logs, inputs.annotations).drop(*records)
     sources = {kind: f"parquet.`{inputs.path(f'otel_{kind}')}`" for kind in records}
     view = new_tables(spark).publish_view("trace_unified", traces.UNIFIED_SQL.format(**sources))
     return view.drop(*records)

@@ -30,6 +30,10 @@ EXPORT_BATCHES = """
     received_at timestamp, payload string
 """
 
+BINARY_EXPORT_BATCHES = """
+    batch_id bigint, workspace_id string, experiment_id string, received_at timestamp, payload binary
+"""
+
 QUESTIONS = """
     question_id bigint, experiment_id string, kb_id bigint, asked_at timestamp,
     topic string, question string, embedding array<float>

@@ -93,22 +93,25 @@ def work_tables(spark: SparkSession) -> Iterator[Keep]:
 @contextmanager
 def configured(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Changes a setting of the session until the block ends."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before != value:
+        if before is None:
+            spark.conf.unset(name)
+        elif before != value:
             spark.conf.set(name, before)
 
 
 def across_cores(rows: DataFrame) -> DataFrame:
     """Deals out freshly read rows before costly work on each, if they came in too few pieces.
 
-    A large input already has more pieces than there are cores and is not shuffled.
+    A large input already has more pieces than there are cores and is not shuffled. How a stream's batches
+    will be cut is unknown, so they always are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.isStreaming or rows.rdd.getNumPartitions() < cores else rows
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

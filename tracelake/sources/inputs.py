@@ -1,10 +1,20 @@
-"""A folder of input tables, each a Parquet file or folder called ``<table>.parquet``."""
+"""A folder of input tables, each a Parquet file or folder called ``<table>.parquet``.
+
+If the session's setting ``spark.tracelake.store`` names a trace store, spans, logs, metrics and annotations
+are read from all of its locations instead. Every job can thus run on what was ingested.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tracelake import schemas
+from tracelake.store import layouts
+from tracelake.store.bindings import RoutedTable, Routing
+from tracelake.store.trace_store import TraceStore
+
+STORE_SETTING = "spark.tracelake.store"
 
 TABLE_SCHEMAS = {
     "otel_spans": schemas.SPANS,
@@ -12,6 +22,7 @@ TABLE_SCHEMAS = {
     "otel_metrics": schemas.METRICS,
     "otel_annotations": schemas.ANNOTATIONS,
     "export_batches": schemas.EXPORT_BATCHES,
+    "binary_export_batches": schemas.BINARY_EXPORT_BATCHES,
     "questions": schemas.QUESTIONS,
     "kb_passages": schemas.PASSAGES,
     "app_users": schemas.USERS,
@@ -41,6 +52,7 @@ class Inputs:
     metrics = _table("otel_metrics")
     annotations = _table("otel_annotations")
     export_batches = _table("export_batches")
+    binary_export_batches = _table("binary_export_batches")
     questions = _table("questions")
     passages = _table("kb_passages")
     users = _table("app_users")
@@ -50,16 +62,26 @@ class Inputs:
     models = _table("model_registry")
 
     def path(self, name: str) -> str:
-        """Where a table lies."""
+        """Where a table of the folder lies."""
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now."""
+        if stored := self._stored(name):
+            return stored.read().select(*StructType.fromDDL(TABLE_SCHEMAS[name]).names)
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str) -> DataFrame:
         """A table's files as they appear."""
         batch_bytes = STREAM_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+        if stored := self._stored(name):
+            # The rows of a file that a rewrite has replaced arrive again with its successor.
+            return reader.option("ignoreMissingFiles", True).parquet(stored.file_pattern())
         # The braces make the path a pattern, the only form in which a stream accepts a single file.
-        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(self.path(f"{{{name}}}"))
+        return reader.parquet(self.path(f"{{{name}}}"))
+
+    def _stored(self, name: str) -> RoutedTable | None:
+        layout = {each.name: each for each in layouts.TELEMETRY}.get(name)
+        root = layout and self.spark.conf.get(STORE_SETTING, None)
+        return Routing(TraceStore(self.spark, root)).table(layout) if root else None

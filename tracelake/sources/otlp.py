@@ -24,7 +24,13 @@ from tracelake.functions.times import timestamp_nanos
 from tracelake.functions.values import computed_once, concat_lists, let, named
 from tracelake.session import across_cores
 
-_BATCH_COLUMNS = ("batch_id", "workspace_id", "experiment_id", "signal_type", "received_at")
+BATCH_COLUMNS = ("batch_id", "workspace_id", "experiment_id", "signal_type", "received_at")
+
+# The names of span kinds and status codes, in the order of their numbers.
+SPAN_KINDS = [
+    f"SPAN_KIND_{name}" for name in ("UNSPECIFIED", "INTERNAL", "SERVER", "CLIENT", "PRODUCER", "CONSUMER")
+]
+STATUS_CODES = [f"STATUS_CODE_{name}" for name in ("UNSET", "OK", "ERROR")]
 
 # The members by which an attribute value gives its type. All are stored as text.
 _VALUE_TYPES = (
@@ -70,8 +76,13 @@ _POINT = f"""struct<
     explicitBounds: array<string>, bucketCounts: array<string>, attributes: {_ATTRIBUTES}>"""
 
 
-def decode_spans(batches: DataFrame) -> DataFrame:
-    """The spans of the trace exports."""
+def decode_spans(batches: DataFrame, name_numbers: bool = False) -> DataFrame:
+    """The spans of the trace exports.
+
+    Args:
+        name_numbers: turn kinds and status codes that come as numbers into the names by which the
+            reports know them. Otherwise they are kept as they were sent.
+    """
 
     def records(export: Column) -> Column:
         return _as_records(_descend(export["resourceSpans"], "scopeSpans", "spans"))
@@ -82,22 +93,22 @@ def decode_spans(batches: DataFrame) -> DataFrame:
 
     span = F.col("record")
     start, end = _integer(span["startTimeUnixNano"]), _integer(span["endTimeUnixNano"])
-    has_ids = _unless_empty(span["traceId"]).isNotNull() & _unless_empty(span["spanId"]).isNotNull()
+    kind, status = span["kind"], span["status"]
+    if name_numbers:
+        kind = name_of(kind, SPAN_KINDS)
+        status = status.withField("code", name_of(status["code"], STATUS_CODES))
     return _finish(
         _split(batches, "traces", _TRACE_EXPORT, records, _SPAN),
-        F.when(~has_ids, "missing_id")
-        .when(start.isNull() | end.isNull(), "missing_time")
-        .when(end < start, "end_before_start")
-        .when(span["parentSpanId"] == span["spanId"], "self_parent"),
+        span_defect(),
         trace_id=span["traceId"],
         span_id=span["spanId"],
         parent_span_id=span["parentSpanId"],
         name=span["name"],
-        kind=span["kind"],
+        kind=kind,
         start_time_unix_nano=start,
         end_time_unix_nano=end,
         time=timestamp_nanos(start),
-        status=span["status"],
+        status=status,
         attributes=_attributes(span["attributes"]),
         events=F.transform(F.coalesce(span["events"], F.array()), event),
     ).drop("payload_digest")
@@ -162,6 +173,43 @@ def decode_metrics(batches: DataFrame) -> DataFrame:
     )
 
 
+def span_defect() -> Column:
+    """Why a decoded span cannot be stored; null if it can."""
+    start, end = F.col("start_time_unix_nano"), F.col("end_time_unix_nano")
+    lacks_id = _unless_empty(F.col("trace_id")).isNull() | _unless_empty(F.col("span_id")).isNull()
+    return (
+        F.when(lacks_id, "missing_id")
+        .when(start.isNull() | end.isNull(), "missing_time")
+        .when(end < start, "end_before_start")
+        .when(F.col("parent_span_id") == F.col("span_id"), "self_parent")
+    )
+
+
+def name_of(value: Column, names: list[str]) -> Column:
+    """The name that a number stands for. Anything else stays as it is, as text."""
+    return F.coalesce(F.get(F.lit(names), value.try_cast("int")), value.cast("string"))
+
+
+def attribute_entry(key: Column, if_string: Column, any_type: Column) -> Column:
+    """An attribute's key and its value as text, given that text if the value is a string and in any case."""
+    return F.struct(*named(key=key, value=F.when(key.isin(*_NAMES), if_string).otherwise(any_type)))
+
+
+def attribute_map(entries: Column) -> Column:
+    """A list of ``attribute_entry`` as a map. Of equal keys the last wins."""
+
+    def last_of_each_key(keyed: Column) -> Column:
+        def is_last(each: Column, index: Column) -> Column:
+            return F.array_position(F.reverse(keys), each["key"]) == count - index
+
+        keys, count = keyed["key"], F.size(keyed)
+        has_repeats = F.size(F.array_distinct(keys)) < count
+        return F.when(has_repeats, F.filter(keyed, is_last)).otherwise(keyed)
+
+    keyed = F.filter(F.coalesce(entries, F.array()), lambda entry: entry["key"].isNotNull())
+    return F.map_from_entries(let(keyed, last_of_each_key))
+
+
 def accepted(records: DataFrame) -> DataFrame:
     """The sound records."""
     return records.where(F.col("reject_reason").isNull())
@@ -186,7 +234,7 @@ def _split(
     is_bad = F.col("export").isNull()
     return (
         exports.select(
-            *_BATCH_COLUMNS,
+            *BATCH_COLUMNS,
             F.unhex(F.sha2("payload", 224)).alias("payload_digest"),
             F.when(is_bad, F.struct("payload")).alias("bad"),
             computed_once(records(F.col("export"))).alias("entries"),
@@ -204,7 +252,7 @@ def _finish(records: DataFrame, reason: Column, /, **columns: Column) -> DataFra
         "content": F.coalesce("text", "bad.payload"),
         "reject_reason": F.when(F.col("bad").isNotNull(), "bad_payload").otherwise(reason),
     }
-    return records.withColumns(columns | verdict).drop("bad", "text", "record")
+    return records.withColumns(columns).withColumns(verdict).drop("bad", "text", "record")
 
 
 def _descend(objects: Column, *members: str) -> Column:
@@ -227,21 +275,8 @@ def _unless_empty(text: Column) -> Column:
 
 
 def _attributes(pairs: Column) -> Column:
-    """A list of typed key-value pairs as a map of strings. Of equal keys the last wins."""
-
     def entry(pair: Column) -> Column:
-        key, value = pair["key"], pair["value"]
-        any_type = F.coalesce(*[value[member] for member in _VALUE_TYPES])
-        text = F.when(key.isin(*_NAMES), value["stringValue"]).otherwise(any_type)
-        return F.struct(*named(key=key, value=text))
-
-    def last_of_each_key(entries: Column) -> Column:
-        def is_last(each: Column, index: Column) -> Column:
-            return F.array_position(F.reverse(keys), each["key"]) == count - index
-
-        keys, count = entries["key"], F.size(entries)
-        has_repeats = F.size(F.array_distinct(keys)) < count
-        return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
+        values = [pair["value"][member] for member in _VALUE_TYPES]
+        return attribute_entry(pair["key"], pair["value"]["stringValue"], F.coalesce(*values))
 
-    keyed = F.filter(F.coalesce(pairs, F.array()), lambda pair: pair["key"].isNotNull())
-    return F.map_from_entries(let(F.transform(keyed, entry), last_of_each_key))
+    return attribute_map(F.transform(pairs, entry))

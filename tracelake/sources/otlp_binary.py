@@ -1,121 +1,109 @@
-"""Trace exports in OpenTelemetry's binary wire format.
+"""Flattens and validates trace exports in OpenTelemetry's binary wire format.
 
-Each payload is transcoded to JSON inside its task; flattening, validation and deduplication are then
-those of ``sources.otlp``. The executors need the ``protobuf`` package.
+The result has the columns of ``otlp.decode_spans``, with rejected content in hex. An export is split down
+to its spans, which become rows and are read one by one, so a malformed span spoils no other.
 """
 
-import json
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracelake.functions.times import timestamp_nanos
+from tracelake.functions.values import computed_once, let, named
+from tracelake.functions.wire import FIXED64, VARINT, double, every, fields, last, text, unsigned
 from tracelake.session import across_cores
-
-# The messages of a trace export, as far as they are stored: field name, number and type. A type in
-# a list is repeated.
-MESSAGES = {
-    "Export": {"resourceSpans": (1, ["ResourceSpans"])},
-    "ResourceSpans": {"scopeSpans": (2, ["ScopeSpans"])},
-    "ScopeSpans": {"spans": (2, ["Span"])},
-    "Span": {
-        "traceId": (1, "bytes"),
-        "spanId": (2, "bytes"),
-        "parentSpanId": (4, "bytes"),
-        "name": (5, "string"),
-        "kind": (6, "int32"),
-        "startTimeUnixNano": (7, "fixed64"),
-        "endTimeUnixNano": (8, "fixed64"),
-        "attributes": (9, ["KeyValue"]),
-        "events": (11, ["Event"]),
-        "status": (15, "Status"),
-    },
-    "Event": {"timeUnixNano": (1, "fixed64"), "name": (2, "string"), "attributes": (3, ["KeyValue"])},
-    "Status": {"message": (2, "string"), "code": (3, "int32")},
-    "KeyValue": {"key": (1, "string"), "value": (2, "AnyValue")},
-    "AnyValue": {
-        "stringValue": (1, "string"),
-        "boolValue": (2, "bool"),
-        "intValue": (3, "int64"),
-        "doubleValue": (4, "double"),
-        "arrayValue": (5, "ArrayValue"),
-        "kvlistValue": (6, "KeyValueList"),
-        "bytesValue": (7, "bytes"),
-    },
-    "ArrayValue": {"values": (1, ["AnyValue"])},
-    "KeyValueList": {"values": (1, ["KeyValue"])},
-}
-
-# The names of span kinds and status codes, in the order of their numbers.
-ENUMS = {
-    "kind": [
-        f"SPAN_KIND_{name}"
-        for name in ("UNSPECIFIED", "INTERNAL", "SERVER", "CLIENT", "PRODUCER", "CONSUMER")
-    ],
-    "code": [f"STATUS_CODE_{name}" for name in ("UNSET", "OK", "ERROR")],
-}
-
-
-def transcode_batches(batches: DataFrame) -> DataFrame:
-    """Export batches whose binary ``payload`` is replaced by the same export as JSON.
-
-    A payload that cannot be decoded becomes its hex digits, as which it ends up in quarantine.
-    """
-
-    @F.arrow_udf("string")
-    def transcode(payloads: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        export = export_message()
-        for batch in payloads:
-            yield pa.array([_to_json(export, payload) for payload in batch.to_pylist()], pa.string())
-
-    traces = across_cores(batches.where(F.col("signal_type") == "traces"))
-    return traces.withColumn("payload", transcode.asNondeterministic()("payload"))
-
-
-def export_message() -> type:
-    """The protobuf class of a trace export."""
-    try:
-        from google.protobuf import descriptor_pb2, message_factory
-    except ImportError as missing:
-        raise ImportError("Binary exports need the protobuf package.") from missing
-
-    field_spec = descriptor_pb2.FieldDescriptorProto
-    file = descriptor_pb2.FileDescriptorProto(name="trace_export.proto")
-    for message_name, fields in MESSAGES.items():
-        message = file.message_type.add(name=message_name)
-        for name, (number, declared) in fields.items():
-            repeated = isinstance(declared, list)
-            label = field_spec.LABEL_REPEATED if repeated else field_spec.LABEL_OPTIONAL
-            field = message.field.add(name=name, number=number, label=label)
-            type_name = declared[0] if repeated else declared
-            if type_name in MESSAGES:
-                field.type, field.type_name = field_spec.TYPE_MESSAGE, f".{type_name}"
-            else:
-                field.type = field_spec.Type.Value(f"TYPE_{type_name.upper()}")
-    return message_factory.GetMessages([file])["Export"]
-
-
-def _to_json(export: type, payload: bytes | None) -> str | None:
-    from google.protobuf.message import DecodeError
-
-    if payload is None:
-        return None
-    try:
-        return json.dumps(_plain(export.FromString(payload)))
-    except DecodeError:
-        return payload.hex()
-
-
-def _plain(value: object, field: str = "") -> object:
-    """A decoded value in the terms of the JSON format. Doubles go as text, for they may be NaN."""
-    if isinstance(value, int | str):
-        names = ENUMS.get(field, ())
-        return names[value] if names and 0 <= value < len(names) else value
-    if isinstance(value, bytes):
-        return value.hex()
-    if isinstance(value, float):
-        return json.dumps(value)
-    if hasattr(value, "ListFields"):
-        return {spec.name: _plain(member, spec.name) for spec, member in value.ListFields()}
-    return [_plain(element) for element in value]
+from tracelake.sources import otlp
+
+# The field numbers of the messages, as far as they are stored.
+_RESOURCE_SPANS, _SCOPE_SPANS, _SPANS = 1, 2, 2
+_TRACE_ID, _SPAN_ID, _PARENT_ID, _NAME, _KIND, _START, _END, _ATTRIBUTES = 1, 2, 4, 5, 6, 7, 8, 9
+_EVENTS, _STATUS = 11, 15
+_EVENT_TIME, _EVENT_NAME, _EVENT_ATTRIBUTES = 1, 2, 3
+_MESSAGE, _CODE = 2, 3
+_KEY, _VALUE = 1, 2
+_STRING, _BOOL, _INT, _DOUBLE, _ARRAY, _KEY_VALUE_LIST, _BYTES = range(1, 8)
+
+
+def decode_spans(batches: DataFrame) -> DataFrame:
+    """The spans of binary trace exports. A time of 0 or beyond 63 bits counts as missing."""
+    messages = F.array("payload")
+    for number in (_RESOURCE_SPANS, _SCOPE_SPANS, _SPANS):
+        messages = _within(messages, number)
+    records = (
+        across_cores(batches.withColumn("signal_type", F.lit("traces")))
+        .withColumn("spans", computed_once(messages))
+        .withColumn("bad", F.when(F.col("spans").isNull(), F.struct("payload")))
+        .select(*otlp.BATCH_COLUMNS, "bad", F.posexplode_outer("spans").alias("record_index", "message"))
+        .where(F.col("bad").isNotNull() | F.col("record_index").isNotNull())
+        .withColumn("span", computed_once(fields(F.col("message"))))
+    )
+    span = F.col("span")
+    spans = records.withColumns(
+        {
+            "trace_id": _hex(last(span, _TRACE_ID)),
+            "span_id": _hex(last(span, _SPAN_ID)),
+            "parent_span_id": _hex(last(span, _PARENT_ID)),
+            "name": text(last(span, _NAME)),
+            "kind": _enum(span, _KIND, otlp.SPAN_KINDS),
+            "start_time_unix_nano": _time(span, _START),
+            "end_time_unix_nano": _time(span, _END),
+            "status": let(fields(last(span, _STATUS)), _status),
+            "attributes": _attributes(every(span, _ATTRIBUTES)),
+            "events": F.transform(every(span, _EVENTS), lambda event: let(fields(event), _event)),
+        }
+    )
+    reason = F.when(F.col("bad").isNotNull(), "bad_payload").when(span.isNull(), "bad_record")
+    return spans.withColumns(
+        {
+            "time": timestamp_nanos(F.col("start_time_unix_nano")),
+            "record_index": F.coalesce("record_index", F.lit(-1)),
+            "content": _hex(F.coalesce("message", "bad.payload")),
+            "reject_reason": reason.otherwise(otlp.span_defect()),
+        }
+    ).drop("bad", "message", "span")
+
+
+def _within(messages: Column, number: int) -> Column:
+    """The repeated field of all the messages; null if one of them is malformed."""
+    return F.flatten(F.transform(messages, lambda message: every(fields(message), number)))
+
+
+def _status(status: Column) -> Column:
+    parts = named(code=_enum(status, _CODE, otlp.STATUS_CODES), message=text(last(status, _MESSAGE)))
+    return F.when(status.isNotNull(), F.struct(*parts))
+
+
+def _event(event: Column) -> Column:
+    time, attributes = _time(event, _EVENT_TIME), _attributes(every(event, _EVENT_ATTRIBUTES))
+    return F.struct(*named(time_unix_nano=time, name=text(last(event, _EVENT_NAME)), attributes=attributes))
+
+
+def _attributes(pairs: Column) -> Column:
+    """Scalar values become their text. Bytes, lists and nested attributes are kept whole, in hex."""
+
+    def entry(pair: Column, value: Column) -> Column:
+        string = text(last(value, _STRING))
+        scalars = [
+            unsigned(last(value, _BOOL, VARINT)) != 0,
+            unsigned(last(value, _INT, VARINT)),
+            double(last(value, _DOUBLE, FIXED64)),
+        ]
+        opaque = _hex(F.coalesce(*[last(value, number) for number in (_ARRAY, _KEY_VALUE_LIST, _BYTES)]))
+        any_type = F.coalesce(string, *[scalar.cast("string") for scalar in scalars], opaque)
+        return otlp.attribute_entry(text(last(pair, _KEY)), string, any_type)
+
+    def read(pair: Column) -> Column:
+        return let(fields(last(pair, _VALUE)), lambda value: entry(pair, value))
+
+    return otlp.attribute_map(F.transform(pairs, lambda message: let(fields(message), read)))
+
+
+def _enum(message: Column, number: int, names: list[str]) -> Column:
+    return otlp.name_of(F.coalesce(unsigned(last(message, number, VARINT)), F.lit(0)), names)
+
+
+def _time(message: Column, number: int) -> Column:
+    return let(unsigned(last(message, number, FIXED64), 8), lambda nanos: F.when(nanos > 0, nanos))
+
+
+def _hex(content: Column) -> Column:
+    return F.lower(F.hex(content))

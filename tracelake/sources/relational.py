@@ -32,7 +32,10 @@ class RelationalTraces:
     events: DataFrame
 
     def as_spans(self) -> DataFrame:
-        """The rows of a spans table. A span whose trace is not listed has a null experiment."""
+        """The rows of a spans table. A span whose trace is not listed has a null experiment.
+
+        As after ingestion, absent attributes and events are empty, and an absent status is null.
+        """
         attributes = self.attributes.groupBy(*SPAN_KEY).agg(
             F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("attributes")
         )
@@ -45,10 +48,15 @@ class RelationalTraces:
         )
         events = self.events.groupBy(*SPAN_KEY).agg(in_order["event"].alias("events"))
         status = F.struct(*named(code=F.col("status_code"), message=F.col("status_message")))
+        status = F.when(F.coalesce("status_code", "status_message").isNotNull(), status)
+        lists = {
+            "attributes": F.coalesce("attributes", F.create_map()),
+            "events": F.coalesce("events", F.array()),
+        }
         return (
             join_skewed(self.spans, self.traces, ["trace_id"], "left")
             .join(attributes, list(SPAN_KEY), "left")
             .join(events, list(SPAN_KEY), "left")
-            .withColumns({"time": timestamp_nanos(F.col("start_time_unix_nano")), "status": status})
+            .withColumns({"time": timestamp_nanos(F.col("start_time_unix_nano")), "status": status, **lists})
             .drop("status_code", "status_message")
         )

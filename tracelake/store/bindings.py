@@ -1,30 +1,26 @@
 """Binds experiments to trace locations, and routes their rows there."""
 
+from collections.abc import Sequence
 from dataclasses import astuple
 from functools import partial
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions.text import strip
-from tracelake.functions.values import named
 from tracelake.operators.keyed import broadcast_if_small, first_per_key, join_skewed, union_all
-from tracelake.session import concurrently
+from tracelake.session import checkpoint, concurrently
 from tracelake.store import layouts
 from tracelake.store.layouts import DAY, Layout
 from tracelake.store.tables import ATTEMPT_OPTION, Appendable, Table, into_files, new_attempt
-from tracelake.store.trace_store import (
-    LOCATION_COLUMNS,
-    SYSTEM_SCHEMA,
-    Location,
-    TraceStore,
-    TraceTables,
-    identifier,
-)
+from tracelake.store.trace_store import LOCATION_COLUMNS, Location, TableSet, TraceStore, TraceTables
 
 REQUIRED_SETTINGS = (*LOCATION_COLUMNS, "warehouse_id")
 UNBOUND = "unbound"
+TABLE_NAME = "table_name"
+_PLACE = ("schema", "table")
 
 
 class BindingError(ValueError):
@@ -36,15 +32,15 @@ def bind_experiments(store: TraceStore, requests: DataFrame) -> DataFrame:
 
     The ``outcome`` is 'invalid' if a setting is blank, 'created' for the request that bound the
     experiment, 'reused' for a later one that names the same location and 'refused' for any other.
-    Bindings of earlier runs stand. Schemas are created now, tables by their first write.
+    Bindings of earlier runs stand. Missing schemas are created now, tables by their first write.
     """
     settings = [strip(name).alias(name) for name in REQUIRED_SETTINGS]
     requests = requests.select("experiment_id", "request_id", *settings)
     is_complete = F.coalesce(F.forall(F.array(*REQUIRED_SETTINGS), lambda s: s != ""), F.lit(False))
     first = first_per_key(requests.where(is_complete), ["experiment_id"], ["request_id"])
     store.bindings.append_new(first, ["experiment_id"])
-    for schema in {store.at(location).schema for location in store.locations()}:
-        schema.create()
+    for catalog, schema in {(location.catalog, location.schema) for location in store.locations()}:
+        store.schema(catalog, schema).create()
 
     location = F.array(*LOCATION_COLUMNS)
     bound = store.bindings.read().select(
@@ -75,20 +71,24 @@ def bind_experiment(
     return store.at(Location(*(part.strip() for part in astuple(location))))
 
 
-class Routing:
-    """The store's bindings as they stand now."""
+class Routing(TableSet):
+    """All locations of a store, by its bindings as they stand now, and the tables of unbound rows."""
+
+    origin = (TABLE_NAME,)
 
     def __init__(self, store: TraceStore) -> None:
         self.store = store
+        self.receipts = store.system_table(layouts.ERASURES)
         self.locations = store.locations()
-        schema = pa.schema(dict.fromkeys([*LOCATION_COLUMNS, "schema", "prefix"], pa.string()))
-        places = [
-            dict(zip(schema.names, [*astuple(each), each.schema_key, identifier(each.prefix)]))
-            for each in self.locations
-        ]
-        folder_names = store.spark.createDataFrame(pa.Table.from_pylist(places, schema))
-        routes = join_skewed(store.bindings.read(), folder_names, LOCATION_COLUMNS)
-        self.routes = broadcast_if_small(routes.select("experiment_id", "schema", "prefix"))
+        self.members = [TraceTables(store, store.system, UNBOUND), *map(store.at, self.locations)]
+        self.names = [UNBOUND, *map(str, self.locations)]
+        self.write_lock = Lock()
+        self._tables: dict[Layout, RoutedTable] = {}
+        schema = pa.schema({**dict.fromkeys(LOCATION_COLUMNS, pa.string()), "member": pa.int32()})
+        places = [dict(zip(schema.names, [*astuple(each), at])) for at, each in enumerate(self.locations, 1)]
+        numbers = store.spark.createDataFrame(pa.Table.from_pylist(places, schema))
+        routes = join_skewed(store.bindings.read(), numbers, LOCATION_COLUMNS)
+        self.routes = broadcast_if_small(routes.select("experiment_id", "member"))
 
     def only_bound(self, rows: DataFrame) -> DataFrame:
         """The rows of experiments that have a location."""
@@ -96,7 +96,7 @@ class Routing:
 
     def table(self, layout: Layout) -> "RoutedTable":
         """The tables of this layout at all locations, as one."""
-        return RoutedTable(self, layout)
+        return self._tables.setdefault(layout, RoutedTable(self, layout))
 
 
 class RoutedTable(Appendable):
@@ -108,43 +108,68 @@ class RoutedTable(Appendable):
 
     def __init__(self, routing: Routing, layout: Layout) -> None:
         self.layout = layout
-        self._routes = routing.routes
-        self._store = routing.store
-        self._unbound = self._store.system_table(layout, f"{UNBOUND}_")
-        self._names = {self._unbound: self._unbound.name}
-        for location in routing.locations:
-            self._names[self._store.at(location).table(layout)] = f"{location}_{layout.name}"
+        self._routing = routing
+        self._spark = routing.store.spark
+        self._tables = [member.table(layout) for member in routing.members]
+        self._names = dict(zip(self._tables, routing.names))
 
     def exists(self) -> bool:
-        return bool(self._written())
+        return any(table.exists() for table in self._tables)
+
+    def appended_since(self, millis: int) -> bool:
+        return any(table.appended_since(millis) for table in self._tables)
 
     def read(self) -> DataFrame:
         """The rows of all locations, each with the ``table_name`` that holds it."""
 
         def labelled(table: Table) -> DataFrame:
-            return table.read().withColumn("table_name", F.lit(self._names[table]))
+            return table.read().withColumn(TABLE_NAME, F.lit(f"{self._names[table]}_{self.layout.name}"))
 
-        reads = [partial(labelled, table) for table in self._written() or [self._unbound]]
-        return union_all(concurrently(self._store.spark, reads))
+        reads = [partial(labelled, table) for table in self._written() or self._tables[:1]]
+        return union_all(concurrently(self._spark, reads))
 
     def append(self, rows: DataFrame, by_day: bool = False) -> None:
-        rows = self.layout.conform(rows)
+        routed = self._routed(rows)
         self.recover()
-        place = {
-            "schema": F.coalesce("schema", F.lit(SYSTEM_SCHEMA)),
-            "table": F.concat(F.coalesce("prefix", F.lit(UNBOUND)), F.lit(f"_{self.layout.name}")),
-        }
-        routed = join_skewed(rows, self._routes, ["experiment_id"], "left")
-        routed = routed.select(*rows.columns, *named(**place))
+        places = zip(*[(table.schema.generation, table.name) for table in self._tables])
+        routed = routed.withColumns(
+            {column: F.lit(list(names))[F.col("member")] for column, names in zip(_PLACE, places)}
+        ).drop("member")
         if not by_day:
-            routed = into_files(routed, self.layout, *place)
+            routed = into_files(routed, self.layout, *_PLACE)
         writer = routed.write.mode("append").option(ATTEMPT_OPTION, new_attempt())
-        writer.partitionBy(*place, DAY).parquet(self._store.root)
-        concurrently(self._store.spark, [table.register for table in self._written()])
+        with self._routing.write_lock:
+            writer.partitionBy(*_PLACE, DAY).parquet(self._routing.store.root)
+        concurrently(self._spark, [table.register for table in self._written()])
+
+    def delete(self, keys: DataFrame) -> None:
+        concurrently(self._spark, [partial(table.delete, keys) for table in self._written()])
+
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Replaces the rows of each key at the location of its new rows, and at no other."""
+        if not self.exists():
+            self.append(rows)
+            return
+        routed = checkpoint(self._routed(rows))
+
+        def upsert_at(member: int) -> None:
+            self._tables[member].upsert(routed.where(F.col("member") == member).drop("member"), key)
+
+        members = [row.member for row in routed.select("member").distinct().collect()]
+        concurrently(self._spark, [partial(upsert_at, member) for member in members])
+
+    def file_pattern(self) -> str:
+        """A path that matches the folders of all days at all locations, for a stream to follow."""
+        places = ",".join(table.folder.removeprefix(f"{self._routing.store.root}/") for table in self._tables)
+        return f"{self._routing.store.root}/{{{places}}}/{DAY}=*"
 
     def recover(self) -> None:
-        for table in self._names:
+        for table in self._tables:
             table.recover()
 
+    def _routed(self, rows: DataFrame) -> DataFrame:
+        routed = join_skewed(self.layout.conform(rows), self._routing.routes, ["experiment_id"], "left")
+        return routed.fillna(0, "member")
+
     def _written(self) -> list[Table]:
-        return [table for table in self._names if table.exists()]
+        return [table for table in self._tables if table.exists()]

@@ -9,35 +9,37 @@ from tracelake.functions.times import utc_date
 from tracelake.models.pacing import UNPACED, Pacing
 from tracelake.models.scorers import Scorer
 from tracelake.operators.assessments import run_metrics
-from tracelake.operators.keyed import join_skewed
+from tracelake.operators.keyed import broadcast_if_small, join_skewed
 from tracelake.operators.scoring import as_annotations, score
 from tracelake.operators.spans import SPAN_KEY
 from tracelake.session import checkpoint, concurrently
-from tracelake.store.layouts import DAY
+from tracelake.store.layouts import DAY, HELD_ANNOTATIONS
+from tracelake.store.maintenance import without_erased
 from tracelake.store.tables import Appendable, Table
-from tracelake.store.trace_store import TraceTables
+from tracelake.store.trace_store import TableSet
 
 
-def log_assessments(feed: DataFrame, spans: DataFrame, tables: TraceTables) -> None:
+def log_assessments(feed: DataFrame, spans: DataFrame, tables: TableSet) -> None:
     """Attaches each new assessment to its trace once.
 
-    Assessments of traces that ``spans`` lacks in that experiment go to the held annotations table.
-    Feed that table in again once their spans have arrived.
+    Assessments of traces that ``spans`` lacks in that experiment wait in the held annotations table.
+    Every later call tries them again, and takes out those whose spans have arrived.
     """
-    trace = ["experiment_id", "trace_id"]
+    trace, held = ["experiment_id", "trace_id"], tables.held_annotations
+    feed = without_erased(feed, tables)
+    if were_held := held.exists():
+        held.recover()
+        feed = feed.unionByName(held.read().select(*HELD_ANNOTATIONS.columns), allowMissingColumns=True)
     known = spans.select(*trace, F.lit(True).alias("known")).distinct()
     checked = checkpoint(join_skewed(feed.dropDuplicates(["annotation_id"]), known, trace, "left"))
 
-    def append(table: Table, condition: str) -> None:
+    def append(table: Appendable, condition: str) -> None:
         table.append_new(checked.where(condition).drop("known"), ["annotation_id"], within_days=0)
 
-    concurrently(
-        feed.sparkSession,
-        [
-            lambda: append(tables.annotations, "known"),
-            lambda: append(tables.held_annotations, "known IS NULL"),
-        ],
-    )
+    jobs = [lambda: append(tables.annotations, "known"), lambda: append(held, "known IS NULL")]
+    concurrently(feed.sparkSession, jobs)
+    if were_held:
+        held.delete(checked.where("known").select("annotation_id"))
 
 
 def log_eval_runs(annotations: DataFrame, runs: Table) -> None:
@@ -59,8 +61,16 @@ def log_scores(
         # No annotation is older than its request, so earlier days need not be opened.
         first_day = dataset.agg(F.min(utc_date("started_at"))).first()[0]
         stored = annotations.read().where((F.col("run_id") == run_id) & (F.col(DAY) >= first_day))
+        stored = join_skewed(stored, broadcast_if_small(dataset.select(*SPAN_KEY)), SPAN_KEY, "left_semi")
         scored = stored.groupBy(*SPAN_KEY).agg(F.collect_set("scorer").alias("scored"))
         dataset = dataset.join(scored, list(SPAN_KEY), "left")
+    append_scores(dataset, scorers, annotations, run_id, pacing)
+
+
+def append_scores(
+    dataset: DataFrame, scorers: Sequence[Scorer], annotations: Appendable, run_id: str, pacing: Pacing
+) -> None:
+    """Like ``log_scores``, for examples that are known to be new. It does not read the table."""
     # Judge calls cost money. Once they are kept, losing an executor while writing repeats none.
     scores = checkpoint(as_annotations(score(dataset, scorers, pacing), run_id))
     annotations.append(scores, by_day=True)

@@ -1,6 +1,7 @@
-"""Loads raw exports into a location. Loading the same exports again adds nothing."""
+"""Loads raw exports into a store. Loading them again adds nothing, and what was erased stays out."""
 
 from collections.abc import Callable
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -8,54 +9,83 @@ from pyspark.sql import functions as F
 
 from tracelake.operators.keyed import broadcast_if_small, first_per_key, join_skewed
 from tracelake.operators.spans import SPAN_KEY
-from tracelake.operators.traces import span_facts, summarise_traces
+from tracelake.operators.traces import span_facts, summarise_traces, trace_metadata
 from tracelake.session import checkpoint, concurrently
 from tracelake.sources import otlp
 from tracelake.sources.relational import RelationalTraces
 from tracelake.store import layouts
-from tracelake.store.tables import Appendable, Table
-from tracelake.store.trace_store import TraceTables
+from tracelake.store.maintenance import erase_traces_of_erased_users, without_erased
+from tracelake.store.tables import Appendable
+from tracelake.store.trace_store import TableSet, TraceTables
 
 Result = TypeVar("Result")
 
-_DELIVERY = ("batch_id", "record_index")
+DELIVERY = ("batch_id", "record_index")
 # Logs and metric points have no ids. A retry is recognised by its identical payload.
 _PLACE_IN_PAYLOAD = ("experiment_id", "payload_digest", "record_index")
 
 
-def ingest_spans(batches: DataFrame, tables: TraceTables, within_days: int | None = None) -> None:
+def ingest_spans(batches: DataFrame, tables: TableSet) -> DataFrame:
+    """Loads trace exports in JSON; see ``store_spans``."""
+    return store_spans(otlp.decode_spans(batches), tables)
+
+
+def store_spans(records: DataFrame, tables: TableSet, all_new: bool = False) -> DataFrame:
     """Stores the first sound delivery of every new span, and quarantines what is unsound.
 
+    Returns the ``trace_id`` of each span that was let in, now or by an earlier load.
+
     Args:
-        within_days: how far the start of a span that is sent again can lie from the stored one's.
-            Setting it spares reading the keys of all other days.
+        records: decoded exports.
+        all_new: no span is stored yet or comes twice, so the table need not be read.
     """
 
-    def store(records: DataFrame) -> None:
-        tables.spans.append_new(_first_deliveries(records), SPAN_KEY, within_days)
+    def store(sound: DataFrame) -> DataFrame:
+        if all_new:
+            tables.spans.append(sound.select(*layouts.SPANS.columns))
+        else:
+            tables.spans.append_new(_first_deliveries(sound), SPAN_KEY)
+        return sound.select("trace_id")
 
-    _load(otlp.decode_spans(batches), tables, store)
+    return _load_spans(records, tables, store)
 
 
-def ingest_logs(batches: DataFrame, tables: TraceTables) -> None:
+def ingest_logs(batches: DataFrame, tables: TableSet) -> None:
     """Stores the records of every new log export, and quarantines what is unsound."""
-    _load(otlp.decode_logs(batches), tables, lambda records: _append_once(records, tables.logs))
+    _load(_decoded_once(otlp.decode_logs(batches)), tables, partial(_append_once, table=tables.logs))
 
 
-def ingest_metrics(batches: DataFrame, tables: TraceTables) -> None:
+def ingest_metrics(batches: DataFrame, tables: TableSet) -> None:
     """Stores the points of every new metric export, and quarantines what is unsound."""
-    _load(otlp.decode_metrics(batches), tables, lambda records: _append_once(records, tables.metrics))
+    _load(_decoded_once(otlp.decode_metrics(batches)), tables, partial(_append_once, table=tables.metrics))
 
 
-def migrate_traces(source: RelationalTraces, spans: Appendable) -> None:
-    """Moves the traces of a relational backend into a spans table. A rerun adds only what is missing."""
-    spans.append_new(source.as_spans(), SPAN_KEY, within_days=0)
+def migrate_traces(source: RelationalTraces, tables: TableSet) -> None:
+    """Moves the traces of a relational backend into the store. A rerun adds only what is missing."""
+    spans = source.as_spans()
+    erase_traces_of_erased_users(spans, tables)
+    tables.spans.append_new(without_erased(spans, tables), SPAN_KEY, within_days=0)
 
 
-def quarantine(records: DataFrame, tables: TraceTables) -> None:
+def quarantine(records: DataFrame, tables: TableSet) -> None:
     """Keeps each rejected payload and record with its content and the reason."""
     columns = [name for name in layouts.QUARANTINE.columns if name in records.columns]
-    tables.quarantine.append_new(otlp.rejected(records).select(*columns), _DELIVERY, within_days=0)
+    tables.quarantine.append_new(otlp.rejected(records).select(*columns), DELIVERY, within_days=0)
+
+
+def publish_traces(tables: TableSet, trace_ids: DataFrame | None = None) -> None:
+    """Brings each location's trace metadata up to date, and publishes its unified view.
+
+    Args:
+        trace_ids: the only traces that have gained spans since the last time, if that is known.
+    """
+    spans = tables.spans.read()
+    if trace_ids is not None and tables.metadata.exists():
+        changed = broadcast_if_small(trace_ids.select("trace_id").distinct())
+        spans = join_skewed(tables.spans.near(changed), changed, ["trace_id"], "left_semi")
+    summaries = trace_metadata(spans, *tables.origin).drop(*tables.origin)
+    views = [member.publish_unified for member in tables.members if member.spans.exists()]
+    concurrently(spans.sparkSession, [partial(tables.metadata.upsert, summaries, ["trace_id"]), *views])
 
 
 def merge_late_spans(batches: DataFrame, tables: TraceTables) -> DataFrame:
@@ -63,7 +93,7 @@ def merge_late_spans(batches: DataFrame, tables: TraceTables) -> DataFrame:
 
     Returns one row per such trace, with its state before and after.
     """
-    return _load(otlp.decode_spans(batches), tables, lambda records: _merge(records, tables))
+    return _load_spans(otlp.decode_spans(batches), tables, partial(_merge, tables=tables))
 
 
 def _merge(records: DataFrame, tables: TraceTables) -> DataFrame:
@@ -85,19 +115,29 @@ def _merge(records: DataFrame, tables: TraceTables) -> DataFrame:
     )
 
 
-def _load(records: DataFrame, tables: TraceTables, store: Callable[[DataFrame], Result]) -> Result:
-    """Decodes once, then stores the sound records and quarantines the others."""
+def _decoded_once(records: DataFrame) -> DataFrame:
     is_rejected = F.col("reject_reason").isNotNull()
-    records = checkpoint(records.withColumn("content", F.when(is_rejected, F.col("content"))))
+    return checkpoint(records.withColumn("content", F.when(is_rejected, F.col("content"))))
+
+
+def _load_spans(records: DataFrame, tables: TableSet, store: Callable[[DataFrame], Result]) -> Result:
+    records = _decoded_once(records)
+    erase_traces_of_erased_users(otlp.accepted(records), tables)
+    return _load(records, tables, store)
+
+
+def _load(records: DataFrame, tables: TableSet, store: Callable[[DataFrame], Result]) -> Result:
+    """Stores the sound records and quarantines the others, unless they were erased."""
+    records = without_erased(records, tables)
     jobs = [lambda: store(otlp.accepted(records)), lambda: quarantine(records, tables)]
     return concurrently(records.sparkSession, jobs)[0]
 
 
 def _first_deliveries(records: DataFrame) -> DataFrame:
-    spans = records.select(*layouts.SPANS.columns, *_DELIVERY)
-    return first_per_key(spans, SPAN_KEY, _DELIVERY).drop(*_DELIVERY)
+    spans = records.select(*layouts.SPANS.columns, *DELIVERY)
+    return first_per_key(spans, SPAN_KEY, DELIVERY).drop(*DELIVERY)
 
 
-def _append_once(records: DataFrame, table: Table) -> None:
+def _append_once(records: DataFrame, table: Appendable) -> None:
     first = first_per_key(records.select(*table.layout.columns), _PLACE_IN_PAYLOAD, ["batch_id"])
     table.append_new(first, _PLACE_IN_PAYLOAD, within_days=0)

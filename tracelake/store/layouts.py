@@ -107,6 +107,9 @@ ERASURES = Layout(
     "user_id string, trace_id string, span_rows bigint, log_rows bigint, annotation_rows bigint",
 )
 
+ERASED_TRACES = Layout("erased_traces", "trace_id string")
+ERASED_USERS = Layout("erased_users", "user_id string")
+
 LATENCY_SKETCHES = Layout(
     "latency_sketches", "span_name string, day date, span_count bigint, sketch binary"
 )

@@ -1,4 +1,8 @@
-"""Removes rows from a location. Only the days that hold such rows are rewritten."""
+"""Removes rows from a store for good. Only the days that hold such rows are rewritten.
+
+The ids of erased traces and users, and nothing else of them, stay on record. Every load consults that
+record, so what arrives late or is sent again does not bring them back.
+"""
 
 from functools import partial
 
@@ -12,28 +16,34 @@ from tracelake.operators.spans import SPAN_KEY
 from tracelake.session import checkpoint, concurrently
 from tracelake.store.layouts import DAY, HOLDING_TRACES
 from tracelake.store.tables import Table, days_of
-from tracelake.store.trace_store import TraceTables
+from tracelake.store.trace_store import TableSet
 
 
-def delete_traces(trace_ids: DataFrame, tables: TraceTables) -> None:
+def delete_traces(trace_ids: DataFrame, tables: TableSet) -> None:
     """Removes the traces in the column ``trace_id``: spans, logs, annotations and what derives from them.
 
     An empty id is no target: it is what logs outside any trace carry.
     """
-    targets = trace_ids.select("trace_id").where(F.col("trace_id") != "")
-    _delete_everywhere(targets, tables)
+    _erase(_named_traces(trace_ids), tables)
+
+
+def delete_user_traces(user_ids: DataFrame, tables: TableSet) -> DataFrame:
+    """Erases every trace in which a span names one of the users, and returns a receipt per user."""
+    return erase(user_ids.select("user_id", F.lit(None).cast("string").alias("trace_id")), tables)
 
 
-def delete_user_traces(user_ids: DataFrame, tables: TraceTables) -> DataFrame:
-    """Erases every trace in which a span names one of the users, and returns a receipt per user.
+def erase(requests: DataFrame, tables: TableSet) -> DataFrame:
+    """Erases each ``trace_id`` and the traces of each ``user_id`` at once; returns the users' receipts.
 
-    What is to be erased is entered in the location's erasures table first. A restart therefore still
-    knows the traces whose spans are gone, and gives the same receipt.
+    What is to be erased is entered among the receipts first. A restart therefore still knows
+    the traces whose spans are gone, and gives the same receipt.
     """
     counted = {"span_rows": tables.spans, "log_rows": tables.logs, "annotation_rows": tables.annotations}
     for table in counted.values():
         table.recover()
-    users = broadcast_if_small(user_ids.select("user_id").dropna().distinct())
+    user_ids = requests.select("user_id").dropna().distinct()
+    tables.store.erased_users.append_new(user_ids, ["user_id"])
+    users = broadcast_if_small(user_ids)
     mentions = tables.spans.read().select(attribute(USER_ID).alias("user_id"), "trace_id")
     owned = checkpoint(join_skewed(mentions, users, ["user_id"], "left_semi").distinct())
 
@@ -45,14 +55,35 @@ def delete_user_traces(user_ids: DataFrame, tables: TraceTables) -> DataFrame:
         .groupBy("trace_id")
         .agg(*[F.count_if(F.col("counter") == name).alias(name) for name in counted])
     )
-    tables.erasures.append_new(join_skewed(owned, sizes, ["trace_id"]), ["user_id", "trace_id"])
+    tables.receipts.append_new(join_skewed(owned, sizes, ["trace_id"]), ["user_id", "trace_id"])
 
-    erasures = join_skewed(tables.erasures.read(), users, ["user_id"], "left_semi")
-    _delete_everywhere(erasures.select("trace_id"), tables)
+    erasures = join_skewed(tables.receipts.read(), users, ["user_id"], "left_semi")
+    _erase(erasures.select("trace_id").union(_named_traces(requests)), tables)
     receipts = erasures.groupBy("user_id").agg(
         F.count("*").alias("traces"), *[F.sum(name).alias(name) for name in counted]
     )
-    return user_ids.select("user_id").dropna().distinct().join(receipts, "user_id", "left").fillna(0)
+    return user_ids.join(receipts, "user_id", "left").fillna(0)
+
+
+def erase_traces_of_erased_users(incoming: DataFrame, tables: TableSet) -> None:
+    """Erases the traces of which only an incoming span reveals that they belong to an erased user."""
+    if tables.store.erased_users.exists():
+        mentions = incoming.select(attribute(USER_ID).alias("user_id"), "trace_id")
+        owned = join_skewed(mentions, tables.store.erased_users.read(), ["user_id"], "left_semi")
+        revealed = checkpoint(without_erased(owned.select("trace_id").distinct(), tables))
+        if not revealed.isEmpty():
+            _erase(revealed, tables)
+
+
+def without_erased(rows: DataFrame, tables: TableSet) -> DataFrame:
+    """The rows that belong to no erased trace and, if they have attributes, name no erased user."""
+    store, kept = tables.store, rows
+    if "attributes" in rows.columns and store.erased_users.exists():
+        mentions = kept.withColumn("user_id", attribute(USER_ID))
+        kept = join_skewed(mentions, store.erased_users.read(), ["user_id"], "left_anti")
+    if "trace_id" in rows.columns and store.erased_traces.exists():
+        kept = join_skewed(kept, store.erased_traces.read(), ["trace_id"], "left_anti")
+    return kept.select(*rows.columns)
 
 
 def compact_spans(spans: Table) -> DataFrame:
@@ -73,6 +104,13 @@ def compact_spans(spans: Table) -> DataFrame:
     return found
 
 
-def _delete_everywhere(targets: DataFrame, tables: TraceTables) -> None:
+def _named_traces(requests: DataFrame) -> DataFrame:
+    return requests.select("trace_id").where(F.col("trace_id") != "")
+
+
+def _erase(targets: DataFrame, tables: TableSet) -> None:
+    """Deletes first and records afterwards, so that a trace on record is certain to be gone."""
+    targets = checkpoint(targets.distinct())
     deletes = [partial(tables.table(layout).delete, targets) for layout in HOLDING_TRACES]
     concurrently(targets.sparkSession, deletes)
+    tables.store.erased_traces.append_new(targets, ["trace_id"])

@@ -6,8 +6,8 @@ Every change goes through Spark's own table commands. A table expects one writer
 import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
+from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,48 +18,66 @@ from tracelake.operators.keyed import fits_broadcast, join_skewed
 from tracelake.session import checkpoint
 from tracelake.store.layouts import DAY, Layout
 
+SCHEMA_FOLDER = "schema="
 TABLE_FOLDER = "table="
 ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 _WORK_TABLE = "__"
+_CATALOG = "_catalog"
 _DROPPED = "_DROPPED"
+_COMMITTED = "_SUCCESS"
 _JOURNAL = Layout("journal", "emptied_days array<date>")
 
 
-@dataclass(frozen=True)
 class Schema:
-    """A schema of the session catalog and the folder that holds its tables."""
+    """A schema of the session catalog and the folder below ``root`` that holds its tables.
 
-    spark: SparkSession
-    name: str
-    folder: str
+    Each time it is dropped and used again, it begins a new generation in a new folder.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, root: str, key: str) -> None:
+        self.spark = spark
+        self.name = name
+        self.root = root
+        self._key = key
+
+    @property
+    def generation(self) -> str:
+        """What tells the present folder from all others, whichever session dropped the earlier ones."""
+        generation, later = self._key, count(1)
+        while folders.exists(self.spark, f"{self.root}/{SCHEMA_FOLDER}{generation}/{_DROPPED}"):
+            generation = f"{self._key}-{next(later)}"
+        return generation
+
+    @property
+    def folder(self) -> str:
+        """Where the tables lie now."""
+        return f"{self.root}/{SCHEMA_FOLDER}{self.generation}"
 
     def create(self) -> None:
         """Creates the schema if it is missing."""
-        if self.is_dropped():
-            raise FileExistsError(f"{self.folder} holds a dropped schema. Remove it to reuse the name.")
         # A catalog deletes a schema's location with the schema, so the tables lie outside it.
-        location = f"{self.folder}/_catalog"
+        location = f"{self.folder}/{_CATALOG}"
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION ?", [location])
-        if unquote(self.spark.catalog.getDatabase(self.name).locationUri) != location:
+        listed = unquote(self.spark.catalog.getDatabase(self.name).locationUri)
+        if listed == location:
+            return
+        was_dropped = folders.exists(self.spark, listed.removesuffix(_CATALOG) + _DROPPED)
+        if not (was_dropped and listed.startswith(f"{self.root}/")):
             raise ValueError(f"The schema {self.name} belongs to another folder than {self.folder}.")
+        self._unlist()
+        self.create()
 
     def drop(self) -> None:
-        """Drops the schema with all its tables and views, for this session and all later ones.
+        """Drops the schema with all its tables, views and rows, for this session and all others.
 
         As with any external table the files stay, for their owner to archive or remove.
         """
-        if folders.exists(self.spark, self.folder):
-            folders.touch(self.spark, f"{self.folder}/{_DROPPED}")
-        self.spark.sql(f"DROP SCHEMA IF EXISTS {self.name} CASCADE")
-
-    def is_dropped(self) -> bool:
-        """Whether the folder holds only the remains of a dropped schema."""
-        return folders.exists(self.spark, f"{self.folder}/{_DROPPED}")
+        if folders.exists(self.spark, folder := self.folder):
+            folders.touch(self.spark, f"{folder}/{_DROPPED}")
+            self._unlist()
 
     def table_names(self) -> list[str]:
         """The schema's tables and views, also tables that another session wrote."""
-        if self.is_dropped():
-            return []
         listed = {row.tableName for row in self._listed()}
         written = {
             name.removeprefix(TABLE_FOLDER)
@@ -74,6 +92,9 @@ class Schema:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name}.{name} AS {query}")
         return self.spark.table(f"{self.name}.{name}")
 
+    def _unlist(self) -> None:
+        self.spark.sql(f"DROP SCHEMA IF EXISTS {self.name} CASCADE")
+
     def _listed(self) -> list:
         if not self.spark.catalog.databaseExists(self.name):
             return []
@@ -101,6 +122,18 @@ class Appendable(ABC):
             by_day: each task holds rows of few days already, so they are written without a shuffle.
         """
 
+    @abstractmethod
+    def delete(self, keys: DataFrame) -> None:
+        """Removes the rows that equal some row of ``keys`` in all of its columns."""
+
+    @abstractmethod
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Replaces all stored rows of each key in ``rows`` and leaves the other keys alone."""
+
+    @abstractmethod
+    def appended_since(self, millis: int) -> bool:
+        """Whether rows may have been added at or after a moment of the file system's clock."""
+
     @abstractmethod
     def recover(self) -> None:
         """Finishes a rewrite that was interrupted. Every write does this first."""
@@ -153,11 +186,21 @@ class Table(Appendable):
         self.name = name
         self.layout = layout
         self.full_name = f"{schema.name}.{name}"
-        self.folder = f"{schema.folder}/{TABLE_FOLDER}{name}"
-        self._registered = False
+        self._registered_at: str | None = None
+
+    @property
+    def folder(self) -> str:
+        """Where the files lie."""
+        return f"{self.schema.folder}/{TABLE_FOLDER}{self.name}"
 
     def exists(self) -> bool:
-        return folders.exists(self.spark, self.folder) and not self.schema.is_dropped()
+        return folders.exists(self.spark, self.folder)
+
+    def appended_since(self, millis: int) -> bool:
+        # A write that is routed to many tables commits in the store's root.
+        places = (self.folder, self.schema.root)
+        marks = [folders.modified_at(self.spark, f"{place}/{_COMMITTED}") for place in places]
+        return self.exists() and max(filter(None, marks), default=millis) >= millis
 
     def register(self) -> None:
         """Enters the table in the catalog, with all days that have files.
@@ -166,17 +209,18 @@ class Table(Appendable):
         last write, catches up here.
         """
         self.schema.create()
-        existed = self.exists()
-        folders.create(self.spark, self.folder)
+        folder = self.folder
+        existed = folders.exists(self.spark, folder)
+        folders.create(self.spark, folder)
         partitioning = f"PARTITIONED BY ({DAY} date)" if self.layout.time_column else ""
         definition = f"{self.full_name} ({self.layout.ddl}) USING parquet {partitioning}"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} LOCATION ?", [self.folder])
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} LOCATION ?", [folder])
         write_options = f"'partitionOverwriteMode' = 'dynamic', '{ATTEMPT_OPTION}' = '{new_attempt()}'"
         self.spark.sql(f"ALTER TABLE {self.full_name} SET SERDEPROPERTIES ({write_options})")
         self.spark.catalog.refreshTable(self.full_name)
         if partitioning and existed:
             self.spark.catalog.recoverPartitions(self.full_name)
-        self._registered = True
+        self._registered_at = folder
 
     def read(self) -> DataFrame:
         if not self.exists():
@@ -195,13 +239,11 @@ class Table(Appendable):
         self._insert(self.layout.conform(rows), overwrite=True)
 
     def delete(self, keys: DataFrame) -> None:
-        """Removes the rows that equal some row of ``keys`` in all of its columns."""
         self.recover()
         if self.exists():
             self._replace_keys(keys, None)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Replaces all stored rows of each key in ``rows`` and leaves the other keys alone."""
         self.recover()
         if not self.exists():
             self.append(rows)
@@ -281,7 +323,7 @@ class Table(Appendable):
         self.spark.catalog.refreshTable(self.full_name)
 
     def _ensure_registered(self) -> None:
-        if not (self._registered and self.spark.catalog.tableExists(self.full_name)):
+        if not (self._registered_at == self.folder and self.spark.catalog.tableExists(self.full_name)):
             self.register()
 
 

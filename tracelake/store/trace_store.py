@@ -2,6 +2,8 @@
 
 import hashlib
 import re
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +12,8 @@ from tracelake import folders
 from tracelake.operators.traces import UNIFIED_SQL
 from tracelake.store import layouts
 from tracelake.store.layouts import Layout
-from tracelake.store.tables import Schema, Table
+from tracelake.store.tables import Appendable, Schema, Table
 
-SCHEMA_FOLDER = "schema="
 SYSTEM_SCHEMA = "system"
 LOCATION_COLUMNS = ("catalog_name", "schema_name", "table_prefix")
 MAX_PLAIN_NAME = 32
@@ -35,21 +36,47 @@ class Location:
         return f"{identifier(self.catalog)}__{identifier(self.schema)}"
 
 
-class TraceTables:
+def _table_of(layout: Layout) -> property:
+    return property(lambda tables: tables.table(layout), doc=f"The table {layout.name}.")
+
+
+class TableSet(ABC):
+    """Where jobs read and write telemetry: one location, or all of a store's by their experiments.
+
+    Attributes:
+        members: the locations that it consists of.
+        origin: the columns, if any, by which rows that are read from it name their location.
+        receipts: how many rows of each trace of an erased user it held.
+    """
+
+    store: "TraceStore"
+    members: Sequence["TraceTables"]
+    origin: Sequence[str] = ()
+    receipts: Table
+
+    spans = _table_of(layouts.SPANS)
+    logs = _table_of(layouts.LOGS)
+    metrics = _table_of(layouts.METRICS)
+    annotations = _table_of(layouts.ANNOTATIONS)
+    metadata = _table_of(layouts.TRACE_METADATA)
+    quarantine = _table_of(layouts.QUARANTINE)
+    held_annotations = _table_of(layouts.HELD_ANNOTATIONS)
+
+    @abstractmethod
+    def table(self, layout: Layout) -> Appendable:
+        """Its table of any layout."""
+
+
+class TraceTables(TableSet):
     """The tables of one location."""
 
-    def __init__(self, schema: Schema, prefix: str) -> None:
+    def __init__(self, store: "TraceStore", schema: Schema, prefix: str) -> None:
+        self.store = store
         self.schema = schema
         self.prefix = prefix
+        self.members = [self]
         self._tables: dict[Layout, Table] = {}
-        self.spans = self.table(layouts.SPANS)
-        self.logs = self.table(layouts.LOGS)
-        self.metrics = self.table(layouts.METRICS)
-        self.annotations = self.table(layouts.ANNOTATIONS)
-        self.metadata = self.table(layouts.TRACE_METADATA)
-        self.quarantine = self.table(layouts.QUARANTINE)
-        self.held_annotations = self.table(layouts.HELD_ANNOTATIONS)
-        self.erasures = self.table(layouts.ERASURES)
+        self.receipts = self.table(layouts.ERASURES)
 
     def table(self, layout: Layout) -> Table:
         """The location's table of any layout, called ``<prefix>_<layout name>``."""
@@ -69,7 +96,7 @@ class TraceTables:
 
 
 class TraceStore:
-    """All locations below one root folder, with the experiments' bindings and evaluation runs.
+    """All locations below one root folder, with the bindings, the evaluation runs and what was erased.
 
     In SQL, the spans of the location ``prod.helpdesk.live`` in a store named ``traces`` are the table
     ``traces__prod__helpdesk.live_otel_spans``. Without a name, the store takes one from its root.
@@ -82,23 +109,28 @@ class TraceStore:
         self.system = self._schema(SYSTEM_SCHEMA)
         self.bindings = self.system_table(layouts.BINDINGS)
         self.eval_runs = self.system_table(layouts.EVAL_RUNS)
+        self.erased_traces = self.system_table(layouts.ERASED_TRACES)
+        self.erased_users = self.system_table(layouts.ERASED_USERS)
 
     def at(self, location: Location) -> TraceTables:
         """The tables of a location, whether or not they exist yet."""
-        return TraceTables(self._schema(location.schema_key), identifier(location.prefix))
+        return TraceTables(self, self._schema(location.schema_key), identifier(location.prefix))
+
+    def schema(self, catalog: str, name: str) -> Schema:
+        """The schema that holds the locations of all prefixes, whether or not it exists."""
+        return self._schema(Location(catalog, name, prefix="").schema_key)
 
     def system_table(self, layout: Layout, prefix: str = "") -> Table:
         """A table that belongs to no location."""
         return Table(self.system, prefix + layout.name, layout)
 
     def locations(self) -> list[Location]:
-        """The locations in use: one entry per set of tables. Those of a dropped schema are not."""
+        """The locations in use: one entry per set of tables. A binding outlasts its schema."""
         bound = self.bindings.read().select(*LOCATION_COLUMNS).distinct()
-        locations = sorted(Location(*row) for row in bound.collect())
-        return [each for each in locations if not self._schema(each.schema_key).is_dropped()]
+        return sorted(Location(*row) for row in bound.collect())
 
     def _schema(self, key: str) -> Schema:
-        return Schema(self.spark, f"{self.name}__{key}", f"{self.root}/{SCHEMA_FOLDER}{key}")
+        return Schema(self.spark, f"{self.name}__{key}", self.root, key)
 
 
 def identifier(name: str) -> str:

@@ -1,6 +1,6 @@
 """Streams that append to a location's tables, each row exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,28 +8,42 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tracelake.conventions import USER_FEEDBACK
 from tracelake.functions.spans import is_root
+from tracelake.functions.times import utc_date
 from tracelake.models.pacing import UNPACED, Pacing
 from tracelake.models.scorers import Scorer
 from tracelake.operators.assessments import by_scorer
 from tracelake.operators.datasets import eval_dataset, exchange_columns, request_exchanges
+from tracelake.operators.keyed import broadcast_if_small
 from tracelake.operators.spans import SPAN_KEY
-from tracelake.store.evaluations import log_scores
-from tracelake.store.ingest import ingest_spans
-from tracelake.store.layouts import REVIEW_QUEUE
-from tracelake.store.tables import Appendable
-from tracelake.store.trace_store import TraceTables
-from tracelake.streaming.runner import StreamSettings, start
+from tracelake.session import checkpoint
+from tracelake.sources import otlp
+from tracelake.store.evaluations import append_scores, log_scores
+from tracelake.store.ingest import DELIVERY, store_spans
+from tracelake.store.layouts import DAY, REVIEW_QUEUE
+from tracelake.store.tables import Appendable, days_of
+from tracelake.store.trace_store import TableSet
+from tracelake.streaming.runner import StreamSettings, start, start_with_new_keys
 
 
 def stream_ingest(
-    batches: DataFrame, tables: TraceTables, settings: StreamSettings, within_days: int | None = None
+    batches: DataFrame,
+    tables: TableSet,
+    settings: StreamSettings,
+    decode: Callable[[DataFrame], DataFrame] = otlp.decode_spans,
 ) -> StreamingQuery:
-    """Ingests trace exports as they arrive; see ``store.ingest.ingest_spans``.
+    """Ingests trace exports as they arrive; see ``store.ingest.store_spans``.
 
-    The spans table is the only state, so the stream also skips spans that a batch job has loaded.
+    It also skips the spans that other jobs have loaded before it was started or resumed.
     """
-    exports = batches.where(F.col("signal_type") == "traces")
-    return start(exports, lambda batch, _: ingest_spans(batch, tables, within_days), settings)
+    # A rejected record must not use up the key of a span that may yet arrive sound.
+    rejection = F.when(F.col("reject_reason").isNotNull(), F.concat_ws("/", *DELIVERY))
+    records = decode(batches).withColumn("rejection", rejection)
+    stored = tables.spans.read().select(*SPAN_KEY, F.lit(None).cast("string").alias("rejection"))
+
+    def store(batch: DataFrame, all_new: bool) -> None:
+        store_spans(batch, tables, all_new)
+
+    return start_with_new_keys(records, stored, tables.spans, store, settings)
 
 
 def stream_evaluate(
@@ -41,22 +55,34 @@ def stream_evaluate(
     pacing: Pacing = UNPACED,
 ) -> StreamingQuery:
     """Scores each request once, when its root span arrives, and appends the scores."""
+    roots = spans.where(is_root()).withColumns(exchange_columns())
+    requests = roots.select(*SPAN_KEY, "experiment_id", *exchange_columns())
+    is_own = (F.col("run_id") == run_id) & F.col("scorer").isin([scorer.name for scorer in scorers])
+    scores = annotations.read().where(is_own).groupBy(*SPAN_KEY).count()
+    scored = scores.where(F.col("count") >= len(scorers)).drop("count")
 
-    def score_new(batch: DataFrame, _: int) -> None:
-        log_scores(eval_dataset(request_exchanges(batch)), scorers, annotations, run_id, pacing)
+    def score(batch: DataFrame, all_new: bool) -> None:
+        (append_scores if all_new else log_scores)(eval_dataset(batch), scorers, annotations, run_id, pacing)
 
-    return start(spans.where(is_root()).drop("events"), score_new, settings)
+    return start_with_new_keys(requests, scored, annotations, score, settings)
 
 
 def stream_review_queue(
-    spans: DataFrame, annotations: DataFrame, queue: Appendable, settings: StreamSettings
+    spans: DataFrame,
+    annotations: DataFrame,
+    read_spans: Callable[[], DataFrame],
+    queue: Appendable,
+    settings: StreamSettings,
 ) -> StreamingQuery:
     """Fills a ``REVIEW_QUEUE`` table with each complaint and the request that it is about.
 
     Either may arrive first. With ``max_delay``, they must also lie within that time of each other.
+
+    Args:
+        read_spans: reads the table that ``spans`` streams. The state holds only the key and time of a
+            request; the text of the few that draw a complaint is fetched from there.
     """
-    roots = spans.where(is_root()).withColumns(exchange_columns())
-    requests = roots.select(*SPAN_KEY, "experiment_id", *exchange_columns())
+    requests = spans.where(is_root()).select(*SPAN_KEY, F.col("time").alias("started_at"))
     complaints = annotations.where(by_scorer(USER_FEEDBACK) & (F.col("value") == 0)).select(
         "annotation_id", F.col("trace_id").alias("about"), F.col("time").alias("feedback_at"), "rationale"
     )
@@ -64,13 +90,25 @@ def stream_review_queue(
     if settings.max_delay:
         started_at, delay = F.col("started_at"), F.lit(settings.max_delay).cast("interval")
         belong_together &= F.col("feedback_at").between(started_at - delay, started_at + delay)
-    entries = (
-        settings.without_copies(complaints, ("annotation_id",), "feedback_at")
-        .join(settings.without_copies(requests, SPAN_KEY, "started_at"), belong_together)
-        .select(*REVIEW_QUEUE.columns)
+    matches = settings.without_copies(complaints, ("annotation_id",), "feedback_at").join(
+        settings.without_copies(requests, SPAN_KEY, "started_at"), belong_together
     )
 
     def enqueue(batch: DataFrame, _: int) -> None:
-        queue.append(queue.unseen(batch, ["annotation_id", "span_id"], within_days=0), by_day=True)
+        if not (batch := checkpoint(batch)).isEmpty():
+            entries = _with_exchanges(batch, read_spans()).select(*REVIEW_QUEUE.columns)
+            queue.append_new(entries, ["annotation_id", "span_id"], within_days=0)
+
+    return start(matches, enqueue, settings)
+
 
-    return start(entries, enqueue, settings)
+def _with_exchanges(matches: DataFrame, spans: DataFrame) -> DataFrame:
+    """Adds request and response, opening only the days, or without days the range of time, of the matches."""
+    if DAY in spans.columns:
+        is_near = F.col(DAY).isin(sorted(days_of(matches.select(utc_date("started_at").alias(DAY)))))
+    else:
+        bounds = matches.agg(*[F.unix_micros(end("started_at")) for end in (F.min, F.max)]).first()
+        is_near = F.col("time").between(*[F.timestamp_micros(F.lit(bound)) for bound in bounds])
+    keys = list(SPAN_KEY)
+    wanted = spans.where(is_near).join(broadcast_if_small(matches.select(keys)), keys, "left_semi")
+    return request_exchanges(wanted).join(matches.drop("started_at"), keys)

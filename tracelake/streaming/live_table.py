@@ -1,10 +1,13 @@
 """A table that a stream upserts into at the cost of an append."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.operators.keyed import join_skewed, last_per_key
-from tracelake.store.layouts import LiveLayout
+from tracelake.operators.keyed import last_per_key
+from tracelake.store.layouts import DAY, LiveLayout
+from tracelake.store.tables import days_of
 from tracelake.store.trace_store import TraceTables
 
 BATCHES_BETWEEN_COMPACTIONS = 100
@@ -24,6 +27,7 @@ class LiveTable:
         self.versions = tables.table(live.versions)
         self._live = live
         self._compact_every = compact_every
+        self._compacted_at = datetime.now(UTC)
         self.versions.register()
         tables.publish_view(
             live.layout.name,
@@ -36,20 +40,24 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        rows = self.versions.read().select(*self._live.layout.columns)
-        return last_per_key(rows, self._live.key, self._live.version)
+        return self._newest(self.versions.read())
 
     def upsert(self, rows: DataFrame, batch_id: int = 0) -> None:
         """Makes each row the current one of its key, unless a newer one is stored."""
-        self.versions.append(rows.select(*self._live.layout.columns), by_day=True)
+        rows = self._live.versions.conform(rows.select(*self._live.layout.columns))
+        # The sink of a stateful stream cannot rebalance, and a micro-batch needs one file per day.
+        self.versions.append(rows.repartition(DAY), by_day=True)
         if (batch_id + 1) % self._compact_every == 0:
-            self.compact()
+            self.compact(since=self._compacted_at)
 
-    def compact(self) -> None:
-        """Removes the superseded versions."""
+    def compact(self, since: datetime | None = None) -> None:
+        """Removes the superseded versions: all, or those among the days that were written ``since``."""
         self.versions.recover()
-        key, version = self._live.key, F.struct(*self._live.version)
-        stored = self.versions.read().select(*key, *self._live.version)
-        newest = stored.groupBy(*key).agg(F.max(version).alias("newest"))
-        superseded = join_skewed(stored, newest, key).where(version < F.col("newest"))
-        self.versions.delete(superseded.drop("newest"))
+        stored = self.versions.read()
+        if since:
+            stored = stored.where(F.col("_metadata.file_modification_time") >= since)
+        self.versions.rewrite(days_of(stored), self._newest)
+        self._compacted_at = datetime.now(UTC)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return last_per_key(versions.select(*self._live.layout.columns), self._live.key, self._live.version)

@@ -5,9 +5,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tracelake import folders
+from tracelake.operators.keyed import union_all
 from tracelake.session import is_local
+from tracelake.store.tables import Appendable
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -58,6 +62,39 @@ def start(
         return writer.start()
 
 
+def start_with_new_keys(
+    rows: DataFrame,
+    stored_keys: DataFrame,
+    target: Appendable,
+    sink: Callable[[DataFrame, bool], None],
+    settings: StreamSettings,
+) -> StreamingQuery:
+    """Hands ``sink`` the first row of each key, however late, and whether all are sure to be new.
+
+    The keys live in the state store, so a micro-batch costs only its own size. If ``target`` was written
+    while the stream did not run, its ``stored_keys`` are fed into the state with the next batch. Only that
+    batch, and one that is repeated after a stop, can hold stored keys, for which the sink must then check.
+    """
+    spark, folder = rows.sparkSession, settings.checkpoint_folder
+    begun, finished = (_last_batch(spark, f"{folder}/{log}") for log in ("offsets", "commits"))
+    seeds = f"{folder}/seeds"
+    folders.create(spark, seeds)
+    if target.appended_since(folders.modified_at(spark, f"{folder}/commits/{finished}") or 0):
+        stored_keys.write.mode("append").parquet(f"{seeds}/{begun + 1}")
+    checked_until = max(begun, _last_batch(spark, seeds))
+    seeded = spark.readStream.schema(stored_keys.schema).parquet(seeds, recursiveFileLookup=True)
+    firsts = union_all([rows.withColumn("arrived", F.lit(True)), seeded]).dropDuplicates(stored_keys.columns)
+
+    def hand_over(batch: DataFrame, batch_id: int) -> None:
+        sink(batch.where("arrived").drop("arrived"), batch_id > checked_until)
+
+    return start(firsts, hand_over, settings)
+
+
+def _last_batch(spark: SparkSession, folder: str) -> int:
+    return max((int(name) for name in folders.children(spark, folder) if name.isdecimal()), default=-1)
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fills in settings that the session leaves open, just long enough for a stream to copy them.
