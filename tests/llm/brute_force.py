@@ -130,7 +130,9 @@ def pieces(docs: list[tuple], tokenizer, capacity: int) -> list[tuple]:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         for piece, start in enumerate(range(0, len(ids), capacity)):
             part = ids[start : start + capacity]
-            results.append((doc_id, piece, start, len(part), zlib.crc32(struct.pack(f"<{len(part)}I", *part))))
+            results.append(
+                (doc_id, piece, start, len(part), zlib.crc32(struct.pack(f"<{len(part)}I", *part)))
+            )
     return results
 
 

@@ -31,7 +31,7 @@ ODD_ROWS = [
     (2, ""),
     (3, " \t\n\x0b\x0c\r"),
     (4, "One"),
-    (5, "ÉCOLE İstanbul 🤔\xa0wide　space \x00 ﻿ é 日本語"),
+    (5, "ÉCOLE İstanbul 🤔\xa0wide\u3000space \x00 \ufeff e\u0301 日本語"),
     (6, prose(80, 6)),
     (6, prose(80, 6)),
     (7, prose(80, 6)),

@@ -22,7 +22,10 @@ INSULTS = ["grobnitz", "wexlurk", "snarvish"]
 
 @pytest.mark.parametrize(
     ("job", "label", "fold", "threshold", "rare", "least_f1"),
-    [(jobs.quality_scores, "quality", (4, 2), 0.7, 0, 0.97), (jobs.toxicity_scores, "toxic", (5, 0), 0.5, 1, 0.9)],
+    [
+        (jobs.quality_scores, "quality", (4, 2), 0.7, 0, 0.97),
+        (jobs.toxicity_scores, "toxic", (5, 0), 0.5, 1, 0.9),
+    ],
 )
 def test_held_out_accuracy(spark, data_root, job, label, fold, threshold, rare, least_f1):
     folder = str(data_root / "sf0.1")
@@ -37,9 +40,12 @@ def test_held_out_accuracy(spark, data_root, job, label, fold, threshold, rare,
 
 
 @pytest.mark.parametrize(
-    ("job", "fold"), [(jobs.quality_scores, jobs.QUALITY_HELD_OUT), (jobs.toxicity_scores, jobs.TOXICITY_HELD_OUT)]
+    ("job", "fold"),
+    [(jobs.quality_scores, jobs.QUALITY_HELD_OUT), (jobs.toxicity_scores, jobs.TOXICITY_HELD_OUT)],
 )
-def test_neither_held_out_labels_nor_row_order_change_a_score(spark, data_dir, sample_rows, tmp_path, job, fold):
+def test_neither_held_out_labels_nor_row_order_change_a_score(
+    spark, data_dir, sample_rows, tmp_path, job, fold
+):
     def flipped(doc_id, *values):
         is_held_out = zlib.crc32(str(doc_id).encode()) % fold.modulus == fold.remainder
         return doc_id, *[value ^ is_held_out for value in values]
@@ -50,7 +56,9 @@ def test_neither_held_out_labels_nor_row_order_change_a_score(spark, data_dir, s
 
 @pytest.mark.parametrize("trainer", [QualityTrainer(), ToxicityTrainer()])
 def test_odd_rows_and_labels_and_none_at_all(spark, odd, nothing, trainer):
-    labels = table(spark, [(1, 1), (2, 0), (4, None), (5, 0), (5, 1), (6, 1), (6, 1), (7, 0), (None, 1)], LABELS)
+    labels = table(
+        spark, [(1, 1), (2, 0), (4, None), (5, 0), (5, 1), (6, 1), (6, 1), (7, 0), (None, 1)], LABELS
+    )
     for model in (trainer.fit(odd, labels), trainer.fit(nothing, labels)):
         scored = model.score(odd.withColumn("score", F.lit("stale")))
         scores = [row.score for row in scored.select("score").collect()]

@@ -53,9 +53,12 @@ def test_odd_rows_and_none(spark, odd, nothing, items):
 
 
 def test_the_job_on_the_sample(spark, data_dir, sample_rows):
+    def digest(ids):
+        return brute_force.sha256(",".join(sorted(map(str, ids))))
+
     items = read_rows(data_dir, "benchmark", "item_id", "text")
     expected = [
-        (doc_id, words, hit, len(ids), brute_force.sha256(",".join(sorted(map(str, ids)))), 0 < words <= 20 * hit)
+        (doc_id, words, hit, len(ids), digest(ids), 0 < words <= 20 * hit)
         for doc_id, words, hit, ids in brute_force.overlaps(sample_rows, items)
     ]
     assert any(row[-1] for row in expected)

@@ -47,8 +47,11 @@ def test_families_are_told_apart_and_other_paragraphs_stay_unknown(spark, scanne
 
 
 def test_every_notice_of_a_long_text_is_listed(spark, scanner):
-    text = "Released under the MIT License.\n" + "Some words.\n" * 50_000 + "Get a license.\nAll rights reserved."
-    scanned = scanner.scan(table(spark, [(1, text), (None, text)])).select("notices.paragraph", "notices.family")
+    filler = "Some words.\n" * 50_000
+    text = f"Released under the MIT License.\n{filler}Get a license.\nAll rights reserved."
+    scanned = scanner.scan(table(spark, [(1, text), (None, text)])).select(
+        "notices.paragraph", "notices.family"
+    )
     assert_rows(scanned, [([0, 50_001, 50_002], ["MIT", "unknown", "proprietary"])] * 2)
 
 

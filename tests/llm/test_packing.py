@@ -35,7 +35,7 @@ def assert_tight(packed, capacity):
 
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(spark, path):
     random = Random(0)
-    parts = [*"aZßÉÿªµ×İΣ日🤔7.,;!?'<| \n\x0b\x1c\x85\xa0́", "'s", "the", "<|endoftext|>", "   "]
+    parts = [*"aZßÉÿªµ×İΣ日🤔7.,;!?'<| \n\x0b\x1c\x85\xa0\u0301", "'s", "the", "<|endoftext|>", "   "]
     rows = [(n, "".join(random.choices(parts, k=random.randrange(25)))) for n in range(3_000)]
     rows += [(-point, f"{chr(point)}a{chr(point)}.") for point in range(1, 0x180)]
     pieces = cut_pieces(table(spark, rows), path, capacity=16, end_id=0, by_word=True)

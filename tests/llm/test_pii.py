@@ -13,7 +13,7 @@ from tracelake.llm.pii import PiiDetector
 from tracelake.llm.weak_supervision import LabelModel, fit_logistic
 
 REDACTIONS = {
-    "🤔 Mail jo.81@mail.example.com﻿ now": "🤔 Mail [EMAIL]﻿ now",
+    "🤔 Mail jo.81@mail.example.com\ufeff now": "🤔 Mail [EMAIL]\ufeff now",
     "Write to jo [at] example [dot] org today": "Write to [EMAIL] today",
     "host 192.0.2.17 and 2001:db8:0:0:0:0:0:1": "host [IP] and [IP]",
     "Pay with 4111 1111 1111 1111.": "Pay with [CARD].",
@@ -40,7 +40,9 @@ def detector(spark):
 
 
 def strict(found):
-    return found.selectExpr("doc_id", "transform(filter(pii_spans, x -> x.certain), x -> (x.kind, x.start, x.end))")
+    return found.selectExpr(
+        "doc_id", "transform(filter(pii_spans, x -> x.certain), x -> (x.kind, x.start, x.end))"
+    )
 
 
 def test_the_classifier_adds_spans_to_the_strict_ones_and_leaves_harmless_text(spark, detector):
@@ -82,7 +84,9 @@ def test_expectation_maximisation_recovers_the_reliabilities():
     assert [model.prevalence, *model.hit_rates] == pytest.approx([0.3, *hits], abs=0.02)
     assert model.misfire_rates == pytest.approx(misfires, abs=0.02)
 
-    weights = fit_logistic(np.column_stack([patterns, np.ones(len(counts))]), model.posterior(patterns), counts)
+    weights = fit_logistic(
+        np.column_stack([patterns, np.ones(len(counts))]), model.posterior(patterns), counts
+    )
     assert np.mean((fired @ weights[:-1] + weights[-1] > 0) == truth[:, 0]) > 0.94
 
 

@@ -56,7 +56,9 @@ def test_a_rejected_text_reaches_no_later_rule(spark):
 
 def test_the_order_counts_only_rejections_that_earlier_rules_leave():
     outcomes = {frozenset({"cheap", "redundant"}): 50, frozenset({"dear"}): 30, frozenset(): 20}
-    assert Profile({"redundant": 2, "dear": 9, "cheap": 1}, outcomes).best_order() == ["cheap", "dear", "redundant"]
+    assert Profile({"redundant": 2, "dear": 9, "cheap": 1}, outcomes).best_order() == [
+        "cheap", "dear", "redundant"
+    ]
 
 
 def test_the_measured_order_follows_the_corpus(spark):

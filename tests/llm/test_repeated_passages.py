@@ -31,7 +31,9 @@ def test_suffixes_are_ranked_in_lexicographic_order(parts, depth):
 def assert_equals_brute_force(cleaned, rows, min_bytes):
     runs = "transform(removed, run -> array(run.start, run.end))"
     expected = brute_force.without_repeats(rows, min_bytes)
-    assert_rows(cleaned.selectExpr("doc_id", runs, "kept"), [(n, list(map(list, r)), k) for n, r, k in expected])
+    assert_rows(
+        cleaned.selectExpr("doc_id", runs, "kept"), [(n, list(map(list, r)), k) for n, r, k in expected]
+    )
 
 
 def test_the_boundaries_of_a_match(spark):

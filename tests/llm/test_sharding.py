@@ -62,6 +62,8 @@ def test_odd_rows_and_none(odd, nothing):
 
 def test_the_job_on_the_sample(spark, data_dir, sample_rows):
     sharded = jobs.shuffled_shards(spark, data_dir)
-    expected = [(n, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows", None) for n, text in sample_rows]
+    expected = [
+        (n, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows", None) for n, text in sample_rows
+    ]
     assert_rows(sharded.drop("shard", "slot"), expected)
     assert_rows(sharded.select("slot", "shard"), [divmod(n, 8) for n in range(len(sample_rows))])

@@ -62,7 +62,9 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark):
     links = [(n, n + 1) for n in range(300)] + [(-1, -n) for n in range(2, 200)] + [(1_000, 1_001)] * 2
     groups = defaultdict(set)
     with work_tables(spark) as keep:
-        for node, component in connected_components(table(spark, links, "a bigint, b bigint"), keep).collect():
+        for node, component in connected_components(table(spark, links, "a bigint, b bigint"), keep).collect(
+            
+        ):
             groups[component].add(node)
     assert set(map(frozenset, groups.values())) == connected(links)
 

@@ -8,7 +8,7 @@ constant share of the nodes on average, so the passes are logarithmic in number
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.operators.keyed import fits_broadcast, join_skewed
+from tracelake.operators.keyed import broadcast_if_fits, join_skewed
 from tracelake.session import Keep
 
 
@@ -18,11 +18,11 @@ def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
     edges = keep(_edges(links))
     while not edges.isEmpty():
         passes.append(keep(_leaders(edges, seed=len(passes))))
-        leaders = _measured(passes[-1])
+        leaders = broadcast_if_fits(passes[-1])
         edges = keep(_edges(_renamed(_renamed(edges, "a", leaders), "b", leaders)))
     labels = passes.pop() if passes else edges.toDF("node", "component")
     for earlier in reversed(passes):
-        labels = keep(_renamed(earlier, "component", _measured(labels)).select("node", "component"))
+        labels = keep(_renamed(earlier, "component", broadcast_if_fits(labels)).select("node", "component"))
     return labels
 
 
@@ -35,13 +35,10 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     a_wins = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
     winner = F.when(a_wins, F.col("a")).otherwise(F.col("b")).alias("winner")
     offers = edges.select(winner, F.explode(F.array("a", "b")).alias("node"))
-    return offers.groupBy("node").agg(F.min_by("winner", F.xxhash64(F.lit(seed), "winner")).alias("component"))
+    best = F.min_by("winner", F.xxhash64(F.lit(seed), "winner"))
+    return offers.groupBy("node").agg(best.alias("component"))
 
 
 def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     joined = join_skewed(rows, labels.toDF(column, "label"), [column], "left")
     return joined.withColumn(column, F.coalesce("label", column)).drop("label")
-
-
-def _measured(rows: DataFrame) -> DataFrame:
-    return F.broadcast(rows) if fits_broadcast(rows) else rows

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.operators.keyed import fits_broadcast, join_skewed, union_all
+from tracelake.operators.keyed import broadcast_if_fits, join_skewed, union_all
 from tracelake.session import Keep
 
 BITS = 64
@@ -52,7 +52,9 @@ def spanning_links(
         keys: one bigint column of distinct values.
     """
     budget, key = _Budget(max_distance), F.col(keys.columns[0])
-    tries = [F.struct(F.lit(start).alias("rotation"), _rotated(key, start).alias("key")) for start in BLOCK_STARTS]
+    tries = [
+        F.struct(F.lit(start).alias("rotation"), _rotated(key, start).alias("key")) for start in BLOCK_STARTS
+    ]
     crowded = keys.select(F.inline(F.array(*tries)), F.lit(0).cast("bigint").alias("difference"))
     links = []
     for depth in range(LEVELS_PER_PASS, BITS + 1, LEVELS_PER_PASS):
@@ -62,7 +64,7 @@ def spanning_links(
         if large.isEmpty():
             links.append(_finish(rows, depth, budget))
             break
-        rows = join_skewed(rows, F.broadcast(large) if fits_broadcast(large) else large, _PAIR, "left")
+        rows = join_skewed(rows, broadcast_if_fits(large), _PAIR, "left")
         links.append(_finish(rows.where(F.col("size").isNull()), depth, budget))
         both_exist = (F.col("difference") == 0) | F.col("first").between(1, F.col("size") - 1)
         crowded = keep(rows.where(F.col("size").isNotNull() & both_exist).select(*crowded.columns))

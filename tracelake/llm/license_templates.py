@@ -132,7 +132,9 @@ GRANTS = (
     "License: {}",
     "SPDX-License-Identifier: {}",
 )
-VERSIONS = ("", "", "license", "2.0", "3.0 or later", "4.0", "4.0 International License", "version 2.0", "version 3")
+VERSIONS = (
+    "", "", "license", "2.0", "3.0 or later", "4.0", "4.0 International License", "version 2.0", "version 3"
+)
 
 # Names of licences outside these families, and made-up sentences that resemble a notice but are none.
 OTHER_NAMES = (

@@ -28,6 +28,7 @@ UNKNOWN = "unknown"
 TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0, 3.0)
 VARIANTS_OF_GRANTS, VARIANTS_OF_PASSAGES = 6, 40
 NOISE_WORDS = 40
+_SEEDS = "label int, text string, variants int"
 # A line break ends a paragraph, unless it only wraps a long line in the middle of a sentence.
 _PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<![^\n]{50}[\p{L},]\r?\n))"
 _CUE = "|".join(r"\s+".join(map(re.escape, cue.split())) for cue in templates.CUES)
@@ -69,7 +70,9 @@ class LicenseScanner:
         seeds = _seeds(docs, families).select(F.explode(_grams(_words(F.col("text")))).alias("gram"))
         vocabulary = seeds.agg(F.sort_array(F.collect_set("gram"))).first()[0]
         counter = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
-        regression = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=60)
+        regression = LogisticRegression(
+            family="multinomial", regParam=1e-4, standardization=False, maxIter=60
+        )
         model = regression.fit(counter.transform(examples.where("NOT held_out")))
         weights = list(zip(vocabulary, model.coefficientMatrix.toArray().T.tolist()))
         scanner = cls(families, weights, model.interceptVector.toArray().tolist())
@@ -96,7 +99,9 @@ class LicenseScanner:
         by_text = (
             join_skewed(paragraphs.drop("text"), broadcast_if_small(verdicts), ["id"])
             .groupBy("digest")
-            .agg(F.sort_array(F.collect_set(notice)).alias("notices"), F.max(strength)["family"].alias("license"))
+            .agg(
+                F.sort_array(F.collect_set(notice)).alias("notices"), F.max(strength)["family"].alias("license")
+            )
         )
         rows = join_skewed(rows.drop("text"), broadcast_if_small(by_text), ["digest"], "left")
         return unboxed(rows, "license", notices=F.coalesce("notices", F.array()))
@@ -111,7 +116,7 @@ class LicenseScanner:
             F.element_at(names, F.array_position("known", F.array_max("known")).cast("int")).alias("family"),
             F.round(F.array_max("known"), 6).alias("confidence"),
         )
-        rows = predicted.join(self._similarities(paragraphs), ["id", "family"], "left").fillna(0, "similarity")
+        rows = predicted.join(self._similarities(paragraphs), ["id", "family"], "left").fillna(0)
         holds = (F.col("confidence") >= self.min_confidence) & (F.col("similarity") >= self.min_similarity)
         return rows.withColumn("family", F.when(holds, F.col("family")).otherwise(UNKNOWN))
 
@@ -130,7 +135,9 @@ class LicenseScanner:
         )
 
     def _similarities(self, paragraphs: DataFrame) -> DataFrame:
-        listed = [(family.name, text) for family in self.families for text in (*family.names, *family.passages)]
+        listed = [
+            (family.name, text) for family in self.families for text in (*family.names, *family.passages)
+        ]
         grams = (
             literal_table(paragraphs.sparkSession, listed, "family string, template string")
             .withColumn("grams", _grams(_words(F.col("template"))))
@@ -159,9 +166,10 @@ def _seeds(docs: DataFrame, families: Sequence[Family]) -> DataFrame:
     unknown = Family(UNKNOWN, templates.OTHER_NAMES, templates.LOOKALIKES)
     seeds = []
     for label, family in enumerate([unknown, *families]):
-        seeds += [(label, grant.format(name), VARIANTS_OF_GRANTS) for name in family.names for grant in templates.GRANTS]
+        grants = [grant.format(name) for name in family.names for grant in templates.GRANTS]
+        seeds += [(label, grant, VARIANTS_OF_GRANTS) for grant in grants]
         seeds += [(label, passage, VARIANTS_OF_PASSAGES) for passage in family.passages]
-    return literal_table(docs.sparkSession, seeds, "label int, text string, variants int")
+    return literal_table(docs.sparkSession, seeds, _SEEDS)
 
 
 def _examples(docs: DataFrame, families: Sequence[Family], background_paragraphs: int) -> DataFrame:
@@ -178,9 +186,10 @@ def _examples(docs: DataFrame, families: Sequence[Family], background_paragraphs
     def thinned(words: Column) -> Column:
         return F.filter(words, lambda _, at: (F.size(words) < 20) | (F.pmod(F.xxhash64("id", at), 8) > 0))
 
-    unknown = literal_table(docs.sparkSession, [(0, text, 1) for text in background], "label int, text string, variants int")
+    unknown = literal_table(docs.sparkSession, [(0, text, 1) for text in background], _SEEDS)
     noise = F.when(F.col("variant") % 2 == 1, drawn(background, "noise")).otherwise("")
-    words = F.concat(_words(noise), let(_words(F.col("text")), thinned), _words(drawn(templates.VERSIONS, "version")))
+    version = drawn(templates.VERSIONS, "version")
+    words = F.concat(_words(noise), let(_words(F.col("text")), thinned), _words(version))
     return (
         _seeds(docs, families)
         .union(unknown)
@@ -194,7 +203,7 @@ def _examples(docs: DataFrame, families: Sequence[Family], background_paragraphs
 def _has_cue(text: Column) -> Column:
     # Looking for plain strings first spares nearly all texts the far slower pattern.
     openings = F.lit(sorted({max(cue.split(), key=len) for cue in templates.CUES}))
-    return let(F.lower(text), lambda lowered: F.exists(openings, lambda cue: lowered.contains(cue)) & lowered.rlike(_CUE))
+    return let(F.lower(text), lambda low: F.exists(openings, lambda cue: low.contains(cue)) & low.rlike(_CUE))
 
 
 def _words(text: Column) -> Column:

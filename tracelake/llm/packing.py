@@ -87,7 +87,7 @@ class _Census:
         return np.flatnonzero(self.pieces).tolist()
 
     def sequences_lacking(self) -> int:
-        """How many more sequences any packing needs, by the tokens or the number of pieces of a size or more."""
+        """How many more sequences any packing needs, by the tokens and the count of the larger pieces."""
         sizes, capacity = np.arange(len(self.gaps)), len(self.gaps) - 1
         pieces, gaps, tokens = (
             np.cumsum(counts[::-1])[::-1]

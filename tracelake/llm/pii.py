@@ -78,7 +78,7 @@ class PiiDetector:
         return cls(classifiers, kinds)
 
     def find(self, docs: DataFrame) -> DataFrame:
-        """Adds ``pii_spans``, by kind and then start: ``start``, ``end``, ``kind``, ``certain``, ``score``."""
+        """Adds ``pii_spans``, by kind and start: ``start``, ``end``, ``certain``, ``kind``, ``score``."""
         return unboxed(self._found(docs), "pii_spans")
 
     def redact(self, docs: DataFrame) -> DataFrame:
@@ -95,7 +95,8 @@ class PiiDetector:
             own = F.from_json(F.lit(weights), "array<array<double>>")[candidate["kind"]]
             logit = sum_of(F.transform(candidate["features"], lambda feature: own[feature]), "double")
             kept = {field: candidate[field] for field in ("start", "end", "certain")}
-            return F.struct(*named(**kept, kind=F.lit(names)[candidate["kind"]], score=1 / (1 + F.exp(-logit))))
+            kind = F.lit(names)[candidate["kind"]]
+            return F.struct(*named(**kept, kind=kind, score=1 / (1 + F.exp(-logit))))
 
         spans = F.transform(F.sort_array("candidates"), rated)
         accepted = F.filter(spans, lambda each: each["certain"] | (each["score"] > self.threshold))
@@ -120,7 +121,7 @@ def _with_candidates(docs: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
             {_by_finder(map(str, owners))} AS kind, m.start AS start, m.`end` AS `end`,
             {_by_finder(finder.certain for finder in finders)} AS certain,
             {_by_finder(_features(kinds[number]) for number in owners)} AS features))"""
-    rows = boxed(docs, text=text_or_empty()).select("row", computed_once(F.flatten(mentions)).alias("mentions"))
+    rows = boxed(docs, text=text_or_empty()).withColumn("mentions", computed_once(F.flatten(mentions)))
     return rows.select("row", F.expr(candidates).alias("candidates"))
 
 

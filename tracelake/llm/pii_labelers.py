@@ -84,10 +84,10 @@ _INSIDE_A_TOKEN = Labeler(
 _REFERENCE_NUMBER = context("reference_cue", "order invoice isbn serial tracking ref part item", False)
 
 # Common given names and surnames of English, German, French and Spanish.
-_GIVEN_NAMES = """james john robert michael william david richard thomas daniel paul peter mary patricia jennifer
-    linda elizabeth barbara susan sarah jane alice emma olivia hans klaus stefan andreas ursula sabine petra
-    jean pierre philippe nicolas marie nathalie isabelle sophie antonio manuel francisco juan carlos josé maría
-    maria carmen isabel"""
+_GIVEN_NAMES = """james john robert michael william david richard thomas daniel paul peter mary patricia
+    jennifer linda elizabeth barbara susan sarah jane alice emma olivia hans klaus stefan andreas ursula
+    sabine petra jean pierre philippe nicolas marie nathalie isabelle sophie antonio manuel francisco juan
+    carlos josé maría maria carmen isabel"""
 _SURNAMES = """smith johnson williams brown jones miller davis wilson taylor anderson müller schmidt schneider
     fischer weber meyer wagner becker martin bernard dubois durand moreau lefebvre garcía garcia rodríguez
     gonzález fernández lópez martínez sánchez pérez"""
@@ -171,7 +171,9 @@ SECRET = Kind(
     [Finder(r"(?<![\w-])[\w-]{20,}+", plausible=_has("[0-9]") + " AND " + _has("[A-Za-z]"))],
     [
         Labeler("scrambled_but_no_digest", "regexp_count(m.text, '[0-9][G-Zg-z]') >= 2"),
-        gazetteer("key_prefix", r"\A(?:AKIA|[a-z]{2,5}[_-])", "akia ghp_ gho_ glpat- sk- sk_ xoxb- xoxp- hf_"),
+        gazetteer(
+            "key_prefix", r"\A(?:AKIA|[a-z]{2,5}[_-])", "akia ghp_ gho_ glpat- sk- sk_ xoxb- xoxp- hf_"
+        ),
         context("credential_cue", "token key secret password bearer"),
         context("digest_cue", "commit sha checksum digest hash uuid", False),
         regex("made_of_words", "[a-z]{4}[_-][a-z]{4}", False),
@@ -189,7 +191,9 @@ PERSON = Kind(
         gazetteer("given_name", r"\A\p{L}+", _GIVEN_NAMES),
         gazetteer("surname", r"(?<= )\p{L}+", _SURNAMES),
         context("title_cue", "mr mrs ms dr prof dear name herr frau monsieur madame señor señora"),
-        gazetteer("place_or_body", r"(?<= )\p{L}+", "street road avenue city river university company", False),
+        gazetteer(
+            "place_or_body", r"(?<= )\p{L}+", "street road avenue city river university company", False
+        ),
         regex("echo", r"\A(\p{L}++) \1\z", False),
     ],
 )

@@ -73,7 +73,8 @@ class QualityTrainer:
         linear, squared = np.zeros((2, constant + 1))
         for row in np.tile(np.arange(len(labels)), self.epochs):
             entries = slice(*features.offsets[row : row + 2])
-            at, values = np.append(features.columns[entries], constant), np.append(features.values[entries], 1)
+            at = np.append(features.columns[entries], constant)
+            values = np.append(features.values[entries], 1)
             before = squared[at]
             weights = self._leader(linear[at], before)
             gradient = (sigmoid(weights @ values) - labels[row]) * values

@@ -163,7 +163,7 @@ class Cascade:
         return replace(self, rules=[by_name[name] for name in self.profile(docs).best_order()])
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """Adds the reported measures, ``kept``, and ``rejected_by``: the first rule in this order to reject."""
+        """Adds the reported measures, ``kept``, and ``rejected_by``: the first rule that rejects."""
         first_broken = F.coalesce(*map(self._verdict, self.rules))
         rows = self._measured(docs).withColumn("rejected_by", computed_once(first_broken))
         return unboxed(rows, *self.reported, "rejected_by", kept=F.col("rejected_by").isNull())

@@ -12,7 +12,7 @@ from tracelake.llm.batches import of_texts
 from tracelake.llm.components import connected_components
 from tracelake.llm.corpus import boxed, unboxed
 from tracelake.llm.hamming_trie import BITS, MAX_KEYS_PER_TASK, spanning_links
-from tracelake.operators.keyed import first_per_key, fits_broadcast, join_skewed
+from tracelake.operators.keyed import broadcast_if_fits, first_per_key, join_skewed
 from tracelake.session import checkpoint_as_table, work_tables
 
 HASH_SEED = 42
@@ -55,7 +55,8 @@ class SimHash:
         rows = join_skewed(rows, self._groups(rows), ["fingerprint"], "left")
         # Only rows that share the smallest id of a component have to meet in order to pick one.
         firsts = rows.where(F.col("component").isNotNull() & F.col("doc_id").eqNullSafe(F.col("first_id")))
-        chosen = first_per_key(firsts.select("component", "row"), ["component"], [F.col("row").cast("string")])
+        by_content = [F.col("row").cast("string")]
+        chosen = first_per_key(firsts.select("component", "row"), ["component"], by_content)
         return unboxed(rows.where(F.col("component").isNull()).select("row").union(chosen.select("row")))
 
     def _groups(self, rows: DataFrame) -> DataFrame:
@@ -64,7 +65,8 @@ class SimHash:
             distinct = keep(
                 rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"))
             )
-            links = spanning_links(distinct.select("fingerprint"), self.max_distance, keep, self.max_keys_per_task)
+            keys = distinct.select("fingerprint")
+            links = spanning_links(keys, self.max_distance, keep, self.max_keys_per_task)
             labels = connected_components(links, keep).withColumnRenamed("node", "fingerprint")
             members = keep(
                 distinct.join(labels, "fingerprint", "left")
@@ -73,7 +75,7 @@ class SimHash:
             )
             firsts = members.groupBy("component").agg(F.min("doc_id").alias("first_id"))
             groups = checkpoint_as_table(join_skewed(members.drop("doc_id"), firsts, ["component"]))
-        return F.broadcast(groups) if fits_broadcast(groups) else groups
+        return broadcast_if_fits(groups)
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

@@ -28,7 +28,9 @@ _MIXER = np.uint32(0x9E3779B1)
 _BOUNDARY = ord(" ")
 # Code points up to the East Asian punctuation, with all but letters, marks and digits as a word boundary.
 _FOLDED = np.array(
-    [point if unicodedata.category(chr(point))[0] in "LMN" else _BOUNDARY for point in range(0x3040)], np.uint32
+    [
+        point if unicodedata.category(chr(point))[0] in "LMN" else _BOUNDARY for point in range(0x3040)
+    ], np.uint32
 )
 
 

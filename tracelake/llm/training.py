@@ -94,14 +94,17 @@ class SparseRows:
         return np.bincount(self.rows(), self.values * weights[self.columns], len(self))
 
 
-def gathered(sample: DataFrame, features: Callable[[list[bytes]], SparseRows]) -> tuple[SparseRows, np.ndarray]:
+def gathered(
+    sample: DataFrame, features: Callable[[list[bytes]], SparseRows]
+) -> tuple[SparseRows, np.ndarray]:
     """The features, computed by the executors, and the labels of a drawn sample, in the order of rank."""
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch["text"]):
                 rows, found = batch[part].select(["rank", "label"]), features(as_bytes(batch["text"][part]))
-                for name, entries in (("columns", found.columns), ("values", found.values.astype(np.float32))):
+                values = found.values.astype(np.float32)
+                for name, entries in (("columns", found.columns), ("values", values)):
                     rows = rows.append_column(name, pa.ListArray.from_arrays(found.offsets, entries))
                 yield rows
 

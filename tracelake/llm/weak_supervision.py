@@ -40,7 +40,8 @@ class LabelModel:
         model = cls(in_favour, PRIOR_HIT_RATE * each, PRIOR_MISFIRE_RATE * each, 0.5)
 
         def firing_rates(weights: np.ndarray, prior: float) -> np.ndarray:
-            return ((weights * fired).sum(axis=0) + PRIOR_WEIGHT * prior) / (weights.sum(axis=0) + PRIOR_WEIGHT)
+            firings = (weights * fired).sum(axis=0) + PRIOR_WEIGHT * prior
+            return firings / (weights.sum(axis=0) + PRIOR_WEIGHT)
 
         for _ in range(ITERATIONS):
             true = counts * model.posterior(fired)
