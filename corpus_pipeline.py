@@ -21,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one row, with the smallest id, of each group of near duplicates. Wordless texts form one group."""
+    """Keeps the row with the smallest id of each group of near duplicates. Wordless texts are one group."""
     return jobs.NEAR_DUPLICATES.deduplicate(docs)
 
 
@@ -36,7 +36,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(F.col("text") != F.col("row.text"), length).otherwise(F.col("row.n_chars")))
+        has_changed = F.col("text") != F.col("row.text")
+        row = row.withField("n_chars", F.when(has_changed, length).otherwise(F.col("row.n_chars")))
     return unboxed(rows.withColumn("row", row))
 
 
