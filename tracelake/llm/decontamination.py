@@ -15,8 +15,9 @@ from tracelake.llm.corpus import boxed, text_digest, text_or_empty, unboxed
 from tracelake.llm.expressions import ascii_lower, between, each_window, indices, matches, merged, span, sum_of
 from tracelake.operators.keyed import broadcast_if_small, join_skewed
 
-# Words are separated by the ASCII characters other than letters and digits.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Words are separated by the ASCII characters other than letters and digits. They are listed singly,
+# because Java tests a list with one lookup but ranges one after the other.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 _BEFORE_WORD = f"(?<=[{_SEPARATORS}])(?=[^{_SEPARATORS}])"
 
