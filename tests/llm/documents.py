@@ -16,7 +16,8 @@ LABELS = "doc_id bigint, quality int, toxic int"
 SYLLABLES = "an be chi do él fu ga hön is jo ka lu mi ña or pa qué ro su te".split()
 # Names that the operators use for their own work.
 CLASHING = """row id size count hash rank pos col words ids digest content position before kind length anchor
-    label mentions candidates trials runs component first_id _route _range _place dotted.name""".split()
+    label mentions candidates trials runs component first_id _route _range _place given_text
+    dotted.name""".split()
 
 
 def prose(words: int, seed: int = 0) -> str:

@@ -12,6 +12,7 @@ from tracelake import folders
 from tracelake.functions.values import named
 
 SMALL_BYTES_PER_CORE = 8 << 20
+_GIVEN = "given_"
 
 
 @dataclass(frozen=True)
@@ -63,15 +64,24 @@ def literal_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> D
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(as_json), ArrayType(schema))))
 
 
-def boxed(rows: DataFrame, **working: Column) -> DataFrame:
-    """The ``working`` columns, and all given ones inside ``row``, where their names clash with none."""
-    return rows.select(F.struct("*").alias("row"), *named(**working))
+def set_aside(rows: DataFrame, **working: Column) -> DataFrame:
+    """The ``working`` columns, and all of the caller's under names that clash with none."""
+    return rows.select(*[_column(name).alias(_GIVEN + name) for name in rows.columns], *named(**working))
 
 
-def unboxed(rows: DataFrame, *results: str, **computed: Column) -> DataFrame:
-    """The columns that were ``boxed``, followed by the results, which replace any of the same name."""
-    added = [*results, *computed]
-    given = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
+def given(name: str) -> Column:
+    """One of the columns that were set aside."""
+    return _column(_GIVEN + name)
+
+
+def restored(rows: DataFrame, *results: str, **computed: Column) -> DataFrame:
+    """The caller's columns and the results. A result takes the place of a column of the same name."""
+    names = [name.removeprefix(_GIVEN) for name in rows.columns if name.startswith(_GIVEN)]
+    columns = {name.lower(): given(name).alias(name) for name in names}
+    columns |= {name: F.col(name) for name in (*results, *computed)}
     # In a single projection, a result could take a caller's column for one of the same name that it reads.
-    rows = rows.select("row", *results, *named(**computed))
-    return rows.select(*[F.col("row")[name].alias(name) for name in given], *added)
+    return rows.withColumns(computed).select(*columns.values())
+
+
+def _column(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")

@@ -11,8 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions.values import computed_once, let
-from tracelake.llm.corpus import boxed, text_digest, text_or_empty, unboxed
-from tracelake.llm.expressions import ascii_lower, between, each_window, indices, matches, merged, span, sum_of
+from tracelake.llm.corpus import given, restored, set_aside, text_digest, text_or_empty
+from tracelake.llm.expressions import (
+    ascii_lower,
+    between,
+    each_window,
+    indices,
+    matches,
+    merged,
+    span,
+    sum_of,
+)
 from tracelake.operators.keyed import broadcast_if_small, join_skewed
 
 # Words are separated by the ASCII characters other than letters and digits. They are listed singly,
@@ -40,28 +49,28 @@ class Decontaminator:
     max_hit_percent: int = 5
 
     def scan(self, docs: DataFrame) -> DataFrame:
-        """Adds ``n_words``, ``n_hit``, ``hit_spans`` in words, the sorted ``item_ids`` and ``contaminated``."""
-        return unboxed(self._scanned(docs), "n_words", "n_hit", "hit_spans", "item_ids", "contaminated")
+        """Adds ``n_words``, ``n_hit``, ``hit_spans`` in words, sorted ``item_ids`` and ``contaminated``."""
+        return restored(self._scanned(docs), "n_words", "n_hit", "hit_spans", "item_ids", "contaminated")
 
     def drop_documents(self, docs: DataFrame) -> DataFrame:
         """The rows that are not contaminated, unchanged."""
-        return unboxed(self._scanned(docs).where(~F.col("contaminated")))
+        return restored(self._scanned(docs).where(~F.col("contaminated")))
 
     def remove_spans(self, docs: DataFrame, drop_contaminated: bool = False) -> DataFrame:
-        """The rows without their hit words and the separators that follow those. Other texts are unchanged."""
+        """The rows without their hit words and the separators that follow those. Null stays null."""
         rows = self._scanned(docs)
         if drop_contaminated:
             rows = rows.where(~F.col("contaminated"))
-        text = F.col("row.text")
+        text = given("text")
         cleaned = F.when(F.col("n_hit") > 0, _without_words(text, F.col("hit_spans"))).otherwise(text)
-        return unboxed(rows.withColumn("row", F.col("row").withField("text", cleaned)))
+        return restored(rows, text=cleaned)
 
     def _scanned(self, docs: DataFrame) -> DataFrame:
         # Hits belong to a text rather than to an id, so copies are combined before the shuffle.
-        rows = boxed(docs, text=text_or_empty(), digest=text_digest())
+        rows = set_aside(docs, text=text_or_empty(), digest=text_digest())
         hits = broadcast_if_small(self._hits(rows))
         n_words, n_hit = F.col("n_words"), F.col("n_hit")
-        rows = rows.select("row", "digest", F.regexp_count("text", F.lit(_WORD)).cast("bigint").alias("n_words"))
+        rows = rows.withColumn("n_words", F.regexp_count("text", F.lit(_WORD)).cast("bigint"))
         return (
             join_skewed(rows, hits, ["digest"], "left")
             .withColumns({name: F.coalesce(name, F.array()) for name in ("hit_spans", "item_ids")})
@@ -73,7 +82,8 @@ class Decontaminator:
         """``hit_spans`` and ``item_ids`` for the ``digest`` of each text that has any."""
         windows = self._windows()
         # A position is tried only with the lengths of the windows that begin with its word.
-        openings = windows.select(F.xxhash64(F.col("window")[0]).alias("opening"), F.size("window").alias("length"))
+        opening = F.xxhash64(F.col("window")[0]).alias("opening")
+        openings = windows.select(opening, F.size("window").alias("length"))
         words, at, length = F.col("words"), F.col("at"), F.col("length")
         positions = (
             rows.select("digest", computed_once(_words(F.col("text"))).alias("words"))
@@ -103,7 +113,8 @@ class Decontaminator:
 
         def windows_of(words: Column) -> Column:
             is_short = F.size(words).between(1, self.window_words - 1)
-            return F.when(is_short, F.array(words)).otherwise(each_window(words, self.window_words, lambda x: x))
+            sliding = each_window(words, self.window_words, lambda window: window)
+            return F.when(is_short, F.array(words)).otherwise(sliding)
 
         windows = F.explode(let(_words(text_or_empty()), windows_of)).alias("window")
         return (

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tracelake.functions.values import computed_once, let
 from tracelake.llm import license_templates as templates
-from tracelake.llm.corpus import boxed, literal_table, text_digest, text_or_empty, unboxed
+from tracelake.llm.corpus import literal_table, restored, set_aside, text_digest, text_or_empty
 from tracelake.llm.expressions import each_window, indices, matches, sum_of
 from tracelake.llm.license_templates import FAMILIES, Family
 from tracelake.operators.keyed import broadcast_if_small, join_skewed
@@ -85,7 +85,7 @@ class LicenseScanner:
         ``confidence`` in the likeliest family and the ``similarity`` to that family's closest template.
         One that is not both predicted and confirmed is ``unknown``. Without notices, ``license`` is null.
         """
-        rows = boxed(docs, text=text_or_empty(), digest=text_digest())
+        rows = set_aside(docs, text=text_or_empty(), digest=text_digest())
         paragraphs = checkpoint_as_table(
             rows.where(_has_cue(F.col("text")))
             .select("digest", F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph", "text"))
@@ -100,11 +100,12 @@ class LicenseScanner:
             join_skewed(paragraphs.drop("text"), broadcast_if_small(verdicts), ["id"])
             .groupBy("digest")
             .agg(
-                F.sort_array(F.collect_set(notice)).alias("notices"), F.max(strength)["family"].alias("license")
+                F.sort_array(F.collect_set(notice)).alias("notices"),
+                F.max(strength)["family"].alias("license"),
             )
         )
         rows = join_skewed(rows.drop("text"), broadcast_if_small(by_text), ["digest"], "left")
-        return unboxed(rows, "license", notices=F.coalesce("notices", F.array()))
+        return restored(rows, "license", notices=F.coalesce("notices", F.array()))
 
     def classify(self, paragraphs: DataFrame) -> DataFrame:
         """``family``, ``confidence`` and ``similarity`` for each ``id`` with its distinct ``grams``."""

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelake.llm.corpus import boxed, unboxed
+from tracelake.llm.corpus import restored, set_aside
 from tracelake.llm.expressions import indices
 from tracelake.llm.sweep import sweep
 from tracelake.operators.keyed import union_all
@@ -36,7 +36,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         ValueError: if a length is not between 1 and ``capacity``.
     """
     stored = checkpoint_as_table(
-        boxed(
+        set_aside(
             pieces,
             id=F.monotonically_increasing_id(),
             size=F.coalesce("length", F.lit(0)).cast("bigint"),
@@ -44,8 +44,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         )
     )
     with work_tables(pieces.sparkSession) as keep:
-        places = _places(stored.drop("row").withColumn(_KIND, F.lit(PIECE)), capacity, keep)
-    return unboxed(stored.join(places, "id"), "sequence_id", "offset")
+        places = _places(stored.select("id", _SIZE, "rank", F.lit(PIECE).alias(_KIND)), capacity, keep)
+    return restored(stored.join(places, "id"), "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

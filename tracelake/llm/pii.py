@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tracelake.functions.values import computed_once, let, named
-from tracelake.llm.corpus import boxed, text_or_empty, unboxed
+from tracelake.llm.corpus import given, restored, set_aside, text_or_empty
 from tracelake.llm.expressions import between, matches, merged, running_sums, sum_of
 from tracelake.llm.pii_labelers import KINDS, Kind
 from tracelake.llm.weak_supervision import LabelModel, fit_logistic
@@ -79,13 +79,13 @@ class PiiDetector:
 
     def find(self, docs: DataFrame) -> DataFrame:
         """Adds ``pii_spans``, by kind and start: ``start``, ``end``, ``certain``, ``kind``, ``score``."""
-        return unboxed(self._found(docs), "pii_spans")
+        return restored(self._found(docs), "pii_spans")
 
     def redact(self, docs: DataFrame) -> DataFrame:
         """Replaces each run of spans in ``text`` by the kind of its first, as in ``[EMAIL]``. Null stays."""
-        text, spans = F.col("row.text"), F.col("pii_spans")
+        text, spans = given("text"), F.col("pii_spans")
         redacted = F.when(F.size(spans) > 0, _redacted(text, spans)).otherwise(text)
-        return unboxed(self._found(docs).withColumn("row", F.col("row").withField("text", redacted)))
+        return restored(self._found(docs), text=redacted)
 
     def _found(self, docs: DataFrame) -> DataFrame:
         names = [kind.name for kind in self.kinds]
@@ -100,11 +100,11 @@ class PiiDetector:
 
         spans = F.transform(F.sort_array("candidates"), rated)
         accepted = F.filter(spans, lambda each: each["certain"] | (each["score"] > self.threshold))
-        return _with_candidates(docs, self.kinds).select("row", computed_once(accepted).alias("pii_spans"))
+        return _with_candidates(docs, self.kinds).withColumn("pii_spans", computed_once(accepted))
 
 
 def _with_candidates(docs: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
-    """Each ``row`` with its ``candidates``, which name their ``kind`` and active ``features`` by number."""
+    """Each row with its ``candidates``, which name their ``kind`` and active ``features`` by number."""
     owners, finders = zip(*[(number, each) for number, kind in enumerate(kinds) for each in kind.finders])
     text, patterns = F.col("text"), F.lit([finder.pattern for finder in finders])
     hinted = [
@@ -121,8 +121,8 @@ def _with_candidates(docs: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
             {_by_finder(map(str, owners))} AS kind, m.start AS start, m.`end` AS `end`,
             {_by_finder(finder.certain for finder in finders)} AS certain,
             {_by_finder(_features(kinds[number]) for number in owners)} AS features))"""
-    rows = boxed(docs, text=text_or_empty()).withColumn("mentions", computed_once(F.flatten(mentions)))
-    return rows.select("row", F.expr(candidates).alias("candidates"))
+    rows = set_aside(docs, text=text_or_empty()).withColumn("mentions", computed_once(F.flatten(mentions)))
+    return rows.withColumn("candidates", F.expr(candidates))
 
 
 def _by_finder(values: Iterable[str]) -> str:

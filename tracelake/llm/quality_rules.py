@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions.values import computed_once, let
-from tracelake.llm.corpus import boxed, text_or_empty, unboxed
+from tracelake.llm.corpus import restored, set_aside, text_or_empty
 from tracelake.llm.expressions import each_window, matches, merged, span, sum_of
 
 REPEAT_WINDOW_WORDS = 8
@@ -166,11 +166,11 @@ class Cascade:
         """Adds the reported measures, ``kept``, and ``rejected_by``: the first rule that rejects."""
         first_broken = F.coalesce(*map(self._verdict, self.rules))
         rows = self._measured(docs).withColumn("rejected_by", computed_once(first_broken))
-        return unboxed(rows, *self.reported, "rejected_by", kept=F.col("rejected_by").isNull())
+        return restored(rows, *self.reported, "rejected_by", kept=F.col("rejected_by").isNull())
 
     def _measured(self, docs: DataFrame) -> DataFrame:
         measures = [_measure(name).alias(name) for name in self.reported]
-        rows = boxed(docs, text=text_or_empty())
+        rows = set_aside(docs, text=text_or_empty())
         return rows.select("*", F.inline(F.array(F.struct(*measures)))) if measures else rows
 
     def _verdict(self, rule: Rule) -> Column:

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from tracelake.functions.values import computed_once
 from tracelake.llm.batches import as_bytes, chunks, counting_up, run_starts
-from tracelake.llm.corpus import boxed, text_or_empty, unboxed
+from tracelake.llm.corpus import restored, set_aside, text_or_empty
 from tracelake.llm.expressions import between, merged
 from tracelake.llm.suffix_sort import DIGIT_BYTES, suffix_ranks
-from tracelake.operators.keyed import fits_broadcast, join_skewed, union_all
+from tracelake.operators.keyed import broadcast_if_fits, join_skewed, union_all
 from tracelake.session import Keep, checkpoint_as_table, work_tables
 
 MAX_SEGMENT_SUFFIXES = 64
@@ -54,13 +54,14 @@ class RepeatedPassages:
 
         ``kept`` is binary because a run may begin or end inside a character.
         """
-        rows = boxed(
+        rows = set_aside(
             docs,
             doc_id=F.col("doc_id").cast("bigint"),
             text_hash=F.xxhash64("text"),
             content=text_or_empty().cast("binary"),
         )
-        texts = rows.drop("row").where(F.col("doc_id").isNotNull() & (F.length("content") >= self.min_bytes))
+        can_match = F.col("doc_id").isNotNull() & (F.length("content") >= self.min_bytes)
+        texts = rows.select("doc_id", "text_hash", "content").where(can_match)
         with work_tables(docs.sparkSession) as keep:
             candidates = join_skewed(texts, keep(self._shared_anchors(texts)), ["doc_id"])
             spans = self._repeated_spans(keep(candidates.mapInArrow(self._segments, _SEGMENTS)), keep)
@@ -68,7 +69,7 @@ class RepeatedPassages:
             removed = checkpoint_as_table(spans.groupBy("doc_id", "text_hash").agg(runs))
         rows = join_skewed(rows, removed, ["doc_id", "text_hash"], "left")
         rows = rows.withColumn("removed", computed_once(F.coalesce("runs", F.array())))
-        return unboxed(rows, "removed", kept=_without(F.col("content"), F.col("removed")))
+        return restored(rows, "removed", kept=_without(F.col("content"), F.col("removed")))
 
     def _shared_anchors(self, texts: DataFrame) -> DataFrame:
         """For each ``doc_id``, those of its ``anchors`` that another row has too."""
@@ -92,7 +93,7 @@ class RepeatedPassages:
             slices = F.ceil(F.count("*") / self.segments_per_sort).alias("slices")
             is_decided = (F.min("doc_id") == F.max("doc_id")).alias("is_decided")
             crowded = keep(segments.groupBy("anchor").agg(slices, is_decided).where("slices > 1"))
-            crowded = F.broadcast(crowded) if fits_broadcast(crowded) else crowded
+            crowded = broadcast_if_fits(crowded)
             own_slice = F.pmod(F.xxhash64("doc_id", "text_hash", "start", F.lit(len(spans))), F.col("slices"))
             undecided = join_skewed(segments, crowded, ["anchor"], "left").where("is_decided IS NOT TRUE")
             dealt = undecided.select(
@@ -121,7 +122,7 @@ class RepeatedPassages:
                 yield pa.record_batch({"anchor": anchors, "doc_id": doc_ids, "settled": settled})
 
     def _segments(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Cuts out the runs of suffixes whose anchor is shared, each with all bytes that its suffixes need."""
+        """Cuts out the runs of suffixes whose anchor is shared, with all bytes that those need."""
         for batch in batches:
             for part in chunks(batch["content"], CHUNK_BYTES):
                 rows, found, contents = batch[part], [], []
@@ -154,7 +155,7 @@ class RepeatedPassages:
         return np.concatenate(runs, axis=1)
 
     def _judge(self, segments: pa.Table) -> pa.Table:
-        """Sorts the suffixes of some buckets. Returns spans to remove and, with ``content``, slices' winners."""
+        """Sorts some buckets. Returns the spans to remove and, with ``content``, the slices' winners."""
         sizes = pc.binary_length(segments["content"]).to_numpy()
         data = b"".join(segments["content"].to_numpy())
         suffixes = sizes - self.min_bytes + 1
@@ -182,10 +183,9 @@ class RepeatedPassages:
         lasts = np.append(firsts[1:], len(owners)) - 1
         firsts, lasts = firsts[is_repeat[firsts]], lasts[is_repeat[firsts]]
         winners = np.flatnonzero(~is_repeat & segments["is_sliced"].to_numpy()[owners])
-        contents = pa.array([data[at : at + self.min_bytes] for at in places[winners].tolist()], pa.binary())
-        return pa.concat_tables(
-            [verdicts(firsts, lasts, pa.nulls(len(firsts), pa.binary())), verdicts(winners, winners, contents)]
-        )
+        contents = [data[at : at + self.min_bytes] for at in places[winners].tolist()]
+        removed = verdicts(firsts, lasts, pa.nulls(len(firsts), pa.binary()))
+        return pa.concat_tables([removed, verdicts(winners, winners, pa.array(contents, pa.binary()))])
 
 
 def _anchors(text: bytes, length: int) -> np.ndarray:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.llm.corpus import boxed, unboxed
+from tracelake.llm.corpus import restored, set_aside
 from tracelake.llm.sweep import sweep
 from tracelake.session import checkpoint_as_table
 
@@ -69,11 +69,11 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         raise ValueError("There must be at least one shard.")
     content = F.xxhash64(F.struct("*").cast("string"))
     # Copies are interchangeable. Their origin only lets a large group of them span several ranges.
-    rows = boxed(docs, id=F.col("doc_id"), content=content, origin=F.spark_partition_id())
+    rows = set_aside(docs, id=F.col("doc_id"), content=content, origin=F.spark_partition_id())
     numbered = sweep(rows, ["id", "content", "origin"], F.lit(1), checkpoint_as_table)
     permutation = FeistelPermutation(numbered.count(), seed)
     position = F.col("position")
-    return unboxed(
+    return restored(
         numbered.withColumn("position", permutation.forward(F.col("before"))),
         row_number=F.col("before"),
         shard=(position % shards).cast("int"),

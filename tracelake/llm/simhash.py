@@ -10,9 +10,9 @@ from xxhash import xxh64_intdigest
 
 from tracelake.llm.batches import of_texts
 from tracelake.llm.components import connected_components
-from tracelake.llm.corpus import boxed, unboxed
+from tracelake.llm.corpus import restored, set_aside
 from tracelake.llm.hamming_trie import BITS, MAX_KEYS_PER_TASK, spanning_links
-from tracelake.operators.keyed import broadcast_if_fits, first_per_key, join_skewed
+from tracelake.operators.keyed import broadcast_if_fits, join_skewed
 from tracelake.session import checkpoint_as_table, work_tables
 
 HASH_SEED = 42
@@ -51,13 +51,14 @@ class SimHash:
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of each component: that with the smallest id, null last, and of repeated rows one."""
-        rows = checkpoint_as_table(boxed(docs, doc_id=F.col("doc_id"), fingerprint=self.fingerprint("text")))
+        fingerprinted = set_aside(docs, doc_id=F.col("doc_id"), fingerprint=self.fingerprint("text"))
+        rows = checkpoint_as_table(fingerprinted)
         rows = join_skewed(rows, self._groups(rows), ["fingerprint"], "left")
         # Only rows that share the smallest id of a component have to meet in order to pick one.
         firsts = rows.where(F.col("component").isNotNull() & F.col("doc_id").eqNullSafe(F.col("first_id")))
-        by_content = [F.col("row").cast("string")]
-        chosen = first_per_key(firsts.select("component", "row"), ["component"], by_content)
-        return unboxed(rows.where(F.col("component").isNull()).select("row").union(chosen.select("row")))
+        least = F.min_by("row", F.col("row").cast("string")).alias("row")
+        chosen = firsts.select("component", F.struct("*").alias("row")).groupBy("component").agg(least)
+        return restored(rows.where(F.col("component").isNull()).union(chosen.select("row.*")))
 
     def _groups(self, rows: DataFrame) -> DataFrame:
         """``fingerprint``, ``component`` and its ``first_id``, for the components of several rows."""

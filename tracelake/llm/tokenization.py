@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tracelake.functions.values import let
 from tracelake.llm.batches import chunks
-from tracelake.llm.corpus import boxed, text_or_empty, unboxed
+from tracelake.llm.corpus import restored, set_aside, text_or_empty
 from tracelake.llm.expressions import indices
 
 ID_BYTES = 4
@@ -45,8 +45,8 @@ def cut_pieces(
     """
     encode = _encoder(docs.sparkSession, tokenizer_path, by_word)
     ids = F.concat(encode(text_or_empty()), F.lit(_packed([end_id])))
-    rows = boxed(docs, ids=ids).select("row", F.posexplode(_slices(F.col("ids"), capacity * ID_BYTES)))
-    return unboxed(
+    rows = set_aside(docs, ids=ids).select("*", F.posexplode(_slices(F.col("ids"), capacity * ID_BYTES)))
+    return restored(
         rows,
         piece=F.col("pos"),
         start=F.col("pos").cast("bigint") * capacity,
