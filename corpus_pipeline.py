@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelake.llm import jobs, packing
-from tracelake.llm.corpus import Corpus, boxed, unboxed
+from tracelake.llm.corpus import Corpus, given, restored, set_aside
 from tracelake.llm.decontamination import Decontaminator
 from tracelake.llm.pii import PiiDetector
 from tracelake.session import checkpoint_as_table, work_tables
@@ -16,8 +16,8 @@ from tracelake.session import checkpoint_as_table, work_tables
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the rows that a model learned from the folder's labelled documents does not rate as toxic."""
-    scored = jobs.toxicity_model(Corpus(spark, sf_dir)).score(boxed(docs, text=F.col("text")))
-    return unboxed(scored.where(F.col("score") < jobs.TOXICITY_THRESHOLD))
+    scored = jobs.toxicity_model(Corpus(spark, sf_dir)).score(set_aside(docs, text=F.col("text")))
+    return restored(scored.where(F.col("score") < jobs.TOXICITY_THRESHOLD))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,13 +32,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces personal data by placeholders and keeps every row. ``n_chars`` follows a text that changed."""
-    rows = PiiDetector.fit(docs).redact(boxed(docs, text=F.col("text")))
-    row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        has_changed = F.col("text") != F.col("row.text")
-        row = row.withField("n_chars", F.when(has_changed, length).otherwise(F.col("row.n_chars")))
-    return unboxed(rows.withColumn("row", row))
+    rows = PiiDetector.fit(docs).redact(set_aside(docs, text=F.col("text")))
+    if "n_chars" not in docs.columns:
+        return restored(rows, "text")
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    n_chars = F.when(F.col("text") != given("text"), length).otherwise(given("n_chars"))
+    return restored(rows, "text", n_chars=n_chars)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
