@@ -22,7 +22,7 @@ from tracelake.session import checkpoint, concurrently
 from tracelake.store import layouts
 from tracelake.store.bindings import Routing, bind_experiments
 from tracelake.store.evaluations import evaluate
-from tracelake.store.ingest import publish_traces
+from tracelake.store.ingest import publish_views, refresh_metadata
 from tracelake.store.maintenance import without_erased
 from tracelake.store.trace_store import TableSet, TraceStore
 
@@ -81,8 +81,9 @@ def run_loop(
     else:
         spans = routing.spans.read()
     scorers = judged_by(settings.judge, *settings.guidelines)
-    scores = report_and_judge(routing, spans, scorers, run_id, settings.pacing, decode_outputs=True)
-    publish_traces(routing, trace_ids)
+    judge = partial(report_and_judge, routing, spans, scorers, run_id, settings.pacing, decode_outputs=True)
+    scores, _ = concurrently(store.spark, [judge, partial(refresh_metadata, routing, trace_ids)])
+    publish_views(routing)
     return _summary(spans, scores)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +60,8 @@ def publish_trace_locations(spark: SparkSession, data_dir: str) -> DataFrame:
         summaries = tables.metadata.read().join(tables.publish_unified().drop("started_at"), "trace_id")
         return summaries.select(F.lit(location).alias("location"), "trace_id", "started_at", "state", *sizes)
 
-    return union_all(map(published, routing.names, routing.members))
+    reads = [partial(published, *location) for location in zip(routing.names, routing.members)]
+    return union_all(concurrently(spark, reads))
 
 
 def reset_trace_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,19 @@ def quarantine(records: DataFrame, tables: TableSet) -> None:
 
 
 def publish_traces(tables: TableSet, trace_ids: DataFrame | None = None) -> None:
-    """Brings each location's trace metadata up to date, and publishes its unified view.
+    """Makes each location's trace metadata and unified view current after a load."""
+    refresh_metadata(tables, trace_ids)
+    publish_views(tables)
+
+
+def publish_views(tables: TableSet) -> None:
+    """Publishes the unified view of each location that holds spans. It follows the tables from then on."""
+    filled = [member for member in tables.members if member.spans.exists()]
+    concurrently(tables.store.spark, [member.publish_unified for member in filled])
+
+
+def refresh_metadata(tables: TableSet, trace_ids: DataFrame | None = None) -> None:
+    """Summarises each trace from the spans that its location holds.
 
     Args:
         trace_ids: the only traces that have gained spans since the last time, if that is known.
@@ -83,9 +95,7 @@ def publish_traces(tables: TableSet, trace_ids: DataFrame | None = None) -> None
     if trace_ids is not None and tables.metadata.exists():
         changed = broadcast_if_small(trace_ids.select("trace_id").distinct())
         spans = join_skewed(tables.spans.near(changed), changed, ["trace_id"], "left_semi")
-    summaries = trace_metadata(spans, *tables.origin).drop(*tables.origin)
-    views = [member.publish_unified for member in tables.members if member.spans.exists()]
-    concurrently(spans.sparkSession, [partial(tables.metadata.upsert, summaries, ["trace_id"]), *views])
+    tables.metadata.upsert(trace_metadata(spans, *tables.origin).drop(*tables.origin), ["trace_id"])
 
 
 def merge_late_spans(batches: DataFrame, tables: TraceTables) -> DataFrame:

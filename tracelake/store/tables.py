@@ -222,10 +222,15 @@ class Table(Appendable):
             self.spark.catalog.recoverPartitions(self.full_name)
         self._registered_at = folder
 
+    def ensure_registered(self) -> None:
+        """Registers the table unless that has been done."""
+        if not (self._registered_at == self.folder and self.spark.catalog.tableExists(self.full_name)):
+            self.register()
+
     def read(self) -> DataFrame:
         if not self.exists():
             return self._no_rows()
-        self._ensure_registered()
+        self.ensure_registered()
         self.spark.catalog.refreshTable(self.full_name)
         return self.spark.table(self.full_name)
 
@@ -317,15 +322,11 @@ class Table(Appendable):
         return self.layout.conform(self.spark.createDataFrame([], self.layout.ddl)).limit(0)
 
     def _insert(self, rows: DataFrame, overwrite: bool = False) -> None:
-        self._ensure_registered()
+        self.ensure_registered()
         rows.write.insertInto(self.full_name, overwrite)
         # The rows may belong to a stream's own session, whose write this one would not notice.
         self.spark.catalog.refreshTable(self.full_name)
 
-    def _ensure_registered(self) -> None:
-        if not (self._registered_at == self.folder and self.spark.catalog.tableExists(self.full_name)):
-            self.register()
-
 
 def new_attempt() -> int:
     """A value for ``ATTEMPT_OPTION``, which names the folder where a write's files await their commit.

@@ -90,7 +90,7 @@ class TraceTables(TableSet):
         """Publishes the view that lists each trace's spans, logs and annotations in one row."""
         sources = {"spans": self.spans, "logs": self.logs, "annotations": self.annotations}
         for table in sources.values():
-            table.register()
+            table.ensure_registered()
         names = {role: table.full_name for role, table in sources.items()}
         return self.publish_view("trace_unified", UNIFIED_SQL.format(**names))
 
