@@ -69,7 +69,7 @@ def _within(messages: Column, number: int) -> Column:
 
 def _status(status: Column) -> Column:
     parts = named(code=_enum(status, _CODE, otlp.STATUS_CODES), message=text(last(status, _MESSAGE)))
-    return F.when(status.isNotNull(), F.struct(*parts))
+    return F.when(status.isNotNull(), F.struct(*parts)).cast("struct<code: string, message: string>")
 
 
 def _event(event: Column) -> Column:
