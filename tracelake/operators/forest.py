@@ -144,13 +144,13 @@ def _ancestry_in_task(traces: pa.Table, label: str | None) -> pa.Table:
         "depth": pa.array(depth, mask=root < 0),
     }
     if label:
-        paths = _paths(traces[label], np.where(root < 0, -1, parent))
-        added["path"] = pc.if_else(root < 0, None, paths).cast(traces[label].type)
+        paths = _paths(traces[label].combine_chunks(), np.where(root < 0, -1, parent))
+        added["path"] = paths.take(pa.array(np.arange(len(root)), mask=root < 0))
         added["parent_label"] = traces[label].take(pa.array(parent, mask=parent < 0))
     return pa.table({**dict(zip(traces.column_names, traces.columns)), **added})
 
 
-def _paths(labels: pa.ChunkedArray, up: np.ndarray) -> pa.ChunkedArray:
+def _paths(labels: pa.Array, up: np.ndarray) -> pa.Array:
     """Each pass puts the path that ends at a row's link in front of the row's own, and doubles the link."""
     paths, separator = labels.fill_null(""), pa.scalar(PATH_SEPARATOR, labels.type)
     while (linked := up >= 0).any():
