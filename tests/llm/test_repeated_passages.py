@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tests.comparison import assert_rows
 from tests.llm import brute_force
 from tests.llm.documents import ODD_ROWS, assert_clashes_survive, prose, table
-from tracelake.llm import jobs
+from tracelake.llm import jobs, piles, repeated_passages
 from tracelake.llm.repeated_passages import RepeatedPassages
 from tracelake.llm.suffix_sort import suffix_ranks
 
@@ -64,6 +64,13 @@ def test_crowded_buckets_change_nothing(spark, min_bytes, segments_per_sort):
     assert_equals_brute_force(cleaned, rows, min_bytes)
 
 
+def test_anchors_that_reach_their_piles_in_several_hops_still_meet(spark, monkeypatch, sample_rows):
+    monkeypatch.setattr(piles, "MAX_FAN_OUT", 4)
+    monkeypatch.setattr(repeated_passages, "TEXT_BYTES_PER_PILE", 20_000)
+    rows = sample_rows[:300]
+    assert_equals_brute_force(RepeatedPassages().remove(table(spark, rows).repartition(5)), rows, 50)
+
+
 def test_odd_rows_and_none(odd, nothing):
     cleaned = RepeatedPassages().remove(odd)
     assert_equals_brute_force(cleaned, ODD_ROWS, 50)

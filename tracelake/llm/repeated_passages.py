@@ -12,21 +12,24 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.functions.values import computed_once
+from tracelake.functions.values import computed_once, total
 from tracelake.llm.batches import as_bytes, chunks, counting_up, run_starts
 from tracelake.llm.corpus import restored, set_aside, text_or_empty
 from tracelake.llm.expressions import between, merged
+from tracelake.llm.piles import Piles, Records
 from tracelake.llm.suffix_sort import DIGIT_BYTES, suffix_ranks
 from tracelake.operators.keyed import broadcast_if_fits, join_skewed, union_all
 from tracelake.session import Keep, checkpoint_as_table, work_tables
 
 MAX_SEGMENT_SUFFIXES = 64
 BLOCK_BYTES = 1 << 16
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 4 << 20
+TEXT_BYTES_PER_PILE = 4 << 20
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_PACKS = "pile bigint, anchor array<bigint>, doc_id array<bigint>"
 _SEGMENTS = "anchor bigint, doc_id bigint, text_hash bigint, start int, content binary"
 _VERDICTS = "doc_id bigint, text_hash bigint, start int, end int, content binary"
 
@@ -63,7 +66,8 @@ class RepeatedPassages:
         can_match = F.col("doc_id").isNotNull() & (F.length("content") >= self.min_bytes)
         texts = rows.select("doc_id", "text_hash", "content").where(can_match)
         with work_tables(docs.sparkSession) as keep:
-            candidates = join_skewed(texts, keep(self._shared_anchors(texts)), ["doc_id"])
+            total_bytes = texts.agg(total(F.length("content"))).first()[0]
+            candidates = join_skewed(texts, keep(self._shared_anchors(texts, total_bytes)), ["doc_id"])
             spans = self._repeated_spans(keep(candidates.mapInArrow(self._segments, _SEGMENTS)), keep)
             runs = merged(F.collect_list(F.struct("start", "end"))).alias("runs")
             removed = checkpoint_as_table(spans.groupBy("doc_id", "text_hash").agg(runs))
@@ -71,15 +75,16 @@ class RepeatedPassages:
         rows = rows.withColumn("removed", computed_once(F.coalesce("runs", F.array())))
         return restored(rows, "removed", kept=_without(F.col("content"), F.col("removed")))
 
-    def _shared_anchors(self, texts: DataFrame) -> DataFrame:
+    def _shared_anchors(self, texts: DataFrame, total_bytes: int) -> DataFrame:
         """For each ``doc_id``, those of its ``anchors`` that another row has too."""
+        count = total_bytes // TEXT_BYTES_PER_PILE + 1
+        by_anchor = Piles.at_least(count, lambda seen: seen["anchor"] ^ seen["settled"] * seen["doc_id"])
+        by_document = Piles.at_least(count, lambda seen: seen["doc_id"])
         sightings = texts.select("doc_id", "content").mapInArrow(
-            self._sightings, "anchor bigint, doc_id bigint, settled boolean"
+            lambda batches: map(by_anchor.send, self._sightings(batches)), f"{_PACKS}, settled array<boolean>"
         )
-        # A settled sighting needs to meet no other, so a frequent anchor does not crowd one task.
-        together = Window.partitionBy("anchor", F.when(F.col("settled"), F.col("doc_id")))
-        shared = sightings.withColumn("seen", F.count("*").over(together)).where("settled OR seen > 1")
-        return shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+        shared = by_anchor.process(sightings, lambda seen: pa.table(by_document.send(_shared(seen))), _PACKS)
+        return by_document.process(shared, _listed_by_document, "doc_id bigint, anchors array<bigint>")
 
     def _repeated_spans(self, segments: DataFrame, keep: Keep) -> DataFrame:
         """The spans covered by suffixes that begin like one of an earlier document.
@@ -108,8 +113,12 @@ class RepeatedPassages:
             segments = winners.withColumn("anchor", F.xxhash64("content"))
         return union_all(spans) if spans else segments.withColumn("end", F.col("start"))
 
-    def _sightings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text's distinct anchors. From its third text in a chunk on, an anchor is settled as shared."""
+    def _sightings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
+        """Each text's distinct anchors.
+
+        From its third text in a chunk on, an anchor is settled as shared. Such a sighting needs to meet no
+        other and goes to any pile, so a frequent anchor crowds none.
+        """
         for batch in batches:
             for part in chunks(batch["content"], CHUNK_BYTES):
                 found = [np.sort(self._anchored_runs(text)[0]) for text in as_bytes(batch["content"][part])]
@@ -119,7 +128,7 @@ class RepeatedPassages:
                 order = np.argsort(anchors)
                 settled = np.zeros(len(anchors), bool)
                 settled[order[2:]] = anchors[order[2:]] == anchors[order[:-2]]
-                yield pa.record_batch({"anchor": anchors, "doc_id": doc_ids, "settled": settled})
+                yield {"anchor": anchors, "doc_id": doc_ids, "settled": settled}
 
     def _segments(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Cuts out the runs of suffixes whose anchor is shared, with all bytes that those need."""
@@ -188,6 +197,20 @@ class RepeatedPassages:
         return pa.concat_tables([removed, verdicts(winners, winners, pa.array(contents, pa.binary()))])
 
 
+def _shared(sightings: Records) -> Records:
+    order = np.argsort(sightings["anchor"])
+    twins, shared = np.flatnonzero(np.diff(sightings["anchor"][order]) == 0), sightings["settled"].copy()
+    shared[order[twins]] = shared[order[twins + 1]] = True
+    return {name: sightings[name][shared] for name in ("anchor", "doc_id")}
+
+
+def _listed_by_document(sightings: Records) -> pa.Table:
+    order = np.argsort(sightings["doc_id"])
+    firsts = run_starts(sightings["doc_id"][order])
+    lists = pa.ListArray.from_arrays(np.append(firsts, len(order)), sightings["anchor"][order])
+    return pa.table({"doc_id": sightings["doc_id"][order[firsts]], "anchors": lists})
+
+
 def _anchors(text: bytes, length: int) -> np.ndarray:
     """For each string of ``length`` bytes, the smallest hash of the strings of about half that inside it."""
     width = max(1, length // 2 // DIGIT_BYTES) * DIGIT_BYTES
