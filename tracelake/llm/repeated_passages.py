@@ -165,14 +165,19 @@ class RepeatedPassages:
 
     def _judge(self, segments: pa.Table) -> pa.Table:
         """Sorts some buckets. Returns the spans to remove and, with ``content``, the slices' winners."""
-        sizes = pc.binary_length(segments["content"]).to_numpy()
-        data = b"".join(segments["content"].to_numpy())
+        distinct = segments["content"].combine_chunks().dictionary_encode()
+        kinds, sizes = distinct.indices.to_numpy(), pc.binary_length(distinct.dictionary).to_numpy()
+        data = b"".join(distinct.dictionary.to_numpy(zero_copy_only=False))
         suffixes = sizes - self.min_bytes + 1
-        owners, shifts = np.repeat(np.arange(len(sizes)), suffixes), counting_up(suffixes)
-        places = (np.cumsum(sizes) - sizes)[owners] + shifts
-        buckets = np.unique(segments["bucket"].to_numpy(), return_inverse=True)[1]
-        ranks = suffix_ranks(data, places, buckets[owners], self.min_bytes)
-
+        buckets = np.empty(len(sizes), np.int64)
+        buckets[kinds] = np.unique(segments["bucket"].to_numpy(), return_inverse=True)[1]
+        places = np.repeat(np.cumsum(sizes) - sizes, suffixes) + counting_up(suffixes)
+        ranks = suffix_ranks(data, places, np.repeat(buckets, suffixes), self.min_bytes)
+
+        # Equal segments were sorted once. Each suffix of each copy takes the rank of its counterpart.
+        owners, shifts = np.repeat(np.arange(len(kinds)), suffixes[kinds]), counting_up(suffixes[kinds])
+        counterparts = (np.cumsum(suffixes) - suffixes)[kinds][owners] + shifts
+        ranks = ranks[counterparts]
         doc_ids = segments["doc_id"].to_numpy()[owners]
         earliest = np.full(len(ranks), np.iinfo(np.int64).max)
         np.minimum.at(earliest, ranks, doc_ids)
@@ -192,7 +197,7 @@ class RepeatedPassages:
         lasts = np.append(firsts[1:], len(owners)) - 1
         firsts, lasts = firsts[is_repeat[firsts]], lasts[is_repeat[firsts]]
         winners = np.flatnonzero(~is_repeat & segments["is_sliced"].to_numpy()[owners])
-        contents = [data[at : at + self.min_bytes] for at in places[winners].tolist()]
+        contents = [data[at : at + self.min_bytes] for at in places[counterparts[winners]].tolist()]
         removed = verdicts(firsts, lasts, pa.nulls(len(firsts), pa.binary()))
         return pa.concat_tables([removed, verdicts(winners, winners, pa.array(contents, pa.binary()))])
 
