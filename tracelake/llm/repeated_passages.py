@@ -4,6 +4,7 @@ The suffix array is built in buckets. A suffix's bucket is its anchor: the small
 strings inside its first ``min_bytes`` bytes. Suffixes that begin alike therefore share a bucket, and so
 do most neighbours in a text, which travel together as one segment. A bucket that only one document
 reaches can remove nothing, so a first pass finds the others and only those are filled and sorted.
+Equal texts have equal suffixes, so only the first of them enters the array.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.functions.values import computed_once, total
+from tracelake.functions.values import computed_once, named, total
 from tracelake.llm.batches import as_bytes, chunks, counting_up, run_starts
 from tracelake.llm.corpus import restored, set_aside, text_or_empty
 from tracelake.llm.expressions import between, merged
@@ -28,6 +29,7 @@ MAX_SEGMENT_SUFFIXES = 64
 BLOCK_BYTES = 1 << 16
 CHUNK_BYTES = 4 << 20
 TEXT_BYTES_PER_PILE = 4 << 20
+_TEXT_KEY = ("doc_id", "text_hash")
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _PACKS = "pile bigint, anchor array<bigint>, doc_id array<bigint>"
 _SEGMENTS = "anchor bigint, doc_id bigint, text_hash bigint, start int, content binary"
@@ -66,12 +68,16 @@ class RepeatedPassages:
         can_match = F.col("doc_id").isNotNull() & (F.length("content") >= self.min_bytes)
         texts = rows.select("doc_id", "text_hash", "content").where(can_match)
         with work_tables(docs.sparkSession) as keep:
-            total_bytes = texts.agg(total(F.length("content"))).first()[0]
-            candidates = join_skewed(texts, keep(self._shared_anchors(texts, total_bytes)), ["doc_id"])
+            measures = named(digest=F.unhex(F.sha2("content", 256)), end=F.length("content"))
+            sizes = keep(texts.select(*_TEXT_KEY, *measures))
+            copies = keep(_later_copies(sizes))
+            originals = join_skewed(texts, broadcast_if_fits(copies), _TEXT_KEY, "left_anti")
+            shared = keep(self._shared_anchors(originals, sizes.agg(total("end")).first()[0]))
+            candidates = join_skewed(texts, shared, ["doc_id"])
             spans = self._repeated_spans(keep(candidates.mapInArrow(self._segments, _SEGMENTS)), keep)
             runs = merged(F.collect_list(F.struct("start", "end"))).alias("runs")
-            removed = checkpoint_as_table(spans.groupBy("doc_id", "text_hash").agg(runs))
-        rows = join_skewed(rows, removed, ["doc_id", "text_hash"], "left")
+            removed = checkpoint_as_table(union_all([spans, copies]).groupBy(*_TEXT_KEY).agg(runs))
+        rows = join_skewed(rows, removed, _TEXT_KEY, "left")
         rows = rows.withColumn("removed", computed_once(F.coalesce("runs", F.array())))
         return restored(rows, "removed", kept=_without(F.col("content"), F.col("removed")))
 
@@ -202,6 +208,13 @@ class RepeatedPassages:
         return pa.concat_tables([removed, verdicts(winners, winners, pa.array(contents, pa.binary()))])
 
 
+def _later_copies(sizes: DataFrame) -> DataFrame:
+    """The whole span of each text that an earlier document has too, and all of whose suffixes thus repeat."""
+    firsts = sizes.groupBy("digest").agg(*named(first=F.min("doc_id"), last=F.max("doc_id")))
+    later = join_skewed(sizes, firsts.where("first < last"), ["digest"]).where("first < doc_id")
+    return later.select(*_TEXT_KEY, F.lit(0).alias("start"), "end").distinct()
+
+
 def _shared(sightings: Records) -> Records:
     order = np.argsort(sightings["anchor"])
     twins, shared = np.flatnonzero(np.diff(sightings["anchor"][order]) == 0), sightings["settled"].copy()
