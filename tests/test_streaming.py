@@ -1,5 +1,8 @@
 """Streams give the batch result however their input is cut, ordered and interrupted."""
 
+from contextlib import contextmanager
+from pathlib import Path
+
 import pytest
 
 from tests import by_hand
@@ -12,7 +15,6 @@ from tracelake.models.stand_ins import WORD_JUDGE
 from tracelake.plans import sql
 from tracelake.sources.inputs import TABLE_SCHEMAS
 from tracelake.store import layouts
-from tracelake.store.trace_store import Location
 from tracelake.streaming import feeds, monitors
 from tracelake.streaming.live_table import LiveTable
 from tracelake.streaming.runner import StreamSettings
@@ -98,32 +100,44 @@ def test_each_span_is_ingested_once(inbox, tables, settings):
     assert_rows(tables.quarantine.read().select("batch_id", "record_index"), [(2, -1), (3, 1)])
 
 
-def rows_read(spark):
-    """How many rows all stages that Spark remembers have read, by the stage's number."""
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-    stages = context.statusStore().stageList(None, False, False, quantiles, None).take(100)
-    return {(stage := stages.apply(at)).stageId(): stage.inputRecords() for at in range(stages.size())}
-
-
-def test_a_micro_batch_reads_no_more_from_a_larger_store(spark, store, tmp_path):
-    def cost_of_a_batch(stored):
-        inbox, tables = Inbox(spark, tmp_path / f"inbox{stored}"), store.at(Location("a", "b", f"p{stored}"))
-        settings = StreamSettings(str(tmp_path / f"checkpoint{stored}"))
-        tables.spans.append(
-            frame(spark, TABLE_SCHEMAS["otel_spans"], [span("t", str(n)) for n in range(stored)])
-        )
-        for number in range(2):
-            before = max(rows_read(spark))
-            export = trace_export(record("t", str(number), 30 * DAY), record("t", f"new {number}"))
-            inbox.deliver(export_batches=[batch(number, export)])
-            feeds.stream_ingest(inbox.inputs.stream("export_batches"), tables, settings).awaitTermination()
-        cost = sum(rows for stage, rows in rows_read(spark).items() if stage > before)
-        assert tables.spans.read().count() == stored + 2
-        return cost
-
-    assert 0 < cost_of_a_batch(2_000) == cost_of_a_batch(100) < 100
+@contextmanager
+def unreadable(table):
+    """Deliberately corrupts the table's present files until the block ends, so that reading one fails."""
+    files = Path(table.folder.removeprefix("file:")).rglob("*.parquet")
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+def test_ingestion_reads_the_table_once_and_still_knows_every_span(spark, inbox, tables, settings):
+    def ingest(number):
+        export = trace_export(record("t", str(number), 30 * DAY), record("t", f"late {number}", -90 * DAY))
+        inbox.deliver(export_batches=[batch(number, export)])
+        feeds.stream_ingest(inbox.inputs.stream("export_batches"), tables, settings).awaitTermination()
+
+    tables.spans.append(frame(spark, TABLE_SCHEMAS["otel_spans"], [span("t", str(n)) for n in range(500)]))
+    ingest(0)
+    with unreadable(tables.spans):
+        ingest(1)
+    tables.spans.append(frame(spark, TABLE_SCHEMAS["otel_spans"], [span("t", "500")]))
+    ingest(500)
+    assert tables.spans.read().count() == 501 + 3
+
+
+def test_scoring_does_not_read_earlier_scores(inbox, tables, settings):
+    def score(*trace_ids):
+        inbox.deliver(otel_spans=[span(trace_id, "root") for trace_id in trace_ids])
+        spans, scorers = inbox.inputs.stream("otel_spans"), judged_by(WORD_JUDGE, SAFE)
+        feeds.stream_evaluate(spans, scorers, tables.annotations, settings).awaitTermination()
+
+    score("a")
+    with unreadable(tables.annotations):
+        score("a", "b")
+    assert_rows(tables.annotations.read().select("trace_id"), [("a",), ("b",)])
 
 
 def test_the_table_is_current_while_the_stream_runs(spark, inbox, tables, tmp_path):

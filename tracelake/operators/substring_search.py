@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tracelake.functions.text import split_words
 from tracelake.operators.keyed import top_per_key
 from tracelake.operators.tiles import search_in_tiles
+from tracelake.session import across_cores, checkpoint, concurrently
 
 # A task matches about this many tokens with this many words.
 TILE_SIDE = 100_000
@@ -32,9 +33,11 @@ def first_containing(tokens: DataFrame, passages: DataFrame, k: int, tile_side:
         passages: ``kb_id``, ``pos`` and the ``text`` to search.
     """
     each_word = F.explode(F.array_distinct(split_words("text"))).alias("item")
-    uses = passages.select("kb_id", "pos", each_word)
+    uses = across_cores(passages).select("kb_id", "pos", each_word)
     words = top_per_key(uses, ["kb_id", "item"], ["pos"], k).drop("rank")
     queries = tokens.select("kb_id", F.col("token").alias("query")).dropna()
+    both = [partial(checkpoint, queries), partial(checkpoint, words)]
+    queries, words = concurrently(tokens.sparkSession, both)
     matches = search_in_tiles(queries, words, "kb_id", tile_side, partial(_match, k=k), _MATCHES)
     positions = F.sort_array(F.array_distinct(F.flatten(F.collect_list("positions"))))
     return matches.groupBy("kb_id", "token").agg(F.slice(positions, 1, k).alias("positions"))

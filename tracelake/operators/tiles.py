@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tracelake.operators.keyed import join_skewed
+from tracelake.operators.keyed import broadcast_if_fits, join_skewed
+from tracelake.session import checkpoint
 
 
 def search_in_tiles(
@@ -23,18 +24,22 @@ def search_in_tiles(
     Both sides are cut into strips, by a hash of their columns ``query`` and ``item``. A row is copied once
     per strip of the other side, so a small key is one tile and a huge one spreads over many tasks.
     """
-
-    def strips(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(key).agg(F.ceil(F.count("*") / tile_side).alias(name))
-
-    grid = strips(queries, "query_strips").join(strips(items, "item_strips"), key)
+    sides = queries.select(key, F.lit(True).alias("is_query")).union(items.select(key, F.lit(False)))
+    strips = sides.groupBy(key).agg(
+        F.ceil(F.count_if("is_query") / tile_side).alias("query_strips"),
+        F.ceil(F.count_if(~F.col("is_query")) / tile_side).alias("item_strips"),
+    )
+    large = checkpoint(strips.where(F.greatest("query_strips", "item_strips") > 1))
+    # Without large keys, the optimiser drops the joins below.
+    large = large.limit(0) if large.isEmpty() else broadcast_if_fits(large)
 
     def into_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_strips, other_strips = (F.greatest(f"{side}_strips", F.lit(1)) for side in (own, other))
         places = {
-            f"{own}_strip": F.pmod(F.xxhash64(own), f"{own}_strips"),
-            f"{other}_strip": F.explode(F.sequence(F.lit(0), F.col(f"{other}_strips") - 1)),
+            f"{own}_strip": F.pmod(F.xxhash64(own), own_strips),
+            f"{other}_strip": F.explode(F.sequence(F.lit(0), other_strips - 1)),
         }
-        tiled = join_skewed(rows, grid, [key], "left").withColumns(places)
+        tiled = join_skewed(rows, large, [key], "left").withColumns(places)
         # Aliases keep the two sides apart when both derive from one table.
         columns = [F.col(name).alias(name) for name in rows.columns]
         return tiled.select(F.struct(key, "query_strip", "item_strip").alias("tile"), *columns)
