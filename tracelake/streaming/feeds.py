@@ -43,7 +43,7 @@ def stream_ingest(
     def store(batch: DataFrame, all_new: bool) -> None:
         store_spans(batch, tables, all_new)
 
-    return start_with_new_keys(records, stored, tables.spans, store, settings)
+    return start_with_new_keys(records, stored, tables.spans, store, settings, order=DELIVERY)
 
 
 def stream_evaluate(

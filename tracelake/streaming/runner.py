@@ -1,6 +1,6 @@
 """Starts streams whose micro-batches go to the store."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -68,12 +68,16 @@ def start_with_new_keys(
     target: Appendable,
     sink: Callable[[DataFrame, bool], None],
     settings: StreamSettings,
+    order: Sequence[str] = (),
 ) -> StreamingQuery:
     """Hands ``sink`` the first row of each key, however late, and whether all are sure to be new.
 
     The keys live in the state store, so a micro-batch costs only its own size. If ``target`` was written
     while the stream did not run, its ``stored_keys`` are fed into the state with the next batch. Only that
     batch, and one that is repeated after a stop, can hold stored keys, for which the sink must then check.
+
+    Args:
+        order: decides which of a key's rows within one batch is the first, if they can differ.
     """
     spark, folder = rows.sparkSession, settings.checkpoint_folder
     begun, finished = (_last_batch(spark, f"{folder}/{log}") for log in ("offsets", "commits"))
@@ -83,12 +87,20 @@ def start_with_new_keys(
         stored_keys.write.mode("append").parquet(f"{seeds}/{begun + 1}")
     checked_until = max(begun, _last_batch(spark, seeds))
     seeded = spark.readStream.schema(stored_keys.schema).parquet(seeds, recursiveFileLookup=True)
-    firsts = union_all([rows.withColumn("arrived", F.lit(True)), seeded]).dropDuplicates(stored_keys.columns)
+    key = stored_keys.columns
+    arriving = union_all([rows.withColumn("arrived", F.lit(True)), seeded]).repartition(*key)
+    new = arriving.dropDuplicates(key).withColumn("is_new", F.lit(True))
 
     def hand_over(batch: DataFrame, batch_id: int) -> None:
-        sink(batch.where("arrived").drop("arrived"), batch_id > checked_until)
-
-    return start(firsts, hand_over, settings)
+        batch = batch.where("arrived")
+        if order:
+            first = F.min_by(F.struct(*rows.columns), F.struct(*order)).alias("row")
+            by_key = batch.groupBy(*key).agg(first, F.max("is_new").alias("is_new"))
+            batch = by_key.where("is_new").select("row.*")
+        sink(batch.select(*rows.columns), batch_id > checked_until)
+
+    # The state store lets through any one row of a new key. To choose by order, its rivals come along.
+    return start(union_all([new, arriving]) if order else new, hand_over, settings)
 
 
 def _last_batch(spark: SparkSession, folder: str) -> int:
