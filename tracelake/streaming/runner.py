@@ -88,19 +88,18 @@ def start_with_new_keys(
     checked_until = max(begun, _last_batch(spark, seeds))
     seeded = spark.readStream.schema(stored_keys.schema).parquet(seeds, recursiveFileLookup=True)
     key = stored_keys.columns
-    arriving = union_all([rows.withColumn("arrived", F.lit(True)), seeded]).repartition(*key)
-    new = arriving.dropDuplicates(key).withColumn("is_new", F.lit(True))
+    # The state store lets through any one row of a new key. Where the choice matters, it is given only
+    # the keys, and the rows pass by it.
+    arriving = (rows.select(*key) if order else rows).withColumn("is_new", F.lit(True))
+    new = union_all([arriving, seeded]).dropDuplicates(key)
 
     def hand_over(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.where("arrived")
         if order:
-            first = F.min_by(F.struct(*rows.columns), F.struct(*order)).alias("row")
-            by_key = batch.groupBy(*key).agg(first, F.max("is_new").alias("is_new"))
-            batch = by_key.where("is_new").select("row.*")
-        sink(batch.select(*rows.columns), batch_id > checked_until)
+            first = F.min_by(F.struct(*rows.columns), F.struct("is_new", *order)).alias("row")
+            batch = batch.groupBy(*key).agg(first, F.max("is_new").alias("is_new")).select("row.*", "is_new")
+        sink(batch.where("is_new").select(*rows.columns), batch_id > checked_until)
 
-    # The state store lets through any one row of a new key. To choose by order, its rivals come along.
-    return start(union_all([new, arriving]) if order else new, hand_over, settings)
+    return start(union_all([new, rows]) if order else new, hand_over, settings)
 
 
 def _last_batch(spark: SparkSession, folder: str) -> int:
