@@ -3,6 +3,9 @@
 The benchmark's word n-grams are hashed and broadcast. Every window of every document is looked up among
 them as the document is read, and each hit is verified word by word. Only verified hits are shuffled. A
 benchmark that measures too large for a broadcast is joined by a shuffle instead, with the same result.
+
+A null or empty text has no words and is not contaminated; a long one is scanned whole. Repeated rows and
+those without an id are judged by their text. Other columns pass through, and no rows give no rows.
 """
 
 from dataclasses import dataclass

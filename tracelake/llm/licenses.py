@@ -5,6 +5,9 @@ trained on the families' templates, varied and surrounded by the corpus's own wo
 class of ordinary paragraphs, look-alikes and other licences. Held-out examples calibrate its probabilities
 and the confidence below which a paragraph stays unknown. A prediction counts only if the paragraph also
 contains most of a template of that family.
+
+A null or empty text has no notices, and a long one is searched whole. Repeated rows and those without an id
+are judged by their text. Other columns pass through, and no rows give no rows.
 """
 
 import re

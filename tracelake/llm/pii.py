@@ -4,6 +4,9 @@ Patterns propose candidate spans, and regex, gazetteer and context labelers vote
 the combinations of votes over the whole corpus. From those counts expectation-maximisation estimates how
 reliable each labeler is, and its probabilities train a logistic span classifier, which also sees traits
 that no labeler looks at. A second pass applies that classifier. Neither pass shuffles any text.
+
+A null or empty text has no spans, and a long one is searched whole. Each row is treated alone, whatever its
+id and however often it is repeated. Other columns pass through, and no rows give no rows.
 """
 
 import json

@@ -3,6 +3,9 @@
 The weights are learned with FTRL-Proximal (McMahan et al., "Ad click prediction", 2013), whose L1 term
 leaves most of them at exactly zero. Each word is read twice: as it is spelled, and by its shape, so that
 junk is recognised also when it is made of words that were never seen.
+
+A null text scores like an empty one, and a long one is read whole. A score depends on the text alone, so
+repeated rows and those without an id get one too. Other columns pass through, and no rows give no rows.
 """
 
 import string

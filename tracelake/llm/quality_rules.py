@@ -2,6 +2,9 @@
 
 The order of the rules changes no verdict, but it decides what a verdict costs. It is chosen from a sample,
 on which every rule is timed and its rejections are counted.
+
+A null or empty text measures 0 throughout, and a long one is measured whole. Each row is judged alone,
+whatever its id and however often it is repeated. Other columns pass through, and no rows give no rows.
 """
 
 from collections.abc import Callable, Sequence

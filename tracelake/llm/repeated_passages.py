@@ -5,6 +5,9 @@ strings inside its first ``min_bytes`` bytes. Suffixes that begin alike therefor
 do most neighbours in a text, which travel together as one segment. A bucket that only one document
 reaches can remove nothing, so a first pass finds the others and only those are filled and sorted.
 Equal texts have equal suffixes, so only the first of them enters the array.
+
+A null text counts as empty, and a long one is cut into blocks that overlap, so none of it is skipped. Other
+columns pass through, and no rows give no rows.
 """
 
 from collections.abc import Iterator

@@ -3,6 +3,8 @@
 Rows are numbered in the order of their ids. A Feistel network, keyed by a seed, permutes the numbers,
 and shard and slot follow from the permuted number by division. The permutation can be inverted, so a
 trainer can compute which document lies at any shard and slot without an index.
+
+Every row passes through unchanged, whatever is null or repeated in it, and no rows give no rows.
 """
 
 import math

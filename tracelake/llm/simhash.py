@@ -1,4 +1,8 @@
-"""Finds and removes near-duplicate documents by the Hamming distance of their SimHash fingerprints."""
+"""Finds and removes near-duplicate documents by the Hamming distance of their SimHash fingerprints.
+
+A null text counts as empty, and a long one is hashed whole. Repeated rows fall into one component, but a
+shared id alone links nothing. No rows give no rows.
+"""
 
 from dataclasses import dataclass
 from itertools import islice, repeat

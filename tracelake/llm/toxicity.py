@@ -6,6 +6,9 @@ n-grams with the forms seen in training, and so scores like them.
 
 Only n-grams whose occurrence depends on the label get an embedding; all others count as zero. Otherwise
 the few words that matter would drown in the noise of the many that do not.
+
+A null text scores like an empty one, and a long one is read whole. A score depends on the text alone, so
+repeated rows and those without an id get one too. Other columns pass through, and no rows give no rows.
 """
 
 import unicodedata
