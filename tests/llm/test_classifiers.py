@@ -1,6 +1,7 @@
 """The quality and toxicity classifiers, by their accuracy on texts that they have not seen."""
 
 import zlib
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_rows, rows_of
 from tests.llm.documents import ODD_ROWS, assert_clashes_survive, prose, read_rows, table, write_corpus
 from tracelake.llm import jobs, toxicity
+from tracelake.llm.corpus import Corpus
 from tracelake.llm.quality_classifier import QualityTrainer, ngram_features
 from tracelake.llm.toxicity import ToxicityTrainer
-from tracelake.llm.training import SampleBound
+from tracelake.llm.training import Fold, SampleBound
 from tracelake.session import work_tables
 
 LABELS = "doc_id bigint, label int"
@@ -90,6 +92,25 @@ def test_unseen_misspellings_score_like_the_insults(spark):
     assert_rows(model.score(unseen).selectExpr("doc_id", "score >= 0.5"), [(n, n < 20) for n in range(40)])
 
 
+def test_a_few_dozen_toxic_examples_are_enough(spark, data_dir):
+    corpus, outcomes = Corpus(spark, data_dir), Counter()
+    docs, labels = corpus.documents, corpus.labels("toxic")
+    for remainder in range(5):
+        held_out = Fold(5, remainder).holds()
+        scored = ToxicityTrainer().fit(docs, labels.where(~held_out)).score(docs.where(held_out))
+        outcomes.update((row.label, row.score >= 0.5) for row in scored.join(labels, "doc_id").collect())
+    assert outcomes[1, True] >= 4 * outcomes[1, False]
+    assert outcomes[0, False] >= 50 * outcomes[0, True]
+
+
+def test_one_insult_in_a_short_comment_is_learned(spark):
+    texts = [f"{prose(8, n)} {INSULTS[n % 3] if n % 4 == 0 else ''}" for n in range(240)]
+    labels = table(spark, [(n, int(n % 4 == 0)) for n in range(200)], LABELS)
+    docs = table(spark, enumerate(texts))
+    unseen = ToxicityTrainer().fit(docs, labels).score(docs.where("doc_id >= 200"))
+    assert_rows(unseen.selectExpr("doc_id", "score >= 0.5"), [(n, n % 4 == 0) for n in range(200, 240)])
+
+
 def test_subwords_are_those_of_each_word_however_a_text_is_cut(monkeypatch):
     def bag(texts):
         return sorted(np.concatenate([hashes for _, hashes in toxicity._subwords(texts)]))

@@ -4,8 +4,8 @@ A text is the mean of the embeddings of its words' character n-grams, and a line
 mean. Embeddings and softmax are trained together. A misspelled or inflected insult shares most of its
 n-grams with the forms seen in training, and so scores like them.
 
-Only n-grams whose occurrence depends on the label get an embedding; all others count as zero. Otherwise
-the few words that matter would drown in the noise of the many that do not.
+Only n-grams that stand out in toxic texts get an embedding; all others count as zero. Otherwise the few
+words that matter would drown in the noise of the many that do not.
 
 A null text scores like an empty one, and a long one is read whole. A score depends on the text alone, so
 repeated rows and those without an id get one too. Other columns pass through, and no rows give no rows.
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracelake.functions.values import total
 from tracelake.llm.batches import as_bytes, chunks, of_texts
 from tracelake.llm.training import SampleBound, SparseRows, gathered
 from tracelake.session import work_tables
@@ -27,6 +28,12 @@ from tracelake.session import work_tables
 HASH_BITS = 22
 SHORTEST, LONGEST = 3, 6
 BLOCK_CHARACTERS = 1 << 19
+# A long text holds almost any n-gram once. So a text is a full witness for an n-gram only if the count, less
+# a discount, makes up this share of it: about one word in 200. Below that it is a witness in part.
+WITNESS_SHARE, DISCOUNT = 1 / 4_000, 0.9
+# Witnesses are counted in whole parts, whose sums do not depend on the order of the texts.
+_PARTS = 100
+_TALLIES = ("clean_count", "toxic_count", "clean_parts", "toxic_parts")
 _MIXER = np.uint32(0x9E3779B1)
 _BOUNDARY = ord(" ")
 # Code points up to the East Asian punctuation, with all but letters, marks and digits as a word boundary.
@@ -64,18 +71,21 @@ class ToxicityTrainer:
     """Fits a ``ToxicityModel`` with Adam on the cross-entropy of a bounded sample.
 
     Attributes:
-        min_evidence: the G statistic from which an n-gram may enter the vocabulary.
+        min_evidence: the G statistic of its witnesses from which an n-gram may enter the vocabulary. The
+            default is the 5% level.
+        min_lift: it must also be this many times as frequent in toxic text as in clean text.
         sparsity: the penalty on the length of each embedding, relative to the loss of one example.
         embedding_scale: embeddings are learned in these units, since a mean divides them by hundreds.
     """
 
     sample: SampleBound = SampleBound(examples=20_000, text_bytes=128 << 20)
     vocabulary_size: int = 1_024
-    min_evidence: float = 10.0
+    min_evidence: float = 3.84
+    min_lift: float = 5.0
     dimensions: int = 16
     steps: int = 300
     learning_rate: float = 0.05
-    sparsity: float = 0.2
+    sparsity: float = 0.1
     embedding_scale: float = 300.0
 
     def fit(self, docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -109,12 +119,18 @@ class ToxicityTrainer:
         return ToxicityModel(vocabulary, embeddings * self.embedding_scale, output, bias)
 
     def _vocabulary(self, sample: DataFrame) -> np.ndarray:
-        """The n-grams whose presence in a text says most about its label, in ascending order."""
-        totals = sample.agg(*[F.count_if(F.col("label") == label) for label in (0, 1)]).first()
+        """The n-grams that speak most clearly for label 1, in ascending order."""
+        of_label = [F.col("label") == label for label in (0, 1)]
+        lengths = [total(F.when(each, F.length("text"))) for each in of_label]
+        clean_length, toxic_length, *texts = sample.agg(*lengths, *map(F.count_if, of_label)).first()
+        witnesses = [F.col("clean_parts") / _PARTS, F.col("toxic_parts") / _PARTS]
+        least_ratio = self.min_lift * toxic_length / max(clean_length, 1)
         counts = (
-            sample.mapInArrow(_text_counts, "subword bigint, clean bigint, toxic bigint")
+            sample.mapInArrow(_tallies, ", ".join(f"{name} bigint" for name in ("subword", *_TALLIES)))
             .groupBy("subword")
-            .agg(_g_statistic([F.sum("clean"), F.sum("toxic")], list(totals)).alias("evidence"))
+            .agg(*[F.sum(name).alias(name) for name in _TALLIES])
+            .where(F.col("toxic_count") >= least_ratio * F.col("clean_count"))
+            .select("subword", _g_statistic(witnesses, texts).alias("evidence"))
         )
         best = counts.where(F.col("evidence") >= self.min_evidence).orderBy(F.desc("evidence"), "subword")
         return np.sort(best.limit(self.vocabulary_size).toArrow()["subword"].to_numpy())
@@ -153,17 +169,21 @@ def _subwords(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield own[starts], hashes[starts] >> (32 - HASH_BITS)
 
 
-def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a task's texts of each label each n-gram occurs."""
-    counts = np.zeros(2 << HASH_BITS, np.int64)
+def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The occurrences and the witnesses of each n-gram among a task's texts of each label."""
+    counts, parts = np.zeros((2, 2 << HASH_BITS), np.uint32)
     for batch in batches:
-        for part in chunks(batch["text"]):
-            texts, labels = as_bytes(batch["text"][part]), batch["label"][part].to_numpy()
-            present = SparseRows.counting(*map(np.concatenate, zip(*_subwords(texts))), len(texts))
-            np.add.at(counts, 2 * present.columns + labels[present.rows()], 1)
-    clean, toxic = counts[::2], counts[1::2]
-    seen = np.flatnonzero(clean | toxic)
-    yield pa.record_batch({"subword": seen, "clean": clean[seen], "toxic": toxic[seen]})
+        for chunk in chunks(batch["text"]):
+            texts, labels = as_bytes(batch["text"][chunk]), batch["label"][chunk].to_numpy()
+            found = SparseRows.counting(*map(np.concatenate, zip(*_subwords(texts))), len(texts))
+            rows = found.rows()
+            shares = (found.values - DISCOUNT) / np.bincount(rows, found.values)[rows]
+            cells = 2 * found.columns + labels[rows]
+            np.add.at(counts, cells, found.values.astype(np.uint32))
+            np.add.at(parts, cells, (_PARTS * np.minimum(shares / WITNESS_SHARE, 1)).astype(np.uint32))
+    seen = np.flatnonzero(counts[::2] | counts[1::2])
+    tallies = [tally[2 * seen + label].astype(np.int64) for tally in (counts, parts) for label in (0, 1)]
+    yield pa.record_batch([seen, *tallies], ["subword", *_TALLIES])
 
 
 def _g_statistic(present: list[Column], totals: list[int]) -> Column:
