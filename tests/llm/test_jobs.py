@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.comparison import assert_rows, final_plan, rows_of
 from tracelake.llm import jobs, reference_sql
+from tracelake.llm.__main__ import main
 
 
 @pytest.mark.parametrize(
@@ -36,3 +37,10 @@ def test_texts_are_judged_where_they_are_read_and_without_python(spark, configur
     plan = final_plan(job(spark, data_dir))
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|hashpartitioning|SinglePartition", plan)
     assert "struct<doc_id:bigint,text:string>" in plan
+
+
+def test_the_command_line_writes_a_row_per_document(spark, data_dir, sample_rows, tmp_path, monkeypatch):
+    monkeypatch.setattr("tracelake.llm.__main__.build_session", lambda: spark)
+    output = str(tmp_path / "shards")
+    main(["shuffled_shards", "--data", data_dir, "--output", output])
+    assert_rows(spark.read.parquet(output).select("doc_id"), [(doc_id,) for doc_id, _ in sample_rows])
