@@ -9,7 +9,7 @@ import pytest
 from tests.builders import DAY, HOUR, annotation, at, binding_request, frame, span
 from tests.comparison import assert_rows, final_plan, rows_of
 from tests.interruptions import Stopped, stop_at_call
-from tracelake import schemas
+from tracelake import folders, schemas
 from tracelake.operators.traces import trace_metadata, trace_unified
 from tracelake.store import layouts, maintenance
 from tracelake.store.bindings import BindingError, Routing, bind_experiment, bind_experiments
@@ -221,10 +221,37 @@ def test_a_delete_that_stops_at_any_write_is_finished_by_a_restart(spark, store,
     assert_rows(tables.spans.read().select("trace_id", "span_id"), KEPT)
 
 
+def test_surviving_rows_are_written_once(spark, filled):
+    with stop_at_call(Table, "_swap_in", 1), pytest.raises(Stopped):
+        filled.spans.delete(trace_ids(spark, "gone"))
+    before = data_files(filled.spans.folder)
+    staged = {file.stat().st_ino for file in data_files(f"{filled.spans.folder}__staged")}
+    filled.spans.recover()
+    assert staged and staged == {file.stat().st_ino for file in data_files(filled.spans.folder) - before}
+    assert_rows(spark.table(filled.spans.full_name).select("trace_id", "span_id"), KEPT)
+
+
+@pytest.mark.parametrize(("step", "call"), [("touch", 1), ("move", 1), ("move", 2), ("touch", 2)])
+def test_a_swap_that_stops_between_any_two_files_loses_and_doubles_nothing(spark, store, filled, step, call):
+    filled.spans.append(spans_of(spark, span("kept", "in a second file")))
+    with stop_at_call(folders, step, call), pytest.raises(Stopped):
+        filled.spans.delete(trace_ids(spark, "gone"))
+    spans = reopened(store).at(HOME).spans
+    spans.recover()
+    assert_rows(spans.read().select("trace_id", "span_id"), [*KEPT, ("kept", "in a second file")])
+
+
+def test_a_rewrite_takes_nothing_over_from_one_that_stopped_while_tidying(spark, filled):
+    with stop_at_call(Table, "_insert", 4), pytest.raises(Stopped):
+        filled.spans.delete(trace_ids(spark, "gone"))
+    maintenance.compact_spans(filled.spans)
+    assert_rows(filled.spans.read().select("trace_id", "span_id"), set(KEPT))
+
+
 def test_a_day_lost_in_the_middle_of_its_overwrite_comes_back(spark, store, filled):
-    with stop_at_call(Table, "_copy_in", 1), pytest.raises(Stopped):
+    with stop_at_call(Table, "_swap_in", 1), pytest.raises(Stopped):
         maintenance.compact_spans(filled.spans)
-    # Spark removes a day's old files before it moves the new ones in; stop between the two.
+    # A day's old files are removed before the new ones are moved in; stop between the two.
     for file in data_files(f"{filled.spans.folder}/day={date(2026, 6, 1)}"):
         file.unlink()
 

@@ -51,6 +51,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Gives a file a path that is still free, in a folder that exists."""
+    file_system, location = _locate(spark, source)
+    if exists(spark, target) or not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
 @contextmanager
 def temporary(spark: SparkSession, parent: str) -> Iterator[str]:
     """Makes a new folder inside ``parent`` and removes it when the block ends."""

@@ -1,6 +1,7 @@
 """The kinds of table that a store holds."""
 
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,13 +40,13 @@ class Layout:
     @property
     def columns(self) -> list[str]:
         """The names of all columns but ``day``."""
-        return StructType.fromDDL(self.ddl).names
+        return list(_declared(self.ddl))
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's column order, with ``day``. Refuses rows of another schema."""
-        declared = _types(StructType.fromDDL(self.ddl))
+        declared = _declared(self.ddl)
         given = _types(rows.drop(DAY).schema if self.time_column else rows.schema)
-        missing = [name for name in StructType.fromDDL(self.required).names if name not in given]
+        missing = [name for name in _declared(self.required) if name not in given]
         foreign = [f"{name} {kind}" for name, kind in given.items() if declared.get(name) != kind]
         if missing or foreign:
             raise SchemaMismatch(f"Not rows of {self.name}: missing {missing}, unexpected {foreign}.")
@@ -75,6 +76,11 @@ def _types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 
 
+@cache
+def _declared(ddl: str) -> dict[str, str]:
+    return _types(StructType.fromDDL(ddl))
+
+
 # Where in which export an ingested row stood.
 _ORIGIN = "batch_id bigint, record_index int, payload_digest binary"
 

@@ -1,11 +1,12 @@
 """Catalog schemas and tables with writes that are safe to repeat.
 
-Every change goes through Spark's own table commands. A table expects one writer at a time.
+Rows are written and removed by Spark's own table commands. A table expects one writer at a time.
 """
 
 import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from itertools import count
 from urllib.parse import unquote
@@ -25,7 +26,8 @@ _WORK_TABLE = "__"
 _CATALOG = "_catalog"
 _DROPPED = "_DROPPED"
 _COMMITTED = "_SUCCESS"
-_JOURNAL = Layout("journal", "emptied_days array<date>")
+_EMPTIED = "_EMPTIED"
+_JOURNAL = Layout("journal", "days array<date>")
 
 
 class Schema:
@@ -215,7 +217,7 @@ class Table(Appendable):
         partitioning = f"PARTITIONED BY ({DAY} date)" if self.layout.time_column else ""
         definition = f"{self.full_name} ({self.layout.ddl}) USING parquet {partitioning}"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} LOCATION ?", [folder])
-        write_options = f"'partitionOverwriteMode' = 'dynamic', '{ATTEMPT_OPTION}' = '{new_attempt()}'"
+        write_options = f"'partitionOverwriteMode' = 'static', '{ATTEMPT_OPTION}' = '{new_attempt()}'"
         self.spark.sql(f"ALTER TABLE {self.full_name} SET SERDEPROPERTIES ({write_options})")
         self.spark.catalog.refreshTable(self.full_name)
         if partitioning and existed:
@@ -240,7 +242,7 @@ class Table(Appendable):
         self._insert(rows if by_day else into_files(rows, self.layout))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replaces all rows of an unpartitioned table with rows that can be computed again."""
+        """Replaces all rows with rows that can be computed again."""
         self._insert(self.layout.conform(rows), overwrite=True)
 
     def delete(self, keys: DataFrame) -> None:
@@ -266,7 +268,7 @@ class Table(Appendable):
 
         Overwriting Parquet files is not atomic. So the new rows are first written to a staging table,
         and a journal entry then declares them complete. A stop before that entry leaves the table as
-        it was; after it, ``recover`` copies them in. The new rows must lie on the given days.
+        it was; after it, ``recover`` moves their files in. The new rows must lie on the given days.
         """
         self.recover()
         if days is not None and not days:
@@ -276,16 +278,16 @@ class Table(Appendable):
         changed = self.layout.conform(change(stored))
         if not by_day:
             changed = into_files(changed, self.layout)
-        staged.overwrite(changed.select(*self.layout.columns))
-        emptied = set(days) - days_of(self.layout.conform(staged.read())) if days else set()
-        entry = F.lit(sorted(emptied)).cast("array<date>").alias("emptied_days")
+        staged._insert(changed, overwrite=True)
+        days = sorted(days or [])
+        entry = F.lit(days).cast("array<date>").alias("days")
         journal.overwrite(self.spark.range(1, numPartitions=1).select(entry))
-        self._copy_in(staged, journal, emptied)
+        self._swap_in(staged, journal, days)
 
     def recover(self) -> None:
         staged, journal = self._work_tables()
         if journal.exists() and (entry := journal.read().first()):
-            self._copy_in(staged, journal, entry.emptied_days)
+            self._swap_in(staged, journal, entry.days)
 
     def _replace_keys(self, keys: DataFrame, rows: DataFrame | None) -> None:
         on, keys = keys.columns, checkpoint(keys.distinct())
@@ -303,19 +305,33 @@ class Table(Appendable):
         # A broadcast join leaves the surviving rows where they were read.
         self.rewrite(days, change, by_day=are_few and rows is None)
 
-    def _copy_in(self, staged: "Table", journal: "Table", emptied: Collection[date]) -> None:
-        rows = staged.read()
-        self._insert(self.layout.conform(rows), overwrite=True)
-        for day in emptied:
-            self.spark.sql(
-                f"""INSERT OVERWRITE {self.full_name} PARTITION ({DAY} = '{day}')
-                    SELECT * FROM {staged.full_name} LIMIT 0"""
-            )
+    def _swap_in(self, staged: "Table", journal: "Table", days: Collection[date]) -> None:
+        """Empties one day after the other and hands it its staged files, which are not written again."""
+        self.ensure_registered()
+        if self.layout.time_column:
+            source, target = f"{staged.folder}/{DAY}=", f"{self.folder}/{DAY}="
+            for day in days:
+                self._swap_files(f"{source}{day}", f"{target}{day}", f"PARTITION ({DAY} = '{day}')")
+        else:
+            self._swap_files(staged.folder, self.folder)
+        self.register()
         for work in (journal, staged):
             work.overwrite(work._no_rows())
 
+    def _swap_files(self, source: str, target: str, partition: str = "") -> None:
+        # Once a file has been moved, emptying the target again would lose it.
+        if not folders.exists(self.spark, mark := f"{source}/{_EMPTIED}"):
+            nulls = ", ".join(["NULL"] * len(self.layout.columns))
+            self.spark.sql(f"INSERT OVERWRITE {self.full_name} {partition} SELECT {nulls} LIMIT 0")
+            folders.touch(self.spark, mark)
+        waiting = set(folders.children(self.spark, source)) - set(folders.children(self.spark, target))
+        if names := sorted(name for name in waiting if name.endswith(".parquet")):
+            folders.create(self.spark, target)
+        for name in names:
+            folders.move(self.spark, f"{source}/{name}", f"{target}/{name}")
+
     def _work_tables(self) -> tuple["Table", "Table"]:
-        layouts = (Layout("staged", self.layout.ddl), _JOURNAL)
+        layouts = (replace(self.layout, name="staged"), _JOURNAL)
         return tuple(Table(self.schema, self.name + _WORK_TABLE + each.name, each) for each in layouts)
 
     def _no_rows(self) -> DataFrame:
