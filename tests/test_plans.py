@@ -63,6 +63,13 @@ def test_a_search_reads_text_only_of_its_experiments(spark, data_dir):
     scans = re.findall("FileScan.*", final_plan(tracing.search_traces(spark, data_dir)))
     (with_text,) = [scan for scan in scans if "attributes" in scan]
     assert "In(experiment_id" in with_text
+    assert len(scans) == 2
+
+
+def test_the_unified_outline_scans_each_table_once_and_no_payloads(spark, data_dir):
+    plan = final_plan(tracing.trace_unified(spark, data_dir))
+    assert (plan.count("FileScan"), shuffles(plan) - plan.count("ReusedExchange")) == (3, 5)
+    assert "attributes" not in plan
 
 
 def test_an_export_scans_and_shuffles_once(inputs):

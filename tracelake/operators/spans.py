@@ -91,19 +91,17 @@ def search_traces(
 
     The result can go straight into ``datasets.eval_dataset``.
     """
-    wanted = spans.where(is_root() & F.col("experiment_id").isin(*experiment_ids))
+    roots, is_wanted = spans.where(is_root()), F.col("experiment_id").isin(*experiment_ids)
     newest_first = [F.desc("started_at"), "trace_id"]
-    # Roots of other experiments still compete to speak for a trace, but only their ids are read.
-    speakers = spans.where(is_root()).groupBy("trace_id").agg(F.min("span_id").alias("span_id"))
+    # Roots of other experiments still compete to speak for a trace, but only their ids are shuffled.
+    if_wanted = F.when(is_wanted, F.struct(F.col("time").alias("started_at"))).alias("wanted")
+    speakers = first_per_key(roots.select(*SPAN_KEY, if_wanted), ["trace_id"], ["span_id"])
+    speakers = speakers.where(F.col("wanted").isNotNull()).select(*SPAN_KEY, "wanted.started_at")
     if limit is not None:
-        candidates = wanted.groupBy("trace_id").agg(
-            *named(candidate=F.min("span_id"), started_at=F.min_by("time", "span_id"))
-        )
-        found = candidates.join(speakers, "trace_id").where(F.col("candidate") <= F.col("span_id"))
-        speakers = found.orderBy(*newest_first).limit(limit)
+        speakers = speakers.orderBy(*newest_first).limit(limit)
         speakers = F.broadcast(speakers) if limit <= MAX_BROADCAST_TRACES else speakers
     traces = distinct_spans(
-        join_skewed(wanted, speakers, SPAN_KEY, "left_semi"),
+        join_skewed(roots.where(is_wanted), speakers, SPAN_KEY, "left_semi"),
         "experiment_id",
         started_at=F.col("time"),
         status=F.col("status.code"),

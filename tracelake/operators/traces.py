@@ -15,17 +15,19 @@ INCOMPLETE = "INCOMPLETE"
 # SQL rather than DataFrame calls, so that the store can publish it as a view. Each table is
 # reduced to one row per trace before the joins, which therefore multiply nothing. The lists of ids
 # are aggregates of their own: a reader who selects only them never loads the whole records.
-# Logs of no stored trace, which often share one id, are dropped before any list is built; the hash
-# in that condition serves the same purpose as in ``join_skewed``.
+# Spans and annotations are shuffled once, by trace, and lose their copies where they arrive.
+# Logs of no stored trace, which often share one id, are dropped before any list is built. Counting
+# the spans lets that test read their shuffle again; its hash serves as in ``join_skewed``.
 UNIFIED_SQL = """
 WITH distinct_spans AS (
     SELECT trace_id, span_id, name, time, start_time_unix_nano AS start,
            any_value(struct(*)) AS record
-    FROM {spans}
+    FROM (SELECT * FROM {spans} WHERE trace_id IS NOT NULL DISTRIBUTE BY trace_id)
     GROUP BY trace_id, span_id, name, time, start_time_unix_nano
 ), span_lists AS (
     SELECT trace_id,
            min(time) AS started_at,
+           count(*) AS span_count,
            sort_array(collect_list(struct(start, span_id, name))) AS outline,
            array_sort(collect_list(struct(struct(start, span_id) AS place, record)),
                       (a, b) -> int(a.place > b.place) - int(a.place < b.place)).record AS spans
@@ -37,11 +39,12 @@ WITH distinct_spans AS (
            array_sort(collect_list(struct(struct(time, body) AS place, struct(*) AS record)),
                       (a, b) -> int(a.place > b.place) - int(a.place < b.place)).record AS logs
     FROM {logs}
-    WHERE (trace_id, xxhash64(trace_id)) IN (SELECT DISTINCT trace_id, xxhash64(trace_id) FROM {spans})
+    WHERE (trace_id, xxhash64(trace_id)) IN (
+        SELECT trace_id, xxhash64(trace_id) FROM span_lists WHERE span_count > 0)
     GROUP BY trace_id
 ), distinct_annotations AS (
     SELECT trace_id, annotation_id, time, any_value(struct(*)) AS record
-    FROM {annotations}
+    FROM (SELECT * FROM {annotations} DISTRIBUTE BY trace_id)
     GROUP BY trace_id, annotation_id, time
 ), annotation_lists AS (
     SELECT trace_id,
