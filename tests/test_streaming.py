@@ -156,6 +156,18 @@ def test_the_table_is_current_while_the_stream_runs(spark, inbox, tables, tmp_pa
         query.stop()
 
 
+@pytest.mark.parametrize(("file_size", "is_split"), [("64m", False), ("1k", True)])
+def test_a_day_of_a_micro_batch_is_one_file_unless_it_is_large(
+    configure, inbox, tables, settings, file_size, is_split
+):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": file_size})
+    table = LiveTable(tables, layouts.LIVE_TRACES)
+    inbox.deliver(otel_spans=[span(str(n), "root") for n in range(2_000)])
+    monitors.stream_trace_metadata(inbox.inputs.stream("otel_spans"), table, settings).awaitTermination()
+    assert table.read().count() == 2_000
+    assert (len(table.versions.read().inputFiles()) > 1) == is_split
+
+
 def test_compaction_keeps_exactly_the_newest_versions(spark, tables):
     table = LiveTable(tables, layouts.LIVE_ASSESSMENTS)
     rows = [annotation("new", "t", time=at(DAY)), annotation("old", "t"), annotation("only", "u")]

@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tracelake import folders
 from tracelake.operators.keyed import union_all
-from tracelake.session import is_local
+from tracelake.session import configured, is_local
 from tracelake.store.tables import Appendable
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 # State lives on disk rather than on the heap, and a micro-batch uploads only its changes.
 _STATE_DEFAULTS = {
@@ -51,10 +52,18 @@ def start(
     rows: DataFrame, sink: Callable[[DataFrame, int], None], settings: StreamSettings, mode: str = "append"
 ) -> StreamingQuery:
     """Hands every micro-batch and its number to ``sink``, which must be safe to repeat after a stop."""
+    adaptive = rows.sparkSession.conf.get(_ADAPTIVE)
+
+    def adaptive_sink(batch: DataFrame, batch_id: int) -> None:
+        # Spark turns adaptive execution off for a stateful stream. The batch is already planned, and the
+        # sink's own joins and writes need it to split hot keys and large days.
+        with configured(batch.sparkSession, _ADAPTIVE, adaptive):
+            sink(batch, batch_id)
+
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = (
         rows.writeStream.outputMode(mode)
-        .foreachBatch(sink)
+        .foreachBatch(adaptive_sink)
         .option("checkpointLocation", settings.checkpoint_folder)
         .trigger(**trigger)
     )
