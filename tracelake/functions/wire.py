@@ -1,58 +1,55 @@
 """Expressions that read one level of a message in the protobuf wire format."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tracelake.functions.values import let, named
+from tracelake.functions.values import named
 
 # The wire types, which say how the length of a field's content is found.
 VARINT, FIXED64, DELIMITED, FIXED32 = 0, 1, 2, 5
 _MAX_VARINT_BYTES = 10
+# A varint ends with its first byte below this one.
+_CONTINUED = b"\x80"
+_FIELD = "struct<tag: bigint, content: binary>"
 
 
 def fields(message: Column) -> Column:
-    """The ``tag`` and ``content`` of each field, in order; null unless they make up the message exactly."""
+    """The ``tag`` and ``content`` of each field, in order; null unless they make up the message exactly.
+
+    A fold cannot stop early, and each of its steps copies all that it has found. So the fields are read in
+    runs, by a fold within a fold, where a whole run past the end of the message takes a single step.
+    """
 
     def split(data: Column) -> Column:
-        def varint_at(offset: Column) -> Column:
-            ahead = F.hex(F.substring(data, offset + 1, _MAX_VARINT_BYTES))
-            return F.unhex(F.regexp_substr(ahead, F.lit(r"\A(?:[89A-F].)*[0-7].")))
-
-        def with_field(state: Column, key: Column, following: Column) -> Column:
-            wire_type = unsigned(key) % 8
-            prefix = F.when(wire_type == DELIMITED, F.length(following)).otherwise(0)
-            start = state["offset"] + F.length(key) + prefix
-            length = (
-                F.when(wire_type == DELIMITED, unsigned(following).try_cast("int"))
-                .when(wire_type == VARINT, F.length(following))
-                .when(wire_type == FIXED64, 8)
-                .when(wire_type == FIXED32, 4)
+        size = F.length(data)
+        # A field takes at least two bytes, so this many runs of this many fields reach the end.
+        steps = F.array_repeat(F.lit(0), F.sqrt(F.shiftright(size, 1)).cast("int") + 1)
+
+        def repeat(advance: Callable[[Column], Column], offset: Column, element_type: str) -> Column:
+            return F.aggregate(
+                steps,
+                _progress(offset, F.array().cast(f"array<{element_type}>")),
+                lambda state, _: F.when(state["offset"] < size, advance(state)).otherwise(state),
             )
-            field = F.struct(*named(tag=unsigned(key), content=F.substring(data, start + 1, length)))
-            end = F.when((unsigned(key) >= 8) & (length >= 0), F.try_add(start, length))
-            return F.struct(*named(offset=end, found=F.array_append(state["found"], field)))
-
-        def step(state: Column, _: Column) -> Column:
-            offset = state["offset"]
-            advanced = let(
-                varint_at(offset),
-                lambda key: let(varint_at(offset + F.length(key)), lambda then: with_field(state, key, then)),
+
+        def with_run(state: Column) -> Column:
+            return _bind(
+                repeat(partial(_with_field, data), state["offset"], _FIELD),
+                lambda run: _progress(run["offset"], F.array_append(state["found"], run["found"])),
             )
-            return F.when(offset < F.length(data), advanced).otherwise(state)
-
-        nothing = F.array().cast("array<struct<tag: bigint, content: binary>>")
-        # A field takes at least two bytes.
-        return F.aggregate(
-            F.sequence(F.lit(0), F.shiftright(F.length(data), 1)),
-            F.struct(*named(offset=F.lit(0), found=nothing)),
-            step,
-            lambda state: F.when(state["offset"] == F.length(data), state["found"]),
+
+        return _bind(
+            repeat(with_run, F.lit(0), f"array<{_FIELD}>"),
+            lambda runs: F.when(runs["offset"] == size, F.flatten(runs["found"])),
         )
 
-    return let(message, split)
+    return _bind(message, split)
 
 
-def every(found: Column, number: int, wire_type: int = DELIMITED) -> Column:
+def every(found: Column, number: Column | int, wire_type: int = DELIMITED) -> Column:
     """The contents of a repeated field."""
     return F.filter(found, lambda field: field["tag"] == number * 8 + wire_type)["content"]
 
@@ -64,14 +61,19 @@ def last(found: Column, number: int, wire_type: int = DELIMITED) -> Column:
 
 def unsigned(content: Column, bits_per_byte: int = 7) -> Column:
     """The 64 bits of a varint, or with 8 bits per byte of a fixed-width number. The top one is the sign."""
-    octets = F.reverse(F.regexp_extract_all(F.hex(content), F.lit(".."), 0))
-    return F.aggregate(
-        octets,
-        F.lit(0).cast("bigint"),
-        lambda high, octet: F.shiftleft(high, bits_per_byte).bitwiseOR(
-            F.conv(octet, 16, 10).cast("bigint") % (1 << bits_per_byte)
-        ),
-    )
+
+    def read(octets: Column) -> Column:
+        def with_octet(high: Column, position: Column) -> Column:
+            octet = F.conv(F.hex(F.substring(octets, position, 1)), 16, 10).cast("bigint")
+            return F.shiftleft(high, bits_per_byte).bitwiseOR(octet.bitwiseAND((1 << bits_per_byte) - 1))
+
+        # Nearly every tag and most lengths are a single byte, which is its own character code.
+        is_small = (F.length(octets) <= 1) & (octets < F.lit(_CONTINUED))
+        return F.when(is_small, F.ascii(octets.cast("string")).cast("bigint")).otherwise(
+            F.aggregate(F.sequence(F.length(octets), F.lit(1)), F.lit(0).cast("bigint"), with_octet)
+        )
+
+    return _bind(content, read)
 
 
 def double(content: Column) -> Column:
@@ -86,9 +88,61 @@ def double(content: Column) -> Column:
         )
         return F.when(bits < 0, -magnitude).otherwise(magnitude)
 
-    return let(unsigned(content, 8), from_bits)
+    return _bind(unsigned(content, 8), from_bits)
 
 
 def text(content: Column) -> Column:
     """UTF-8 bytes as a string, with invalid sequences replaced."""
     return F.make_valid_utf8(content.cast("string"))
+
+
+def _with_field(data: Column, state: Column) -> Column:
+    """Reads one more field. A malformed one leaves the offset null or beyond the end of the data."""
+    offset = state["offset"]
+
+    def read(tag: Column, tag_end: Column, following_end: Column) -> Column:
+        wire_type = tag.bitwiseAND(7)
+        is_delimited = wire_type == DELIMITED
+        start = F.when(is_delimited, following_end).otherwise(tag_end)
+
+        def take(length: Column) -> Column:
+            field = F.struct(*named(tag=tag, content=F.substring(data, start + 1, length)))
+            end = F.when((tag >= 8) & (length >= 0), F.try_add(start, length))
+            return _progress(end, F.array_append(state["found"], field))
+
+        return _bind(
+            F.when(is_delimited, _varint(data, tag_end, following_end).try_cast("int"))
+            .when(wire_type == VARINT, following_end - tag_end)
+            .when(wire_type == FIXED64, 8)
+            .when(wire_type == FIXED32, 4),
+            take,
+        )
+
+    def after_tag(tag_end: Column) -> Column:
+        return _bind(
+            _varint(data, offset, tag_end),
+            lambda tag: _bind(_varint_end(data, tag_end), lambda then: read(tag, tag_end, then)),
+        )
+
+    return _bind(_varint_end(data, offset), after_tag)
+
+
+def _varint_end(data: Column, offset: Column) -> Column:
+    """The offset after a varint: null if it is too long, null or beyond the data if it is cut off."""
+    first, second = [F.substring(data, offset + place, 1) < F.lit(_CONTINUED) for place in (1, 2)]
+    ahead = F.hex(F.substring(data, offset + 1, _MAX_VARINT_BYTES))
+    digits = F.length(F.regexp_substr(ahead, F.lit(r"\A(?:[89A-F].)*[0-7].")))
+    return offset + F.when(first, 1).when(second, 2).otherwise(F.shiftright(digits, 1))
+
+
+def _varint(data: Column, start: Column, end: Column) -> Column:
+    return unsigned(F.substring(data, start + 1, end - start))
+
+
+def _progress(offset: Column, found: Column) -> Column:
+    return F.struct(*named(offset=offset, found=found))
+
+
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``values.let`` for inner loops: a fold over nothing, which builds no lists."""
+    return F.aggregate(F.array(), value, lambda bound, _: bound, body)

@@ -25,9 +25,7 @@ _STRING, _BOOL, _INT, _DOUBLE, _ARRAY, _KEY_VALUE_LIST, _BYTES = range(1, 8)
 
 def decode_spans(batches: DataFrame) -> DataFrame:
     """The spans of binary trace exports. A time of 0 or beyond 63 bits counts as missing."""
-    messages = F.array("payload")
-    for number in (_RESOURCE_SPANS, _SCOPE_SPANS, _SPANS):
-        messages = _within(messages, number)
+    messages = F.aggregate(F.lit([_RESOURCE_SPANS, _SCOPE_SPANS, _SPANS]), F.array("payload"), _within)
     records = (
         across_cores(batches.withColumn("signal_type", F.lit("traces")))
         .withColumn("spans", computed_once(messages))
@@ -62,7 +60,7 @@ def decode_spans(batches: DataFrame) -> DataFrame:
     ).drop("bad", "message", "span")
 
 
-def _within(messages: Column, number: int) -> Column:
+def _within(messages: Column, number: Column) -> Column:
     """The repeated field of all the messages; null if one of them is malformed."""
     return F.flatten(F.transform(messages, lambda message: every(fields(message), number)))
 
