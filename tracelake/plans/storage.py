@@ -53,7 +53,7 @@ def publish_trace_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     routing.spans.append(spans.where(is_root()))
     for table in (routing.logs, routing.metrics, routing.annotations):
         table.append(routing.only_bound(inputs.read(table.layout.name)))
-    ingest.publish_traces(routing, spans.where(is_root()))
+    ingest.publish_traces(routing, routing.spans.read().where(is_root()))
 
     def published(location: str, tables: TraceTables) -> DataFrame:
         sizes = [F.size(ids).cast("bigint").alias(name) for name, ids in _UNIFIED_LISTS.items()]
@@ -61,7 +61,8 @@ def publish_trace_locations(spark: SparkSession, data_dir: str) -> DataFrame:
         return summaries.select(F.lit(location).alias("location"), "trace_id", "started_at", "state", *sizes)
 
     reads = [partial(published, *location) for location in zip(routing.names, routing.members)]
-    return union_all(concurrently(spark, reads))
+    # One location at a time: a plan over all of them is planned anew whenever any of its stages ends.
+    return union_all(checkpoint(rows) for rows in concurrently(spark, reads))
 
 
 def reset_trace_schema(spark: SparkSession, data_dir: str) -> DataFrame:

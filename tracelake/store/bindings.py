@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import astuple
+from datetime import date
 from functools import partial
 from threading import Lock
 
@@ -152,11 +153,11 @@ class RoutedTable(Appendable):
             return
         routed = checkpoint(self._routed(rows))
 
-        def upsert_at(member: int) -> None:
-            self._tables[member].upsert(routed.where(F.col("member") == member).drop("member"), key)
+        def upsert_at(member: int, days: list[date]) -> None:
+            self._tables[member].upsert(routed.where(F.col("member") == member).drop("member"), key, days)
 
-        members = [row.member for row in routed.select("member").distinct().collect()]
-        concurrently(self._spark, [partial(upsert_at, member) for member in members])
+        places = routed.groupBy("member").agg(F.collect_set(DAY)).collect()
+        concurrently(self._spark, [partial(upsert_at, member, days) for member, days in places])
 
     def file_pattern(self) -> str:
         """A path that matches the folders of all days at all locations, for a stream to follow."""

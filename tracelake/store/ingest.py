@@ -7,7 +7,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.operators.keyed import broadcast_if_small, first_per_key, join_skewed
+from tracelake.operators.keyed import broadcast_if_fits, broadcast_if_small, first_per_key, join_skewed
 from tracelake.operators.spans import SPAN_KEY
 from tracelake.operators.traces import span_facts, summarise_traces, trace_metadata
 from tracelake.session import checkpoint, concurrently
@@ -15,7 +15,7 @@ from tracelake.sources import otlp
 from tracelake.sources.relational import RelationalTraces
 from tracelake.store import layouts
 from tracelake.store.maintenance import erase_traces_of_erased_users, without_erased
-from tracelake.store.tables import Appendable
+from tracelake.store.tables import Appendable, days_of
 from tracelake.store.trace_store import TableSet, TraceTables
 
 Result = TypeVar("Result")
@@ -89,12 +89,11 @@ def refresh_metadata(tables: TableSet, trace_ids: DataFrame | None = None) -> No
     """Summarises each trace from the spans that its location holds.
 
     Args:
-        trace_ids: the only traces that have gained spans since the last time, if that is known.
+        trace_ids: the only traces that have gained spans since the last time, if that is known. If they
+            come with the ``day`` of those spans, only other days are searched for the rest of each trace.
     """
-    spans = tables.spans.read()
-    if trace_ids is not None and tables.metadata.exists():
-        changed = broadcast_if_small(trace_ids.select("trace_id").distinct())
-        spans = join_skewed(tables.spans.near(changed), changed, ["trace_id"], "left_semi")
+    is_partial = trace_ids is not None and tables.metadata.exists()
+    spans = _whole_traces(tables.spans, trace_ids) if is_partial else tables.spans.read()
     tables.metadata.upsert(trace_metadata(spans, *tables.origin).drop(*tables.origin), ["trace_id"])
 
 
@@ -106,6 +105,15 @@ def merge_late_spans(batches: DataFrame, tables: TraceTables) -> DataFrame:
     return _load_spans(otlp.decode_spans(batches), tables, partial(_merge, tables=tables))
 
 
+def _whole_traces(spans: Appendable, trace_ids: DataFrame) -> DataFrame:
+    if layouts.DAY in trace_ids.columns:
+        dated = checkpoint(trace_ids.groupBy("trace_id").agg(F.max(layouts.DAY).alias(layouts.DAY)))
+        wanted, known_days = broadcast_if_fits(dated.select("trace_id")), days_of(dated)
+    else:
+        wanted, known_days = broadcast_if_small(trace_ids.select("trace_id").distinct()), ()
+    return join_skewed(spans.near(wanted, known_days), wanted, ["trace_id"], "left_semi")
+
+
 def _merge(records: DataFrame, tables: TraceTables) -> DataFrame:
     new = checkpoint(tables.spans.unseen(_first_deliveries(records), SPAN_KEY))
     gains = broadcast_if_small(new.groupBy("trace_id").agg(F.count("*").alias("spans_added")))

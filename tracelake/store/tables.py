@@ -149,10 +149,14 @@ class Appendable(ABC):
             rows = rows.where((time < end) & (F.col(DAY) <= end.astimezone(UTC).date()))
         return rows
 
-    def near(self, keys: DataFrame) -> DataFrame:
-        """All rows of the days on which some of the keys occur. Other days have only their keys read."""
+    def near(self, keys: DataFrame, known_days: Collection[date] = ()) -> DataFrame:
+        """All rows of the days on which some of the keys occur. Other days have only their keys read.
+
+        Args:
+            known_days: days on which keys are known to occur. They are taken without a search.
+        """
         rows = self.read()
-        return _on_days(rows, days_of(join_skewed(rows, keys, keys.columns, "left_semi")))
+        return _on_days(rows, _days_holding(rows, keys, known_days))
 
     def unseen(self, rows: DataFrame, key: Sequence[str], within_days: int | None = None) -> DataFrame:
         """The rows whose key is not stored yet. ``rows`` must hold each key once.
@@ -250,13 +254,16 @@ class Table(Appendable):
         if self.exists():
             self._replace_keys(keys, None)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def upsert(self, rows: DataFrame, key: Sequence[str], row_days: Collection[date] = ()) -> None:
+        """See ``Appendable.upsert``. ``row_days`` are all days of the rows, if the caller has them."""
         self.recover()
         if not self.exists():
             self.append(rows)
             return
         rows = checkpoint(self.layout.conform(rows))
-        self._replace_keys(rows.select(*key), rows)
+        if self.layout.time_column and not row_days:
+            row_days = days_of(rows)
+        self._replace_keys(rows.select(*key), rows, row_days)
 
     def rewrite(
         self,
@@ -289,7 +296,7 @@ class Table(Appendable):
         if journal.exists() and (entry := journal.read().first()):
             self._swap_in(staged, journal, entry.days)
 
-    def _replace_keys(self, keys: DataFrame, rows: DataFrame | None) -> None:
+    def _replace_keys(self, keys: DataFrame, rows: DataFrame | None, row_days: Collection[date] = ()) -> None:
         on, keys = keys.columns, checkpoint(keys.distinct())
         if are_few := fits_broadcast(keys):
             keys = F.broadcast(keys)
@@ -298,10 +305,7 @@ class Table(Appendable):
             kept = join_skewed(stored, keys, on, "left_anti")
             return kept if rows is None else kept.unionByName(rows)
 
-        days = None
-        if self.layout.time_column:
-            touched = join_skewed(self.read(), keys, on, "left_semi").select(DAY)
-            days = days_of(touched if rows is None else touched.union(rows.select(DAY)))
+        days = _days_holding(self.read(), keys, known=row_days) if self.layout.time_column else None
         # A broadcast join leaves the surviving rows where they were read.
         self.rewrite(days, change, by_day=are_few and rows is None)
 
@@ -369,5 +373,14 @@ def days_of(rows: DataFrame) -> set[date]:
     return {row[DAY] for row in rows.select(DAY).distinct().collect()}
 
 
+def _days_holding(rows: DataFrame, keys: DataFrame, known: Collection[date]) -> set[date]:
+    """The ``known`` days, which are not opened, and all others on which some of the keys occur."""
+    if known:
+        rows = rows.where(~F.col(DAY).isin(sorted(known)) | F.col(DAY).isNull())
+        if rows.isEmpty():
+            return set(known)
+    return {*known, *days_of(join_skewed(rows, keys, keys.columns, "left_semi"))}
+
+
 def _on_days(rows: DataFrame, days: Collection[date]) -> DataFrame:
     return rows.where(F.col(DAY).isin(sorted(days)))
