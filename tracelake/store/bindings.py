@@ -143,8 +143,12 @@ class RoutedTable(Appendable):
             writer.partitionBy(*_PLACE, DAY).parquet(self._routing.store.root)
         concurrently(self._spark, [table.register for table in self._written()])
 
-    def delete(self, keys: DataFrame) -> None:
-        concurrently(self._spark, [partial(table.delete, keys) for table in self._written()])
+    def delete(self, keys: DataFrame, places: DataFrame | None = None) -> None:
+        def delete_from(table: Table) -> None:
+            is_own = F.col(TABLE_NAME) == f"{self._names[table]}_{self.layout.name}"
+            table.delete(keys, None if places is None else places.where(is_own))
+
+        concurrently(self._spark, [partial(delete_from, table) for table in self._written()])
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Replaces the rows of each key at the location of its new rows, and at no other."""

@@ -4,6 +4,7 @@ The ids of erased traces and users, and nothing else of them, stay on record. Ev
 record, so what arrives late or is sent again does not bring them back.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tracelake.conventions import USER_ID
 from tracelake.functions.spans import attribute
-from tracelake.operators.keyed import broadcast_if_small, join_skewed, union_all
+from tracelake.functions.values import total
+from tracelake.operators.keyed import broadcast_if_fits, broadcast_if_small, join_skewed, union_all
 from tracelake.operators.spans import SPAN_KEY
 from tracelake.session import checkpoint, concurrently
-from tracelake.store.layouts import DAY, HOLDING_TRACES
+from tracelake.store.layouts import DAY, HOLDING_TRACES, Layout
 from tracelake.store.tables import Table, days_of
 from tracelake.store.trace_store import TableSet
 
@@ -24,7 +26,7 @@ def delete_traces(trace_ids: DataFrame, tables: TableSet) -> None:
 
     An empty id is no target: it is what logs outside any trace carry.
     """
-    _erase(_named_traces(trace_ids), tables)
+    _erase(checkpoint(_named_traces(trace_ids).distinct()), tables, places={})
 
 
 def delete_user_traces(user_ids: DataFrame, tables: TableSet) -> DataFrame:
@@ -46,19 +48,25 @@ def erase(requests: DataFrame, tables: TableSet) -> DataFrame:
     users = broadcast_if_small(user_ids)
     mentions = tables.spans.read().select(attribute(USER_ID).alias("user_id"), "trace_id")
     owned = checkpoint(join_skewed(mentions, users, ["user_id"], "left_semi").distinct())
+    earlier = join_skewed(tables.receipts.read(), users, ["user_id"], "left_semi")
+    trace_ids = union_all(rows.select("trace_id") for rows in (owned, earlier, _named_traces(requests)))
+    targets = checkpoint(trace_ids.dropna().distinct())
 
+    # One pass over the stored ids tells both what the receipts count and which days must be rewritten.
     stored = union_all(
-        table.read().select("trace_id", F.lit(name).alias("counter")) for name, table in counted.items()
+        table.read().select("trace_id", *tables.origin, DAY, F.lit(name).alias("counter"))
+        for name, table in counted.items()
     )
-    sizes = (
-        join_skewed(stored, broadcast_if_small(owned.select("trace_id").distinct()), ["trace_id"])
-        .groupBy("trace_id")
-        .agg(*[F.count_if(F.col("counter") == name).alias(name) for name in counted])
+    of_targets = join_skewed(stored, broadcast_if_fits(targets), ["trace_id"], "left_semi")
+    found = checkpoint(of_targets.groupBy(*stored.columns).count())
+    sizes = found.groupBy("trace_id").agg(
+        *[total(F.when(F.col("counter") == name, F.col("count"))).alias(name) for name in counted]
     )
     tables.receipts.append_new(join_skewed(owned, sizes, ["trace_id"]), ["user_id", "trace_id"])
+    places = {table.layout: found.where(F.col("counter") == name) for name, table in counted.items()}
+    _erase(targets, tables, places)
 
     erasures = join_skewed(tables.receipts.read(), users, ["user_id"], "left_semi")
-    _erase(erasures.select("trace_id").union(_named_traces(requests)), tables)
     receipts = erasures.groupBy("user_id").agg(
         F.count("*").alias("traces"), *[F.sum(name).alias(name) for name in counted]
     )
@@ -72,7 +80,7 @@ def erase_traces_of_erased_users(incoming: DataFrame, tables: TableSet) -> None:
         owned = join_skewed(mentions, tables.store.erased_users.read(), ["user_id"], "left_semi")
         revealed = checkpoint(without_erased(owned.select("trace_id").distinct(), tables))
         if not revealed.isEmpty():
-            _erase(revealed, tables)
+            _erase(revealed, tables, places={})
 
 
 def without_erased(rows: DataFrame, tables: TableSet) -> DataFrame:
@@ -108,9 +116,13 @@ def _named_traces(requests: DataFrame) -> DataFrame:
     return requests.select("trace_id").where(F.col("trace_id") != "")
 
 
-def _erase(targets: DataFrame, tables: TableSet) -> None:
-    """Deletes first and records afterwards, so that a trace on record is certain to be gone."""
-    targets = checkpoint(targets.distinct())
-    deletes = [partial(tables.table(layout).delete, targets) for layout in HOLDING_TRACES]
+def _erase(targets: DataFrame, tables: TableSet, places: Mapping[Layout, DataFrame]) -> None:
+    """Deletes first and records afterwards, so that a trace on record is certain to be gone.
+
+    Args:
+        targets: a checkpoint that holds each ``trace_id`` once.
+        places: where their rows lie in the tables that have been searched already.
+    """
+    deletes = [partial(tables.table(layout).delete, targets, places.get(layout)) for layout in HOLDING_TRACES]
     concurrently(targets.sparkSession, deletes)
     tables.store.erased_traces.append_new(targets, ["trace_id"])

@@ -125,8 +125,13 @@ class Appendable(ABC):
         """
 
     @abstractmethod
-    def delete(self, keys: DataFrame) -> None:
-        """Removes the rows that equal some row of ``keys`` in all of its columns."""
+    def delete(self, keys: DataFrame, places: DataFrame | None = None) -> None:
+        """Removes the rows that equal some row of ``keys`` in all of its columns.
+
+        Args:
+            places: where all those rows lie, if the caller has looked them up already: their ``day`` and
+                any column by which ``read`` names their table. They are then not searched for again.
+        """
 
     @abstractmethod
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -249,10 +254,14 @@ class Table(Appendable):
         """Replaces all rows with rows that can be computed again."""
         self._insert(self.layout.conform(rows), overwrite=True)
 
-    def delete(self, keys: DataFrame) -> None:
+    def delete(self, keys: DataFrame, places: DataFrame | None = None) -> None:
         self.recover()
-        if self.exists():
+        if not self.exists():
+            return
+        if places is None:
             self._replace_keys(keys, None)
+        elif days := days_of(places):
+            self._replace_keys(keys, None, days, search=False)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], row_days: Collection[date] = ()) -> None:
         """See ``Appendable.upsert``. ``row_days`` are all days of the rows, if the caller has them."""
@@ -296,7 +305,9 @@ class Table(Appendable):
         if journal.exists() and (entry := journal.read().first()):
             self._swap_in(staged, journal, entry.days)
 
-    def _replace_keys(self, keys: DataFrame, rows: DataFrame | None, row_days: Collection[date] = ()) -> None:
+    def _replace_keys(
+        self, keys: DataFrame, rows: DataFrame | None, known_days: Collection[date] = (), search: bool = True
+    ) -> None:
         on, keys = keys.columns, checkpoint(keys.distinct())
         if are_few := fits_broadcast(keys):
             keys = F.broadcast(keys)
@@ -305,7 +316,9 @@ class Table(Appendable):
             kept = join_skewed(stored, keys, on, "left_anti")
             return kept if rows is None else kept.unionByName(rows)
 
-        days = _days_holding(self.read(), keys, known=row_days) if self.layout.time_column else None
+        days = None
+        if self.layout.time_column:
+            days = _days_holding(self.read(), keys, known_days) if search else known_days
         # A broadcast join leaves the surviving rows where they were read.
         self.rewrite(days, change, by_day=are_few and rows is None)
 
