agent_release_trial: scan stored spans once to judge, price and gate

Symptom: A trial scanned the spans table ten times, five of them with every stored prompt and answer.
Evidence: At sf0.01, 27,000 of the 32,108 rows read came from a table of 3,000 spans.
Fix: Read the trial's spans once and keep only what judging, pricing and gating need. When none of a run's traces is stored yet, do not search for its spans a second time.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1295 -> 1177 s, shuffle 2.70 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 0.93 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 3780 -> 3485 s, shuffle 16.15 -> 11.61 GB, spill 0.00 -> 0.00 GB, read 21.36 -> 5.48 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1277 -> 1176 s, shuffle 2.66 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 0.93 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -99,15 +99,18 @@ def record_answers(
     """Stores a trace for each question that the run has not answered yet; returns all its ``trace_id``."""
     spans = tables.spans
     questions = without_erased(questions.withColumn("trace_id", agent.question_trace_id(run_id)), tables)
-    trace_ids = questions.select("trace_id")
+    trace_ids, all_new = questions.select("trace_id"), False
     if spans.exists():
         spans.recover()
         of_run = join_skewed(spans.read(), trace_ids, ["trace_id"], "left_semi")
-        complete = of_run.groupBy("trace_id").count().where(F.col("count") >= len(agent.SPAN_TYPES))
-        questions = checkpoint(questions.join(complete, "trace_id", "left_anti"))
+        begun = checkpoint(of_run.groupBy("trace_id").count())
+        if not (all_new := begun.isEmpty()):
+            complete = begun.where(F.col("count") >= len(agent.SPAN_TYPES))
+            questions = checkpoint(questions.join(complete, "trace_id", "left_anti"))
     answers = agent.answer_questions(questions, version.retriever(questions, passages), model, pacing)
     labels = {AGENT_VERSION: version.name, FEATURE_FLAG: version.feature_flag}
-    spans.append(spans.unseen(agent.agent_spans(answers, run_id, model.name, labels), SPAN_KEY), by_day=True)
+    traced = agent.agent_spans(answers, run_id, model.name, labels)
+    spans.append(traced if all_new else spans.unseen(traced, SPAN_KEY), by_day=True)
     return trace_ids
 
 

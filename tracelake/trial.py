@@ -3,11 +3,22 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.conventions import AGENT_VERSION, INPUT_TOKENS, LLM, MODEL, OUTPUT_TOKENS, RUN_ID
-from tracelake.functions.spans import attribute, has_type, token_count
+from tracelake.conventions import (
+    AGENT_VERSION,
+    INPUT_TOKENS,
+    INPUTS,
+    LLM,
+    MODEL,
+    OUTPUT_TOKENS,
+    OUTPUTS,
+    RETRIEVER,
+    RUN_ID,
+    SPAN_TYPE,
+)
+from tracelake.functions.spans import attribute, has_type, is_root, token_count
 from tracelake.functions.values import total
 from tracelake.loop import AgentVersion, record_answers, report_and_judge
 from tracelake.models.chat import ChatModel
@@ -15,7 +26,8 @@ from tracelake.models.pacing import UNPACED, Pacing
 from tracelake.models.scorers import Scorer
 from tracelake.operators.assessments import promotion_gate
 from tracelake.operators.keyed import join_skewed
-from tracelake.operators.spans import distinct_spans, trace_roots
+from tracelake.operators.spans import SPAN_KEY, distinct_spans, trace_roots
+from tracelake.session import checkpoint
 from tracelake.store.trace_store import TableSet
 
 _VERSION = ["experiment_id", "agent_version"]
@@ -43,13 +55,28 @@ class ReleaseTrial:
         runs = {f"{self.run_id}/{version.name}": version for version in self.versions}
         for run_id, version in runs.items():
             record_answers(questions, passages, tables, run_id, self.model, version, self.pacing)
-        spans = tables.spans.read().where(attribute(RUN_ID).isin(*runs))
+        # Finding the runs' spans reads every stored prompt, so it is done once for all later steps.
+        spans = checkpoint(_essentials(tables.spans.read().where(attribute(RUN_ID).isin(*runs))))
         scores = report_and_judge(tables, spans, self.scorers, self.run_id, self.pacing, decode_outputs=True)
         gate, usage = promotion_gate(spans, scores, self.thresholds), _usage(spans, prices)
         figures = usage.drop(*_VERSION).columns
         return gate.join(usage, _VERSION).select(*_VERSION, "traces", *figures, *self.thresholds, "promote")
 
 
+def _essentials(spans: DataFrame) -> DataFrame:
+    """The spans with only the columns and attributes by which they are judged, priced and gated."""
+
+    def is_needed(key: Column, _: Column) -> Column:
+        return (
+            F.when(key == INPUTS, is_root())
+            .when(key == OUTPUTS, is_root() | has_type(RETRIEVER))
+            .otherwise(key.isin(SPAN_TYPE, AGENT_VERSION, MODEL, INPUT_TOKENS, OUTPUT_TOKENS))
+        )
+
+    columns = [*SPAN_KEY, "parent_span_id", "experiment_id", "time", "start_time_unix_nano"]
+    return spans.select(*columns, F.map_filter("attributes", is_needed).alias("attributes"))
+
+
 def _usage(spans: DataFrame, prices: DataFrame) -> DataFrame:
     """Tokens and their cost per version. A failed call counts none, and a missing price gives no cost."""
     tokens = {"input_tokens": token_count(INPUT_TOKENS), "output_tokens": token_count(OUTPUT_TOKENS)}
